@@ -1,0 +1,14 @@
+"""Partitioning for steps that do much work per row."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def use_all_cores(rows: DataFrame, *by: str) -> DataFrame:
+    """Spread an input that would leave most cores idle. Larger inputs pass through without a shuffle.
+
+    Meant for plain scans: asking for the partitions of anything else would already compute it.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *by) if 2 * rows.rdd.getNumPartitions() < cores else rows
