@@ -15,8 +15,8 @@ def double(value: float | None) -> str:
 
 
 def string(value: str) -> str:
-    """A STRING literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A STRING literal. Dollar signs are escaped too, or Spark would expand ``${...}`` as a variable."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def inline_rows(rows: Iterable[Mapping[str, object]]) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shrinkfit.jobs.ingest import ingest_movies, ingest_ratings
 from shrinkfit.operators.lookup import with_movies
-from shrinkfit.operators.splits import RatingSets, nested_split
+from shrinkfit.operators.splits import RatingSets, nested_split, per_entity
 from shrinkfit.session import in_parallel
 from shrinkfit.sources.saved import Versions, read_checked
 from shrinkfit.sources.tables import JOINED_SCHEMA, RATING_COLUMNS
@@ -61,9 +61,9 @@ def load_or_prepare(spark: SparkSession, output_dir: str, prepare: Callable[[],
 
 def check_sets(sets: RatingSets, n_ratings: int) -> None:
     """Raise unless the sets hold ``n_ratings`` rows and every held-out user and item occurs in train."""
-    entities = sets.labelled.selectExpr("posexplode(array(user_id, item_id)) AS (kind, id)", "split")
-    per_entity = entities.groupBy("kind", "id").agg(F.expr("count(*) AS n"), F.expr("any(split = 'train') AS trained"))
-    n_saved, n_unseen = per_entity.selectExpr("coalesce(sum(IF(kind = 0, n, 0)), 0)", "count_if(NOT trained)").collect()[0]
+    entities = per_entity(sets.labelled, "split").groupBy("kind", "id")
+    counts = entities.agg(F.expr("count(*) AS n"), F.expr("any(split = 'train') AS trained"))
+    n_saved, n_unseen = counts.selectExpr("coalesce(sum(IF(kind = 0, n, 0)), 0)", "count_if(NOT trained)").collect()[0]
     if n_saved != n_ratings:
         raise ValueError(f"the sets hold {n_saved} rows, but {n_ratings} ratings were accepted")
     if n_unseen:

@@ -50,7 +50,8 @@ class BlendedModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``pred``, and the plain item and user model's ``baseline_pred``. New users and films get both."""
         base = self.features.base
-        blended = " + ".join([double(base.mu), *(f"{double(weight)} * {name}" for name, weight in self.weights.items())])
+        terms = (f"{double(weight)} * {name}" for name, weight in self.weights.items())
+        blended = " + ".join([double(base.mu), *terms])
         return self.features.attach(rows).withColumns(
             {"baseline_pred": F.expr(base.prediction_sql(fallback=True)), "pred": clip_to_scale(F.expr(blended))}
         )

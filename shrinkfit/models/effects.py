@@ -124,8 +124,11 @@ class ModelFamily(_Fitted):
         Returns one row per point: its labels, ``n`` and ``rmse``. The error is null for a point
         without a candidate, and if any row has a key that wasn't fitted.
         """
-        grid = inline_rows({"_point": point, **self._grid_row(candidate)} for point, (candidate, _) in enumerate(points))
-        effects = (self._effect_sql(depth, f"_slot_{depth}", f"_lam_{depth}") for depth in range(len(self.terms)))
+        grid = inline_rows({"_point": index, **self._grid_row(point[0])} for index, point in enumerate(points))
+        effects = (
+            f"IF(_slot_{depth} < 0, 0, {self._effect_sql(depth, f'_slot_{depth}', f'_lam_{depth}')})"
+            for depth in range(len(self.terms))
+        )
         predicted = F.expr(" + ".join(["_mu", *effects]))
         # The grid is expanded after all joins and summed in the same task, so only totals are shuffled.
         totals = attached.selectExpr("*", grid).groupBy("_point").agg(F.count("*").alias("n"), rmse(predicted))
@@ -139,12 +142,12 @@ class ModelFamily(_Fitted):
         return f"{term.sums}{f'[{slot}]' if has_many_sums else ''} / ({term.count} + {lam})"
 
     def _grid_row(self, candidate: Candidate | None) -> dict[str, object]:
-        """A candidate as data. A term that it doesn't use is shrunk to nothing."""
+        """A candidate as data: per term, the slot of its residual sum and its lam. An unused term has slot -1."""
         row = {"_mu": double(None if candidate is None else self.mu)}
         for depth in range(len(self.terms)):
             used = depth < len(candidate or ())
-            row[f"_slot_{depth}"] = self.slots[candidate[:depth]] if used else 0
-            row[f"_lam_{depth}"] = double(candidate[depth]) if used else "double('inf')"
+            row[f"_slot_{depth}"] = self.slots[candidate[:depth]] if used else -1
+            row[f"_lam_{depth}"] = double(candidate[depth] if used else 0)
         return row
 
 

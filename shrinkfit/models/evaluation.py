@@ -113,7 +113,8 @@ def yearly_backtest(ratings: DataFrame, lam: float = SHARED_LAMBDA) -> DataFrame
 
     item_years = rows.groupBy("item_id", "own_year").agg(F.expr("count(*) AS n"), F.expr("sum(rating) AS stars"))
     effects = ", ".join(
-        f"sum(stars - n * {mu}) FILTER (WHERE own_year < {year}) / (sum(n) FILTER (WHERE own_year < {year}) + {double(lam)})"
+        f"sum(stars - n * {mu}) FILTER (WHERE own_year < {year})"
+        f" / (sum(n) FILTER (WHERE own_year < {year}) + {double(lam)})"
         for year, mu in means.items()
     )
     items = LookupTable.store(item_years.groupBy("item_id").agg(F.expr(f"array({effects}) AS effects")), "item_id")
@@ -148,11 +149,13 @@ def yearly_backtest(ratings: DataFrame, lam: float = SHARED_LAMBDA) -> DataFrame
         F.expr("sum(n_test) AS n_test"),
         F.expr("sum(IF(n_train = 0, n_test, n_new_item)) AS n_cold"),
         F.expr("sqrt(sum(centred_squares) / sum(n_test)) AS rmse_mean"),
-        F.expr("sqrt(greatest(sum(squares - 2 * b_u * residuals + n_test * b_u * b_u), 0) / sum(n_test)) AS rmse_model"),
+        F.expr("sqrt(greatest(sum(squares + b_u * (n_test * b_u - 2 * residuals)), 0) / sum(n_test)) AS rmse_model"),
     )
 
 
-def bootstrap_rmse(scored: DataFrame, row_id: str, n_resamples: int = 200, level: float = 0.95, seed: int = 1) -> DataFrame:
+def bootstrap_rmse(
+    scored: DataFrame, row_id: str, n_resamples: int = 200, level: float = 0.95, seed: int = 1
+) -> DataFrame:
     """One row of ``n``, the exact ``rmse`` of ``residual``, and its bootstrap interval from ``lo`` to ``hi``.
 
     In a resample with replacement, the number of times a row is drawn is Poisson(1) distributed.

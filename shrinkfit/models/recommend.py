@@ -27,7 +27,8 @@ RANKERS = {"effect": "b_i", "popularity": "n_i"}
 
 def best_per_genre(ratings: DataFrame, movies: DataFrame, k: int = LIST_LENGTH, lam: float = ITEM_LAMBDA) -> DataFrame:
     """Each main genre's ``k`` films with the highest shrunk effect: ``main_genre, place, item_id, title, b_i, n``."""
-    items = fit(ratings, [ITEM], lam).table(ITEM).rows.join(movies.select("item_id", "title", main_genre()), "item_id", "left")
+    effects = fit(ratings, [ITEM], lam).table(ITEM).rows
+    items = effects.join(movies.select("item_id", "title", main_genre()), "item_id", "left")
     best = top_per_group(items, ["main_genre"], highest_first("b_i"), k)
     return best.selectExpr("main_genre", "place", "item_id", "title", "b_i", "n_i AS n")
 

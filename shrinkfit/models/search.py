@@ -47,7 +47,8 @@ def cross_validate(ratings: DataFrame, grid: Sequence[float] = SHRUNK_ITEM_USER.
 
     sums = ", ".join(f"sum(centred - s_i / (n_i + {double(lam)}))" for lam in grid)
     training = in_folds.where("fold != own_fold").groupBy("user_id", "fold")
-    users = LookupTable.store(training.agg(F.expr("count(*) AS n_u"), F.expr(f"array({sums}) AS s_u")), "user_id", "fold")
+    user_sums = training.agg(F.expr("count(*) AS n_u"), F.expr(f"array({sums}) AS s_u"))
+    users = LookupTable.store(user_sums, "user_id", "fold")
 
     points = inline_rows({"grid_point": point, "lam": double(lam)} for point, lam in enumerate(grid, start=1))
     scored = lookup(in_folds.where("fold = own_fold AND n_i > 0"), users).where("n_u IS NOT NULL")
@@ -107,4 +108,6 @@ def error_curve(train: DataFrame, holdout: DataFrame, lams: Sequence[float]) ->
 def grid_strength(ratings: DataFrame, key: str = "item_id", grid: Sequence[float] = SHRUNK_ITEM.grid) -> DataFrame:
     """Per ``lam``: the mean share of its plain effect that a key keeps, and how many keep half or less."""
     per_point = rating_counts(ratings, key).selectExpr("n", inline_rows({"lam": double(lam)} for lam in grid))
-    return per_point.groupBy("lam").agg(F.expr("avg(n / (n + lam)) AS avg_kept"), F.expr("count_if(n <= lam) AS n_halved"))
+    return per_point.groupBy("lam").agg(
+        F.expr("avg(n / (n + lam)) AS avg_kept"), F.expr("count_if(n <= lam) AS n_halved")
+    )

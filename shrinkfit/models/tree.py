@@ -26,12 +26,10 @@ def category_tree(categories: DataFrame, max_depth: int = 3) -> DataFrame:
     pooled = categories.groupBy(F.expr(step)).agg(F.sum("n_ratings"), F.expr("sum(n_ratings * avg_rating)"))
     steps, counts, stars = np.reshape(sorted(map(tuple, pooled.collect())), (-1, 3)).T
 
-    leaves = " ".join(
-        f"WHEN _step <= {int(steps[run][-1])} THEN ({leaf} AS leaf, {double(stars[run].sum() / counts[run].sum())} AS pred)"
-        for leaf, run in enumerate(_best_runs(counts, stars, 2**max_depth), start=1)
-    )
-    node = f"CASE {leaves} END" if leaves else f"(1 AS leaf, {double(None)} AS pred)"
-    return categories.selectExpr("*", f"{step} AS _step").selectExpr("*", f"{node} AS _node").select(*categories.columns, "_node.*")
+    runs = _best_runs(counts, stars, 2**max_depth)
+    leaf = " + ".join(["1", *(f"int({step} >= {steps[run][0]:.0f})" for run in runs[1:])])
+    means = F.lit([float(stars[run].sum() / counts[run].sum()) for run in runs]).cast("array<double>")
+    return categories.withColumn("leaf", F.expr(leaf)).withColumn("pred", F.try_element_at(means, F.col("leaf")))
 
 
 def _best_runs(counts: np.ndarray, sums: np.ndarray, max_runs: int) -> list[slice]:

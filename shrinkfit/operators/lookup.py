@@ -1,8 +1,8 @@
 """Many-to-one left joins that hold up when one key has a large share of the rows.
 
 Every join between rating rows and a per-key table goes through ``lookup``. The table's size is
-measured first. Within the session's broadcast threshold it is broadcast, and the ratings are not
-shuffled at all. Beyond it both sides are shuffled, and the hot keys are spread over many tasks.
+measured first. A small table is broadcast, and the ratings are not shuffled at all. For a larger
+one both sides are shuffled, and the hot keys are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +18,19 @@ from pyspark.sql.types import ArrayType, StringType, StructField
 
 from shrinkfit.sources.scratch import checkpoint_with_totals
 
-# A key is hot from this many rows on. The most frequent keys are found in a sample; the sample
-# only steers where rows are joined, and never changes the result.
+# spark.sql.autoBroadcastJoinThreshold is meant for sizes of compressed files. A measured size in
+# memory may be this many times as much, which makes 80 MB by default, but never more than the cap.
+MEMORY_PER_FILE_BYTE = 8
+MAX_BROADCAST_BYTES = 512 * 2**20
+# A shuffled table is joined by hash if a task's part of it stays below this, and by sorting otherwise.
+MAX_HASHED_BYTES_PER_TASK = 64 * 2**20
+
+# A key is split into parts of about this many rows. Such hot keys are found in a sample, which only
+# steers where rows are joined and never changes the result.
 HOT_KEY_ROWS = 50_000
 HOT_KEY_SAMPLE = 0.005
-MAX_HOT_KEYS = 256
+# Iterative fits look up the same facts again and again, and needn't sample them each time.
+_known_hot_keys: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], DataFrame | None]] = WeakKeyDictionary()
 
 
 @dataclass(frozen=True)
@@ -80,9 +89,9 @@ class LookupTable:
 
     @property
     def fits_broadcast(self) -> bool:
-        """Whether the size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-        settings = self.rows.sparkSession._jsparkSession.sessionState().conf()
-        return self.n_bytes <= settings.autoBroadcastJoinThreshold()
+        """Whether the table may be broadcast. Never, if the session has turned broadcasts off."""
+        threshold = self.rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+        return self.n_bytes <= min(threshold * MEMORY_PER_FILE_BYTE, MAX_BROADCAST_BYTES)
 
 
 def _varying_bytes(column: StructField) -> str:
@@ -130,29 +139,46 @@ def _left_join(facts: DataFrame, table: DataFrame, key: Sequence[str], match_nul
     return facts.join(table.withColumnsRenamed(renamed), F.expr(condition), "left").drop(*renamed.values())
 
 
-def _hot_keys(facts: DataFrame, key: Sequence[str]) -> list[int]:
-    """Hashes of the keys that are too frequent for one task."""
-    sample = facts.select(*key).sample(HOT_KEY_SAMPLE, seed=0)
-    counts = sample.groupBy(F.xxhash64(*key).alias("key_hash")).count()
-    hot = counts.where(f"count >= {HOT_KEY_ROWS * HOT_KEY_SAMPLE}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return [row.key_hash for row in hot.collect()]
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _shuffle_join(facts: DataFrame, table: LookupTable, hot_keys: Sequence[int]) -> DataFrame:
-    """Join on the key and a salt. Hot table rows are copied to every salt.
+def _hot_keys(facts: DataFrame, key: tuple[str, ...]) -> DataFrame | None:
+    """The hashes of the keys that are too frequent for one task, with the number of salts for each. None if none is.
 
-    A hot fact row's salt is its input partition. That also separates identical rows, and unlike a
-    random salt it is the same when a lost task is run again.
+    There are at most four per shuffle task, so any key left out has under a quarter of a task's usual rows.
+    """
+    known = _known_hot_keys.setdefault(facts, {})
+    if key not in known:
+        most = 4 * _shuffle_tasks(facts)
+        counts = facts.select(*key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(F.xxhash64(*key).alias("_key_hash")).count()
+        parts = f"ceil(count / {HOT_KEY_ROWS * HOT_KEY_SAMPLE})"
+        hottest = counts.where(f"{parts} > 1").orderBy(F.desc("count")).limit(most)
+        hot = LookupTable.store(hottest.selectExpr("_key_hash", f"int(least({parts}, {most})) AS _salts"), "_key_hash")
+        known[key] = hot.rows if hot.n_rows else None
+    return known[key]
+
+
+def _shuffle_join(facts: DataFrame, table: LookupTable, hot_keys: DataFrame | None) -> DataFrame:
+    """Join on the key and a salt. Hot table rows are copied to each of their salts.
+
+    A hot fact row's salt comes from its input partition. That also separates identical rows, and
+    unlike a random salt it is the same when a lost task is run again.
     """
-    # Spark's own estimate of the table is a guess; the hint keeps it from broadcasting on that guess.
-    rows = table.rows.hint("merge")
-    if not hot_keys:
-        return _left_join(facts, rows, table.key, table.totals["has_null_key"])
-    n_salts = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = f"xxhash64({', '.join(table.key)}) IN ({', '.join(f'{key_hash}L' for key_hash in hot_keys)})"
-    salted = facts.withColumn("_salt", F.expr(f"IF({is_hot}, spark_partition_id() % {n_salts}, 0)"))
-    copied = rows.withColumn("_salt", F.expr(f"explode(sequence(0, IF({is_hot}, {n_salts - 1}, 0)))"))
-    return _left_join(salted, copied, (*table.key, "_salt"), table.totals["has_null_key"]).drop("_salt")
+    hashed = table.n_bytes <= _shuffle_tasks(facts) * MAX_HASHED_BYTES_PER_TASK
+    strategy, match_nulls = "shuffle_hash" if hashed else "merge", table.totals["has_null_key"]
+    if hot_keys is None:
+        return _left_join(facts, table.rows.hint(strategy), table.key, match_nulls)
+    # Equal numbers of different types hash differently, so both sides hash the key as the facts have it.
+    key_hash = F.xxhash64(*(F.col(column).try_cast(facts.schema[column].dataType) for column in table.key))
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        marked = rows.withColumn("_key_hash", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
+        return marked.selectExpr(*rows.columns, f"{salt} AS _salt")
+
+    spread = salted(facts, "spark_partition_id() % coalesce(_salts, 1)")
+    copied = salted(table.rows, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    return _left_join(spread, copied.hint(strategy), (*table.key, "_salt"), match_nulls).drop("_salt")
 
 
 def with_movies(rows: DataFrame, movies: DataFrame) -> DataFrame:

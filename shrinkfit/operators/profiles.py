@@ -75,9 +75,9 @@ def main_genre_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return category_profile(ratings, movies, main_genre())
 
 
-def reach(ratings: DataFrame, group: str) -> DataFrame:
+def reach(ratings: DataFrame, *group: str) -> DataFrame:
     """The exact ``n_users`` and ``n_items`` per group. Spark shuffles on the ids too, so a large group spreads out."""
-    return ratings.groupBy(group).agg(
+    return ratings.groupBy(*group).agg(
         F.count_distinct("user_id").alias("n_users"), F.count_distinct("item_id").alias("n_items")
     )
 

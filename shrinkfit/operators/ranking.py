@@ -27,7 +27,7 @@ def with_place(rows: DataFrame, order: Sequence[Column | str], n_rows: int | Non
         rows, totals = checkpoint_with_totals(rows, n_rows="count(*)")
         n_rows = totals["n_rows"]
     if n_rows <= SINGLE_TASK_ROWS:
-        return top(rows, order, max(n_rows, 1)).withColumn("place", F.expr("bigint(place)"))
+        return _numbered_in_one_task(rows, order, "bigint")
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     slots = checkpoint(ranges.withColumn("_slot", F.monotonically_increasing_id()))
     range_of_row = f"int(shiftright(_slot, {_INDEX_BITS}))"
@@ -39,7 +39,12 @@ def with_place(rows: DataFrame, order: Sequence[Column | str], n_rows: int | Non
 
 def top(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows in ``order``, with ``place`` from 1. Each task passes on only its own first ``k``."""
-    return rows.orderBy(*order).limit(k).withColumn("place", F.row_number().over(Window.orderBy(*order)))
+    return _numbered_in_one_task(rows.orderBy(*order).limit(k), order, "int")
+
+
+def _numbered_in_one_task(few_rows: DataFrame, order: Sequence[Column | str], place_type: str) -> DataFrame:
+    ordered = few_rows.repartition(1).sortWithinPartitions(*order)
+    return ordered.withColumn("place", F.expr(f"{place_type}(monotonically_increasing_id() + 1)"))
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -61,6 +66,5 @@ def mark_best(curves: DataFrame, error: str, ties: Sequence[str], per: Sequence[
 
     A null error is never best. A curve is as long as its grid, however many ratings lie behind it.
     """
-    standing = F.when(F.isnotnull(error), F.struct(comparable(error).alias("error"), *ties))
-    best = F.min(standing).over(Window.partitionBy(*per))
-    return curves.withColumn("is_best", F.coalesce(standing == best, F.lit(False)))
+    standing = F.row_number().over(Window.partitionBy(*per, F.isnull(error)).orderBy(comparable(error), *ties))
+    return curves.withColumn("is_best", F.isnotnull(error) & (standing == 1))

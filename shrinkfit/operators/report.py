@@ -12,7 +12,7 @@ from shrinkfit.functions.sql_text import inline_rows, string
 from shrinkfit.operators import profiles
 from shrinkfit.operators.histogram import histogram, histograms
 from shrinkfit.operators.ranking import highest_first, top
-from shrinkfit.operators.splits import SET_LABELS, RatingSets
+from shrinkfit.operators.splits import SET_LABELS, RatingSets, in_set_sql, per_entity
 from shrinkfit.operators.trend import linear_trend
 from shrinkfit.session import in_parallel
 from shrinkfit.sources.scratch import checkpoint
@@ -20,15 +20,11 @@ from shrinkfit.sources.scratch import checkpoint
 _ORDINARY_COUNT = f"IF(n < {settings.HEAVY_RATINGS}, n, NULL)"
 
 
-def _in_set(name: str) -> str:
-    return f"split IN ({', '.join(map(string, SET_LABELS[name]))})"
-
-
 def describe_sets(sets: RatingSets) -> DataFrame:
     """One row per set: ``set_name, n_rows, n_cols, n_users, n_items, avg_rating, share``. Takes one pass."""
     labels = SET_LABELS["full"]
     entities = (
-        sets.labelled.selectExpr("posexplode(array(user_id, item_id)) AS (kind, id)", "rating", "split")
+        per_entity(sets.labelled, "rating", "split")
         .groupBy("kind", "id")
         .agg(
             *(F.expr(f"count_if(split = '{label}') AS n_{label}") for label in labels),
@@ -103,7 +99,7 @@ def sparsity(sets: RatingSets, movies: DataFrame) -> DataFrame:
     """
 
     def counts(key: str) -> DataFrame:
-        totals = [F.expr("count(*) AS n_full"), F.expr(f"count_if({_in_set('dev')}) AS n_dev")]
+        totals = [F.expr("count(*) AS n_full"), F.expr(f"count_if({in_set_sql('dev')}) AS n_dev")]
         return checkpoint(sets.labelled.groupBy(key).agg(*totals))
 
     users, items = in_parallel(movies.sparkSession, lambda: counts("user_id"), lambda: counts("item_id"))

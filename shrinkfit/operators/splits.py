@@ -1,32 +1,26 @@
 """Repeatable hold-outs of exact size, stratified by rating and free of unseen users and items.
 
-Each row's *ticket* is the MD5 of the seed and its content, and each stratum gives up the rows
-with its lowest tickets. The result is the same however the input is ordered or partitioned.
-
-Ranking the rows of a stratum would sort a quarter of the data in one task. Instead the rows are
-counted by the first two digits of their ticket. That settles all but one of the 256 buckets of a
-stratum, and only the rows of that one are sorted. The other rows are never shuffled.
+The ratings are hashed and stored once. Most have such high tickets that no draw comes near them.
+Those are stored apart as *safe*, and all further passes read only the *contested* rest.
 """
 
 from __future__ import annotations
 
 import math
-from bisect import bisect_left, bisect_right
-from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shrinkfit.functions.sql_text import double
+from shrinkfit.functions.sql_text import string
+from shrinkfit.operators.draws import BUCKETS, Draw, bucket_column, count_cells, with_buckets
 from shrinkfit.operators.lookup import LookupTable, lookup, semi_join
 from shrinkfit.operators.partitioning import use_all_cores
-from shrinkfit.operators.ranking import with_place
+from shrinkfit.session import in_parallel
 from shrinkfit.settings import HOLDOUT_SHARE, TEST_SEED, VALIDATION_SEED
-from shrinkfit.sources.scratch import materialize
+from shrinkfit.sources.scratch import checkpoint, materialize
 
 ENTITY_KEYS = ("user_id", "item_id")
 # The labels of the rows that make up each set.
@@ -37,10 +31,8 @@ SET_LABELS = {
     "train": ("train",),
     "test": ("test",),
 }
-# Ratings come from a scale. The check on its length bounds the counts that are collected.
-MAX_RATING_LEVELS = 256
-_BUCKET_DIGITS = 2
-_CONTENT = "concat_ws('|', user_id, item_id, ts, int(2 * rating))"
+# Rows are contested up to this many times the share of the tickets that a draw is expected to use.
+_CONTESTED_MARGIN = 1.25
 
 
 @dataclass(frozen=True)
@@ -51,17 +43,28 @@ class RatingSets:
 
     def __getitem__(self, name: str) -> DataFrame:
         """The rows of 'full', 'dev', 'validation', 'train' or 'test'."""
-        return self.labelled.where(F.col("split").isin(*SET_LABELS[name])).drop("split")
+        return self.labelled.where(in_set_sql(name)).drop("split")
 
 
-def stratified_split(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = VALIDATION_SEED) -> DataFrame:
-    """Add ``stratum`` and ``holdout``, which is true for exactly ceil(n * share) of a stratum's n rows.
+def in_set_sql(name: str) -> str:
+    """Whether a labelled row belongs to the named set."""
+    return f"split IN ({', '.join(map(string, SET_LABELS[name]))})"
+
+
+def per_entity(rows: DataFrame, *columns: str) -> DataFrame:
+    """Each row once under its user and once under its item, so that one pass can aggregate both.
 
-    Strata are the right-closed intervals between the distinct quartiles of rating, so at most four.
+    ``kind`` is the index in ``ENTITY_KEYS``, and ``id`` the user or item.
     """
-    rows = _with_tickets(ratings, [seed])
-    stratum, drawn = _draw(rows, share, seed)
-    return rows.selectExpr(*ratings.columns, f"{stratum} AS stratum", f"{drawn} AS holdout")
+    return rows.selectExpr(f"posexplode(array({', '.join(ENTITY_KEYS)})) AS (kind, id)", *columns)
+
+
+def stratified_split(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = VALIDATION_SEED) -> DataFrame:
+    """Add ``stratum`` and ``holdout``, which is true for exactly ceil(n * share) of a stratum's n rows."""
+    _check_share(share)
+    rows = materialize(with_buckets(use_all_cores(ratings, "user_id"), [seed]))
+    draw = Draw.plan(count_cells(rows, bucket_column(seed)), share, seed)
+    return rows.selectExpr(*ratings.columns, f"{draw.stratum_sql} AS stratum", f"{draw.drawn_sql(rows)} AS holdout")
 
 
 def repair_cold_starts(rows: DataFrame) -> DataFrame:
@@ -69,7 +72,7 @@ def repair_cold_starts(rows: DataFrame) -> DataFrame:
 
     The test is made once: a moved row doesn't make its user or item known to the rest.
     """
-    return _send_back(rows, _cold_entities(rows))
+    return _send_back(rows, per_entity(rows, "holdout"))
 
 
 def known_rows(holdout: DataFrame, training: DataFrame) -> DataFrame:
@@ -83,20 +86,26 @@ def nested_split(
     """Add ``split``: 'validation' is held out of all rows, 'test' out of the rest, and 'train' remains.
 
     Each hold-out is a ``stratified_split`` followed by ``repair_cold_starts``. With a single seed
-    no test set is drawn.
+    no test set is drawn. The result is stored, and a filter on ``split`` reads only that set's files.
     """
-    rows = _with_tickets(ratings, seeds).withColumn("split", F.lit(None).cast("string"))
-    for label, seed in zip(("validation", "test"), seeds):
-        _, drawn = _draw(rows.where("split IS NULL"), share, seed)
-        proposed = rows.withColumn("holdout", F.expr(f"split IS NULL AND {drawn}"))
-        repaired = _send_back(proposed, _cold_entities(proposed.where("split IS NULL")))
-        rows = repaired.withColumn("split", F.expr(f"IF(holdout, '{label}', split)")).drop("holdout", "moved")
-    return rows.selectExpr(*ratings.columns, "coalesce(split, 'train') AS split")
+    _check_share(share)
+    first_safe = math.ceil(_CONTESTED_MARGIN * share * BUCKETS)
+    is_safe = " AND ".join(f"{bucket_column(seed)} >= {first_safe}" for seed in seeds)
+    rows = with_buckets(use_all_cores(ratings, "user_id"), seeds)
+    rows = materialize(rows.selectExpr("*", f"{is_safe} AS _safe"), "_safe")
+    safe = rows.where("_safe")
+    labelled = _label(rows.where("NOT _safe"), safe, first_safe, share, seeds)
+    if labelled is None:
+        # A tiny stratum, or one that is mostly copies of one row, can take a draw further than expected.
+        safe = rows.limit(0)
+        labelled = _label(rows, safe, BUCKETS, share, seeds)
+    stored = materialize(labelled.select(*ratings.columns, "split"), "split")
+    return stored.unionByName(safe.selectExpr(*ratings.columns, "'train' AS split"))
 
 
 def make_sets(ratings: DataFrame) -> RatingSets:
-    """Split ratings and keep the result, so that each later pass reads only the set it needs."""
-    return RatingSets(materialize(nested_split(ratings), "split"))
+    """The five sets of the usual ``nested_split``."""
+    return RatingSets(nested_split(ratings))
 
 
 def outer_sets(ratings: DataFrame) -> RatingSets:
@@ -104,116 +113,46 @@ def outer_sets(ratings: DataFrame) -> RatingSets:
     return RatingSets(nested_split(ratings, seeds=[VALIDATION_SEED]))
 
 
-def _cold_entities(rows: DataFrame) -> list[LookupTable]:
-    """The users and the items that have only held-out rows, found in one pass."""
-    entities = rows.selectExpr(f"posexplode(array({', '.join(ENTITY_KEYS)})) AS (kind, id)", "holdout")
-    all_held_out = entities.groupBy("kind", "id").agg(F.expr("every(holdout) AS cold")).where("cold")
-    cold = LookupTable.store(all_held_out, "kind", "id")
-    return [
+def _check_share(share: float) -> None:
+    if not 0 < share <= 1:
+        raise ValueError("share must be above 0 and at most 1")
+
+
+def _label(
+    contested: DataFrame, safe: DataFrame, first_safe: int, share: float, seeds: Sequence[int]
+) -> DataFrame | None:
+    """Add ``split`` to the contested rows, or return None if a draw turns out to reach the safe ones."""
+    safe_levels, safe_entities = in_parallel(
+        safe.sparkSession,
+        lambda: count_cells(safe),
+        lambda: checkpoint(per_entity(safe).distinct().selectExpr("*", "false AS holdout")),
+    )
+    safe_cells = Counter({(rating, first_safe): n for (rating,), n in safe_levels.items()})
+    rows = contested.selectExpr("*", "CAST(NULL AS STRING) AS split")
+    for label, seed in zip(("validation", "test"), seeds):
+        remaining = rows.where("split IS NULL")
+        draw = Draw.plan(count_cells(remaining, bucket_column(seed)) + safe_cells, share, seed)
+        if draw.last_bucket >= first_safe:
+            return None
+        proposed = rows.selectExpr("*", f"split IS NULL AND {draw.drawn_sql(remaining)} AS holdout")
+        repaired = _send_back(proposed, per_entity(proposed.where("split IS NULL"), "holdout").union(safe_entities))
+        rows = repaired.selectExpr(*contested.columns, f"IF(holdout, '{label}', split) AS split")
+    return rows.fillna({"split": "train"})
+
+
+def _send_back(rows: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Return to training the rows of those entities that ``sightings`` shows only as held out."""
+    only_held_out = sightings.groupBy("kind", "id").agg(F.expr("every(holdout) AS cold")).where("cold")
+    cold = LookupTable.store(only_held_out, "kind", "id")
+    tables = [
         cold.where(f"kind = {kind}").keyed_by("id").select("cold").renamed(id=key, cold=f"cold_{key}")
         for kind, key in enumerate(ENTITY_KEYS)
     ]
-
-
-def _send_back(rows: DataFrame, cold: Sequence[LookupTable]) -> DataFrame:
-    if all(table.fits_broadcast for table in cold):
-        flagged = lookup(rows, *cold)
+    if cold.fits_broadcast:
+        flagged = lookup(rows, *tables)
     else:
         # The joins will shuffle, and only held-out rows can match.
-        flagged = lookup(rows.where("holdout"), *cold).unionByName(rows.where("NOT holdout"), allowMissingColumns=True)
+        held_out = lookup(rows.where("holdout"), *tables)
+        flagged = held_out.unionByName(rows.where("NOT holdout"), allowMissingColumns=True)
     moved = flagged.selectExpr(*rows.columns, "coalesce(cold_user_id, cold_item_id, false) AS moved")
     return moved.withColumn("holdout", F.expr("holdout AND NOT moved"))
-
-
-def _digest(seed: int) -> str:
-    return f"md5(concat('{seed}|', {_CONTENT}))"
-
-
-def _ticket(seed: int) -> str:
-    """The digest, made unique so that a draw can end in the middle of a group of identical rows."""
-    return f"concat({_digest(seed)}, _row_id)"
-
-
-def _bucket(seed: int) -> str:
-    return f"_bucket_{seed}".replace("-", "minus_")
-
-
-def _with_tickets(ratings: DataFrame, seeds: Sequence[int]) -> DataFrame:
-    """Store the rows with their bucket under each seed, and with an id that tells identical rows apart."""
-    buckets = [f"int(conv(left({_digest(seed)}, {_BUCKET_DIGITS}), 16, 10)) AS {_bucket(seed)}" for seed in set(seeds)]
-    spread = use_all_cores(ratings, "user_id")
-    return materialize(spread.selectExpr("*", *buckets, "monotonically_increasing_id() AS _row_id"))
-
-
-def _draw(rows: DataFrame, share: float, seed: int) -> tuple[str, str]:
-    """SQL for a row's stratum, and for whether the row is drawn."""
-    if not 0 < share <= 1:
-        raise ValueError("share must be above 0 and at most 1")
-    most_cells = MAX_RATING_LEVELS * 16**_BUCKET_DIGITS
-    cells = rows.groupBy("rating", _bucket(seed)).count().limit(most_cells + 1).collect()
-    if len(cells) > most_cells:
-        raise ValueError(f"ratings must come from a scale of at most {MAX_RATING_LEVELS} values")
-    if not cells:
-        return "1", "false"
-
-    level_counts = Counter()
-    for rating, _, n in cells:
-        level_counts[rating] += n
-    cuts = _inner_quartiles(level_counts)
-    bucket_counts = defaultdict(Counter)
-    for rating, bucket, n in cells:
-        bucket_counts[1 + bisect_left(cuts, rating)][bucket] += n
-
-    stratum = "(" + " + ".join(["1", *(f"int(rating > {double(cut)})" for cut in cuts)]) + ")"
-    borders = [_Border.find(number, counts, share) for number, counts in sorted(bucket_counts.items())]
-    return stratum, _up_to_last_ticket(rows, stratum, borders, seed)
-
-
-def _inner_quartiles(level_counts: Mapping[float, int]) -> list[float]:
-    """The distinct, linearly interpolated quartiles that lie strictly between the extremes."""
-    levels = sorted(level_counts)
-    ends = list(accumulate(level_counts[level] for level in levels))
-    quartiles = set()
-    for quarter in (1, 2, 3):
-        index, remainder = divmod(quarter * (ends[-1] - 1), 4)
-        below = levels[bisect_right(ends, index)]
-        above = levels[bisect_right(ends, index + 1)] if remainder else below
-        quartiles.add(below + (above - below) * remainder / 4)
-    return sorted(quartiles - {levels[0], levels[-1]})
-
-
-@dataclass(frozen=True)
-class _Border:
-    """The bucket in which a stratum's draw ends, its size, and how many of its rows are drawn."""
-
-    stratum: int
-    bucket: int
-    n_rows: int
-    n_drawn: int
-
-    @classmethod
-    def find(cls, stratum: int, bucket_counts: Counter, share: float) -> _Border:
-        # In binary fractions 100 * 0.07 is a little over 7, and would round up to 8.
-        quota = math.ceil(bucket_counts.total() * Fraction(str(share)))
-        buckets = sorted(bucket_counts)
-        ends = list(accumulate(bucket_counts[bucket] for bucket in buckets))
-        index = bisect_left(ends, quota)
-        n_rows = bucket_counts[buckets[index]]
-        return cls(stratum, buckets[index], n_rows, quota - (ends[index] - n_rows))
-
-
-def _up_to_last_ticket(rows: DataFrame, stratum: str, borders: Sequence[_Border], seed: int) -> str:
-    """Find each stratum's last drawn ticket, and return SQL that tests a row against it."""
-    bucket, ticket = _bucket(seed), _ticket(seed)
-    on_border = " OR ".join(f"{bucket} = {border.bucket} AND {stratum} = {border.stratum}" for border in borders)
-    undecided = rows.where(on_border).selectExpr(f"{stratum} AS stratum", f"{ticket} AS ticket")
-    *starts, n_undecided = accumulate((border.n_rows for border in borders), initial=0)
-    last_places = [start + border.n_drawn for start, border in zip(starts, borders)]
-    last = with_place(undecided, undecided.columns, n_undecided).where(F.col("place").isin(last_places)).collect()
-    last_ticket = " ".join(f"WHEN {row.stratum} THEN '{row.ticket}'" for row in last)
-    # The stored bucket decides for nearly all rows, which spares hashing them again.
-    return (
-        f"CASE WHEN {bucket} > {max(border.bucket for border in borders)} THEN false"
-        f" WHEN {bucket} < {min(border.bucket for border in borders)} THEN true"
-        f" ELSE {ticket} <= CASE {stratum} {last_ticket} END END"
-    )

@@ -17,10 +17,13 @@ def linear_trend(points: DataFrame, x: str, y: str, level: float = 0.95) -> Data
     fewer than three points the last three.
     """
     sums = ("count", "avgx", "avgy", "sxx", "sxy", "syy")
-    points, moments = checkpoint_with_totals(points, **{name: f"regr_{name}({y}, {x})" for name in sums})
+    # Merging partial sums can leave a constant x with a sum of squares that is not quite 0.
+    points, moments = checkpoint_with_totals(
+        points, x_varies=f"min({x}) < max({x})", **{name: f"regr_{name}({y}, {x})" for name in sums}
+    )
     n, mean_x, mean_y, sxx, sxy, syy = (moments[name] for name in sums)
     slope = intercept = variance = t = None
-    if sxx:
+    if moments["x_varies"] and sxx:
         slope = sxy / sxx
         intercept = mean_y - slope * mean_x
         if n > 2:

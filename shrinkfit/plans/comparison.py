@@ -35,7 +35,9 @@ points AS (
 {sql.model("train", "(SELECT list(DISTINCT lam) FROM points)", "trial")}, {sql.scored("test", "trial")},
 curves AS (
     SELECT *, {sql.is_best("rmse", per="PARTITION BY step")} AS is_best
-    FROM (SELECT step, grid_point, lam, {_METHOD_ERROR} AS rmse FROM points LEFT JOIN scored_test USING (lam) GROUP BY ALL)),
+    FROM (
+        SELECT step, grid_point, lam, {_METHOD_ERROR} AS rmse
+        FROM points LEFT JOIN scored_test USING (lam) GROUP BY ALL)),
 chosen AS (
     SELECT methods.step, method, depth, IF(grid IS NULL, 0, lam) AS lam, rmse AS test_rmse
     FROM methods LEFT JOIN curves ON methods.step = curves.step AND is_best WHERE methods.step IN ({steps})),

@@ -58,7 +58,7 @@ RATING_TRIPLES_SQL = f"SELECT user_id, item_id, rating FROM ratings WHERE {sql.C
 
 def population(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact numbers of users and of rated films."""
-    return history(spark, data_dir).selectExpr("count(DISTINCT user_id) AS n_users", "count(DISTINCT item_id) AS n_items")
+    return profiles.reach(history(spark, data_dir))
 
 
 POPULATION_SQL = sql.statement(
@@ -97,7 +97,9 @@ def users_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.rating_counts(history(spark, data_dir), "user_id").orderBy("n", "user_id")
 
 
-USERS_BY_ACTIVITY_SQL = sql.statement(sql.RATED, "SELECT user_id, count(*) AS n FROM history GROUP BY ALL ORDER BY n, user_id")
+USERS_BY_ACTIVITY_SQL = sql.statement(
+    sql.RATED, "SELECT user_id, count(*) AS n FROM history GROUP BY ALL ORDER BY n, user_id"
+)
 
 
 def light_raters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +115,9 @@ def user_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.rating_means(history(spark, data_dir), "user_id")
 
 
-USER_MEANS_SQL = sql.statement(sql.RATED, "SELECT user_id, count(*) AS n, avg(rating) AS avg_rating FROM history GROUP BY ALL")
+USER_MEANS_SQL = sql.statement(
+    sql.RATED, "SELECT user_id, count(*) AS n, avg(rating) AS avg_rating FROM history GROUP BY ALL"
+)
 
 
 def user_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,12 +125,13 @@ def user_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.rating_deviations(history(spark, data_dir), "user_id").select("user_id", "deviation")
 
 
-USER_DEVIATIONS_SQL = sql.statement(sql.RATED, f"SELECT user_id, {_DEVIATION} AS deviation FROM history GROUP BY user_id")
+USER_DEVIATIONS_SQL = sql.statement(sql.RATED, f"SELECT user_id, {_DEVIATION} AS deviation FROM history GROUP BY 1")
 
 
 def item_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rated film with its title, its unshrunk effect and the number of ratings behind that."""
-    items = profiles.rating_deviations(history(spark, data_dir), "item_id").join(movies(spark, data_dir), "item_id", "left")
+    effects = profiles.rating_deviations(history(spark, data_dir), "item_id")
+    items = effects.join(movies(spark, data_dir), "item_id", "left")
     return items.selectExpr("item_id", "title", "deviation AS b_i", "n")
 
 
@@ -289,7 +294,7 @@ LOG_ACTIVITY_HISTOGRAMS_SQL = sql.statement(
 
 def distribution_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the tables behind the report's five histograms of variability and activity."""
-    return save_table(report.distributions(history(spark, data_dir)), output_folder(spark, output_dir))
+    return save_table(report.distributions(history(spark, data_dir)), output_folder(spark, output_dir), "chart")
 
 
 DISTRIBUTION_REPORT_SQL = sql.statement(

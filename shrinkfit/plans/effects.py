@@ -47,7 +47,9 @@ def item_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ITEM_EFFECTS_SQL = sql.statement(
-    sql.RATED, sql.model(lams="[1.6]"), "SELECT item_id, n_i, s, s / n_i AS b_i, fit_items.b_i AS b_i_reg FROM fit_items"
+    sql.RATED,
+    sql.model(lams="[1.6]"),
+    "SELECT item_id, n_i, s, s / n_i AS b_i, fit_items.b_i AS b_i_reg FROM fit_items",
 )
 
 
@@ -112,7 +114,8 @@ by_single_genre AS (
     SELECT genre, count(*) AS n_ratings, count(DISTINCT item_id) AS n_items, avg(rating) AS avg_rating,
         sum(w) AS weight, sum(w * e2) / (sum(w) + 4.6) AS effect
     FROM in_genres GROUP BY genre),
-by_user_genre AS (SELECT user_id, genre, count(*) AS n, sum(e2) / (count(*) + 4.6) AS effect FROM in_genres GROUP BY ALL),
+by_user_genre AS (
+    SELECT user_id, genre, count(*) AS n, sum(e2) / (count(*) + 4.6) AS effect FROM in_genres GROUP BY ALL),
 by_main_genre AS (SELECT main_genre, sum(e2) / (count(*) + 4.6) AS effect FROM scored_history GROUP BY ALL),
 by_age AS (
     SELECT age_years, count(*) AS n, avg(rating) AS avg_rating, sum(e2) / (count(*) + 4.6) AS effect

@@ -168,7 +168,8 @@ EXTRA_EFFECT_COMPARISON_SQL = sql.statement(
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and tail errors per main genre, which a single RMSE hides."""
     model = fit(history(spark, data_dir), catalogue=movies(spark, data_dir).select("item_id", main_genre()))
-    return approx_percentiles(model.score(feed(spark, data_dir)), "main_genre", "abs(residual)", ERROR_PERCENTS, "approx_error")
+    scored = model.score(feed(spark, data_dir))
+    return approx_percentiles(scored, "main_genre", "abs(residual)", ERROR_PERCENTS, "approx_error")
 
 
 def bootstrap_rmse_interval(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -147,7 +147,7 @@ def dated_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return history(spark, data_dir).select("user_id", "item_id", "rating", rated_at())
 
 
-DATED_RATINGS_SQL = sql.statement(sql.RATED, "SELECT user_id, item_id, rating, to_timestamp(ts) AS rated_at FROM history")
+DATED_RATINGS_SQL = f"SELECT user_id, item_id, rating, to_timestamp(ts) AS rated_at FROM ratings WHERE {sql.COMPLETE}"
 
 
 def item_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +160,8 @@ ITEM_SPANS_SQL = sql.statement(sql.RATED, _profile_table(), "SELECT DISTINCT ite
 
 def item_time_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating with its instant and the days between its film's first and last rating."""
-    return profiles.with_item_span(history(spark, data_dir)).select("user_id", "item_id", "rating", rated_at(), "time_span")
+    spanned = profiles.with_item_span(history(spark, data_dir))
+    return spanned.select("user_id", "item_id", "rating", rated_at(), "time_span")
 
 
 ITEM_TIME_SPAN_SQL = sql.statement(
@@ -181,7 +182,7 @@ MAIN_GENRE_TIME_SPAN_SQL = sql.statement(
 def genre_trend_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save how dev's main genres' mean ratings relate to how often and how long their films are rated."""
     profile = profiles.main_genre_profile(outer_sets(history(spark, data_dir))["dev"], movies(spark, data_dir))
-    return save_table(report.genre_trends(profile), output_folder(spark, output_dir))
+    return save_table(report.genre_trends(profile), output_folder(spark, output_dir), "chart")
 
 
 def genre_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +198,8 @@ def _trend_lines_sql(*tables: str) -> str:
             SELECT 'rate' AS chart, main_genre, rate AS x, avg_rating FROM profile
             UNION ALL SELECT 'time_span', main_genre, avg_time_span, avg_rating FROM profile),
         fitted AS (
-            SELECT *, count(*) OVER whole AS n, x - avg(x) OVER whole AS dx, max(x) OVER whole > min(x) OVER whole AS varies,
+            SELECT *, count(*) OVER whole AS n, x - avg(x) OVER whole AS dx,
+                max(x) OVER whole > min(x) OVER whole AS varies,
                 IF(varies, regr_slope(avg_rating, x) OVER whole, NULL) AS slope,
                 IF(varies, regr_intercept(avg_rating, x) OVER whole, NULL) AS intercept, intercept + slope * x AS fit
             FROM points WINDOW whole AS (PARTITION BY chart))""",

@@ -81,7 +81,8 @@ TAB_SEPARATED_LINES_SQL = "SELECT line_no, replace(line, '::', chr(9)) AS line F
 def raw_movie_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each line of the film file falls into its three fields, before anything is validated."""
     fields = formats.split_fixed("line", 3)
-    return read_table(spark, data_dir, "movie_lines").select("line_no", *fields).toDF("line_no", "id", "title", "genres")
+    lines = read_table(spark, data_dir, "movie_lines")
+    return lines.select("line_no", *fields).toDF("line_no", "id", "title", "genres")
 
 
 RAW_MOVIE_FIELDS_SQL = """

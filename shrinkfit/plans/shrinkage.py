@@ -54,7 +54,8 @@ TUNE_SEPARATE_LAMBDAS_SQL = sql.statement(
     sql.RATED,
     sql.model(lams="range(0, 6)"),
     sql.scored("feed"),
-    "grid AS (SELECT lam_item, unnest([3, 4, 5, 6, 7]) AS lam_user FROM (SELECT unnest([0, 1, 2, 3, 4, 5]) AS lam_item))",
+    "item_grid AS (SELECT unnest([0, 1, 2, 3, 4, 5]) AS lam_item)",
+    "grid AS (SELECT lam_item, unnest([3, 4, 5, 6, 7]) AS lam_user FROM item_grid)",
     f"""
     SELECT *, {sql.is_best("rmse", "lam_item, lam_user")} AS is_best FROM (
         SELECT lam_item, lam_user, count(rating) AS n,
@@ -108,5 +109,7 @@ def item_grid_strength(spark: SparkSession, data_dir: str) -> DataFrame:
 ITEM_GRID_STRENGTH_SQL = sql.statement(
     sql.RATED,
     sql.model(lams="[tenths / 10 FOR tenths IN range(0, 51)]"),
-    "SELECT lam, avg(n_i / (n_i + lam)) AS avg_kept, count(*) FILTER (n_i <= lam) AS n_halved FROM fit_items GROUP BY lam",
+    """
+    SELECT lam, avg(n_i / (n_i + lam)) AS avg_kept, count(*) FILTER (n_i <= lam) AS n_halved
+    FROM fit_items GROUP BY lam""",
 )

@@ -29,7 +29,8 @@ STRATIFIED_SPLIT_SQL = sql.statement(
 def sample_and_rest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two parts that the stratified draw makes, 'sample' and 'rest', before any repair."""
     drawn = stratified_split(spark, data_dir)
-    return stack("part", {"sample": drawn.where("holdout"), "rest": drawn.where("NOT holdout")}).drop("stratum", "holdout")
+    parts = {"sample": drawn.where("holdout"), "rest": drawn.where("NOT holdout")}
+    return stack("part", parts).drop("stratum", "holdout")
 
 
 SAMPLE_AND_REST_SQL = sql.statement(
@@ -128,7 +129,8 @@ SAVED_TEST_SET_SQL = sql.statement(sql.RATED, sql.sets(), f"SELECT {_COLUMNS}, t
 def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, columns and share of train, test and validation, without saving the sets."""
     described = describe_sets(splits.RatingSets(nested_split(spark, data_dir)))
-    return described.where("set_name NOT IN ('full', 'dev')").selectExpr("set_name AS split", "n_rows", "n_cols", "share")
+    parts = described.where("set_name NOT IN ('full', 'dev')")
+    return parts.selectExpr("set_name AS split", "n_rows", "n_cols", "share")
 
 
 SPLIT_SIZES_SQL = f"""

@@ -114,7 +114,7 @@ def model(source: str = "history", lams: str = "[4.6]", name: str = "fit") -> st
     FROM {name}_rows JOIN {name}_items USING (lam, item_id, mu) GROUP BY lam, user_id),
 {name}_genres AS (
     SELECT lam, genres, count(*) AS n_g, sum(rating - mu - b_i - b_u) / (count(*) + lam) AS b_g
-    FROM {name}_rows JOIN {name}_items USING (lam, item_id, mu) JOIN {name}_users USING (lam, user_id)
+    FROM {name}_rows LEFT JOIN {name}_items USING (lam, item_id, mu) LEFT JOIN {name}_users USING (lam, user_id)
     GROUP BY lam, genres)"""
 
 
@@ -123,13 +123,16 @@ def scored(target: str, name: str = "fit") -> str:
 
     ``e0`` to ``e3`` are what remains of the rating after the mean and that many effects.
     """
+    # Left joins fix the order. Given the choice, DuckDB joins the effect tables to each other on lam alone.
     return f"""
 scored_{target} AS (
-    SELECT t.*, i.lam, mu, n_i, b_i, n_u, b_u, b_g, rating - mu AS e0, rating - mu - b_i AS e1,
+    SELECT t.*, mu, n_i, b_i, n_u, b_u, b_g, rating - mu AS e0, rating - mu - b_i AS e1,
         rating - mu - b_i - b_u AS e2, rating - mu - b_i - b_u - b_g AS e3
-    FROM {target} t JOIN {name}_items i ON t.item_id = i.item_id
-    JOIN {name}_users u ON t.user_id = u.user_id AND i.lam = u.lam
-    JOIN {name}_genres g ON t.genres IS NOT DISTINCT FROM g.genres AND i.lam = g.lam)"""
+    FROM (SELECT *, unnest((SELECT list(DISTINCT lam) FROM {name}_items)) AS lam FROM {target}) t
+    LEFT JOIN {name}_items i ON t.item_id = i.item_id AND t.lam = i.lam
+    LEFT JOIN {name}_users u ON t.user_id = u.user_id AND t.lam = u.lam
+    LEFT JOIN {name}_genres g ON t.genres IS NOT DISTINCT FROM g.genres AND t.lam = g.lam
+    WHERE coalesce(n_i + n_u, 0) > 0)"""
 
 
 def root_mean_square(error: str) -> str:

@@ -15,6 +15,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A rating takes about six bytes on disk, so a few megabytes are already worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    # The study generates several hundred classes, and an evicted one has to warm up all over again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column costs more than a small job does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

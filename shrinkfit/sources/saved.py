@@ -111,11 +111,11 @@ class SnapshotTable(_Table):
         return self._read(self.versions.complete()[-1:])
 
 
-def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the snapshot table at ``path`` and return it as saved."""
-    table = SnapshotTable(rows.sparkSession, path, rows.schema)
-    table.replace(rows)
-    return table.load()
+def save_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Replace the table at ``path`` and return it as saved. Each partition gets a folder that loads alone."""
+    with Versions(rows.sparkSession, path).publish() as folder:
+        rows.write.partitionBy(*partition_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
 def load_table(spark: SparkSession, path: str) -> DataFrame:

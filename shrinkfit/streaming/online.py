@@ -9,20 +9,24 @@ The mean rating stays that of the history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shrinkfit.functions.sql_text import double
 from shrinkfit.models.effects import EffectsModel, Term
 from shrinkfit.operators.lookup import LookupTable, lookup
+from shrinkfit.session import in_parallel
 from shrinkfit.sources.saved import KeyedTable, LogTable
-from shrinkfit.sources.scratch import checkpoint, materialize
+from shrinkfit.sources.scratch import checkpoint
 from shrinkfit.sources.tables import complete_ratings
 from shrinkfit.streaming.job import StreamJob
 
 # Within a micro-batch, the model moves on after each period of arrival of this many seconds.
 PERIOD_SECONDS = 3600
 
+_ADD_UP = {"n": "sum(n)", "total": "sum(total)"}
 _LOG_SCHEMA = (
     "feed_id BIGINT, user_id BIGINT, item_id BIGINT, rating DOUBLE, frozen_pred DOUBLE, pred DOUBLE, residual DOUBLE"
 )
@@ -46,7 +50,7 @@ def online_model(feed: DataFrame, model: EffectsModel, output_dir: str, period:
     }
 
     def handle(ratings: DataFrame, batch: int) -> None:
-        rows = materialize(
+        rows = checkpoint(
             model.predict(ratings, fallback=True).selectExpr(
                 *dict.fromkeys(["feed_id", "user_id", "item_id", "rating", *(term.key for term in model.terms)]),
                 "pred AS frozen_pred",
@@ -54,22 +58,25 @@ def online_model(feed: DataFrame, model: EffectsModel, output_dir: str, period:
                 f"rating - {double(model.mu)} AS residual",
             )
         )
+        saves = []
         for term in model.terms:
-            lessons = checkpoint(rows.groupBy(term.key, "period").agg(F.expr("count(*) AS n"), F.expr("sum(residual) AS total")))
+            per_period = rows.groupBy(term.key, "period")
+            lessons = checkpoint(per_period.agg(F.expr("count(*) AS n"), F.expr("sum(residual) AS total")))
             effects = _effects_by_period(model, term, learned[term].rows_for(lessons, before=batch), lessons)
             rows = lookup(rows, effects).withColumn("residual", F.expr(f"residual - {term.effect}"))
-            learned[term].accumulate(lessons.drop("period"), batch, n="sum(n)", total="sum(total)")
+            saves.append(partial(learned[term].accumulate, lessons.drop("period"), batch, **_ADD_UP))
         predicted = " + ".join([double(model.mu), *(term.effect for term in model.terms)])
-        log.append(rows.withColumn("pred", F.expr(predicted)), batch)
+        in_parallel(spark, partial(log.append, rows.withColumn("pred", F.expr(predicted)), batch), *saves)
 
     return StreamJob(complete_ratings(feed), handle, log.load, output_dir)
 
 
 def _effects_by_period(model: EffectsModel, term: Term, learned: DataFrame, lessons: DataFrame) -> LookupTable:
     """Each key's effect at the start of each period in which it is rated. A key has one row per period at most."""
-    earlier = f"OVER (PARTITION BY {term.key} ORDER BY period NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    running = lessons.unionByName(learned, allowMissingColumns=True).selectExpr(
-        term.key, "period", f"sum(n) {earlier} AS n", f"sum(total) {earlier} AS total"
+    earlier = Window.partitionBy(term.key).orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    # What earlier micro-batches taught has a null period, and so comes first.
+    running = lessons.unionByName(learned, allowMissingColumns=True).select(
+        term.key, "period", F.sum("n").over(earlier).alias("n"), F.sum("total").over(earlier).alias("total")
     )
     with_history = lookup(running.where("period IS NOT NULL"), model.table(term).select(term.count, term.effect))
     weight = f"({term.count} + {double(model.lam)})"

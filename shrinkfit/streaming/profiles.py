@@ -16,6 +16,7 @@ from shrinkfit.streaming.job import StreamJob
 # A rating that arrives later than this no longer changes its week.
 MAX_DELAY_SECONDS = 7 * SECONDS_PER_DAY
 
+_WEEK_ITEM = ["week_start", "item_id"]
 _ITEM_SCHEMA = (
     "item_id BIGINT, n_ratings BIGINT, stars DOUBLE, avg_rating DOUBLE,"
     " first_ts BIGINT, last_ts BIGINT, time_span DOUBLE, is_sparse BOOLEAN"
@@ -37,10 +38,12 @@ def item_activity(feed: DataFrame, output_dir: str) -> StreamJob:
     touched = stamped.groupBy(*RATING_COLUMNS).agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
 
     def handle(ratings: DataFrame, batch: int) -> None:
-        partials = (
-            ratings.where("is_new")
-            .groupBy("item_id")
-            .agg(*map(F.expr, ["count(*) AS n_ratings", "sum(rating) AS stars", "min(ts) AS first_ts", "max(ts) AS last_ts"]))
+        per_item = ratings.where("is_new").groupBy("item_id")
+        partials = per_item.agg(
+            F.expr("count(*) AS n_ratings"),
+            F.expr("sum(rating) AS stars"),
+            F.expr("min(ts) AS first_ts"),
+            F.expr("max(ts) AS last_ts"),
         )
         items.accumulate(
             partials,
@@ -66,25 +69,23 @@ def genre_weeks(feed: DataFrame, movies: DataFrame, output_dir: str, max_delay:
     """
     spark = feed.sparkSession
     weeks = KeyedTable(spark, f"{output_dir}/weeks", _WEEK_SCHEMA, ["week_start", "main_genre"])
-    counted = LogTable(spark, f"{output_dir}/week_items", "week_start DATE, item_id BIGINT")
+    counted = KeyedTable(spark, f"{output_dir}/week_items", "week_start DATE, item_id BIGINT", _WEEK_ITEM)
     late = LogTable(spark, f"{output_dir}/late", FEED_SCHEMA)
     is_late = F.expr(f"received_at > timestamp_seconds(ts + {max_delay})")
 
     def handle(ratings: DataFrame, batch: int) -> None:
-        late.append(ratings.where(is_late), batch)
-        earlier = counted.load(before=batch).withColumn("was_counted", F.lit(True))
-        films = checkpoint(
-            ratings.where(~is_late)
-            .groupBy(week_start(), "item_id")
-            .agg(F.expr("count(*) AS n"), F.expr("sum(rating) AS stars"))
-            .join(earlier, ["week_start", "item_id"], "left")
-        )
-        counted.append(films.where("was_counted IS NULL"), batch)
-        partials = (
-            films.join(movies.select("item_id", main_genre()), "item_id", "left")
-            .groupBy(weeks.key)
-            .agg(*map(F.expr, ["sum(n) AS n_ratings", "count_if(was_counted IS NULL) AS n_items", "sum(stars) AS stars"]))
+        on_time = ratings.where(~is_late).groupBy(week_start(), "item_id")
+        films = on_time.agg(F.expr("count(*) AS n"), F.expr("sum(rating) AS stars"))
+        earlier = counted.rows_for(films, before=batch).withColumn("was_counted", F.lit(True))
+        films = checkpoint(films.join(earlier, _WEEK_ITEM, "left"))
+        per_genre = films.join(movies.select("item_id", main_genre()), "item_id", "left").groupBy(weeks.key)
+        partials = per_genre.agg(
+            F.expr("sum(n) AS n_ratings"),
+            F.expr("count_if(was_counted IS NULL) AS n_items"),
+            F.expr("sum(stars) AS stars"),
         )
+        late.append(ratings.where(is_late), batch)
+        counted.upsert(films.where("was_counted IS NULL"), batch)
         weeks.accumulate(
             partials,
             batch,

@@ -14,7 +14,8 @@ from shrinkfit.sources.tables import complete_ratings
 from shrinkfit.streaming.job import StreamJob
 
 _DAY_SCHEMA = (
-    "rating_day DATE, n BIGINT, n_late BIGINT, n_cold BIGINT, residuals DOUBLE, squares DOUBLE, rmse DOUBLE, bias DOUBLE"
+    "rating_day DATE, n BIGINT, n_late BIGINT, n_cold BIGINT,"
+    " residuals DOUBLE, squares DOUBLE, rmse DOUBLE, bias DOUBLE"
 )
 _USER_SCHEMA = "user_id BIGINT, n_history BIGINT, n_feed BIGINT, history_sum DOUBLE, feed_sum DOUBLE, b_u DOUBLE"
 
