@@ -39,7 +39,7 @@ def write_tables(folder: Path, **tables) -> str:
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 2, "memory_limit": "3GB", "temp_directory": ""}) as connection:
         for name in SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
         return pa.table(connection.sql(sql))
@@ -66,6 +66,15 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(actual, rows_of(expected))
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def stop(*_):
+    """Stands in for a step at which a job is killed."""
+    raise InterruptedError
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 

@@ -1,0 +1,71 @@
+import gzip
+from types import SimpleNamespace
+
+import pytest
+
+from shrinkfit.sources import saved, scratch
+from shrinkfit.sources.tables import LINE_SCHEMA
+from shrinkfit.sources.text import read_lines, write_lines
+from tests.support import assert_rows, frame, rows_of
+
+SCHEMA = "key STRING, n BIGINT"
+
+
+def test_a_failed_write_leaves_the_old_content(spark, tmp_path):
+    table = saved.SnapshotTable(spark, str(tmp_path), SCHEMA)
+    assert not table.exists() and table.load().isEmpty()
+    table.replace(frame(spark, [("old", 1)], SCHEMA))
+    with pytest.raises(InterruptedError), table.versions.publish() as folder:
+        frame(spark, [("half", 2)], SCHEMA).write.parquet(folder)
+        raise InterruptedError
+    assert rows_of(table.load()) == [("old", 1)]
+    table.replace(frame(spark, [("new", 3)], SCHEMA))
+    assert rows_of(saved.load_table(spark, str(tmp_path))) == [("new", 3)]
+
+
+def test_saving_leaves_other_files_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    saved.save_table(spark.range(3), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
+def test_a_replayed_batch_is_logged_once(spark, tmp_path):
+    log = saved.LogTable(spark, str(tmp_path), SCHEMA)
+    for batch in (0, 1, 1):
+        log.append(frame(spark, [("same", batch)], SCHEMA), batch)
+    assert rows_of(log.load()) == [("same", 0), ("same", 1)]
+
+
+def test_totals_survive_replays_and_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(saved, "MAX_CHANGE_SETS", 2)
+    table = saved.KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    for batch in (0, 0, 1, 2, 3, 3, 4):
+        table.accumulate(frame(spark, [(None, 1), (f"only {batch}", 1)], SCHEMA), batch, n="sum(n)")
+    assert [version.whole for version in table.versions.complete()] == [True, False, False, True, False]
+    assert_rows(table.load(), [(None, 5), *((f"only {batch}", 1) for batch in range(5))])
+    assert_rows(table.load(before=1), [(None, 1), ("only 0", 1)])
+
+
+def test_lines_come_back_unchanged_and_in_order(spark, tmp_path):
+    lines = ["\ufeffmarked", "", "windows\r", '"quoted"', *(f"line {number}" for number in range(500))]
+    write_lines(frame(spark, list(enumerate(lines))[::-1], LINE_SCHEMA), str(tmp_path / "text"), keep_order=True)
+    in_small_splits = spark.newSession()
+    in_small_splits.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    read_back = read_lines(in_small_splits, str(tmp_path / "text"))
+    assert [row.line for row in read_back.orderBy("line_no").collect()] == lines
+
+
+def test_compressed_text_is_read(spark, tmp_path):
+    (tmp_path / "lines.dat.gz").write_bytes(gzip.compress("café\n".encode()))
+    assert rows_of(read_lines(spark, str(tmp_path)).drop("line_no")) == [("lines.dat.gz", "café")]
+
+
+def test_intermediate_results_lie_in_the_shared_folder(spark):
+    stored = scratch.materialize(spark.range(3))
+    assert all(scratch.shared_folder(spark).partition(":")[2] in path for path in stored.inputFiles())
+
+
+def test_a_cluster_without_a_checkpoint_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
