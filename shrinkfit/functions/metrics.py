@@ -30,7 +30,7 @@ def clip_to_scale(predicted: Column | str) -> Column:
 
 def comparable(score: Column | str) -> Column:
     """A computed score without the last digits, which depend on the order in which Spark summed."""
-    # F.round would go through a decimal string for every row.
+    # Spark's own rounding would go through a decimal string for every row.
     scale = F.lit(10.0**COMPARED_PLACES)
     return F.try_divide(F.rint(F.try_multiply(score, scale)), scale)
 

@@ -1,6 +1,7 @@
 """Load the archive's text files into typed tables, and set the bad lines aside.
 
-A run publishes its accepted rows and its quarantine together, and a rerun replaces both.
+A run publishes its accepted rows and its quarantine together, as the folders ``status=accepted``
+and ``status=quarantined`` of one version. A rerun replaces both.
 """
 
 from __future__ import annotations
@@ -8,16 +9,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from shrinkfit.operators import parsing
 from shrinkfit.session import in_parallel
+from shrinkfit.sources import files
 from shrinkfit.sources.saved import Versions
-from shrinkfit.sources.tables import MOVIE_SCHEMA, RATING_SCHEMA
+from shrinkfit.sources.tables import MOVIE_SCHEMA, RATING_COLUMNS, RATING_SCHEMA
 from shrinkfit.sources.text import read_lines
 
 QUARANTINE_SCHEMA = "file STRING, line STRING, reason STRING"
+_ACCEPTED = "status=accepted"
+_QUARANTINED = "status=quarantined"
 
 
 @dataclass(frozen=True)
@@ -29,40 +32,49 @@ class Ingested:
 
 
 def ingest_ratings(spark: SparkSession, source: str, output_dir: str) -> Ingested:
-    """Load the rating file or folder ``source``. Nothing is published unless every line is accounted for."""
-    lines = read_lines(spark, source).drop("line_no")
-    tallies = {name: Observation() for name in ("read", "accepted", "quarantined")}
-
-    def counted(rows: DataFrame, name: str) -> DataFrame:
-        return rows.observe(tallies[name], F.count("*").alias("n"))
-
+    """Load the rating file or folder ``source``.
+
+    The text is read once, and one write sends each line to exactly one of the two folders, so
+    accepted and quarantined lines always add up to the input.
+    """
+    sorted_out = parsing.check_ratings(read_lines(spark, source)).selectExpr(
+        *RATING_COLUMNS,
+        "IF(valid, NULL, file) AS file",
+        "IF(valid, NULL, line) AS line",
+        "reason",
+        "IF(valid, 'accepted', 'quarantined') AS status",
+    )
     with Versions(spark, output_dir).publish() as folder:
-        accepted = counted(parsing.parse_ratings(counted(lines, "read")), "accepted")
-        _write(folder, accepted, counted(parsing.rejected_ratings(lines), "quarantined"))
-        counts = {name: tally.get["n"] for name, tally in tallies.items()}
-        if counts["accepted"] + counts["quarantined"] != counts["read"]:
-            raise ValueError(f"the lines of {source} don't add up: {counts}")
-    return _read(spark, folder, RATING_SCHEMA)
+        sorted_out.write.partitionBy("status").parquet(folder)
+    return load_ratings(spark, output_dir)
 
 
 def ingest_movies(spark: SparkSession, source: str, output_dir: str) -> Ingested:
     """Load the film file or folder ``source``. Of several lines for a film the last wins, by file name and place."""
     lines = read_lines(spark, source)
     with Versions(spark, output_dir).publish() as folder:
-        _write(folder, parsing.parse_movies(lines), parsing.invalid_movies(lines.drop("line_no")))
-    return _read(spark, folder, MOVIE_SCHEMA)
+        in_parallel(
+            spark,
+            partial(parsing.parse_movies(lines).write.parquet, f"{folder}/{_ACCEPTED}"),
+            partial(parsing.invalid_movies(lines.drop("line_no")).write.parquet, f"{folder}/{_QUARANTINED}"),
+        )
+    return load_movies(spark, output_dir)
 
 
-def _write(folder: str, accepted: DataFrame, quarantine: DataFrame) -> None:
-    in_parallel(
-        accepted.sparkSession,
-        partial(accepted.write.parquet, f"{folder}/accepted"),
-        partial(quarantine.write.parquet, f"{folder}/quarantine"),
-    )
+def load_ratings(spark: SparkSession, output_dir: str) -> Ingested:
+    """What the last complete run of ``ingest_ratings`` saved."""
+    return _load(spark, output_dir, RATING_SCHEMA)
+
+
+def load_movies(spark: SparkSession, output_dir: str) -> Ingested:
+    """What the last complete run of ``ingest_movies`` saved."""
+    return _load(spark, output_dir, MOVIE_SCHEMA)
 
 
-def _read(spark: SparkSession, folder: str, schema: str) -> Ingested:
+def _load(spark: SparkSession, output_dir: str, schema: str) -> Ingested:
+    folder = Versions(spark, output_dir).newest()
+    # A status that no line had has no folder.
+    accepted, quarantined = (files.find(spark, f"{folder}/{status}") for status in (_ACCEPTED, _QUARANTINED))
     return Ingested(
-        spark.read.schema(schema).parquet(f"{folder}/accepted"),
-        spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{folder}/quarantine"),
+        spark.read.schema(schema).parquet(*accepted), spark.read.schema(QUARANTINE_SCHEMA).parquet(*quarantined)
     )

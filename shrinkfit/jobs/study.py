@@ -5,7 +5,7 @@ Below the output folder it saves::
     ratings/, movies/    the typed tables and their quarantined lines
     sets/                the joined table, partitioned into train, test and validation
     tuning_curves/       the three curves, told apart by step
-    report/<name>/       one table per entry of REPORT_TABLES
+    report/<name>/       the tables that ``save_report`` lists
     results/             the comparison
 
 Read the curves and the report tables with ``shrinkfit.sources.saved.load_table``.
@@ -13,7 +13,6 @@ Read the curves and the report tables with ``shrinkfit.sources.saved.load_table`
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,18 +27,6 @@ from shrinkfit.session import in_parallel
 from shrinkfit.sources.saved import save_table
 from shrinkfit.sources.scratch import checkpoint
 
-# Each report table, as a function of the sets and the catalogue of rated films.
-REPORT_TABLES: dict[str, Callable[[RatingSets, DataFrame], DataFrame]] = {
-    "set_sizes": lambda sets, movies: report.describe_sets(sets),
-    "distributions": lambda sets, movies: report.distributions(sets["full"]),
-    "dev_distributions": lambda sets, movies: _dev_distributions(sets["dev"]),
-    "sparsity": report.sparsity,
-    "top_items": lambda sets, movies: report.top_items(sets["dev"], movies),
-    "genre_combinations": lambda sets, movies: profiles.category_profile(sets["dev"], movies, "genres"),
-    "main_genres": lambda sets, movies: profiles.main_genre_profile(sets["dev"], movies),
-    "genre_trends": lambda sets, movies: report.genre_trends(profiles.main_genre_profile(sets["dev"], movies)),
-}
-
 
 def run_study(
     spark: SparkSession, ratings_source: str, movies_source: str, output_dir: str, resume: bool = True
@@ -62,19 +49,25 @@ def save_comparison(sets: RatingSets, output_dir: str) -> None:
 
 
 def save_report(sets: RatingSets, output_dir: str) -> None:
-    """Save all ``REPORT_TABLES``."""
+    """Save the tables behind the report's charts and figures."""
+    totals = report.SetTotals(sets)
     movies = checkpoint(sets["full"].select("item_id", "title", "genres").distinct())
+    dev_items, dev_users = totals.per("item_id", "dev"), totals.per("user_id", "dev")
+    main_genres = profiles.main_genre_profile(dev_items, movies)
+    tables = {
+        "set_sizes": lambda: report.describe_sets(totals),
+        "sparsity": lambda: report.sparsity(totals, movies),
+        "distributions": lambda: report.distributions(totals.per("item_id", "full"), totals.per("user_id", "full")),
+        "dev_item_effects": lambda: report.deviation_histogram(dev_items, settings.COARSE_BINS),
+        "dev_user_means": lambda: report.mean_histogram(dev_users),
+        "dev_user_activity": lambda: report.activity_histogram(dev_users, settings.FINE_BINS),
+        "top_items": lambda: report.top_items(dev_items, movies),
+        "genre_combinations": lambda: profiles.category_profile(dev_items, movies, "genres"),
+        "main_genres": lambda: main_genres,
+        "genre_trends": lambda: report.genre_trends(main_genres),
+    }
 
     def save(name: str) -> None:
-        save_table(REPORT_TABLES[name](sets, movies), f"{output_dir}/report/{name}")
-
-    in_parallel(movies.sparkSession, *(partial(save, name) for name in REPORT_TABLES))
+        save_table(tables[name](), f"{output_dir}/report/{name}")
 
-
-def _dev_distributions(dev: DataFrame) -> DataFrame:
-    charts = {
-        "item_effect": report.deviation_histogram(dev, "item_id", settings.COARSE_BINS),
-        "user_mean": report.mean_histogram(dev, "user_id"),
-        "user_count": report.activity_histogram(dev, "user_id", settings.FINE_BINS),
-    }
-    return report.stack("chart", charts)
+    in_parallel(movies.sparkSession, *(partial(save, name) for name in tables))

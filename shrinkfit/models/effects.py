@@ -81,6 +81,10 @@ class EffectsModel(_Fitted):
 
     lam: float
 
+    def narrowed_to(self, batch: DataFrame) -> EffectsModel:
+        """The part of the model that a batch needs. Use it for batches much smaller than the model."""
+        return replace(self, tables=tuple(table.narrowed_to(batch) for table in self.tables))
+
     def prediction_sql(self, fallback: bool = False) -> str:
         """The prediction for an attached row. A missing effect makes it null, or counts as 0 with ``fallback``."""
         effects = (f"coalesce({term.effect}, 0)" if fallback else term.effect for term in self.terms)

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from shrinkfit.functions.genres import main_genre
 from shrinkfit.functions.sql_text import double
 from shrinkfit.models.effects import GENRES, ITEM, USER, EffectsModel, fit
+from shrinkfit.operators.frames import stack
 from shrinkfit.operators.lookup import LookupTable, lookup, semi_join
 from shrinkfit.operators.ranking import highest_first, top_per_group, with_place
-from shrinkfit.operators.report import stack
 from shrinkfit.operators.unseen import first_unseen
 from shrinkfit.session import in_parallel
 from shrinkfit.settings import ITEM_LAMBDA, LIKED_RATING, LIST_LENGTH

@@ -14,7 +14,7 @@ from shrinkfit.functions.sql_text import double, inline_rows
 from shrinkfit.models.effects import ITEM_USER, fit_family
 from shrinkfit.models.tuning import SHRUNK_ITEM, SHRUNK_ITEM_USER
 from shrinkfit.operators.lookup import LookupTable, lookup
-from shrinkfit.operators.profiles import rating_counts
+from shrinkfit.operators.profiles import rating_totals
 from shrinkfit.operators.ranking import mark_best
 
 # Points at which the error curve is measured before it is interpolated.
@@ -107,7 +107,7 @@ def error_curve(train: DataFrame, holdout: DataFrame, lams: Sequence[float]) ->
 
 def grid_strength(ratings: DataFrame, key: str = "item_id", grid: Sequence[float] = SHRUNK_ITEM.grid) -> DataFrame:
     """Per ``lam``: the mean share of its plain effect that a key keeps, and how many keep half or less."""
-    per_point = rating_counts(ratings, key).selectExpr("n", inline_rows({"lam": double(lam)} for lam in grid))
+    per_point = rating_totals(ratings, key).selectExpr("n", inline_rows({"lam": double(lam)} for lam in grid))
     return per_point.groupBy("lam").agg(
         F.expr("avg(n / (n + lam)) AS avg_kept"), F.expr("count_if(n <= lam) AS n_halved")
     )

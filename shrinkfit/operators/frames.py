@@ -1,9 +1,13 @@
-"""Partitioning for steps that do much work per row."""
+"""General DataFrame helpers."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
+from shrinkfit.functions.sql_text import string
+
 
 def use_all_cores(rows: DataFrame, *by: str) -> DataFrame:
     """Spread an input that would leave most cores idle. Larger inputs pass through without a shuffle.
@@ -12,3 +16,10 @@ def use_all_cores(rows: DataFrame, *by: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, *by) if 2 * rows.rdd.getNumPartitions() < cores else rows
+
+
+def stack(label: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """Tables of one shape below each other, told apart by a first column named ``label``."""
+    return reduce(
+        DataFrame.unionByName, (table.selectExpr(f"{string(name)} AS {label}", "*") for name, table in tables.items())
+    )

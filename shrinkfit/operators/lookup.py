@@ -7,7 +7,8 @@ one both sides are shuffled, and the hot keys are spread over many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any
 from weakref import WeakKeyDictionary
@@ -29,8 +30,8 @@ MAX_HASHED_BYTES_PER_TASK = 64 * 2**20
 # steers where rows are joined and never changes the result.
 HOT_KEY_ROWS = 50_000
 HOT_KEY_SAMPLE = 0.005
-# Iterative fits look up the same facts again and again, and needn't sample them each time.
-_known_hot_keys: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], DataFrame | None]] = WeakKeyDictionary()
+# A fit looks up the same facts once per effect, and needn't sample them each time.
+_known_saltings: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], _Salting]] = WeakKeyDictionary()
 
 
 @dataclass(frozen=True)
@@ -62,6 +63,12 @@ class LookupTable:
         bound = self.n_rows if n_rows is None else min(n_rows, self.n_rows)
         return LookupTable(self.rows.where(condition), self.key, {**self.totals, "n_rows": bound})
 
+    def narrowed_to(self, batch: DataFrame) -> LookupTable:
+        """Only the rows that a small batch needs. A large table is then scanned for it, and not shuffled."""
+        if self.fits_broadcast or not set(self.key) <= set(batch.columns):
+            return self
+        return LookupTable.store(semi_join(self.rows, batch, *self.key), *self.key)
+
     def keyed_by(self, *key: str) -> LookupTable:
         """The same rows under another key, which must be just as unique."""
         return replace(self, key=key)
@@ -128,57 +135,36 @@ def lookup(facts: DataFrame, *tables: LookupTable) -> DataFrame:
         else:
             # Sampling the plain facts, where they have the key, spares running the earlier joins twice.
             sampled = facts if set(table.key) <= set(facts.columns) else joined
-            joined = _shuffle_join(joined, table, _hot_keys(sampled, table.key))
+            salting = _Salting.of(sampled, table.key)
+            joined = salting.join(salting.spread(joined), table)
     return joined
 
 
-def _left_join(facts: DataFrame, table: DataFrame, key: Sequence[str], match_nulls: bool) -> DataFrame:
-    renamed = {column: f"_table_{column}" for column in key}
-    equals = "<=>" if match_nulls else "="
-    condition = " AND ".join(f"{column} {equals} {other}" for column, other in renamed.items())
-    return facts.join(table.withColumnsRenamed(renamed), F.expr(condition), "left").drop(*renamed.values())
-
-
-def _shuffle_tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+@contextmanager
+def repeated_lookups(facts: DataFrame) -> Iterator[Callable[[LookupTable], DataFrame]]:
+    """Yield a ``lookup`` on ``facts`` for iterative fits, which join them to a new table at every step.
 
-
-def _hot_keys(facts: DataFrame, key: tuple[str, ...]) -> DataFrame | None:
-    """The hashes of the keys that are too frequent for one task, with the number of salts for each. None if none is.
-
-    There are at most four per shuffle task, so any key left out has under a quarter of a task's usual rows.
-    """
-    known = _known_hot_keys.setdefault(facts, {})
-    if key not in known:
-        most = 4 * _shuffle_tasks(facts)
-        counts = facts.select(*key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(F.xxhash64(*key).alias("_key_hash")).count()
-        parts = f"ceil(count / {HOT_KEY_ROWS * HOT_KEY_SAMPLE})"
-        hottest = counts.where(f"{parts} > 1").orderBy(F.desc("count")).limit(most)
-        hot = LookupTable.store(hottest.selectExpr("_key_hash", f"int(least({parts}, {most})) AS _salts"), "_key_hash")
-        known[key] = hot.rows if hot.n_rows else None
-    return known[key]
-
-
-def _shuffle_join(facts: DataFrame, table: LookupTable, hot_keys: DataFrame | None) -> DataFrame:
-    """Join on the key and a salt. Hot table rows are copied to each of their salts.
-
-    A hot fact row's salt comes from its input partition. That also separates identical rows, and
-    unlike a random salt it is the same when a lost task is run again.
+    For tables too large to broadcast, the facts are shuffled once per key and cached that way, so
+    that a step moves only its table. A lost part of the cache is rebuilt from ``facts``.
     """
-    hashed = table.n_bytes <= _shuffle_tasks(facts) * MAX_HASHED_BYTES_PER_TASK
-    strategy, match_nulls = "shuffle_hash" if hashed else "merge", table.totals["has_null_key"]
-    if hot_keys is None:
-        return _left_join(facts, table.rows.hint(strategy), table.key, match_nulls)
-    # Equal numbers of different types hash differently, so both sides hash the key as the facts have it.
-    key_hash = F.xxhash64(*(F.col(column).try_cast(facts.schema[column].dataType) for column in table.key))
-
-    def salted(rows: DataFrame, salt: str) -> DataFrame:
-        marked = rows.withColumn("_key_hash", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
-        return marked.selectExpr(*rows.columns, f"{salt} AS _salt")
+    partitioned = {}
 
-    spread = salted(facts, "spark_partition_id() % coalesce(_salts, 1)")
-    copied = salted(table.rows, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return _left_join(spread, copied.hint(strategy), (*table.key, "_salt"), match_nulls).drop("_salt")
+    def join(table: LookupTable) -> DataFrame:
+        if table.fits_broadcast:
+            return lookup(facts, table)
+        salting = _Salting.of(facts, table.key)
+        if table.key not in partitioned:
+            by_key = salting.spread(facts).repartition(_shuffle_tasks(facts), *salting.join_key)
+            partitioned[table.key] = by_key.persist()
+            # Spark trusts a cache's partitioning only once the cache is filled.
+            by_key.count()
+        return salting.join(partitioned[table.key], table)
+
+    try:
+        yield join
+    finally:
+        for cached in partitioned.values():
+            cached.unpersist()
 
 
 def with_movies(rows: DataFrame, movies: DataFrame) -> DataFrame:
@@ -198,3 +184,63 @@ def anti_join(rows: DataFrame, other: DataFrame, *key: str) -> DataFrame:
 
 def _with_match(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     return lookup(rows, LookupTable.store(other.select(*key).distinct().withColumn("_matched", F.lit(True)), *key))
+
+
+def _left_join(facts: DataFrame, table: DataFrame, key: Sequence[str], match_nulls: bool) -> DataFrame:
+    renamed = {column: f"_table_{column}" for column in key}
+    equals = "<=>" if match_nulls else "="
+    condition = " AND ".join(f"{column} {equals} {other}" for column, other in renamed.items())
+    return facts.join(table.withColumnsRenamed(renamed), F.expr(condition), "left").drop(*renamed.values())
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+@dataclass(frozen=True)
+class _Salting:
+    """A shuffle join on the key and a salt, in which the table's hot rows are copied to each of their salts.
+
+    ``hot_keys`` has the hashes of the keys that are too frequent for one task, and their numbers of
+    salts. It has at most four rows per shuffle task, so it can be broadcast, and any key left out
+    has under a quarter of a task's usual rows. Without hot keys there is no salt.
+    """
+
+    key: tuple[str, ...]
+    key_hash: Column
+    hot_keys: DataFrame | None
+
+    @classmethod
+    def of(cls, facts: DataFrame, key: tuple[str, ...]) -> _Salting:
+        known = _known_saltings.setdefault(facts, {})
+        if key not in known:
+            # Equal numbers of different types hash differently, so both sides hash the key as the facts have it.
+            key_hash = F.xxhash64(*(F.col(column).try_cast(facts.schema[column].dataType) for column in key))
+            counts = facts.select(*key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(key_hash.alias("_key_hash")).count()
+            parts, most = f"ceil(count / {HOT_KEY_ROWS * HOT_KEY_SAMPLE})", 4 * _shuffle_tasks(facts)
+            hottest = counts.where(f"{parts} > 1").orderBy(F.desc("count")).limit(most)
+            hot_keys, totals = checkpoint_with_totals(
+                hottest.selectExpr("_key_hash", f"int(least({parts}, {most})) AS _salts"), n="count(*)"
+            )
+            known[key] = cls(key, key_hash, hot_keys if totals["n"] else None)
+        return known[key]
+
+    @property
+    def join_key(self) -> tuple[str, ...]:
+        return self.key if self.hot_keys is None else (*self.key, "_salt")
+
+    def spread(self, facts: DataFrame) -> DataFrame:
+        """Salt by input partition. That separates identical rows too, and is the same when a lost task runs again."""
+        return self._salted(facts, "spark_partition_id() % coalesce(_salts, 1)")
+
+    def join(self, spread_facts: DataFrame, table: LookupTable) -> DataFrame:
+        copies = self._salted(table.rows, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+        fits_hash = table.n_bytes <= _shuffle_tasks(spread_facts) * MAX_HASHED_BYTES_PER_TASK
+        hinted = copies.hint("shuffle_hash" if fits_hash else "merge")
+        return _left_join(spread_facts, hinted, self.join_key, table.totals["has_null_key"]).drop("_salt")
+
+    def _salted(self, rows: DataFrame, salt: str) -> DataFrame:
+        if self.hot_keys is None:
+            return rows
+        marked = rows.withColumn("_key_hash", self.key_hash).join(F.broadcast(self.hot_keys), "_key_hash", "left")
+        return marked.selectExpr(*rows.columns, f"{salt} AS _salt")

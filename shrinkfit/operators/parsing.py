@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shrinkfit.functions import lines as formats
 from shrinkfit.operators.lookup import LookupTable, lookup
 
 
+def _rating_fields() -> dict[str, Column]:
+    types = {"user_id": "bigint", "item_id": "bigint", "rating": "double", "ts": "bigint"}
+    return {name: formats.nth_field("line", place).try_cast(types[name]) for place, name in enumerate(types, start=1)}
+
+
+def check_ratings(lines: DataFrame) -> DataFrame:
+    """Add whether each ``line`` is ``valid``, and with it either the four typed fields or the ``reason`` why not."""
+    valid = F.col("valid")
+    fields = {name: F.when(valid, field) for name, field in _rating_fields().items()}
+    checked = lines.withColumn("valid", formats.is_rating_line("line"))
+    return checked.withColumns({**fields, "reason": F.when(~valid, formats.rating_line_fault("line"))})
+
+
 def parse_ratings(lines: DataFrame) -> DataFrame:
     """One rating per valid ``line``, repeats included."""
-    types = {"user_id": "bigint", "item_id": "bigint", "rating": "double", "ts": "bigint"}
-    fields = (
-        formats.nth_field("line", position).try_cast(kind).alias(name)
-        for position, (name, kind) in enumerate(types.items(), start=1)
-    )
+    fields = (field.alias(name) for name, field in _rating_fields().items())
     return lines.where(formats.is_rating_line("line")).select(*fields)
 
 

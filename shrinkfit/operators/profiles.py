@@ -1,7 +1,7 @@
 """Who and what is rated, how often and for how long.
 
-Ratings are always reduced to one row per item or user first. The catalogue is joined to those
-rows, one to one, so a popular film never weighs on a join and titles never ride on ratings.
+Ratings are reduced to ``rating_totals`` first, one row per item or user, and most profiles start
+from those. The catalogue is joined to them one to one, so a popular film never weighs on a join.
 """
 
 from __future__ import annotations
@@ -16,32 +16,38 @@ from shrinkfit.operators.lookup import LookupTable, lookup
 from shrinkfit.sources.scratch import checkpoint_with_totals
 
 
-def rating_counts(ratings: DataFrame, key: str) -> DataFrame:
-    """The number of ratings ``n`` per key."""
-    return ratings.groupBy(key).agg(F.count("*").alias("n"))
+def rating_totals(ratings: DataFrame, *key: str) -> DataFrame:
+    """Per key: the number of ratings ``n``, their sum ``stars``, ``first_ts`` and ``last_ts``.
 
+    Spark computes only those that the caller goes on to use.
+    """
+    return ratings.groupBy(*key).agg(
+        F.count("*").alias("n"),
+        F.sum("rating").alias("stars"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )
 
-def rating_means(ratings: DataFrame, key: str) -> DataFrame:
-    """``n`` and ``avg_rating`` per key."""
-    return ratings.groupBy(key).agg(F.count("*").alias("n"), F.avg("rating").alias("avg_rating"))
 
+def merge_totals(totals: DataFrame, *key: str) -> DataFrame:
+    """Roll ``rating_totals`` up to a coarser key."""
+    return totals.groupBy(*key).agg(
+        F.sum("n").alias("n"),
+        F.sum("stars").alias("stars"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+    )
 
-def rating_deviations(ratings: DataFrame, key: str) -> DataFrame:
-    """``n``, ``avg_rating`` and its ``deviation`` from the mean of all ratings, per key."""
-    means, totals = checkpoint_with_totals(rating_means(ratings, key), mu="sum(n * avg_rating) / sum(n)")
-    return means.selectExpr("*", f"avg_rating - {double(totals['mu'])} AS deviation")
 
-
-def item_totals(ratings: DataFrame) -> DataFrame:
-    """Per item: ``n``, the sum of its ratings ``stars``, and the ``seconds`` from its first rating to its last."""
-    return ratings.groupBy("item_id").agg(
-        F.expr("count(*) AS n"), F.expr("sum(rating) AS stars"), F.expr("max(ts) - min(ts) AS seconds")
-    )
+def with_deviation(totals: DataFrame) -> DataFrame:
+    """Add to ``rating_totals`` the ``deviation`` of each key's mean rating from the mean of all ratings."""
+    stored, overall = checkpoint_with_totals(totals.drop("first_ts", "last_ts"), mu="sum(stars) / sum(n)")
+    return stored.selectExpr("*", f"stars / n - {double(overall['mu'])} AS deviation")
 
 
 def item_spans(ratings: DataFrame) -> DataFrame:
     """Per item, the ``time_span`` in days from its first rating to its last."""
-    return item_totals(ratings).select("item_id", in_days("seconds").alias("time_span"))
+    return rating_totals(ratings, "item_id").select("item_id", in_days(F.expr("last_ts - first_ts")).alias("time_span"))
 
 
 def with_item_span(ratings: DataFrame) -> DataFrame:
@@ -49,7 +55,7 @@ def with_item_span(ratings: DataFrame) -> DataFrame:
     return lookup(ratings, LookupTable.store(item_spans(ratings), "item_id"))
 
 
-def category_profile(ratings: DataFrame, movies: DataFrame, category: Column | str) -> DataFrame:
+def category_profile(item_totals: DataFrame, movies: DataFrame, category: Column | str) -> DataFrame:
     """Per value of a catalogue column: ``n_ratings, n_items, rate, avg_rating, avg_time_span``.
 
     ``rate`` is ratings per rated item. Both means are over ratings, not over items. Unlisted items
@@ -57,22 +63,21 @@ def category_profile(ratings: DataFrame, movies: DataFrame, category: Column | s
     """
     categories = movies.select("item_id", category)
     return (
-        item_totals(ratings)
-        .join(categories, "item_id", "left")
+        item_totals.join(categories, "item_id", "left")
         .groupBy(categories.columns[1])
         .agg(
             F.expr("sum(n) AS n_ratings"),
             F.expr("count(*) AS n_items"),
             F.expr("sum(n) / count(*) AS rate"),
             F.expr("sum(stars) / sum(n) AS avg_rating"),
-            in_days(F.expr("sum(double(n) * seconds) / sum(n)")).alias("avg_time_span"),
+            in_days(F.expr("sum(double(n) * (last_ts - first_ts)) / sum(n)")).alias("avg_time_span"),
         )
     )
 
 
-def main_genre_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def main_genre_profile(item_totals: DataFrame, movies: DataFrame) -> DataFrame:
     """The ``category_profile`` by main genre."""
-    return category_profile(ratings, movies, main_genre())
+    return category_profile(item_totals, movies, main_genre())
 
 
 def reach(ratings: DataFrame, *group: str) -> DataFrame:
@@ -85,13 +90,17 @@ def reach(ratings: DataFrame, *group: str) -> DataFrame:
 def low_activity_share(groups: DataFrame, threshold: int, count: str = "n", base: str = "1") -> DataFrame:
     """One row on the groups with fewer than ``threshold`` ratings: ``threshold, n_groups, n_low, n_base, share``.
 
-    ``count`` is a group's number of ratings, and groups without any are ignored. ``base`` is what
-    each group adds to the share's denominator.
+    ``count`` is a group's number of ratings, and ``base`` what the group adds to the share's denominator.
     """
-    totals = groups.where(f"{count} > 0").selectExpr(
+    totals = groups.selectExpr(
         f"{threshold} AS threshold",
         "count(*) AS n_groups",
         f"count_if({count} < {threshold}) AS n_low",
         f"coalesce(sum({base}), 0) AS n_base",
     )
     return totals.selectExpr("*", "try_divide(n_low, n_base) AS share")
+
+
+def sparse_title_share(item_totals: DataFrame, movies: DataFrame, threshold: int) -> DataFrame:
+    """The ``low_activity_share`` of titles, taken of the rated item ids, because films can share a title."""
+    return low_activity_share(category_profile(item_totals, movies, "title"), threshold, "n_ratings", base="n_items")

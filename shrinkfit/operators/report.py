@@ -1,18 +1,22 @@
-"""The tables behind the study's report: set sizes, distributions, sparsity and genre trends."""
+"""The tables behind the study's report: set sizes, distributions, sparsity and genre trends.
+
+All start from ``profiles.rating_totals`` per item or per user, so the whole report needs two passes over the ratings.
+"""
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shrinkfit import settings
-from shrinkfit.functions.sql_text import inline_rows, string
+from shrinkfit.functions.sql_text import double, inline_rows, string
 from shrinkfit.operators import profiles
+from shrinkfit.operators.frames import stack
 from shrinkfit.operators.histogram import histogram, histograms
 from shrinkfit.operators.ranking import highest_first, top
-from shrinkfit.operators.splits import SET_LABELS, RatingSets, in_set_sql, per_entity
+from shrinkfit.operators.splits import ENTITY_KEYS, SET_LABELS, RatingSets, in_set_sql
 from shrinkfit.operators.trend import linear_trend
 from shrinkfit.session import in_parallel
 from shrinkfit.sources.scratch import checkpoint
@@ -20,64 +24,76 @@ from shrinkfit.sources.scratch import checkpoint
 _ORDINARY_COUNT = f"IF(n < {settings.HEAVY_RATINGS}, n, NULL)"
 
 
-def describe_sets(sets: RatingSets) -> DataFrame:
-    """One row per set: ``set_name, n_rows, n_cols, n_users, n_items, avg_rating, share``. Takes one pass."""
-    labels = SET_LABELS["full"]
-    entities = (
-        per_entity(sets.labelled, "rating", "split")
-        .groupBy("kind", "id")
-        .agg(
-            *(F.expr(f"count_if(split = '{label}') AS n_{label}") for label in labels),
-            *(F.expr(f"sum(IF(split = '{label}', rating, 0)) AS stars_{label}") for label in labels),
-        )
+class SetTotals:
+    """Each user's and each item's totals in train, test and validation, from which those of any set follow."""
+
+    def __init__(self, sets: RatingSets):
+        steps = (partial(checkpoint, profiles.rating_totals(sets.labelled, key, "split")) for key in ENTITY_KEYS)
+        self.by_split = dict(zip(ENTITY_KEYS, in_parallel(sets.labelled.sparkSession, *steps)))
+        self.n_columns = len(sets["full"].columns)
+
+    def per(self, key: str, set_name: str) -> DataFrame:
+        """The ``rating_totals`` of one set, per 'user_id' or 'item_id'."""
+        return profiles.merge_totals(self.by_split[key].where(in_set_sql(set_name)), key)
+
+
+def describe_sets(totals: SetTotals) -> DataFrame:
+    """One row per set: ``set_name, n_rows, n_cols, n_users, n_items, avg_rating, share``."""
+    memberships = inline_rows({"set_name": string(name), "inside": in_set_sql(name)} for name in SET_LABELS)
+
+    def members(key: str) -> DataFrame:
+        return profiles.merge_totals(totals.by_split[key].selectExpr("*", memberships).where("inside"), "set_name", key)
+
+    n_full = totals.by_split["item_id"].agg(F.sum("n")).collect()[0][0]
+    users = members("user_id").groupBy("set_name").agg(F.expr("count(*) AS n_users"))
+    items = members("item_id").groupBy("set_name")
+    sizes = items.agg(F.expr("count(*) AS n_items"), F.expr("sum(n) AS n_rows"), F.expr("sum(stars) AS stars"))
+    every_set = sizes.sparkSession.sql(f"SELECT {inline_rows({'set_name': string(name)} for name in SET_LABELS)}")
+    described = every_set.join(F.broadcast(sizes), "set_name", "left").join(F.broadcast(users), "set_name", "left")
+    return described.fillna(0).selectExpr(
+        "set_name",
+        "n_rows",
+        f"{totals.n_columns} AS n_cols",
+        "n_users",
+        "n_items",
+        "try_divide(stars, n_rows) AS avg_rating",
+        f"n_rows / {double(n_full)} AS share",
     )
 
-    def total(measure: str, name: str) -> str:
-        return " + ".join(f"{measure}_{label}" for label in SET_LABELS[name])
 
-    per_set = inline_rows(
-        {"set_name": string(name), "n": total("n", name), "stars": total("stars", name)} for name in SET_LABELS
-    )
-    # Every rating is counted under its user and under its item, hence the halving.
-    totals = (
-        entities.selectExpr("kind", f"{total('n', 'full')} AS n_full", per_set)
-        .groupBy("set_name")
-        .agg(
-            F.expr("sum(n) DIV 2 AS n_rows"),
-            F.expr("count_if(kind = 0 AND n > 0) AS n_users"),
-            F.expr("count_if(kind = 1 AND n > 0) AS n_items"),
-            F.expr("try_divide(sum(stars), sum(n)) AS avg_rating"),
-            F.expr("sum(n) / sum(n_full) AS share"),
-        )
-    )
-    every_set = entities.sparkSession.sql(f"SELECT explode(array({', '.join(map(string, SET_LABELS))})) AS set_name")
-    described = every_set.join(F.broadcast(totals), "set_name", "left").fillna(0, ["n_rows", "n_users", "n_items"])
-    n_cols = f"{len(sets['full'].columns)} AS n_cols"
-    return described.selectExpr("set_name", "n_rows", n_cols, "n_users", "n_items", "avg_rating", "share")
+def sparsity(totals: SetTotals, movies: DataFrame) -> DataFrame:
+    """By ``measure``, the share of titles, users and items with few ratings, which is where shrinkage acts."""
+    measures = {
+        "dev_titles": profiles.sparse_title_share(totals.per("item_id", "dev"), movies, settings.FEW_ITEM_RATINGS),
+        "dev_users": profiles.low_activity_share(totals.per("user_id", "dev"), settings.FEW_USER_RATINGS),
+        "full_users": profiles.low_activity_share(totals.per("user_id", "full"), settings.MODEST_USER_RATINGS),
+        "full_items": profiles.low_activity_share(totals.per("item_id", "full"), settings.FEW_ITEM_RATINGS),
+    }
+    return stack("measure", measures)
 
 
-def deviation_histogram(ratings: DataFrame, key: str, bins: int = settings.USUAL_BINS) -> DataFrame:
+def deviation_histogram(totals: DataFrame, bins: int = settings.USUAL_BINS) -> DataFrame:
     """How far the items' or users' mean ratings lie from the mean of all ratings."""
-    return histogram(profiles.rating_deviations(ratings, key), "deviation", bins)
+    return histogram(profiles.with_deviation(totals), "deviation", bins)
 
 
-def mean_histogram(ratings: DataFrame, key: str, bins: int = settings.USUAL_BINS) -> DataFrame:
+def mean_histogram(totals: DataFrame, bins: int = settings.USUAL_BINS) -> DataFrame:
     """How the items' or users' raw mean ratings are distributed."""
-    return histogram(profiles.rating_means(ratings, key), "avg_rating", bins)
+    return histogram(totals, F.expr("stars / n"), bins)
 
 
-def activity_histogram(ratings: DataFrame, key: str, bins: int = settings.USUAL_BINS) -> DataFrame:
+def activity_histogram(totals: DataFrame, bins: int = settings.USUAL_BINS) -> DataFrame:
     """How many ratings ordinary items or users have. Heavy ones affect neither range nor counts."""
-    return histogram(profiles.rating_counts(ratings, key), F.expr(_ORDINARY_COUNT), bins)
+    return histogram(totals, F.expr(_ORDINARY_COUNT), bins)
 
 
-def log_activity_histogram(ratings: DataFrame, key: str, bins: int = settings.USUAL_BINS) -> DataFrame:
+def log_activity_histogram(totals: DataFrame, bins: int = settings.USUAL_BINS) -> DataFrame:
     """How many ratings all items or users have, with bins and edges on a base-10 logarithmic scale."""
-    return histogram(profiles.rating_counts(ratings, key), F.log10("n"), bins)
+    return histogram(totals, F.log10("n"), bins)
 
 
-def distributions(ratings: DataFrame, bins: int = settings.USUAL_BINS) -> DataFrame:
-    """The five histograms of variability and activity, by ``chart``, from one pass per kind of key."""
+def distributions(item_totals: DataFrame, user_totals: DataFrame, bins: int = settings.USUAL_BINS) -> DataFrame:
+    """The five histograms of variability and activity, by ``chart``."""
     item_charts = {
         "item_effect": ("deviation", bins),
         "item_log_count": (F.log10("n"), bins),
@@ -85,38 +101,13 @@ def distributions(ratings: DataFrame, bins: int = settings.USUAL_BINS) -> DataFr
     }
     user_charts = {"user_deviation": ("deviation", bins), "user_log_count": (F.log10("n"), bins)}
     items, users = in_parallel(
-        ratings.sparkSession,
-        lambda: histograms(profiles.rating_deviations(ratings, "item_id"), item_charts),
-        lambda: histograms(profiles.rating_deviations(ratings, "user_id"), user_charts),
+        item_totals.sparkSession,
+        lambda: histograms(profiles.with_deviation(item_totals), item_charts),
+        lambda: histograms(profiles.with_deviation(user_totals), user_charts),
     )
     return items.unionByName(users)
 
 
-def sparsity(sets: RatingSets, movies: DataFrame) -> DataFrame:
-    """By ``measure``, the share of titles, users and items with few ratings, which is where shrinkage acts.
-
-    The share of sparse titles is taken of dev's item ids, not of its titles.
-    """
-
-    def counts(key: str) -> DataFrame:
-        totals = [F.expr("count(*) AS n_full"), F.expr(f"count_if({in_set_sql('dev')}) AS n_dev")]
-        return checkpoint(sets.labelled.groupBy(key).agg(*totals))
-
-    users, items = in_parallel(movies.sparkSession, lambda: counts("user_id"), lambda: counts("item_id"))
-    titles = (
-        items.join(movies, "item_id", "left")
-        .groupBy("title")
-        .agg(F.expr("sum(n_dev) AS n_dev"), F.expr("count_if(n_dev > 0) AS n_items"))
-    )
-    measures = {
-        "dev_titles": profiles.low_activity_share(titles, settings.FEW_ITEM_RATINGS, "n_dev", base="n_items"),
-        "dev_users": profiles.low_activity_share(users, settings.FEW_USER_RATINGS, "n_dev"),
-        "full_users": profiles.low_activity_share(users, settings.MODEST_USER_RATINGS, "n_full"),
-        "full_items": profiles.low_activity_share(items, settings.FEW_ITEM_RATINGS, "n_full"),
-    }
-    return stack("measure", measures)
-
-
 def genre_trends(profile: DataFrame) -> DataFrame:
     """Trend lines through a ``main_genre_profile``: mean rating against ``rate``, and against ``time_span``."""
     profile = checkpoint(profile)
@@ -127,16 +118,9 @@ def genre_trends(profile: DataFrame) -> DataFrame:
     return stack("chart", charts)
 
 
-def top_items(ratings: DataFrame, movies: DataFrame, k: int = settings.LIST_LENGTH) -> DataFrame:
-    """The films with the highest unshrunk effect: ``place, item_id, title, b_i, n``."""
-    best = top(profiles.rating_deviations(ratings, "item_id"), highest_first("deviation"), k)
+def top_items(item_totals: DataFrame, movies: DataFrame, k: int = settings.LIST_LENGTH) -> DataFrame:
+    """The films with the highest unshrunk effect: ``place, item_id, title, b_i, n``. The catalogue isn't shuffled."""
+    best = top(profiles.with_deviation(item_totals), highest_first("deviation"), k)
     titles = movies.join(F.broadcast(best), "item_id", "left_semi")
     listed = best.join(F.broadcast(titles), "item_id", "left")
     return listed.selectExpr("place", "item_id", "title", "deviation AS b_i", "n").orderBy("place")
-
-
-def stack(label: str, tables: dict[str, DataFrame]) -> DataFrame:
-    """Tables of one shape below each other, told apart by a first column named ``label``."""
-    return reduce(
-        DataFrame.unionByName, (table.selectExpr(f"{string(name)} AS {label}", "*") for name, table in tables.items())
-    )

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from shrinkfit.functions.sql_text import string
 from shrinkfit.operators.draws import BUCKETS, Draw, bucket_column, count_cells, with_buckets
+from shrinkfit.operators.frames import use_all_cores
 from shrinkfit.operators.lookup import LookupTable, lookup, semi_join
-from shrinkfit.operators.partitioning import use_all_cores
 from shrinkfit.session import in_parallel
 from shrinkfit.settings import HOLDOUT_SHARE, TEST_SEED, VALIDATION_SEED
 from shrinkfit.sources.scratch import checkpoint, materialize

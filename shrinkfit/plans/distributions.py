@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shrinkfit import settings
 from shrinkfit.operators import profiles, report
+from shrinkfit.operators.frames import stack
 from shrinkfit.operators.ranking import top
 from shrinkfit.operators.sketches import approx_percentiles
 from shrinkfit.operators.splits import outer_sets
@@ -38,6 +39,14 @@ def _share_sql(source: str, key: str, threshold: int, base_key: str) -> str:
     FROM (SELECT count(*) AS n FROM {source} GROUP BY {key})"""
 
 
+def _items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.rating_totals(history(spark, data_dir), "item_id")
+
+
+def _users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.rating_totals(history(spark, data_dir), "user_id")
+
+
 def first_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable preview of the history: its first ten rows by user, film, rating and time."""
     return top(history(spark, data_dir), RATING_COLUMNS, settings.LIST_LENGTH)
@@ -68,7 +77,7 @@ POPULATION_SQL = sql.statement(
 
 def item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of ratings of each film."""
-    return profiles.rating_counts(history(spark, data_dir), "item_id")
+    return _items(spark, data_dir).select("item_id", "n")
 
 
 ITEM_COUNTS_SQL = sql.statement(sql.RATED, "SELECT item_id, count(*) AS n FROM history GROUP BY ALL")
@@ -94,7 +103,7 @@ MOST_RATED_ITEMS_SQL = f"""
 
 def users_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """All users with their number of ratings, least active first."""
-    return profiles.rating_counts(history(spark, data_dir), "user_id").orderBy("n", "user_id")
+    return _users(spark, data_dir).select("user_id", "n").orderBy("n", "user_id")
 
 
 USERS_BY_ACTIVITY_SQL = sql.statement(
@@ -104,7 +113,7 @@ USERS_BY_ACTIVITY_SQL = sql.statement(
 
 def light_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users with fewer than 20 ratings, whose effects are the least certain."""
-    return profiles.rating_counts(history(spark, data_dir), "user_id").where(f"n < {settings.FEW_USER_RATINGS}")
+    return _users(spark, data_dir).select("user_id", "n").where(f"n < {settings.FEW_USER_RATINGS}")
 
 
 LIGHT_RATERS_SQL = f"SELECT * FROM ({USERS_BY_ACTIVITY_SQL}) WHERE n < 20"
@@ -112,7 +121,7 @@ LIGHT_RATERS_SQL = f"SELECT * FROM ({USERS_BY_ACTIVITY_SQL}) WHERE n < 20"
 
 def user_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's raw mean rating."""
-    return profiles.rating_means(history(spark, data_dir), "user_id")
+    return _users(spark, data_dir).selectExpr("user_id", "n", "stars / n AS avg_rating")
 
 
 USER_MEANS_SQL = sql.statement(
@@ -122,7 +131,7 @@ USER_MEANS_SQL = sql.statement(
 
 def user_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each user's mean lies from the overall mean, before allowing for the films they chose."""
-    return profiles.rating_deviations(history(spark, data_dir), "user_id").select("user_id", "deviation")
+    return profiles.with_deviation(_users(spark, data_dir)).select("user_id", "deviation")
 
 
 USER_DEVIATIONS_SQL = sql.statement(sql.RATED, f"SELECT user_id, {_DEVIATION} AS deviation FROM history GROUP BY 1")
@@ -130,7 +139,7 @@ USER_DEVIATIONS_SQL = sql.statement(sql.RATED, f"SELECT user_id, {_DEVIATION} AS
 
 def item_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rated film with its title, its unshrunk effect and the number of ratings behind that."""
-    effects = profiles.rating_deviations(history(spark, data_dir), "item_id")
+    effects = profiles.with_deviation(_items(spark, data_dir))
     items = effects.join(movies(spark, data_dir), "item_id", "left")
     return items.selectExpr("item_id", "title", "deviation AS b_i", "n")
 
@@ -142,7 +151,7 @@ ITEM_OVERVIEW_SQL = sql.statement(
 
 def top_items_by_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten films with the highest unshrunk effect, and how few ratings those effects rest on."""
-    return report.top_items(history(spark, data_dir), movies(spark, data_dir))
+    return report.top_items(_items(spark, data_dir), movies(spark, data_dir))
 
 
 TOP_ITEMS_BY_EFFECT_SQL = f"""
@@ -161,7 +170,7 @@ RATED_TITLES_SQL = sql.statement(sql.RATED, "SELECT DISTINCT item_id, title FROM
 
 def title_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings and films per title, which expose rarely rated titles and titles that several films share."""
-    titles = profiles.category_profile(history(spark, data_dir), movies(spark, data_dir), "title")
+    titles = profiles.category_profile(_items(spark, data_dir), movies(spark, data_dir), "title")
     return titles.selectExpr("title", "n_ratings", "n_items", f"n_ratings < {settings.FEW_ITEM_RATINGS} AS is_sparse")
 
 
@@ -183,7 +192,7 @@ TITLES_BY_SPARSITY_SQL = f"SELECT is_sparse, count(*) AS n_titles FROM ({TITLE_R
 
 def sparsity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of titles, users and films with few ratings, which tells whether shrinkage can help."""
-    return report.sparsity(outer_sets(history(spark, data_dir)), movies(spark, data_dir))
+    return report.sparsity(report.SetTotals(outer_sets(history(spark, data_dir))), movies(spark, data_dir))
 
 
 SPARSITY_REPORT_SQL = sql.statement(
@@ -201,8 +210,7 @@ SPARSITY_REPORT_SQL = sql.statement(
 
 def sparse_title_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles with fewer than five ratings in the whole history, as a share of its rated films."""
-    titles = title_rating_counts(spark, data_dir)
-    return profiles.low_activity_share(titles, settings.FEW_ITEM_RATINGS, "n_ratings", base="n_items")
+    return profiles.sparse_title_share(_items(spark, data_dir), movies(spark, data_dir), settings.FEW_ITEM_RATINGS)
 
 
 SPARSE_TITLE_SHARE_SQL = sql.statement(sql.RATED, _share_sql("history", "title", 5, "item_id"))
@@ -218,8 +226,7 @@ SPARSE_ITEM_SHARE_SQL = sql.statement(sql.RATED, _share_sql("history", "item_id"
 
 def light_rater_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and share of users with fewer than 20 ratings."""
-    users = profiles.rating_counts(history(spark, data_dir), "user_id")
-    return profiles.low_activity_share(users, settings.FEW_USER_RATINGS)
+    return profiles.low_activity_share(_users(spark, data_dir), settings.FEW_USER_RATINGS)
 
 
 LIGHT_RATER_SHARE_SQL = sql.statement(sql.RATED, _share_sql("history", "user_id", 20, "user_id"))
@@ -227,8 +234,7 @@ LIGHT_RATER_SHARE_SQL = sql.statement(sql.RATED, _share_sql("history", "user_id"
 
 def modest_rater_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and share of users with fewer than 30 ratings."""
-    users = profiles.rating_counts(history(spark, data_dir), "user_id")
-    return profiles.low_activity_share(users, settings.MODEST_USER_RATINGS)
+    return profiles.low_activity_share(_users(spark, data_dir), settings.MODEST_USER_RATINGS)
 
 
 MODEST_RATER_SHARE_SQL = sql.statement(sql.RATED, _share_sql("history", "user_id", 30, "user_id"))
@@ -236,14 +242,13 @@ MODEST_RATER_SHARE_SQL = sql.statement(sql.RATED, _share_sql("history", "user_id
 
 def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of ratings per user and per film, for choosing sparsity thresholds and spotting skew."""
-    ratings = history(spark, data_dir)
-    counts = report.stack("kind", {kind: profiles.rating_counts(ratings, f"{kind}_id").select("n") for kind in KINDS})
+    counts = stack("kind", {"user": _users(spark, data_dir).select("n"), "item": _items(spark, data_dir).select("n")})
     return approx_percentiles(counts, "kind", "n", ACTIVITY_PERCENTS, "approx_count")
 
 
 def item_effect_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How widely films differ from the overall mean, in ten bins."""
-    return report.deviation_histogram(history(spark, data_dir), "item_id", settings.COARSE_BINS)
+    return report.deviation_histogram(_items(spark, data_dir), settings.COARSE_BINS)
 
 
 ITEM_EFFECT_HISTOGRAM_SQL = sql.statement(sql.RATED, _histogram_sql(_DEVIATION, "item_id", 10))
@@ -251,7 +256,7 @@ ITEM_EFFECT_HISTOGRAM_SQL = sql.statement(sql.RATED, _histogram_sql(_DEVIATION,
 
 def user_deviation_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How widely users differ from the overall mean."""
-    return report.deviation_histogram(history(spark, data_dir), "user_id")
+    return report.deviation_histogram(_users(spark, data_dir))
 
 
 USER_DEVIATION_HISTOGRAM_SQL = sql.statement(sql.RATED, _histogram_sql(_DEVIATION, "user_id"))
@@ -259,7 +264,7 @@ USER_DEVIATION_HISTOGRAM_SQL = sql.statement(sql.RATED, _histogram_sql(_DEVIATIO
 
 def user_mean_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the users' mean ratings are distributed."""
-    return report.mean_histogram(history(spark, data_dir), "user_id")
+    return report.mean_histogram(_users(spark, data_dir))
 
 
 USER_MEAN_HISTOGRAM_SQL = sql.statement(sql.RATED, _histogram_sql("avg(rating)", "user_id"))
@@ -267,7 +272,7 @@ USER_MEAN_HISTOGRAM_SQL = sql.statement(sql.RATED, _histogram_sql("avg(rating)",
 
 def user_activity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many ratings ordinary users give, leaving out those with 250 or more."""
-    return report.activity_histogram(history(spark, data_dir), "user_id", settings.FINE_BINS)
+    return report.activity_histogram(_users(spark, data_dir), settings.FINE_BINS)
 
 
 USER_ACTIVITY_HISTOGRAM_SQL = sql.statement(sql.RATED, _histogram_sql("count(*)", "user_id", 50, _ORDINARY))
@@ -275,7 +280,7 @@ USER_ACTIVITY_HISTOGRAM_SQL = sql.statement(sql.RATED, _histogram_sql("count(*)"
 
 def item_activity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many ratings ordinary films get, leaving out those with 250 or more."""
-    return report.activity_histogram(history(spark, data_dir), "item_id")
+    return report.activity_histogram(_items(spark, data_dir))
 
 
 ITEM_ACTIVITY_HISTOGRAM_SQL = sql.statement(sql.RATED, _histogram_sql("count(*)", "item_id", 30, _ORDINARY))
@@ -283,8 +288,8 @@ ITEM_ACTIVITY_HISTOGRAM_SQL = sql.statement(sql.RATED, _histogram_sql("count(*)"
 
 def log_activity_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings per user and per film, heavy ones included, in bins on a logarithmic scale."""
-    ratings = history(spark, data_dir)
-    return report.stack("kind", {kind: report.log_activity_histogram(ratings, f"{kind}_id") for kind in KINDS})
+    totals = {"user": _users(spark, data_dir), "item": _items(spark, data_dir)}
+    return stack("kind", {kind: report.log_activity_histogram(totals[kind]) for kind in KINDS})
 
 
 LOG_ACTIVITY_HISTOGRAMS_SQL = sql.statement(
@@ -294,7 +299,8 @@ LOG_ACTIVITY_HISTOGRAMS_SQL = sql.statement(
 
 def distribution_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the tables behind the report's five histograms of variability and activity."""
-    return save_table(report.distributions(history(spark, data_dir)), output_folder(spark, output_dir), "chart")
+    charts = report.distributions(_items(spark, data_dir), _users(spark, data_dir))
+    return save_table(charts, output_folder(spark, output_dir), "chart")
 
 
 DISTRIBUTION_REPORT_SQL = sql.statement(

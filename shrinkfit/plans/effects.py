@@ -85,8 +85,12 @@ def user_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = history(spark, data_dir)
     plain, shrunk = (0, 0), (SHARED_LAMBDA, SHARED_LAMBDA)
     family = fit_family(ratings, ITEM_USER, [plain, shrunk])
-    return family.table(USER).rows.join(profiles.rating_means(ratings, "user_id"), "user_id").selectExpr(
-        "user_id", "n_u", "avg_rating", f"{family.effect_sql(plain)} AS b_u", f"{family.effect_sql(shrunk)} AS b_u_reg"
+    return family.table(USER).rows.join(profiles.rating_totals(ratings, "user_id"), "user_id").selectExpr(
+        "user_id",
+        "n_u",
+        "stars / n AS avg_rating",
+        f"{family.effect_sql(plain)} AS b_u",
+        f"{family.effect_sql(shrunk)} AS b_u_reg",
     )
 
 
@@ -161,5 +165,6 @@ def genre_weight_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def main_genre_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaves of a small regression tree on the main genre, which show the genres that are rated alike."""
-    profile = profiles.main_genre_profile(history(spark, data_dir), movies(spark, data_dir))
+    items = profiles.rating_totals(history(spark, data_dir), "item_id")
+    profile = profiles.main_genre_profile(items, movies(spark, data_dir))
     return category_tree(profile.select("main_genre", "n_ratings", "avg_rating"))

@@ -29,8 +29,12 @@ profile AS (
     FROM spans GROUP BY main_genre)"""
 
 
+def _items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.rating_totals(history(spark, data_dir), "item_id")
+
+
 def _profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.main_genre_profile(history(spark, data_dir), movies(spark, data_dir))
+    return profiles.main_genre_profile(_items(spark, data_dir), movies(spark, data_dir))
 
 
 def main_genre_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +78,7 @@ GENRE_PREFIXES_SQL = f"SELECT item_id, genre_prefix FROM ({MAIN_GENRE_LABELS_SQL
 
 def genre_combination_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings per whole genre list, numbered from the rarest."""
-    combinations = profiles.category_profile(history(spark, data_dir), movies(spark, data_dir), "genres")
+    combinations = profiles.category_profile(_items(spark, data_dir), movies(spark, data_dir), "genres")
     return with_place(combinations.selectExpr("genres", "n_ratings AS n"), ["n", "genres"])
 
 
@@ -181,7 +185,8 @@ MAIN_GENRE_TIME_SPAN_SQL = sql.statement(
 
 def genre_trend_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save how dev's main genres' mean ratings relate to how often and how long their films are rated."""
-    profile = profiles.main_genre_profile(outer_sets(history(spark, data_dir))["dev"], movies(spark, data_dir))
+    dev = outer_sets(history(spark, data_dir))["dev"]
+    profile = profiles.main_genre_profile(profiles.rating_totals(dev, "item_id"), movies(spark, data_dir))
     return save_table(report.genre_trends(profile), output_folder(spark, output_dir), "chart")
 
 

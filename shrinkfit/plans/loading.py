@@ -8,8 +8,8 @@ from shrinkfit.functions import lines as formats
 from shrinkfit.jobs import ingest
 from shrinkfit.operators import parsing
 from shrinkfit.operators.audit import audit
+from shrinkfit.operators.frames import stack
 from shrinkfit.operators.lookup import with_movies
-from shrinkfit.operators.report import stack
 from shrinkfit.plans import sql_parts as sql
 from shrinkfit.plans.folders import output_folder, unpack_movies, unpack_ratings
 from shrinkfit.sources.saved import save_table

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shrinkfit.jobs import prepare
 from shrinkfit.operators import core, splits
+from shrinkfit.operators.frames import stack
 from shrinkfit.operators.lookup import anti_join
-from shrinkfit.operators.report import describe_sets, stack
+from shrinkfit.operators.report import SetTotals, describe_sets
 from shrinkfit.plans import sql_parts as sql
 from shrinkfit.plans.folders import output_folder, unpack_archive
 from shrinkfit.sources.tables import RATING_COLUMNS, feed, history, movies
@@ -100,7 +101,7 @@ PREPARE_DATASETS_SQL = sql.statement(
 
 def reload_saved_sets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Describe the history's five saved sets, preparing them first only if no complete copy exists."""
-    return describe_sets(_saved_sets(spark, data_dir, output_dir))
+    return describe_sets(SetTotals(_saved_sets(spark, data_dir, output_dir)))
 
 
 _SET_TABLES = {"full": "history", "dev": "dev", "validation": "validation", "train": "train", "test": "test"}
@@ -128,7 +129,7 @@ SAVED_TEST_SET_SQL = sql.statement(sql.RATED, sql.sets(), f"SELECT {_COLUMNS}, t
 
 def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, columns and share of train, test and validation, without saving the sets."""
-    described = describe_sets(splits.RatingSets(nested_split(spark, data_dir)))
+    described = describe_sets(SetTotals(splits.make_sets(history(spark, data_dir))))
     parts = described.where("set_name NOT IN ('full', 'dev')")
     return parts.selectExpr("set_name AS split", "n_rows", "n_cols", "share")
 

@@ -50,8 +50,9 @@ def online_model(feed: DataFrame, model: EffectsModel, output_dir: str, period:
     }
 
     def handle(ratings: DataFrame, batch: int) -> None:
+        frozen = model.narrowed_to(ratings)
         rows = checkpoint(
-            model.predict(ratings, fallback=True).selectExpr(
+            frozen.predict(ratings, fallback=True).selectExpr(
                 *dict.fromkeys(["feed_id", "user_id", "item_id", "rating", *(term.key for term in model.terms)]),
                 "pred AS frozen_pred",
                 f"floor(unix_seconds(received_at) / {period}) AS period",
@@ -62,7 +63,7 @@ def online_model(feed: DataFrame, model: EffectsModel, output_dir: str, period:
         for term in model.terms:
             per_period = rows.groupBy(term.key, "period")
             lessons = checkpoint(per_period.agg(F.expr("count(*) AS n"), F.expr("sum(residual) AS total")))
-            effects = _effects_by_period(model, term, learned[term].rows_for(lessons, before=batch), lessons)
+            effects = _effects_by_period(frozen, term, learned[term].rows_for(lessons, before=batch), lessons)
             rows = lookup(rows, effects).withColumn("residual", F.expr(f"residual - {term.effect}"))
             saves.append(partial(learned[term].accumulate, lessons.drop("period"), batch, **_ADD_UP))
         predicted = " + ".join([double(model.mu), *(term.effect for term in model.terms)])

@@ -23,7 +23,11 @@ _USER_SCHEMA = "user_id BIGINT, n_history BIGINT, n_feed BIGINT, history_sum DOU
 def prediction_log(feed: DataFrame, model: EffectsModel, output_dir: str) -> StreamJob:
     """Append every delivery's ``pred`` and ``residual`` to ``predictions``. They are null where they can't be had."""
     log = LogTable(feed.sparkSession, f"{output_dir}/predictions", "feed_id BIGINT, pred DOUBLE, residual DOUBLE")
-    return StreamJob(feed, lambda rows, batch: log.append(model.residuals(rows), batch), log.load, output_dir)
+
+    def handle(deliveries: DataFrame, batch: int) -> None:
+        log.append(model.narrowed_to(deliveries).residuals(deliveries), batch)
+
+    return StreamJob(feed, handle, log.load, output_dir)
 
 
 def daily_errors(feed: DataFrame, model: EffectsModel, output_dir: str) -> StreamJob:
@@ -32,7 +36,8 @@ def daily_errors(feed: DataFrame, model: EffectsModel, output_dir: str) -> Strea
 
     def handle(ratings: DataFrame, batch: int) -> None:
         partials = (
-            model.residuals(ratings)
+            model.narrowed_to(ratings)
+            .residuals(ratings)
             .withColumns({"rating_day": utc_date(), "arrival_day": utc_date(F.unix_seconds("received_at"))})
             .groupBy("rating_day")
             .agg(
@@ -65,10 +70,10 @@ def user_effects(feed: DataFrame, model: EffectsModel, output_dir: str) -> Strea
 
     def handle(ratings: DataFrame, batch: int) -> None:
         residual = f"rating - {double(model.mu)} - coalesce(b_i, 0)"
-        per_user = lookup(ratings, model.table(ITEM)).groupBy("user_id")
+        per_user = lookup(ratings, model.table(ITEM).narrowed_to(ratings)).groupBy("user_id")
         partials = per_user.agg(F.expr("count(*) AS n_feed"), F.expr(f"sum({residual}) AS feed_sum"))
         users.accumulate(
-            lookup(partials, history).fillna(0, history.values),
+            lookup(partials, history.narrowed_to(ratings)).fillna(0, history.values),
             batch,
             n_history="max(n_history)",
             n_feed="sum(n_feed)",

@@ -5,7 +5,7 @@ import pytest
 from shrinkfit.models import tuning
 from shrinkfit.models.effects import GENRES, ITEM, ITEM_USER_GENRES, USER, fit, fit_family, fit_with_genres
 from shrinkfit.models.storage import load_model, save_model
-from shrinkfit.operators.profiles import main_genre_profile
+from shrinkfit.operators.profiles import main_genre_profile, rating_totals
 from shrinkfit.sources.tables import MOVIE_SCHEMA, RATING_SCHEMA
 from tests.support import assert_rows, frame, rows_of
 
@@ -91,7 +91,8 @@ def test_a_saved_model_predicts_as_before(spark, train, movies, tmp_path, terms)
 
 
 def test_genre_means_are_over_ratings_not_films(train, movies):
-    assert_rows(main_genre_profile(train, movies), [("Farce", 2, 1, 2.0, 2.75, 1.5), ("Chase", 4, 2, 2.0, 3.875, 3.0)])
+    profile = main_genre_profile(rating_totals(train, "item_id"), movies)
+    assert_rows(profile, [("Farce", 2, 1, 2.0, 2.75, 1.5), ("Chase", 4, 2, 2.0, 3.875, 3.0)])
 
 
 def test_grids_hold_exact_decimals():

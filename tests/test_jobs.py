@@ -124,7 +124,9 @@ def test_the_study_saves_everything_and_resumes_without_the_archive(spark, tmp_p
     assert "Regularized Movie Effect Model" in capsys.readouterr().out
     assert [row.step for row in Results(spark, output).load().where("rmse > 0").collect()] == [1, 2, 3, 4, 5, 6]
     assert rows_of(load_table(spark, f"{output}/tuning_curves").groupBy("step").count()) == [(4, 51), (5, 41), (6, 25)]
-    assert not any(load_table(spark, f"{output}/report/{name}").isEmpty() for name in study.REPORT_TABLES)
+    report = {folder.name: load_table(spark, str(folder)) for folder in (tmp_path / "out" / "report").iterdir()}
+    assert len(report) == 10 and {"distributions", "sparsity", "main_genres", "genre_trends"} <= set(report)
+    assert not any(table.isEmpty() for table in report.values())
     assert len(Versions(spark, prepare.sets_path(output)).complete()) == 1
 
 
