@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from shrinkfit.operators.current import PAIR, current_ratings
+from shrinkfit.operators.lookup import LookupTable, lookup
 from shrinkfit.sources.saved import KeyedTable
-from shrinkfit.sources.scratch import checkpoint_with_totals
 from shrinkfit.sources.tables import MOVIE_SCHEMA, RATING_SCHEMA
 
 
@@ -20,12 +20,11 @@ class Merge:
     """A table after a merge, and the rows that the merge changed, each with its ``action``."""
 
     table: KeyedTable
-    changes: DataFrame
+    changes: LookupTable
 
     def report(self) -> DataFrame:
         """The whole table, with ``action`` 'inserted', 'updated' or 'kept'."""
-        actions = self.changes.select(*self.table.key, "action")
-        return self.table.load().join(actions, self.table.key, "left").fillna({"action": "kept"})
+        return lookup(self.table.load(), self.changes.select("action")).fillna({"action": "kept"})
 
 
 def current_rating_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -52,7 +51,7 @@ def _merge(table: KeyedTable, offered: DataFrame, replaces: str) -> Merge:
     stored = table.rows_for(offered).selectExpr(*table.key, "struct(*) AS stored")
     compared = offered.join(stored, table.key, "left").where(f"stored IS NULL OR {replaces}")
     labelled = compared.selectExpr(*offered.columns, "IF(stored IS NULL, 'inserted', 'updated') AS action")
-    changes, totals = checkpoint_with_totals(labelled, n="count(*)")
-    if totals["n"]:
-        table.upsert(changes)
+    changes = LookupTable.store(labelled, *table.key)
+    if changes.n_rows:
+        table.upsert(changes.rows)
     return Merge(table, changes)

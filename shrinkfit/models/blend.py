@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from shrinkfit.functions.metrics import clip_to_scale
 from shrinkfit.functions.sql_text import double
-from shrinkfit.models.effects import EffectsModel
-from shrinkfit.models.extras import ExtraEffects, fit_base
+from shrinkfit.models.extras import ExtraEffects, fit_extras
 from shrinkfit.session import in_parallel
 from shrinkfit.settings import SHARED_LAMBDA
 
@@ -26,25 +25,11 @@ FEATURES = ("b_i", "b_u", *(f"b_{extra}" for extra in EXTRAS))
 BLEND_FOLDS = 5
 
 
-@dataclass(frozen=True)
-class _Features:
-    base: EffectsModel
-    extras: ExtraEffects
-
-    @classmethod
-    def fit(cls, ratings: DataFrame, movies: DataFrame, lam: float) -> _Features:
-        base = fit_base(ratings, movies, lam)
-        return cls(base, ExtraEffects.fit(base.residuals(ratings), movies, EXTRAS, lam))
-
-    def attach(self, rows: DataFrame) -> DataFrame:
-        return self.base.attach(self.extras.attach(rows)).fillna(0.0, list(FEATURES))
-
-
 @dataclass(frozen=True)
 class BlendedModel:
     """The mean rating plus a weighted sum of ``FEATURES``, clipped to the rating scale."""
 
-    features: _Features
+    features: ExtraEffects
     weights: dict[str, float]
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -52,7 +37,7 @@ class BlendedModel:
         base = self.features.base
         terms = (f"{double(weight)} * {name}" for name, weight in self.weights.items())
         blended = " + ".join([double(base.mu), *terms])
-        return self.features.attach(rows).withColumns(
+        return _with_features(self.features, rows).withColumns(
             {"baseline_pred": F.expr(base.prediction_sql(fallback=True)), "pred": clip_to_scale(F.expr(blended))}
         )
 
@@ -60,18 +45,24 @@ class BlendedModel:
 def fit_blend(ratings: DataFrame, movies: DataFrame, lam: float = SHARED_LAMBDA) -> BlendedModel:
     """Fit the effects on all ``ratings``, and their weights on a held-out part."""
     features, weights = in_parallel(
-        ratings.sparkSession, lambda: _Features.fit(ratings, movies, lam), lambda: _learn_weights(ratings, movies, lam)
+        ratings.sparkSession,
+        lambda: fit_extras(ratings, movies, EXTRAS, lam),
+        lambda: _learn_weights(ratings, movies, lam),
     )
     return BlendedModel(features, weights)
 
 
+def _with_features(features: ExtraEffects, rows: DataFrame) -> DataFrame:
+    return features.attach(rows).fillna(0.0, list(FEATURES))
+
+
 def _learn_weights(ratings: DataFrame, movies: DataFrame, lam: float) -> dict[str, float]:
     """Ridge regression toward weights of 1, the plain sum, which is also the answer without rows to learn from."""
     set_aside = F.expr(f"pmod(xxhash64(user_id, item_id), {BLEND_FOLDS}) = 0")
-    features = _Features.fit(ratings.where(~set_aside), movies, lam)
+    features = fit_extras(ratings.where(~set_aside), movies, EXTRAS, lam)
     unexplained = f"(rating - {double(features.base.mu)} - {' - '.join(FEATURES)})"
     products = [f"coalesce(sum({left} * {right}), 0)" for left in FEATURES for right in (*FEATURES, unexplained)]
-    sums = features.attach(ratings.where(set_aside)).selectExpr(*products).collect()[0]
+    sums = _with_features(features, ratings.where(set_aside)).selectExpr(*products).collect()[0]
     moments = np.reshape(tuple(sums), (len(FEATURES), -1))
     corrections = np.linalg.lstsq(moments[:, :-1] + lam * np.eye(len(FEATURES)), moments[:, -1])[0]
     return dict(zip(FEATURES, (1 + corrections).tolist()))

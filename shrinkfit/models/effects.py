@@ -218,5 +218,10 @@ def _fit_next_term(family: ModelFamily, ratings: DataFrame, term: Term, earlier:
     sums = [f"sum(rating - {family.prediction_sql(candidate)})" for candidate in slots] or ["0D"]
     packed = f"array({', '.join(sums)})" if len(sums) > 1 else sums[0]
     totals = [F.count("*").alias(term.count), F.expr(packed).alias(term.sums)]
-    table = LookupTable.store(family.attach(ratings).groupBy(term.key).agg(*totals), term.key)
+    # Leaving out unused catalogue columns can make the difference between a broadcast and a shuffle.
+    needed = [
+        table.select(*(column for column in table.values if column in (fitted.count, fitted.sums, term.key)))
+        for fitted, table in zip(family.terms, family.tables)
+    ]
+    table = LookupTable.store(lookup(ratings, *needed).groupBy(term.key).agg(*totals), term.key)
     return replace(family, terms=(*family.terms, term), tables=(*family.tables, table), slots={**family.slots, **slots})

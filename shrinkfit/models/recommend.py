@@ -43,7 +43,7 @@ def recommend(model: EffectsModel, ratings: DataFrame, movies: DataFrame, k: int
     listed = items.select("b_i").rows.where("b_i IS NOT NULL").join(movies.select("item_id", "genres"), "item_id")
     appeal = lookup(listed, model.table(GENRES)).selectExpr("item_id", "b_i + b_g AS appeal")
     ranking = with_place(appeal, highest_first("appeal"), items.n_rows)
-    lists = lookup(first_unseen(users.rows, ratings, ranking, k), users)
+    lists = first_unseen(users.rows, ratings, ranking, k)
     return lists.selectExpr("user_id", "place", "item_id", f"{double(model.mu)} + b_u + appeal AS pred")
 
 

@@ -6,10 +6,9 @@ from collections.abc import Sequence
 from itertools import product
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shrinkfit.functions.metrics import rmse
 from shrinkfit.functions.sql_text import double, inline_rows
 from shrinkfit.models.effects import ITEM_USER, fit_family
 from shrinkfit.models.tuning import SHRUNK_ITEM, SHRUNK_ITEM_USER
@@ -28,6 +27,32 @@ def cross_validate(ratings: DataFrame, grid: Sequence[float] = SHRUNK_ITEM_USER.
     on the rows whose user and item the other folds know. All folds and all lams share three
     passes: one for the items, one for the users and one to score.
     """
+    in_folds = _against_item_models(ratings, n_folds)
+    after_item = [f"centred - s_i / (n_i + {double(lam)})" for lam in grid]
+    training = in_folds.where("fold != own_fold").groupBy("user_id", "fold")
+    users = LookupTable.store(training.agg(F.count("*").alias("n_u"), _sums(after_item, "s_u")), "user_id", "fold")
+
+    scored = lookup(in_folds.where("fold = own_fold AND n_i > 0"), users).where("n_u IS NOT NULL")
+    squares = [f"pow({after_item[slot]} - s_u[{slot}] / (n_u + {double(lam)}), 2)" for slot, lam in enumerate(grid)]
+    errors = (
+        scored.groupBy("fold")
+        .agg(F.count("*").alias("n"), _sums(squares, "squares"))
+        .selectExpr("n", "posexplode(squares) AS (slot, total)")
+        .selectExpr("n", "slot + 1 AS grid_point", "sqrt(total / n) AS rmse")
+        .groupBy("grid_point")
+        .agg(F.expr("sum(n) AS n_scored"), F.expr("avg(rmse) AS mean_rmse"), F.expr("stddev_samp(rmse) AS sd_rmse"))
+    )
+    points = inline_rows({"grid_point": point, "lam": double(lam)} for point, lam in enumerate(grid, start=1))
+    curve = ratings.sparkSession.sql(f"SELECT {points}").join(F.broadcast(errors), "grid_point", "left")
+    return mark_best(curve.fillna({"n_scored": 0}), "mean_rmse", ties=["lam"])
+
+
+def _sums(terms: Sequence[str], name: str) -> Column:
+    return F.expr("array(" + ", ".join(f"sum({term})" for term in terms) + ")").alias(name)
+
+
+def _against_item_models(ratings: DataFrame, n_folds: int) -> DataFrame:
+    """Each rating once per ``fold``, as the fit without that fold sees it: centred, with its item's count and sum."""
     folds = range(n_folds)
     rows = ratings.withColumn("own_fold", F.expr(f"pmod(ts, {n_folds})"))
     items = LookupTable.store(
@@ -43,25 +68,7 @@ def cross_validate(ratings: DataFrame, grid: Sequence[float] = SHRUNK_ITEM_USER.
         {"fold": fold, "centred": f"rating - {mu}", "n_i": f"n_{fold}", "s_i": f"stars_{fold} - n_{fold} * {mu}"}
         for fold, mu in zip(folds, means)
     )
-    in_folds = lookup(rows, items).selectExpr("user_id", "own_fold", per_fold)
-
-    sums = ", ".join(f"sum(centred - s_i / (n_i + {double(lam)}))" for lam in grid)
-    training = in_folds.where("fold != own_fold").groupBy("user_id", "fold")
-    user_sums = training.agg(F.expr("count(*) AS n_u"), F.expr(f"array({sums}) AS s_u"))
-    users = LookupTable.store(user_sums, "user_id", "fold")
-
-    points = inline_rows({"grid_point": point, "lam": double(lam)} for point, lam in enumerate(grid, start=1))
-    scored = lookup(in_folds.where("fold = own_fold AND n_i > 0"), users).where("n_u IS NOT NULL")
-    predicted = F.expr("s_i / (n_i + lam) + s_u[grid_point - 1] / (n_u + lam)")
-    errors = (
-        scored.selectExpr("*", points)
-        .groupBy("grid_point", "fold")
-        .agg(F.expr("count(*) AS n"), rmse(predicted, actual="centred"))
-        .groupBy("grid_point")
-        .agg(F.expr("sum(n) AS n_scored"), F.expr("avg(rmse) AS mean_rmse"), F.expr("stddev_samp(rmse) AS sd_rmse"))
-    )
-    curve = ratings.sparkSession.sql(f"SELECT {points}").join(F.broadcast(errors), "grid_point", "left")
-    return mark_best(curve.fillna({"n_scored": 0}), "mean_rmse", ties=["lam"])
+    return lookup(rows, items).selectExpr("user_id", "own_fold", per_fold)
 
 
 def sweep_separately(

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 
 from shrinkfit.functions.sql_text import string
 
+# Spark splits larger inputs well enough by itself.
+SMALL_INPUT_BYTES = 64 * 2**20
 
-def use_all_cores(rows: DataFrame, *by: str) -> DataFrame:
-    """Spread an input that would leave most cores idle. Larger inputs pass through without a shuffle.
 
-    Meant for plain scans: asking for the partitions of anything else would already compute it.
-    """
+def use_all_cores(rows: DataFrame, *by: str) -> DataFrame:
+    """Spread a small input that would leave most cores idle. Larger inputs pass through without a shuffle."""
+    if int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) > SMALL_INPUT_BYTES:
+        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, *by) if 2 * rows.rdd.getNumPartitions() < cores else rows
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shrinkfit.functions.sql_text import string
 from shrinkfit.operators.draws import BUCKETS, Draw, bucket_column, count_cells, with_buckets
-from shrinkfit.operators.frames import use_all_cores
+from shrinkfit.operators.frames import stack, use_all_cores
 from shrinkfit.operators.lookup import LookupTable, lookup, semi_join
 from shrinkfit.session import in_parallel
 from shrinkfit.settings import HOLDOUT_SHARE, TEST_SEED, VALIDATION_SEED
@@ -93,14 +93,11 @@ def nested_split(
     is_safe = " AND ".join(f"{bucket_column(seed)} >= {first_safe}" for seed in seeds)
     rows = with_buckets(use_all_cores(ratings, "user_id"), seeds)
     rows = materialize(rows.selectExpr("*", f"{is_safe} AS _safe"), "_safe")
-    safe = rows.where("_safe")
-    labelled = _label(rows.where("NOT _safe"), safe, first_safe, share, seeds)
+    labelled = _label(rows.where("NOT _safe"), rows.where("_safe"), first_safe, share, seeds)
     if labelled is None:
         # A tiny stratum, or one that is mostly copies of one row, can take a draw further than expected.
-        safe = rows.limit(0)
-        labelled = _label(rows, safe, BUCKETS, share, seeds)
-    stored = materialize(labelled.select(*ratings.columns, "split"), "split")
-    return stored.unionByName(safe.selectExpr(*ratings.columns, "'train' AS split"))
+        labelled = _label(rows, rows.limit(0), BUCKETS, share, seeds)
+    return labelled.select(*ratings.columns, "split")
 
 
 def make_sets(ratings: DataFrame) -> RatingSets:
@@ -121,23 +118,23 @@ def _check_share(share: float) -> None:
 def _label(
     contested: DataFrame, safe: DataFrame, first_safe: int, share: float, seeds: Sequence[int]
 ) -> DataFrame | None:
-    """Add ``split`` to the contested rows, or return None if a draw turns out to reach the safe ones."""
+    """Add ``split`` to all rows, or return None if a draw turns out to reach the safe ones."""
     safe_levels, safe_entities = in_parallel(
         safe.sparkSession,
         lambda: count_cells(safe),
         lambda: checkpoint(per_entity(safe).distinct().selectExpr("*", "false AS holdout")),
     )
     safe_cells = Counter({(rating, first_safe): n for (rating,), n in safe_levels.items()})
-    rows = contested.selectExpr("*", "CAST(NULL AS STRING) AS split")
+    sets = {}
     for label, seed in zip(("validation", "test"), seeds):
-        remaining = rows.where("split IS NULL")
-        draw = Draw.plan(count_cells(remaining, bucket_column(seed)) + safe_cells, share, seed)
+        draw = Draw.plan(count_cells(contested, bucket_column(seed)) + safe_cells, share, seed)
         if draw.last_bucket >= first_safe:
             return None
-        proposed = rows.selectExpr("*", f"split IS NULL AND {draw.drawn_sql(remaining)} AS holdout")
-        repaired = _send_back(proposed, per_entity(proposed.where("split IS NULL"), "holdout").union(safe_entities))
-        rows = repaired.selectExpr(*contested.columns, f"IF(holdout, '{label}', split) AS split")
-    return rows.fillna({"split": "train"})
+        proposed = contested.selectExpr("*", f"{draw.drawn_sql(contested)} AS holdout")
+        repaired = _send_back(proposed, per_entity(proposed, "holdout").union(safe_entities))
+        stored = materialize(repaired.drop("moved"), "holdout")
+        sets[label], contested = (stored.where(side).drop("holdout") for side in ("holdout", "NOT holdout"))
+    return stack("split", {**sets, "train": contested.unionByName(safe)})
 
 
 def _send_back(rows: DataFrame, sightings: DataFrame) -> DataFrame:

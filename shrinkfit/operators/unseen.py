@@ -13,41 +13,60 @@ from pyspark.sql import functions as F
 
 from shrinkfit.operators.lookup import LookupTable, lookup, semi_join
 from shrinkfit.operators.ranking import top_per_group
-from shrinkfit.sources.scratch import checkpoint_with_totals
+from shrinkfit.sources.scratch import checkpoint, checkpoint_with_totals
 
 PAGE = 64
 
 
 def first_unseen(users: DataFrame, seen: DataFrame, ranking: DataFrame, k: int) -> DataFrame:
-    """Up to ``k`` rows per user: ``user_id``, ``place`` from 1, and the item's columns from ``ranking``.
+    """Up to ``k`` rows per user: the columns of ``users``, ``place`` from 1, and the item's from ``ranking``.
 
     ``ranking`` has one row per ``item_id``, with consecutive ``place`` from 1. ``seen`` has
     ``user_id`` and ``item_id``, and may repeat pairs.
     """
     slots = LookupTable.store(ranking.withColumn("slot", F.expr("place - 1")).drop("place"), "item_id")
-    pages_per_list = -(-k // PAGE)
-    front = slots.where(f"slot < {pages_per_list * PAGE}", n_rows=pages_per_list * PAGE)
-    crowded = f"{PAGE} - bit_count(mask) < {k}"
-
-    opening = users.selectExpr("user_id", f"explode(sequence(0L, {pages_per_list - 1}L)) AS page")
-    pages, totals = checkpoint_with_totals(_open(opening, _marks(seen, front)), any_crowded=f"any({crowded})")
-    if totals["any_crowded"]:
-        heavy_raters = semi_join(seen, pages.where(crowded), "user_id")
-        masks = _marks(heavy_raters, slots).groupBy("user_id", "page").agg(F.bit_or("mask").alias("mask"))
-        following = masks.where(crowded).selectExpr(
-            "user_id", f"explode(sequence(page + 1, page + {pages_per_list})) AS page"
-        )
-        pages = pages.unionByName(_open(following.where(f"page >= {pages_per_list}"), masks))
-
+    pages, n_pages = _needed_pages(users, seen, slots, k)
+    if users.columns != ["user_id"]:
+        pages = pages.join(users, "user_id")
     # A page's first k free slots lie among its first k + (number seen).
-    last_bit = f"least({k - 1} + bit_count(mask), {PAGE - 1})"
-    free = (
-        pages.selectExpr("*", f"explode(sequence(0, {last_bit})) AS bit")
-        .where("getbit(mask, bit) = 0")
-        .selectExpr("user_id", f"page * {PAGE} + bit AS slot")
-        .where(f"slot < {slots.n_rows}")
+    bits = pages.selectExpr("*", f"explode(sequence(0, least({k - 1} + bit_count(mask), {PAGE - 1}))) AS bit")
+    lists = bits.where("getbit(mask, bit) = 0").selectExpr(
+        *users.columns,
+        "int(free_before + 1 + bit - bit_count(mask & ~shiftleft(-1L, bit))) AS place",
+        f"page * {PAGE} + bit AS slot",
     )
-    return lookup(top_per_group(free, ["user_id"], ["slot"], k), slots.keyed_by("slot")).drop("slot")
+    listed = lists.where(f"place <= {k} AND slot < {slots.n_rows}")
+    return lookup(listed, _front(slots, n_pages).keyed_by("slot")).drop("slot")
+
+
+def _needed_pages(users: DataFrame, seen: DataFrame, slots: LookupTable, k: int) -> tuple[DataFrame, int]:
+    """The pages that hold the lists, with their ``mask`` and the slots ``free_before`` them, and how far they go."""
+    n_opening = -(-k // PAGE)
+    free = f"({PAGE} - bit_count(mask))"
+    opening = users.selectExpr("user_id", f"explode(sequence(0L, {n_opening - 1}L)) AS page")
+    opening, totals = checkpoint_with_totals(
+        _open(opening, _marks(seen, _front(slots, n_opening))), any_crowded=f"any({free} < {k})"
+    )
+    roomy = opening.where(f"{free} >= {k}").selectExpr("*", "0L AS free_before")
+    if not totals["any_crowded"]:
+        return roomy, n_opening
+
+    crowded = opening.where(f"{free} < {k}")
+    marks = _marks(semi_join(seen, crowded, "user_id"), slots)
+    masks = checkpoint(marks.groupBy("user_id", "page").agg(F.bit_or("mask").alias("mask")))
+    following = masks.where(f"{free} < {k}").selectExpr(
+        "user_id", f"explode(sequence(page + 1, page + {n_opening})) AS page"
+    )
+    later, totals = checkpoint_with_totals(
+        _open(following.where(f"page >= {n_opening}"), masks), n_pages=f"coalesce(max(page) + 1, {n_opening})"
+    )
+    useful = top_per_group(crowded.unionByName(later).where(f"{free} > 0"), ["user_id"], ["page"], k)
+    free_before = f"sum({free}) OVER (PARTITION BY user_id ORDER BY page) - {free} AS free_before"
+    return roomy.unionByName(useful.selectExpr(*opening.columns, free_before)), totals["n_pages"]
+
+
+def _front(slots: LookupTable, n_pages: int) -> LookupTable:
+    return slots.where(f"slot < {n_pages * PAGE}", n_rows=n_pages * PAGE)
 
 
 def _marks(seen: DataFrame, slots: LookupTable) -> DataFrame:

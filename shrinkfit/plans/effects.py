@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shrinkfit.functions.genres import single_genres
 from shrinkfit.functions.sql_text import double
+from shrinkfit.functions.times import release_year
 from shrinkfit.models import extras, joint
 from shrinkfit.models.effects import GENRES, ITEM, ITEM_USER, USER, fit, fit_family, fit_with_genres
 from shrinkfit.models.tree import category_tree
@@ -138,7 +140,8 @@ SINGLE_GENRE_EFFECTS_SQL = sql.statement(EXTRA_EFFECT_TABLES, "SELECT * FROM by_
 def user_genre_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's own liking for each single genre, beyond the item and user effects."""
     ratings = history(spark, data_dir)
-    return extras.user_genre_effects(extras.fit_base(ratings, movies(spark, data_dir)).residuals(ratings))
+    model = fit(ratings, catalogue=movies(spark, data_dir).select("item_id", single_genres()))
+    return extras.user_genre_effects(model.residuals(ratings))
 
 
 USER_GENRE_EFFECTS_SQL = sql.statement(EXTRA_EFFECT_TABLES, "SELECT * FROM by_user_genre")
@@ -147,7 +150,8 @@ USER_GENRE_EFFECTS_SQL = sql.statement(EXTRA_EFFECT_TABLES, "SELECT * FROM by_us
 def release_age_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """How ratings change with the years since a film's release."""
     ratings = history(spark, data_dir)
-    return extras.release_age_effects(extras.fit_base(ratings, movies(spark, data_dir)).residuals(ratings))
+    model = fit(ratings, catalogue=movies(spark, data_dir).select("item_id", release_year()))
+    return extras.release_age_effects(model.residuals(ratings))
 
 
 RELEASE_AGE_EFFECTS_SQL = sql.statement(EXTRA_EFFECT_TABLES, "SELECT * FROM by_age")

@@ -130,9 +130,9 @@ class LogTable(_Table):
         """Add one batch's rows."""
         self._write(rows, batch, whole=False)
 
-    def load(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before a batch."""
-        return self._read(self.versions.complete(before))
+    def load(self) -> DataFrame:
+        """The rows of all batches."""
+        return self._read(self.versions.complete())
 
 
 class KeyedTable(_Table):

@@ -38,6 +38,12 @@ def complete_ratings(rows: DataFrame) -> DataFrame:
     return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in RATING_COLUMNS))
 
 
+def as_ratings(rows: DataFrame, user: str, item: str, rating: str, time: str) -> DataFrame:
+    """The complete ratings of any table with numeric ids. ``time`` holds timestamps or seconds since 1970."""
+    columns = rows.select(user, item, rating, time).toDF(*RATING_COLUMNS)
+    return complete_ratings(columns.selectExpr("bigint(user_id)", "bigint(item_id)", "double(rating)", "bigint(ts)"))
+
+
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete rows of the rating history, repeats included."""
     return complete_ratings(read_table(spark, data_dir, "ratings"))

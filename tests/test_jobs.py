@@ -1,6 +1,7 @@
 """What the batch jobs leave on disk after a first run, a rerun and a stop."""
 
 import pytest
+from pyspark.errors import PySparkException
 
 from shrinkfit import cli
 from shrinkfit.jobs import ingest, merge, prepare, study
@@ -83,6 +84,13 @@ def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, tmp_path, monkeypa
     assert_rows(merge.merge_ratings(table, delivered).report(), [(*row[:4], "kept") for row in merged])
 
 
+@pytest.mark.parametrize("stars", [3.7, 10.0, -1.0])
+def test_a_rating_off_the_scale_stops_a_merge_instead_of_being_altered(spark, tmp_path, stars):
+    table = merge.current_rating_table(spark, str(tmp_path))
+    with pytest.raises(PySparkException, match="not a half-star rating"):
+        merge.merge_ratings(table, frame(spark, [(1, 1, stars, 0)], RATING_SCHEMA))
+
+
 def test_an_empty_title_replaces_a_null_one(spark, tmp_path):
     table = merge.catalogue_table(spark, str(tmp_path))
     table.upsert(frame(spark, [(1, None, None)], MOVIE_SCHEMA))

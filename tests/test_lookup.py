@@ -3,7 +3,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shrinkfit.operators.lookup import LookupTable, anti_join, lookup, semi_join
+from shrinkfit.operators.lookup import LookupTable, anti_join, lookup, repeated_lookups, semi_join
 from tests.support import assert_rows, frame, plan_of
 
 FACTS = [("hot", 1)] * 200 + [(None, 2)] * 100 + [("missing", 3)] * 100 + [("rare", 4), ("", 5)]
@@ -41,6 +41,19 @@ class TestAtScale:
         assert re.search(r"ShuffledHashJoin .*_salt", plan)
         assert all("_key_hash" in join for join in re.findall("BroadcastHashJoin.*", plan))
 
+    def test_repeated_lookups_shuffle_only_the_table(self, at_scale):
+        table = LookupTable.store(frame(at_scale, TABLE.items(), "key STRING, found INT").dropna(), "key")
+        with repeated_lookups(frame(at_scale, FACTS, "key STRING, own INT")) as facts_with:
+            joined = facts_with(table)
+            assert_rows(joined, [(key, own, TABLE.get(key) if key else None) for key, own in FACTS])
+            join_down_to_facts = plan_of(joined).partition("InMemoryTableScan")[0]
+        assert "ShuffledHashJoin" in join_down_to_facts and "Exchange" not in join_down_to_facts
+
+    def test_a_large_table_is_narrowed_to_a_batch(self, at_scale):
+        table = LookupTable.store(frame(at_scale, TABLE.items(), "key STRING, found INT"), "key")
+        narrowed = table.narrowed_to(frame(at_scale, FACTS, "key STRING, own INT"))
+        assert_rows(narrowed.rows, [("hot", 10), (None, 20), ("rare", 30)])
+
     def test_hot_keys_match_across_integer_types(self, at_scale):
         table = LookupTable.store(frame(at_scale, [(7, 1), (2**40, 2)], "key BIGINT, found INT"), "key")
         facts = at_scale.range(0, 400, numPartitions=4).selectExpr("7 AS key")

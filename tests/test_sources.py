@@ -4,9 +4,9 @@ from types import SimpleNamespace
 import pytest
 
 from shrinkfit.sources import saved, scratch
-from shrinkfit.sources.tables import LINE_SCHEMA
+from shrinkfit.sources.tables import LINE_SCHEMA, RATING_SCHEMA, as_ratings, history
 from shrinkfit.sources.text import read_lines, write_lines
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, plan_of, rows_of
 
 SCHEMA = "key STRING, n BIGINT"
 
@@ -69,3 +69,14 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_any_table_can_be_taken_as_ratings(spark):
+    reviews = spark.sql("VALUES (timestamp_seconds(60), '7', 8, 4), (NULL, '7', 9, 4) AS t(sent, who, what, score)")
+    ratings = as_ratings(reviews, user="who", item="what", rating="score", time="sent")
+    assert ratings.dtypes == frame(spark, [], RATING_SCHEMA).dtypes
+    assert rows_of(ratings) == [(7, 8, 4.0, 60)]
+
+
+def test_the_filter_for_complete_ratings_reaches_the_scan(spark, odd_dir):
+    assert "PushedFilters: [IsNotNull(user_id), IsNotNull(item_id)" in plan_of(history(spark, odd_dir))
