@@ -10,6 +10,8 @@ from shrinkfit.settings import ITEM_LAMBDA
 from shrinkfit.sources.saved import KeyedTable
 
 HISTORY_BATCH = 0
+# Microseconds from the start of year 0 to 1970. Counted from there, every arrival is a positive batch number.
+_UNIX_EPOCH = 62_167_219_200_000_000
 
 
 class IncrementalItemModel:
@@ -36,6 +38,23 @@ class IncrementalItemModel:
         )
         self.totals.accumulate(partials, batch, n_i="sum(n_i)", n_new="sum(n_new)", stars="sum(stars)")
 
+    def catch_up(self, feed: DataFrame, n_batches: int = 3) -> None:
+        """Add the feed rows received since the last call, cut into equal periods of ``received_at``.
+
+        A batch is numbered by the instant at which it ends. The newest number thus says how far the
+        model has got, also after a stop or when the feed has grown.
+        """
+        done = self.totals.versions.next_number() - 1 - _UNIX_EPOCH
+        pending = feed.where(f"received_at > timestamp_micros({done})")
+        first, last = pending.selectExpr("unix_micros(min(received_at))", "unix_micros(max(received_at))").collect()[0]
+        if first is None:
+            return
+        period = (last - first) // n_batches + 1
+        for start in range(first, last + 1, period):
+            end = min(start + period - 1, last)
+            received = feed.where(f"received_at BETWEEN timestamp_micros({start}) AND timestamp_micros({end})")
+            self.add(received, _UNIX_EPOCH + end)
+
     def effects(self, lam: float = ITEM_LAMBDA) -> DataFrame:
         """The model as it stands: ``item_id, n_i, n_new, mu, b_i``."""
         totals = self.totals.load()
@@ -43,16 +62,3 @@ class IncrementalItemModel:
         return totals.selectExpr(
             "item_id", "n_i", "n_new", f"{mu} AS mu", f"(stars - n_i * {mu}) / (n_i + {double(lam)}) AS b_i"
         )
-
-
-def arrival_batches(feed: DataFrame, n_batches: int) -> list[DataFrame]:
-    """Cut a backlog into equal periods of ``received_at``, oldest first."""
-    arrival = "unix_micros(received_at)"
-    first, last = feed.selectExpr(f"min({arrival})", f"max({arrival})").collect()[0]
-    if first is None:
-        return []
-    period = (last - first) // n_batches + 1
-    return [
-        feed.where(f"received_at >= timestamp_micros({start}) AND received_at < timestamp_micros({start + period})")
-        for start in range(first, last + 1, period)
-    ]

@@ -138,7 +138,7 @@ class ModelFamily(_Fitted):
         totals = attached.selectExpr("*", grid).groupBy("_point").agg(F.count("*").alias("n"), rmse(predicted))
         labelled = inline_rows({"_point": point, **labels} for point, (_, labels) in enumerate(points))
         every_point = attached.sparkSession.sql(f"SELECT {labelled}")
-        return every_point.join(F.broadcast(totals), "_point", "left").drop("_point").fillna({"n": 0})
+        return every_point.join(totals, "_point", "left").drop("_point").fillna({"n": 0})
 
     def _effect_sql(self, depth: int, slot: int | str, lam: str) -> str:
         term = self.terms[depth]

@@ -43,7 +43,7 @@ def cross_validate(ratings: DataFrame, grid: Sequence[float] = SHRUNK_ITEM_USER.
         .agg(F.expr("sum(n) AS n_scored"), F.expr("avg(rmse) AS mean_rmse"), F.expr("stddev_samp(rmse) AS sd_rmse"))
     )
     points = inline_rows({"grid_point": point, "lam": double(lam)} for point, lam in enumerate(grid, start=1))
-    curve = ratings.sparkSession.sql(f"SELECT {points}").join(F.broadcast(errors), "grid_point", "left")
+    curve = ratings.sparkSession.sql(f"SELECT {points}").join(errors, "grid_point", "left")
     return mark_best(curve.fillna({"n_scored": 0}), "mean_rmse", ties=["lam"])
 
 

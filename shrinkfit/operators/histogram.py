@@ -51,7 +51,7 @@ def histograms(rows: DataFrame, charts: Mapping[str, tuple[Column | str, int]])
             for chart, axis in axes.items()
         ),
     )
-    return every_bin.join(F.broadcast(counts), ["chart", "bin"], "left").fillna({"n": 0})
+    return every_bin.join(counts, ["chart", "bin"], "left").fillna({"n": 0})
 
 
 class _Axis:

@@ -49,7 +49,7 @@ def describe_sets(totals: SetTotals) -> DataFrame:
     items = members("item_id").groupBy("set_name")
     sizes = items.agg(F.expr("count(*) AS n_items"), F.expr("sum(n) AS n_rows"), F.expr("sum(stars) AS stars"))
     every_set = sizes.sparkSession.sql(f"SELECT {inline_rows({'set_name': string(name)} for name in SET_LABELS)}")
-    described = every_set.join(F.broadcast(sizes), "set_name", "left").join(F.broadcast(users), "set_name", "left")
+    described = every_set.join(sizes, "set_name", "left").join(users, "set_name", "left")
     return described.fillna(0).selectExpr(
         "set_name",
         "n_rows",
@@ -121,6 +121,7 @@ def genre_trends(profile: DataFrame) -> DataFrame:
 def top_items(item_totals: DataFrame, movies: DataFrame, k: int = settings.LIST_LENGTH) -> DataFrame:
     """The films with the highest unshrunk effect: ``place, item_id, title, b_i, n``. The catalogue isn't shuffled."""
     best = top(profiles.with_deviation(item_totals), highest_first("deviation"), k)
+    # Neither broadcast has more than k rows.
     titles = movies.join(F.broadcast(best), "item_id", "left_semi")
     listed = best.join(F.broadcast(titles), "item_id", "left")
     return listed.selectExpr("place", "item_id", "title", "deviation AS b_i", "n").orderBy("place")

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from shrinkfit.session import in_parallel
+from shrinkfit.sources.saved import Versions
 from shrinkfit.sources.scratch import new_folder
 from shrinkfit.sources.tables import read_table
 from shrinkfit.sources.text import write_lines
@@ -32,6 +33,15 @@ def unpack_archive(spark: SparkSession, data_dir: str) -> list[str]:
     return in_parallel(spark, partial(unpack_ratings, spark, data_dir), partial(unpack_movies, spark, data_dir))
 
 
+def land_ratings(spark: SparkSession, data_dir: str, path: str) -> str:
+    """Unpack the rating file into a landing folder below ``path``, unless an earlier run has, and return the folder."""
+    deliveries = Versions(spark, path)
+    if not deliveries.complete():
+        with deliveries.publish() as folder:
+            write_lines(read_table(spark, data_dir, "rating_lines"), folder)
+    return deliveries.newest()
+
+
 def _unpack(spark: SparkSession, data_dir: str, table: str, keep_order: bool) -> str:
     folder = f"{new_folder(spark, 'archive')}/{table}"
     write_lines(read_table(spark, data_dir, table), folder, keep_order)

@@ -1,6 +1,6 @@
 """The streaming jobs, each run until it has caught up with its input.
 
-Given the same ``output_dir`` again, a query on the feed processes only the files that have landed since.
+Given the same ``output_dir`` again, a query processes only the files that have landed since.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shrinkfit.models.effects import fit, fit_with_genres
 from shrinkfit.operators.parsing import parse_movies
 from shrinkfit.plans import sql_parts as sql
-from shrinkfit.plans.folders import output_folder, unpack_ratings
+from shrinkfit.plans.folders import land_ratings, output_folder
 from shrinkfit.sources.tables import history, movies, read_table, table_path
 from shrinkfit.streaming import ingest, profiles, scoring
 from shrinkfit.streaming.job import read_feed, read_landed_lines
@@ -23,11 +23,11 @@ def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed(spark, table_path(data_dir, "rating_feed"))
 
 
-def stream_ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the archive's rating files, and append each valid line to a new joined table exactly once."""
-    landed = read_landed_lines(spark, unpack_ratings(spark, data_dir))
-    catalogue = parse_movies(read_table(spark, data_dir, "movie_lines"))
-    return ingest.joined_ratings(landed, catalogue, output_folder(spark, None)).catch_up()
+def stream_ingest_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Land the archive's rating file, and append each valid line to the joined table exactly once."""
+    folder = output_folder(spark, output_dir)
+    landed = read_landed_lines(spark, land_ratings(spark, data_dir, f"{folder}/landing"))
+    return ingest.joined_ratings(landed, parse_movies(read_table(spark, data_dir, "movie_lines")), folder).catch_up()
 
 
 STREAM_INGEST_RATINGS_SQL = sql.statement(

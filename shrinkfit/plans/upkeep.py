@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shrinkfit.jobs import merge
-from shrinkfit.jobs.incremental import HISTORY_BATCH, IncrementalItemModel, arrival_batches
+from shrinkfit.jobs.incremental import HISTORY_BATCH, IncrementalItemModel
 from shrinkfit.operators import parsing
 from shrinkfit.operators.current import current_ratings
 from shrinkfit.plans import sql_parts as sql
@@ -13,8 +13,6 @@ from shrinkfit.plans.folders import output_folder
 from shrinkfit.sources.saved import save_table
 from shrinkfit.sources.tables import feed, history, movies, read_table
 
-FEED_BATCHES = 3
-
 
 def merge_rating_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the feed into the table of current ratings, which starts from the history, and say what changed."""
@@ -61,9 +59,8 @@ MERGE_CATALOGUE_SQL = sql.statement(
 def incremental_item_effects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The shrunk item model, started from the history and brought up to date with the feed batch by batch."""
     model = IncrementalItemModel(spark, output_folder(spark, output_dir))
-    batches = [history(spark, data_dir), *arrival_batches(feed(spark, data_dir), FEED_BATCHES)]
-    for number, ratings in enumerate(batches, start=HISTORY_BATCH):
-        model.add(ratings, number)
+    model.add(history(spark, data_dir), HISTORY_BATCH)
+    model.catch_up(feed(spark, data_dir))
     return model.effects()
 
 

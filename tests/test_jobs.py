@@ -1,11 +1,13 @@
 """What the batch jobs leave on disk after a first run, a rerun and a stop."""
 
+from collections import Counter
+
 import pytest
 from pyspark.errors import PySparkException
 
 from shrinkfit import cli
 from shrinkfit.jobs import ingest, merge, prepare, study
-from shrinkfit.jobs.incremental import IncrementalItemModel, arrival_batches
+from shrinkfit.jobs.incremental import IncrementalItemModel
 from shrinkfit.jobs.results import RESULT_SCHEMA, Results
 from shrinkfit.operators.splits import RatingSets
 from shrinkfit.plans import splitting, upkeep
@@ -113,10 +115,13 @@ def test_a_replayed_batch_of_ratings_counts_once(spark, tmp_path):
         model.add(frame(spark, [], RATING_SCHEMA), batch=1)
 
 
-def test_arrival_batches_cover_the_feed_once(spark, odd_dir):
-    batches = [[row.feed_id for row in batch.collect()] for batch in arrival_batches(feed(spark, odd_dir), 4)]
-    assert len(batches) == 4
-    assert sorted(sum(batches, [])) == [row[0] for row in COMPLETE_FEED]
+def test_catching_up_adds_only_what_is_new_in_the_feed(spark, odd_dir, tmp_path):
+    model, deliveries = IncrementalItemModel(spark, str(tmp_path)), feed(spark, odd_dir)
+    model.catch_up(deliveries.where("received_at < '2024-01-15'"), n_batches=2)
+    for _ in range(2):
+        model.catch_up(deliveries, n_batches=2)
+    assert len(model.totals.versions.complete()) == 4
+    assert_rows(model.effects().select("item_id", "n_new"), Counter(row[2] for row in COMPLETE_FEED).items())
 
 
 def test_the_study_saves_everything_and_resumes_without_the_archive(spark, tmp_path, monkeypatch, capsys):

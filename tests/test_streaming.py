@@ -76,6 +76,12 @@ def test_lines_are_appended_or_quarantined_exactly_once(spark, tmp_path, landing
     assert_rows(quarantine, [(f"{number}.dat", "not a rating") for number in range(3)])
 
 
+def test_the_archive_lands_only_once(spark, odd_dir, tmp_path):
+    streams.stream_ingest_ratings(spark, odd_dir, str(tmp_path))
+    again = streams.stream_ingest_ratings(spark, odd_dir, str(tmp_path))
+    assert_matches_sql(again, odd_dir, streams.STREAM_INGEST_RATINGS_SQL)
+
+
 def test_ratings_that_come_too_late_are_set_aside(spark, odd_dir, tmp_path):
     streams.stream_genre_weeks(spark, odd_dir, str(tmp_path))
     late = [
