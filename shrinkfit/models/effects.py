@@ -6,8 +6,7 @@ Effects are fitted once each, in order, on what the earlier ones left unexplaine
 
 Only the numerator needs a pass over the ratings, and it depends only on the *earlier* effects'
 shrinkage. So a ``ModelFamily`` keeps one sum per distinct choice of earlier shrinkage, and
-fits any number of candidate models in one pass per effect. No shuffle carries a rating once
-per grid point, and each pass is combined per key before it is shuffled.
+fits any number of candidate models in one pass per effect.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from shrinkfit.functions.metrics import rmse
 from shrinkfit.functions.sql_text import double, inline_rows
 from shrinkfit.operators.lookup import LookupTable, lookup
+from shrinkfit.operators.skew import gathered_by
 from shrinkfit.settings import SHARED_LAMBDA
 
 
@@ -207,7 +207,8 @@ def _fit_first_term(ratings: DataFrame, term: Term, catalogue: DataFrame | None)
     if catalogue is not None:
         sums = sums.join(catalogue, term.key, "full")
         carried = tuple(column for column in catalogue.columns if column != term.key)
-    table = LookupTable.store(sums, term.key, mu=f"sum(_stars) / sum({term.count})")
+    n_ratings = f"sum({term.count})"
+    table = LookupTable.store(sums, term.key, mu=f"sum(_stars) / {n_ratings}", n_ratings=f"coalesce({n_ratings}, 0)")
     mu = table.totals["mu"]
     centred = table.select(term.count, F.expr(f"_stars - {term.count} * {double(mu)} AS {term.sums}"), *carried)
     return ModelFamily(mu, (term,), (centred,), {(): 0})
@@ -223,5 +224,8 @@ def _fit_next_term(family: ModelFamily, ratings: DataFrame, term: Term, earlier:
         table.select(*(column for column in table.values if column in (fitted.count, fitted.sums, term.key)))
         for fitted, table in zip(family.terms, family.tables)
     ]
-    table = LookupTable.store(lookup(ratings, *needed).groupBy(term.key).agg(*totals), term.key)
+    rows = lookup(ratings, *needed)
+    if term in ITEM_USER and len(sums) > len(rows.columns):
+        rows = gathered_by(rows, term.key, ratings, family.tables[0].totals["n_ratings"])
+    table = LookupTable.store(rows.groupBy(term.key).agg(*totals), term.key)
     return replace(family, terms=(*family.terms, term), tables=(*family.tables, table), slots={**family.slots, **slots})

@@ -18,6 +18,7 @@ from shrinkfit.functions.sql_text import double, inline_rows
 from shrinkfit.functions.times import utc_year
 from shrinkfit.models.effects import ITEM_USER, ITEM_USER_GENRES, Candidate, fit_family
 from shrinkfit.operators.lookup import LookupTable, lookup
+from shrinkfit.operators.skew import gathered_by
 from shrinkfit.settings import ITEM_LAMBDA, SHARED_LAMBDA
 
 # The lower edges of the bands by which errors are told apart, in ratings per item and per user.
@@ -117,11 +118,13 @@ def yearly_backtest(ratings: DataFrame, lam: float = SHARED_LAMBDA) -> DataFrame
         f" / (sum(n) FILTER (WHERE own_year < {year}) + {double(lam)})"
         for year, mu in means.items()
     )
-    items = LookupTable.store(item_years.groupBy("item_id").agg(F.expr(f"array({effects}) AS effects")), "item_id")
+    # Shuffled first, an item's few yearly rows travel as they are and not as two sums per fit.
+    per_item = item_years.repartition("item_id").groupBy("item_id")
+    items = LookupTable.store(per_item.agg(F.expr(f"array({effects}) AS effects")), "item_id")
 
     fits = inline_rows({"rating_year": year, "slot": slot, "mu": means[year]} for slot, year in enumerate(years))
     per_fit = (
-        lookup(rows, items)
+        gathered_by(lookup(rows, items), "user_id", rows, sum(n for _, n, _ in yearly))
         .selectExpr("*", fits)
         .where("own_year <= rating_year")
         .selectExpr(

@@ -15,6 +15,7 @@ from shrinkfit.models.tuning import SHRUNK_ITEM, SHRUNK_ITEM_USER
 from shrinkfit.operators.lookup import LookupTable, lookup
 from shrinkfit.operators.profiles import rating_totals
 from shrinkfit.operators.ranking import mark_best
+from shrinkfit.operators.skew import gathered_by
 
 # Points at which the error curve is measured before it is interpolated.
 CURVE_NODES = 17
@@ -27,12 +28,17 @@ def cross_validate(ratings: DataFrame, grid: Sequence[float] = SHRUNK_ITEM_USER.
     on the rows whose user and item the other folds know. All folds and all lams share three
     passes: one for the items, one for the users and one to score.
     """
-    in_folds = _against_item_models(ratings, n_folds)
+    rows = ratings.withColumn("own_fold", F.expr(f"pmod(ts, {n_folds})"))
+    items, per_fold = _fit_items_per_fold(rows, n_folds)
+    with_items = lookup(rows, items)
     after_item = [f"centred - s_i / (n_i + {double(lam)})" for lam in grid]
-    training = in_folds.where("fold != own_fold").groupBy("user_id", "fold")
+
+    by_user = gathered_by(with_items, "user_id", rows, items.totals["n_ratings"])
+    training = by_user.selectExpr("user_id", "own_fold", per_fold).where("fold != own_fold").groupBy("user_id", "fold")
     users = LookupTable.store(training.agg(F.count("*").alias("n_u"), _sums(after_item, "s_u")), "user_id", "fold")
 
-    scored = lookup(in_folds.where("fold = own_fold AND n_i > 0"), users).where("n_u IS NOT NULL")
+    held_out = with_items.selectExpr("user_id", "own_fold", per_fold).where("fold = own_fold AND n_i > 0")
+    scored = lookup(held_out, users).where("n_u IS NOT NULL")
     squares = [f"pow({after_item[slot]} - s_u[{slot}] / (n_u + {double(lam)}), 2)" for slot, lam in enumerate(grid)]
     errors = (
         scored.groupBy("fold")
@@ -51,16 +57,20 @@ def _sums(terms: Sequence[str], name: str) -> Column:
     return F.expr("array(" + ", ".join(f"sum({term})" for term in terms) + ")").alias(name)
 
 
-def _against_item_models(ratings: DataFrame, n_folds: int) -> DataFrame:
-    """Each rating once per ``fold``, as the fit without that fold sees it: centred, with its item's count and sum."""
+def _fit_items_per_fold(rows: DataFrame, n_folds: int) -> tuple[LookupTable, str]:
+    """The item totals without each fold, and a generator for the ratings that they are joined to.
+
+    It gives a rating once per ``fold``, as that fit sees it: ``centred``, with its item's ``n_i`` and ``s_i``.
+    """
     folds = range(n_folds)
-    rows = ratings.withColumn("own_fold", F.expr(f"pmod(ts, {n_folds})"))
     items = LookupTable.store(
         rows.groupBy("item_id").agg(
+            F.expr("count(*) AS n"),
             *(F.expr(f"count_if(own_fold != {fold}) AS n_{fold}") for fold in folds),
             *(F.expr(f"sum(IF(own_fold != {fold}, rating, 0)) AS stars_{fold}") for fold in folds),
         ),
         "item_id",
+        n_ratings="coalesce(sum(n), 0)",
         **{f"mu_{fold}": f"try_divide(sum(stars_{fold}), sum(n_{fold}))" for fold in folds},
     )
     means = [double(items.totals[f"mu_{fold}"]) for fold in folds]
@@ -68,7 +78,7 @@ def _against_item_models(ratings: DataFrame, n_folds: int) -> DataFrame:
         {"fold": fold, "centred": f"rating - {mu}", "n_i": f"n_{fold}", "s_i": f"stars_{fold} - n_{fold} * {mu}"}
         for fold, mu in zip(folds, means)
     )
-    return lookup(rows, items).selectExpr("user_id", "own_fold", per_fold)
+    return items, per_fold
 
 
 def sweep_separately(

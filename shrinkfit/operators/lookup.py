@@ -11,12 +11,12 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
+from shrinkfit.operators.skew import Salting, shuffle_tasks
 from shrinkfit.sources.scratch import checkpoint_with_totals
 
 # spark.sql.autoBroadcastJoinThreshold is meant for sizes of compressed files. A measured size in
@@ -26,13 +26,6 @@ MAX_BROADCAST_BYTES = 512 * 2**20
 # A shuffled table is joined by hash if a task's part of it stays below this, and by sorting otherwise.
 MAX_HASHED_BYTES_PER_TASK = 64 * 2**20
 
-# A key is split into parts of about this many rows. Such hot keys are found in a sample, which only
-# steers where rows are joined and never changes the result.
-HOT_KEY_ROWS = 50_000
-HOT_KEY_SAMPLE = 0.005
-# A fit looks up the same facts once per effect, and needn't sample them each time.
-_known_saltings: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], _Salting]] = WeakKeyDictionary()
-
 
 @dataclass(frozen=True)
 class LookupTable:
@@ -135,8 +128,8 @@ def lookup(facts: DataFrame, *tables: LookupTable) -> DataFrame:
         else:
             # Sampling the plain facts, where they have the key, spares running the earlier joins twice.
             sampled = facts if set(table.key) <= set(facts.columns) else joined
-            salting = _Salting.of(sampled, table.key)
-            joined = salting.join(salting.spread(joined), table)
+            salting = Salting.of(sampled, *table.key)
+            joined = _shuffle_join(salting.spread(joined), table, salting)
     return joined
 
 
@@ -152,13 +145,13 @@ def repeated_lookups(facts: DataFrame) -> Iterator[Callable[[LookupTable], DataF
     def join(table: LookupTable) -> DataFrame:
         if table.fits_broadcast:
             return lookup(facts, table)
-        salting = _Salting.of(facts, table.key)
+        salting = Salting.of(facts, *table.key)
         if table.key not in partitioned:
-            by_key = salting.spread(facts).repartition(_shuffle_tasks(facts), *salting.join_key)
+            by_key = salting.spread(facts).repartition(shuffle_tasks(facts), *salting.salted_key)
             partitioned[table.key] = by_key.persist()
             # Spark trusts a cache's partitioning only once the cache is filled.
             by_key.count()
-        return salting.join(partitioned[table.key], table)
+        return _shuffle_join(partitioned[table.key], table, salting)
 
     try:
         yield join
@@ -193,54 +186,7 @@ def _left_join(facts: DataFrame, table: DataFrame, key: Sequence[str], match_nul
     return facts.join(table.withColumnsRenamed(renamed), F.expr(condition), "left").drop(*renamed.values())
 
 
-def _shuffle_tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-@dataclass(frozen=True)
-class _Salting:
-    """A shuffle join on the key and a salt, in which the table's hot rows are copied to each of their salts.
-
-    ``hot_keys`` has the hashes of the keys that are too frequent for one task, and their numbers of
-    salts. It has at most four rows per shuffle task, so it can be broadcast, and any key left out
-    has under a quarter of a task's usual rows. Without hot keys there is no salt.
-    """
-
-    key: tuple[str, ...]
-    key_hash: Column
-    hot_keys: DataFrame | None
-
-    @classmethod
-    def of(cls, facts: DataFrame, key: tuple[str, ...]) -> _Salting:
-        known = _known_saltings.setdefault(facts, {})
-        if key not in known:
-            # Equal numbers of different types hash differently, so both sides hash the key as the facts have it.
-            key_hash = F.xxhash64(*(F.col(column).try_cast(facts.schema[column].dataType) for column in key))
-            counts = facts.select(*key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(key_hash.alias("_key_hash")).count()
-            parts, most = f"ceil(count / {HOT_KEY_ROWS * HOT_KEY_SAMPLE})", 4 * _shuffle_tasks(facts)
-            hottest = counts.where(f"{parts} > 1").orderBy(F.desc("count")).limit(most)
-            hot_keys, totals = checkpoint_with_totals(
-                hottest.selectExpr("_key_hash", f"int(least({parts}, {most})) AS _salts"), n="count(*)"
-            )
-            known[key] = cls(key, key_hash, hot_keys if totals["n"] else None)
-        return known[key]
-
-    @property
-    def join_key(self) -> tuple[str, ...]:
-        return self.key if self.hot_keys is None else (*self.key, "_salt")
-
-    def spread(self, facts: DataFrame) -> DataFrame:
-        """Salt by input partition. That separates identical rows too, and is the same when a lost task runs again."""
-        return self._salted(facts, "spark_partition_id() % coalesce(_salts, 1)")
-
-    def join(self, spread_facts: DataFrame, table: LookupTable) -> DataFrame:
-        copies = self._salted(table.rows, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-        fits_hash = table.n_bytes <= _shuffle_tasks(spread_facts) * MAX_HASHED_BYTES_PER_TASK
-        hinted = copies.hint("shuffle_hash" if fits_hash else "merge")
-        return _left_join(spread_facts, hinted, self.join_key, table.totals["has_null_key"]).drop("_salt")
-
-    def _salted(self, rows: DataFrame, salt: str) -> DataFrame:
-        if self.hot_keys is None:
-            return rows
-        marked = rows.withColumn("_key_hash", self.key_hash).join(F.broadcast(self.hot_keys), "_key_hash", "left")
-        return marked.selectExpr(*rows.columns, f"{salt} AS _salt")
+def _shuffle_join(spread_facts: DataFrame, table: LookupTable, salting: Salting) -> DataFrame:
+    fits_hash = table.n_bytes <= shuffle_tasks(spread_facts) * MAX_HASHED_BYTES_PER_TASK
+    copies = salting.replicate(table.rows).hint("shuffle_hash" if fits_hash else "merge")
+    return _left_join(spread_facts, copies, salting.salted_key, table.totals["has_null_key"]).drop("_salt")

@@ -19,11 +19,13 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """This application's part of the checkpoint folder. Only a local session may go without the setting."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not context.master.startswith("local"):
+    configured, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured and not (in_use or "").startswith(f"{files.qualified(spark, configured)}/"):
+        context.setCheckpointDir(configured)
+    elif in_use is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="shrinkfit-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="shrinkfit-"))
     return context.getCheckpointDir()
 
 

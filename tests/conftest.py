@@ -3,7 +3,7 @@ import os
 import pytest
 
 from shrinkfit.models import factor_search
-from shrinkfit.operators import lookup, ranking, similarity
+from shrinkfit.operators import ranking, similarity, skew
 from shrinkfit.session import build_session
 from tests import odd_tables
 from tests.support import write_tables
@@ -49,8 +49,9 @@ def at_scale(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(lookup, "HOT_KEY_ROWS", 50)
-        patch.setattr(lookup, "HOT_KEY_SAMPLE", 1.0)
+        patch.setattr(skew, "HOT_KEY_ROWS", 50)
+        patch.setattr(skew, "HOT_KEY_SAMPLE", 1.0)
+        patch.setattr(skew, "SCATTERED_FROM_ROWS", 0)
         patch.setattr(ranking, "SINGLE_TASK_ROWS", 0)
         patch.setattr(similarity, "TILE_ENTRIES", 100)
         patch.setattr(similarity, "MAX_TASKS", 8)

@@ -1,9 +1,11 @@
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from shrinkfit.operators.lookup import LookupTable, anti_join, lookup, repeated_lookups, semi_join
+from shrinkfit.operators.skew import gathered_by
 from tests.support import assert_rows, frame, plan_of
 
 FACTS = [("hot", 1)] * 200 + [(None, 2)] * 100 + [("missing", 3)] * 100 + [("rare", 4), ("", 5)]
@@ -70,3 +72,12 @@ class TestAtScale:
         sizes = [row.n for row in per_task.agg(F.count("*").alias("n"), F.max("found")).collect()]
         assert sum(sizes) == 32_000
         assert max(sizes) < 8_000
+
+    def test_gathering_brings_ordinary_keys_together_and_leaves_hot_ones_split(self, at_scale):
+        session = at_scale.newSession()
+        session.conf.set("spark.sql.adaptive.enabled", "false")
+        rows = session.range(0, 3_200, numPartitions=32).selectExpr("IF(id % 2 = 0, 0, id % 200) AS key")
+        placed = gathered_by(rows, "key", rows, n_rows=3_200).select("key", F.spark_partition_id())
+        tasks = Counter(key for key, _ in set(placed.collect()))
+        assert tasks.pop(0) > 4
+        assert set(tasks.values()) == {1}

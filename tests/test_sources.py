@@ -60,9 +60,13 @@ def test_compressed_text_is_read(spark, tmp_path):
     assert rows_of(read_lines(spark, str(tmp_path)).drop("line_no")) == [("lines.dat.gz", "café")]
 
 
-def test_intermediate_results_lie_in_the_shared_folder(spark):
-    stored = scratch.materialize(spark.range(3))
-    assert all(scratch.shared_folder(spark).partition(":")[2] in path for path in stored.inputFiles())
+def test_intermediate_results_lie_in_the_folder_that_the_session_names(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", f"{tmp_path}/")
+    assert scratch.shared_folder(session) == scratch.shared_folder(session)
+    scratch.checkpoint(scratch.materialize(session.range(3)))
+    assert sorted(folder.name.partition("-")[0] for folder in tmp_path.glob("*/*")) == ["rdd", "table"]
 
 
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
