@@ -1,10 +1,12 @@
-"""The command line: run the whole study, or list and run named queries."""
+"""The command line: run the whole study and show its results, or list and run named queries."""
 
 from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
 
+from shrinkfit.functions.metrics import shown
+from shrinkfit.jobs.results import Results
 from shrinkfit.jobs.study import run_study
 from shrinkfit.plans.index import named_queries
 from shrinkfit.session import build_session
@@ -28,6 +30,11 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--fresh", action="store_true", help="read the archive again even if sets are saved")
     study.set_defaults(command=_study)
 
+    results = commands.add_parser("results", help="show the comparison that a study saved")
+    results.add_argument("--output", required=True, help="the study's output folder")
+    results.add_argument("--first", type=int, help="show only this many steps")
+    results.set_defaults(command=_results)
+
     commands.add_parser("list", help="list the named queries").set_defaults(command=_list)
 
     query = commands.add_parser("query", help="run a named query on a folder of Parquet tables")
@@ -43,6 +50,11 @@ def _study(options: argparse.Namespace) -> None:
     results.show(truncate=False)
 
 
+def _results(options: argparse.Namespace) -> None:
+    results = Results(build_session(), options.output).load(options.first)
+    results.withColumn("rmse", shown("rmse")).show(truncate=False)
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, query in named_queries().items():
         print(f"{name:32}{query.summary}")

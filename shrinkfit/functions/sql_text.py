@@ -6,12 +6,15 @@ into the JVM each, where the Column API takes dozens.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping
 
 
 def double(value: float | None) -> str:
     """A DOUBLE literal that keeps every bit of ``value``."""
-    return "CAST(NULL AS DOUBLE)" if value is None else f"({float(value)!r}D)"
+    if value is None:
+        return "CAST(NULL AS DOUBLE)"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{float(value)}')"
 
 
 def string(value: str) -> str:

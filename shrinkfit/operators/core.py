@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shrinkfit.operators.lookup import LookupTable, lookup
+from shrinkfit.operators.lookup import LookupTable, lookup, repeated_lookups
 from shrinkfit.settings import FEW_ITEM_RATINGS, FEW_USER_RATINGS
 from shrinkfit.sources.scratch import materialize
 
@@ -27,12 +27,13 @@ def active_core(ratings: DataFrame, min_items: int = FEW_USER_RATINGS, min_users
         )
 
     members = store(links.groupBy("is_user", "id").agg(F.count("*").alias("n")))
-    while members.totals["n_short"]:
-        leaving = members.where(falls_short, n_rows=members.totals["n_short"])
-        cut = lookup(links, leaving).where("n IS NOT NULL").selectExpr("NOT is_user", "partner", "-1L")
-        counts = members.rows.where(f"NOT {falls_short}").union(cut).groupBy("is_user", "id")
-        # A partner that has already left has only negative entries, and must not come back.
-        members = store(counts.agg(F.expr("IF(max(n) > 0, sum(n), NULL) AS n")).where("n IS NOT NULL"))
+    with repeated_lookups(links) as links_with:
+        while members.totals["n_short"]:
+            leaving = members.where(falls_short, n_rows=members.totals["n_short"])
+            cut = links_with(leaving).where("n IS NOT NULL").selectExpr("NOT is_user", "partner", "-1L")
+            counts = members.rows.where(f"NOT {falls_short}").union(cut).groupBy("is_user", "id")
+            # A partner that has already left has only negative entries, and must not come back.
+            members = store(counts.agg(F.expr("IF(max(n) > 0, sum(n), NULL) AS n")).where("n IS NOT NULL"))
 
     n_users = members.totals["n_users"]
     sides = {

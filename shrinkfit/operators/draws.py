@@ -40,15 +40,6 @@ def with_buckets(ratings: DataFrame, seeds: Sequence[int]) -> DataFrame:
     return ratings.selectExpr("*", *buckets, "monotonically_increasing_id() AS _row_id")
 
 
-def count_cells(rows: DataFrame, *columns: str) -> Counter:
-    """The number of rows per rating and bucket, or per rating and any other ``columns`` of few values."""
-    most_cells = MAX_RATING_LEVELS * BUCKETS
-    cells = rows.groupBy("rating", *columns).count().limit(most_cells + 1).collect()
-    if len(cells) > most_cells:
-        raise ValueError(f"ratings must come from a scale of at most {MAX_RATING_LEVELS} values")
-    return Counter({tuple(cell[:-1]): cell[-1] for cell in cells})
-
-
 @dataclass(frozen=True)
 class Border:
     """The bucket in which a stratum's draw ends, its size, and how many of its rows are drawn."""
@@ -71,14 +62,18 @@ class Draw:
     borders: list[Border]
 
     @classmethod
-    def plan(cls, cells: Mapping[tuple[float, int], int], share: float, seed: int) -> Draw:
+    def plan(cls, rows: DataFrame, share: float, seed: int) -> Draw:
         """Work out the strata and where each one's draw ends, from the row counts per rating and bucket."""
+        most_cells = MAX_RATING_LEVELS * BUCKETS
+        cells = rows.groupBy("rating", bucket_column(seed)).count().limit(most_cells + 1).collect()
+        if len(cells) > most_cells:
+            raise ValueError(f"ratings must come from a scale of at most {MAX_RATING_LEVELS} values")
         level_counts = Counter()
-        for (rating, _), n in cells.items():
+        for rating, _, n in cells:
             level_counts[rating] += n
         cuts = inner_quartiles(level_counts)
         bucket_counts = defaultdict(Counter)
-        for (rating, bucket), n in cells.items():
+        for rating, bucket, n in cells:
             bucket_counts[1 + bisect_left(cuts, rating)][bucket] += n
         return cls(seed, cuts, [_find_border(*stratum, share) for stratum in sorted(bucket_counts.items())])
 

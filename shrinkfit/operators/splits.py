@@ -1,21 +1,21 @@
 """Repeatable hold-outs of exact size, stratified by rating and free of unseen users and items.
 
 The ratings are hashed and stored once. Most have such high tickets that no draw comes near them.
-Those are stored apart as *safe*, and all further passes read only the *contested* rest.
+Those are stored apart as *safe* and only counted; the work is done on the *contested* rest.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shrinkfit.functions.sql_text import string
-from shrinkfit.operators.draws import BUCKETS, Draw, bucket_column, count_cells, with_buckets
+from shrinkfit.operators.draws import BUCKETS, Draw, bucket_column, with_buckets
 from shrinkfit.operators.frames import stack, use_all_cores
 from shrinkfit.operators.lookup import LookupTable, lookup, semi_join
 from shrinkfit.session import in_parallel
@@ -63,7 +63,7 @@ def stratified_split(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int
     """Add ``stratum`` and ``holdout``, which is true for exactly ceil(n * share) of a stratum's n rows."""
     _check_share(share)
     rows = materialize(with_buckets(use_all_cores(ratings, "user_id"), [seed]))
-    draw = Draw.plan(count_cells(rows, bucket_column(seed)), share, seed)
+    draw = Draw.plan(rows, share, seed)
     return rows.selectExpr(*ratings.columns, f"{draw.stratum_sql} AS stratum", f"{draw.drawn_sql(rows)} AS holdout")
 
 
@@ -93,11 +93,23 @@ def nested_split(
     is_safe = " AND ".join(f"{bucket_column(seed)} >= {first_safe}" for seed in seeds)
     rows = with_buckets(use_all_cores(ratings, "user_id"), seeds)
     rows = materialize(rows.selectExpr("*", f"{is_safe} AS _safe"), "_safe")
-    labelled = _label(rows.where("NOT _safe"), rows.where("_safe"), first_safe, share, seeds)
-    if labelled is None:
-        # A tiny stratum, or one that is mostly copies of one row, can take a draw further than expected.
-        labelled = _label(rows, rows.limit(0), BUCKETS, share, seeds)
-    return labelled.select(*ratings.columns, "split")
+    contested, safe = rows.where("NOT _safe"), rows.where("_safe")
+    entities_of = cache(_training_entities)
+    sets = {}
+    for label, seed in zip(("validation", "test"), seeds):
+        draw = Draw.plan(contested.unionByName(safe), share, seed)
+        if draw.last_bucket >= first_safe:
+            # A tiny stratum, or one that is mostly copies of one row, can take a draw further than expected.
+            reached = F.col(bucket_column(seed)) <= draw.last_bucket
+            contested, safe = contested.unionByName(safe.where(reached)), safe.where(~reached)
+        drawn, safe_entities = in_parallel(
+            ratings.sparkSession, partial(draw.drawn_sql, contested), partial(entities_of, safe)
+        )
+        proposed = contested.selectExpr("*", f"{drawn} AS holdout")
+        repaired = _send_back(proposed, per_entity(proposed, "holdout").union(safe_entities))
+        stored = materialize(repaired.drop("moved"), "holdout")
+        sets[label], contested = (stored.where(side).drop("holdout") for side in ("holdout", "NOT holdout"))
+    return stack("split", {**sets, "train": contested.unionByName(safe)}).select(*ratings.columns, "split")
 
 
 def make_sets(ratings: DataFrame) -> RatingSets:
@@ -115,26 +127,9 @@ def _check_share(share: float) -> None:
         raise ValueError("share must be above 0 and at most 1")
 
 
-def _label(
-    contested: DataFrame, safe: DataFrame, first_safe: int, share: float, seeds: Sequence[int]
-) -> DataFrame | None:
-    """Add ``split`` to all rows, or return None if a draw turns out to reach the safe ones."""
-    safe_levels, safe_entities = in_parallel(
-        safe.sparkSession,
-        lambda: count_cells(safe),
-        lambda: checkpoint(per_entity(safe).distinct().selectExpr("*", "false AS holdout")),
-    )
-    safe_cells = Counter({(rating, first_safe): n for (rating,), n in safe_levels.items()})
-    sets = {}
-    for label, seed in zip(("validation", "test"), seeds):
-        draw = Draw.plan(count_cells(contested, bucket_column(seed)) + safe_cells, share, seed)
-        if draw.last_bucket >= first_safe:
-            return None
-        proposed = contested.selectExpr("*", f"{draw.drawn_sql(contested)} AS holdout")
-        repaired = _send_back(proposed, per_entity(proposed, "holdout").union(safe_entities))
-        stored = materialize(repaired.drop("moved"), "holdout")
-        sets[label], contested = (stored.where(side).drop("holdout") for side in ("holdout", "NOT holdout"))
-    return stack("split", {**sets, "train": contested.unionByName(safe)})
+def _training_entities(safe: DataFrame) -> DataFrame:
+    """One sighting in training for each user and each item of the safe rows."""
+    return checkpoint(per_entity(safe).distinct().selectExpr("*", "false AS holdout"))
 
 
 def _send_back(rows: DataFrame, sightings: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shrinkfit.functions.genres import single_genres
@@ -84,13 +86,13 @@ EXPECTED_ITEM_RATINGS_SQL = sql.statement(
 
 def user_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """How generous each user is once the quality of their films is removed, plain and shrunk."""
-    ratings = history(spark, data_dir)
-    plain, shrunk = (0, 0), (SHARED_LAMBDA, SHARED_LAMBDA)
-    family = fit_family(ratings, ITEM_USER, [plain, shrunk])
-    return family.table(USER).rows.join(profiles.rating_totals(ratings, "user_id"), "user_id").selectExpr(
+    # With the item effects shrunk to nothing, a user's plain effect is their mean's distance from mu.
+    raw, plain, shrunk = (math.inf, 0), (0, 0), (SHARED_LAMBDA, SHARED_LAMBDA)
+    family = fit_family(history(spark, data_dir), ITEM_USER, [raw, plain, shrunk])
+    return family.table(USER).rows.selectExpr(
         "user_id",
         "n_u",
-        "stars / n AS avg_rating",
+        f"{double(family.mu)} + {family.effect_sql(raw)} AS avg_rating",
         f"{family.effect_sql(plain)} AS b_u",
         f"{family.effect_sql(shrunk)} AS b_u_reg",
     )

@@ -1,3 +1,4 @@
+import math
 from datetime import date
 
 import pytest
@@ -74,7 +75,7 @@ def test_number_functions(spark, function, expected):
 
 
 def test_sql_literals_come_back_unchanged(spark):
-    numbers, texts = [0.1 + 0.2, -1e-300, None], ["it's", "back\\slash\\", "${env:HOME}", "line\nbreak"]
+    numbers, texts = [0.1 + 0.2, -1e-300, -math.inf, None], ["it's", "back\\slash\\", "${env:HOME}", "line\nbreak"]
     row = spark.range(1).selectExpr(*map(sql_text.double, numbers), *map(sql_text.string, texts)).first()
     assert list(row) == numbers + texts
 

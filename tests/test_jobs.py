@@ -63,12 +63,15 @@ def test_faulty_sets_fail_their_check(spark, n_ratings, complaint):
         prepare.check_sets(sets, n_ratings)
 
 
-def test_results_replace_a_step_and_load_in_order(spark, tmp_path):
+def test_results_replace_a_step_and_load_in_order(spark, tmp_path, capsys):
     results = Results(spark, str(tmp_path))
     results.record(frame(spark, [(3, "c", 0.0, 9, 0.9), (2, "b", 0.0, 9, 1.0)], RESULT_SCHEMA))
     results.record(frame(spark, [(1, "a", 0.0, 9, 1.1), (2, "b again", 0.0, 9, 0.95)], RESULT_SCHEMA))
     assert [row.method for row in results.load().collect()] == ["a", "b again", "c"]
     assert [row.step for row in results.load(first=2).collect()] == [1, 2]
+    cli.main(["results", "--output", str(tmp_path), "--first", "1"])
+    printed = capsys.readouterr().out
+    assert "1.1" in printed and "b again" not in printed
 
 
 def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, tmp_path, monkeypatch):

@@ -1,11 +1,12 @@
 """Every named query against its SQL: on the sample tables, on odd rows at scale, and on no rows at all."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from shrinkfit.plans.index import named_queries
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 QUERIES = named_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if query.sql]
@@ -14,6 +15,7 @@ WITH_SQL = [name for name, query in QUERIES.items() if query.sql]
 def check(session, folder, name):
     query = QUERIES[name]
     result = query.run(session, folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
     if query.sql:
         assert_matches_sql(result, folder, query.sql)
     else:

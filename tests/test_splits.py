@@ -52,6 +52,12 @@ def test_nested_split_where_most_rows_are_out_of_reach(spark):
     assert_rows(labelled, brute_force.nested_split(rows))
 
 
+def test_nested_split_where_copies_push_the_draws_far(spark):
+    highest_ticket = brute_force.draw(COMPLETE_RATINGS, 1)[-1][:4]
+    rows = COMPLETE_RATINGS + [highest_ticket] * 1_500
+    assert_rows(splits.nested_split(frame(spark, rows, RATING_SCHEMA)), brute_force.nested_split(rows))
+
+
 def test_repair_is_made_once_against_training_as_it_was(spark):
     training = [(1, 10, False), (2, 30, False)]
     proposed = [(1, 30, True), (9, 10, True), (1, 99, True), (2, 99, True)]
