@@ -1,5 +1,6 @@
 """What the batch jobs leave on disk after a first run, a rerun and a stop."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -15,7 +16,7 @@ from shrinkfit.sources import files
 from shrinkfit.sources.saved import Versions, load_table, save_table
 from shrinkfit.sources.tables import MOVIE_SCHEMA, RATING_SCHEMA, feed
 from tests.odd_tables import BAD_RATING_LINES, COMPLETE_FEED, COMPLETE_RATINGS, GOOD_RATING_LINES
-from tests.support import assert_rows, frame, rows_of, stop
+from tests.support import assert_rows, frame, plan_of, rows_of, stop
 
 
 def text_file(path, lines):
@@ -48,6 +49,7 @@ def test_saved_sets_are_reused_but_half_written_ones_are_not(spark, odd_dir, tmp
         prepare.load_sets(spark, str(tmp_path))
     first = rows_of(splitting.reload_saved_sets(spark, odd_dir, str(tmp_path)))
     assert_rows(splitting.reload_saved_sets(spark, str(tmp_path / "no such folder"), str(tmp_path)), first)
+    assert re.search(r"PartitionFilters: \[[^]]*= test", plan_of(prepare.load_sets(spark, str(tmp_path))["test"]))
 
 
 def test_sets_with_other_columns_are_refused(spark, tmp_path):
