@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shrinkfit.functions.sql_text import double
+from shrinkfit.operators.upsert import KeyedTable
 from shrinkfit.settings import ITEM_LAMBDA
-from shrinkfit.sources.saved import KeyedTable
 
 HISTORY_BATCH = 0
 # Microseconds from the start of year 0 to 1970. Counted from there, every arrival is a positive batch number.

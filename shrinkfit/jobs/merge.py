@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shrinkfit.operators.current import PAIR, current_ratings
 from shrinkfit.operators.lookup import LookupTable, lookup
-from shrinkfit.sources.saved import KeyedTable
+from shrinkfit.operators.upsert import KeyedTable
 from shrinkfit.sources.tables import MOVIE_SCHEMA, RATING_SCHEMA
 
 

@@ -11,18 +11,13 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shrinkfit.sources import files
-from shrinkfit.sources.scratch import checkpoint
 
 MARKER = "_COMPLETE"
-# A keyed table is written out whole again after this many sets of changes, which bounds a read.
-MAX_CHANGE_SETS = 8
 
 
 @dataclass(frozen=True)
@@ -81,7 +76,9 @@ def read_checked(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return rows
 
 
-class _Table:
+class VersionedTable:
+    """What all saved tables share: a path with versions, and a declared schema."""
+
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -99,7 +96,7 @@ class _Table:
             rows.select(*self.schema.names).write.parquet(folder)
 
 
-class SnapshotTable(_Table):
+class SnapshotTable(VersionedTable):
     """A table that each write replaces."""
 
     def replace(self, rows: DataFrame) -> None:
@@ -123,7 +120,7 @@ def load_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(Versions(spark, path).newest())
 
 
-class LogTable(_Table):
+class LogTable(VersionedTable):
     """A table that grows by numbered batches. A batch that is written again counts once."""
 
     def append(self, rows: DataFrame, batch: int) -> None:
@@ -133,61 +130,3 @@ class LogTable(_Table):
     def load(self) -> DataFrame:
         """The rows of all batches."""
         return self._read(self.versions.complete())
-
-
-class KeyedTable(_Table):
-    """A table with one row per key. An upsert writes only the changed rows, and a read lays them on top."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, key: Sequence[str]):
-        super().__init__(spark, path, schema)
-        self.key = list(key)
-
-    def load(self, before: int | None = None) -> DataFrame:
-        """The current content, or the content as it was before a batch, which is what a replay needs."""
-        versions = self._in_use(before)
-        base = self._read(versions[:1])
-        if len(versions) < 2:
-            return base
-        changes = reduce(
-            DataFrame.unionByName,
-            (self._read([version]).withColumn("_batch", F.lit(version.number)) for version in versions[1:]),
-        )
-        if len(versions) > 2:
-            newest = F.max_by(F.struct(*self.schema.names), "_batch").alias("_row")
-            changes = changes.groupBy(self.key).agg(newest).select("_row.*")
-        return self._overlay(base, changes)
-
-    def rows_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The stored rows of the given keys."""
-        return self._match(self.load(before), keys, "left_semi")
-
-    def upsert(self, changes: DataFrame, batch: int | None = None) -> None:
-        """Insert or replace rows, given once per key. A batch that is written again counts once."""
-        versions = self._in_use(batch)
-        if len(versions) > MAX_CHANGE_SETS:
-            self._write(self._overlay(self.load(batch), checkpoint(changes)), batch, whole=True)
-        else:
-            self._write(changes, batch, whole=not versions)
-
-    def accumulate(self, partials: DataFrame, batch: int, **columns: str) -> None:
-        """Fold one batch's partial totals into the table.
-
-        ``columns`` gives each stored column as a SQL aggregate over a key's stored row and its partials.
-        """
-        if self._in_use(batch):
-            partials = checkpoint(partials)
-            partials = self.rows_for(partials, before=batch).select(*partials.columns).unionByName(partials)
-        merged = partials.groupBy(self.key).agg(*(F.expr(sql).alias(name) for name, sql in columns.items()))
-        self.upsert(merged, batch)
-
-    def _in_use(self, before: int | None) -> list[Version]:
-        versions = self.versions.complete(before)
-        return versions[max((place for place, version in enumerate(versions) if version.whole), default=0) :]
-
-    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        return self._match(base, changes, "left_anti").unionByName(changes.select(*self.schema.names))
-
-    def _match(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        same_key = " AND ".join(f"{column} <=> _other_{column}" for column in self.key)
-        others = keys.selectExpr(*(f"{column} AS _other_{column}" for column in self.key))
-        return rows.join(others, F.expr(same_key), how)

@@ -10,7 +10,8 @@ from shrinkfit.jobs.ingest import QUARANTINE_SCHEMA
 from shrinkfit.operators import parsing
 from shrinkfit.operators.current import PAIR, current_ratings
 from shrinkfit.operators.lookup import LookupTable, lookup
-from shrinkfit.sources.saved import KeyedTable, LogTable
+from shrinkfit.operators.upsert import KeyedTable
+from shrinkfit.sources.saved import LogTable
 from shrinkfit.sources.tables import complete_ratings
 from shrinkfit.streaming.job import StreamJob
 
@@ -25,7 +26,8 @@ def joined_ratings(lines: DataFrame, movies: DataFrame, output_dir: str) -> Stre
 
     def handle(landed: DataFrame, batch: int) -> None:
         quarantine.append(parsing.rejected_ratings(landed), batch)
-        ratings.append(lookup(parsing.parse_ratings(landed), catalogue).select("*", rated_at()), batch)
+        valid = parsing.parse_ratings(landed)
+        ratings.append(lookup(valid, catalogue.narrowed_to(valid)).select("*", rated_at()), batch)
 
     return StreamJob(lines, handle, ratings.load, output_dir)
 

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from shrinkfit.functions.sql_text import double
 from shrinkfit.models.effects import EffectsModel, Term
 from shrinkfit.operators.lookup import LookupTable, lookup
+from shrinkfit.operators.upsert import KeyedTable
 from shrinkfit.session import in_parallel
-from shrinkfit.sources.saved import KeyedTable, LogTable
+from shrinkfit.sources.saved import LogTable
 from shrinkfit.sources.scratch import checkpoint
 from shrinkfit.sources.tables import complete_ratings
 from shrinkfit.streaming.job import StreamJob

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from shrinkfit.functions.genres import main_genre
 from shrinkfit.functions.times import SECONDS_PER_DAY, week_start
+from shrinkfit.operators.lookup import LookupTable, lookup
+from shrinkfit.operators.upsert import KeyedTable
 from shrinkfit.settings import FEW_ITEM_RATINGS
-from shrinkfit.sources.saved import KeyedTable, LogTable
+from shrinkfit.sources.saved import LogTable
 from shrinkfit.sources.scratch import checkpoint
 from shrinkfit.sources.tables import FEED_SCHEMA, RATING_COLUMNS, complete_ratings
 from shrinkfit.streaming.job import StreamJob
@@ -71,6 +73,7 @@ def genre_weeks(feed: DataFrame, movies: DataFrame, output_dir: str, max_delay:
     weeks = KeyedTable(spark, f"{output_dir}/weeks", _WEEK_SCHEMA, ["week_start", "main_genre"])
     counted = KeyedTable(spark, f"{output_dir}/week_items", "week_start DATE, item_id BIGINT", _WEEK_ITEM)
     late = LogTable(spark, f"{output_dir}/late", FEED_SCHEMA)
+    genres = LookupTable.store(movies.select("item_id", main_genre()), "item_id")
     is_late = F.expr(f"received_at > timestamp_seconds(ts + {max_delay})")
 
     def handle(ratings: DataFrame, batch: int) -> None:
@@ -78,7 +81,7 @@ def genre_weeks(feed: DataFrame, movies: DataFrame, output_dir: str, max_delay:
         films = on_time.agg(F.expr("count(*) AS n"), F.expr("sum(rating) AS stars"))
         earlier = counted.rows_for(films, before=batch).withColumn("was_counted", F.lit(True))
         films = checkpoint(films.join(earlier, _WEEK_ITEM, "left"))
-        per_genre = films.join(movies.select("item_id", main_genre()), "item_id", "left").groupBy(weeks.key)
+        per_genre = lookup(films, genres.narrowed_to(films)).groupBy(weeks.key)
         partials = per_genre.agg(
             F.expr("sum(n) AS n_ratings"),
             F.expr("count_if(was_counted IS NULL) AS n_items"),

@@ -12,7 +12,8 @@ from shrinkfit.functions.sql_text import double
 from shrinkfit.functions.times import utc_date
 from shrinkfit.models.effects import ITEM, USER, EffectsModel
 from shrinkfit.operators.lookup import lookup
-from shrinkfit.sources.saved import KeyedTable, LogTable
+from shrinkfit.operators.upsert import KeyedTable
+from shrinkfit.sources.saved import LogTable
 from shrinkfit.sources.tables import complete_ratings
 from shrinkfit.streaming.job import StreamJob
 

@@ -3,6 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from shrinkfit.operators import upsert
 from shrinkfit.sources import saved, scratch
 from shrinkfit.sources.tables import LINE_SCHEMA, RATING_SCHEMA, as_ratings, history
 from shrinkfit.sources.text import read_lines, write_lines
@@ -37,8 +38,8 @@ def test_a_replayed_batch_is_logged_once(spark, tmp_path):
 
 
 def test_totals_survive_replays_and_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(saved, "MAX_CHANGE_SETS", 2)
-    table = saved.KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    monkeypatch.setattr(upsert, "MAX_CHANGE_SETS", 2)
+    table = upsert.KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     for batch in (0, 0, 1, 2, 3, 3, 4):
         table.accumulate(frame(spark, [(None, 1), (f"only {batch}", 1)], SCHEMA), batch, n="sum(n)")
     assert [version.whole for version in table.versions.complete()] == [True, False, False, True, False]
