@@ -31,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An empty shared folder that lasts as long as the application."""
-    return files.make_temporary_folder(spark, shared_folder(spark), label)
+    return files.TemporaryFolder(spark, shared_folder(spark), label).path
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -53,4 +53,5 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     spark = rows.sparkSession
     path = f"{new_folder(spark, 'table')}/rows"
     rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored

@@ -1,5 +1,6 @@
 import os
 
+import hypothesis
 import pytest
 
 from shrinkfit.models import factor_search
@@ -8,6 +9,10 @@ from shrinkfit.session import build_session
 from tests import odd_tables
 from tests.support import write_tables
 
+# A first example can take long, since it pays for lazy imports.
+hypothesis.settings.register_profile("unhurried", deadline=None)
+hypothesis.settings.load_profile("unhurried")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
