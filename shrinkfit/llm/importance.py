@@ -1,8 +1,8 @@
 """Choosing good documents by importance resampling (Xie et al., 2023).
 
-Two bags of hashed words and word pairs model the target text and the raw corpus. A document's log
-weight is the log of the ratio of its probabilities under them. Adding Gumbel noise and taking the top k
-draws k documents without replacement, each in proportion to its weight.
+Two bags of hashed unigrams and bigrams, of words and of their shapes, model the target text and the raw corpus.
+A document's weight is the ratio of its probabilities under them. Adding Gumbel noise to the log weights and
+taking the top k draws k documents without replacement, each in proportion to its weight.
 
 Texts fall into folds, and each fold is weighed by the counts of the others. A document of the target would
 otherwise be favoured for its own rare words, and unlabelled ones would look worse than they are.
@@ -10,6 +10,7 @@ otherwise be favoured for its own rare words, and unlabelled ones would look wor
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,14 +21,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shrinkfit.llm.arrays import GOLDEN, per_segment, preceding, scaled
+from shrinkfit.llm.arrays import GOLDEN, mix, per_segment, preceding, scaled
 from shrinkfit.llm.batches import Columns, annotate
-from shrinkfit.llm.texts import Hashes, Texts, words
+from shrinkfit.llm.texts import Hashes, Texts, hash_spans, word_spans
 from shrinkfit.llm.workspace import Workspace
 from shrinkfit.operators.ranking import with_place
 
 FEATURE_BUCKETS = 2**16
 FOLDS = 8
+# A longer text weighs as much as its average passage of this many words, or length alone would decide.
+PASSAGE_WORDS = 128
 # The labelled ids are broadcast, so their number is bounded. Of more labels, those first by a hash of the id count.
 MAX_LABELLED = 1_000_000
 # Log ratios are added up as multiples of this, so that a weight doesn't depend on the order of the additions.
@@ -35,6 +38,11 @@ _RESOLUTION = 2.0**-20
 # Sampling keys are counted in this many steps per unit of their inverse hyperbolic sine, a few thousand in all.
 _STEPS = 64
 _REPEATED_WORD = GOLDEN
+# A word's shape is the set of these kinds of byte that it holds. Bytes beyond ASCII count as small letters.
+_BYTE_KINDS = [rb"[a-z\x80-\xff]", rb"[A-Z]", rb"[0-9]", rb"[.,;:'\"()-]", rb"[!?]", rb"[^\w\s\x80-\xff.,;:'\"()!?-]"]
+_KIND_BITS = np.array(
+    [sum(bool(re.match(kind, bytes([byte]))) << n for n, kind in enumerate(_BYTE_KINDS)) for byte in range(256)], np.uint8
+)
 
 
 @dataclass(frozen=True)
@@ -66,7 +74,8 @@ class ImportanceModel:
 
         def log_weights(texts: Texts) -> Columns:
             features, offsets = _features(texts, ratios.value.shape[1])
-            return [per_segment(np.add, ratios.value.take(features).sum(axis=0), offsets, np.int64) * _RESOLUTION]
+            summed = per_segment(np.add, ratios.value.take(features).sum(axis=0), offsets, np.int64)
+            return [summed * _RESOLUTION * PASSAGE_WORDS / np.maximum(np.diff(offsets), PASSAGE_WORDS)]
 
         uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2.0**52
         weighed = annotate(docs, log_weights, "log_weight DOUBLE")
@@ -99,15 +108,18 @@ def resample(
 
 
 def _features(texts: Texts, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets, among those of the text's fold, of each word and of the pair that it ends, and the texts' offsets.
+    """The buckets, among those of the text's fold, of the n-grams that end at each word, and the texts' offsets.
 
     Case and punctuation are kept, as they show quality. A word that repeats the one before it counts as one
-    special word, so that stuttering looks alike in any text.
+    special word and shape, so that stuttering looks alike in any text.
     """
-    found = words(texts, fold_case=False)
-    tokens = np.where(found.values == preceding(found.values, found.offsets, 0), _REPEATED_WORD, found.values)
-    folds = np.repeat([zlib.crc32(text) % FOLDS for text in texts], found.lengths)
-    return folds * n_buckets + scaled(np.array(Hashes(tokens, found.offsets).ngrams(2)), n_buckets), found.offsets
+    starts, ends = word_spans(texts)
+    offsets, spellings = np.searchsorted(starts, texts.offsets), hash_spans(texts.data, starts, ends - starts)
+    shapes = mix(np.bitwise_or.reduceat(_KIND_BITS.take(texts.data), starts).astype(np.uint64))
+    repeated = spellings == preceding(spellings, offsets, 0)
+    grams = [Hashes(np.where(repeated, _REPEATED_WORD, tokens), offsets).ngrams(2) for tokens in (spellings, shapes)]
+    folds = np.repeat([zlib.crc32(text) % FOLDS for text in texts], np.diff(offsets))
+    return folds * n_buckets + scaled(np.concatenate(grams), n_buckets), offsets
 
 
 def _count(batches: Iterator[pa.RecordBatch], n_buckets: int, names: list[str]) -> Iterator[pa.RecordBatch]:

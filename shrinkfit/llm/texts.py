@@ -112,10 +112,10 @@ def word_spans(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(solid & ~joined[:-1]), np.flatnonzero(solid & ~joined[1:]) + 1
 
 
-def words(texts: Texts, fold_case: bool = True) -> Hashes:
-    """The words of each text, by default with A to Z in lower case."""
+def words(texts: Texts) -> Hashes:
+    """The words of each text, with A to Z in lower case."""
     starts, ends = word_spans(texts)
-    data = np.frombuffer(texts.data.tobytes().lower(), np.uint8) if fold_case else texts.data
+    data = np.frombuffer(texts.data.tobytes().lower(), np.uint8)
     return Hashes(hash_spans(data, starts, ends - starts), np.searchsorted(starts, texts.offsets))
 
 

@@ -36,8 +36,8 @@ def test_the_sample_is_the_top_k_whatever_the_partitioning(spark):
 
 
 def test_documents_win_in_proportion_to_their_weights(spark):
-    # Each word brings two features, so a text of two words weighs three times as much as a text of one.
-    model = ImportanceModel(np.full((FOLDS, 16), np.log(3) / 2))
+    # Each word brings four features, so a text of two words weighs three times as much as a text of one.
+    model = ImportanceModel(np.full((FOLDS, 16), np.log(3) / 4))
     docs = texts_frame(spark, [(n, "a b" if n % 2 else "a") for n in range(8000)])
     keys = np.array([key for _, key in rows_of(model.weigh(docs).select("doc_id", "sample_key"))])
     assert (keys[1::2] > keys[::2]).mean() == pytest.approx(0.75, abs=0.025)
