@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import base64
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from shrinkfit.llm.arrays import offsets_of, portions, ranges
-from shrinkfit.llm.batches import Columns, lists, packed, with_fields
+from shrinkfit.llm.batches import Columns, lists, packed, unpacked, with_fields
 from shrinkfit.llm.texts import Texts
 
 # The pattern that cuts a text into the pieces within which bytes may merge.
@@ -32,9 +33,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
 # Chunks are told apart within this much text, and the library gets this much of the distinct ones at a time.
-_PORTION_BYTES = 16 * 2**20
+_PORTION_BYTES = 32 * 2**20
 _TOKENISED_AT_ONCE = 2**14
 _DECODED_AT_ONCE = 2**18
+_ID_TYPE = np.dtype("<i4")
 
 
 def byte_characters() -> str:
@@ -77,20 +79,23 @@ class ByteLevelBpe:
         )
         return cls(tokenizer.to_str())
 
-    def encode(self, docs: DataFrame, with_offsets: bool = False) -> DataFrame:
+    def encode(self, docs: DataFrame, with_offsets: bool = False, as_bytes: bool = False) -> DataFrame:
         """Add ``token_ids``, those of the whole ``text``. A null text has none, and there are no special tokens.
 
-        ``with_offsets`` adds ``token_starts`` and ``token_ends``, in code points. Tokens that share a character
-        all cover it. Bytes that aren't UTF-8 are read as U+FFFD. Other columns are kept, unless they have one of the
-        new names.
+        ``as_bytes`` gives them as little-endian 32-bit numbers, the form that data loaders map to memory, instead of
+        as an array. ``with_offsets`` adds ``token_starts`` and ``token_ends``, in code points; tokens that share a
+        character all cover it. Bytes that aren't UTF-8 are read as U+FFFD. Every row is encoded by itself. Other
+        columns are kept, unless they have one of the new names.
         """
         codec = _Codec(docs.sparkSession.sparkContext.broadcast(self.definition))
-        fields = "token_ids ARRAY<INT>" + ", token_starts ARRAY<INT>, token_ends ARRAY<INT>" * with_offsets
-        text = F.make_valid_utf8("text")
-        return with_fields(docs, text, lambda batch: codec.encode(Texts.of(batch), with_offsets), fields)
+        fields = f"token_ids {'BINARY' if as_bytes else 'ARRAY<INT>'}"
+        if with_offsets:
+            fields += ", token_starts ARRAY<INT>, token_ends ARRAY<INT>"
+        encode = partial(codec.encode, with_offsets=with_offsets, as_column=packed if as_bytes else lists)
+        return with_fields(docs, F.make_valid_utf8("text"), encode, fields)
 
     def decode(self, rows: DataFrame) -> DataFrame:
-        """Add ``decoded``, the bytes of ``token_ids``, and ``decoded_text``, replacing such columns.
+        """Add ``decoded``, the bytes of ``token_ids`` in either form, and ``decoded_text``, replacing such columns.
 
         Bytes are joined before they are read as UTF-8, so a character split over tokens comes out whole. One that
         the ids cut short, and any null or unknown id, gives U+FFFD. A null list is empty.
@@ -100,19 +105,6 @@ class ByteLevelBpe:
         return decoded.withColumn("decoded_text", F.make_valid_utf8(F.col("decoded").cast("string")))
 
 
-def with_packed_ids(rows: DataFrame) -> DataFrame:
-    """Add ``packed_ids``: the ``token_ids`` as little-endian 32-bit numbers, the form that data loaders map to memory."""
-
-    def pack(ids: pa.Array) -> Iterator[Columns]:
-        yield [packed(ids.flatten().to_numpy().astype("<u4", copy=False), offsets_of(_lengths(ids)))]
-
-    return with_fields(rows, F.col("token_ids"), pack, "packed_ids BINARY")
-
-
-def _lengths(ids: pa.Array) -> np.ndarray:
-    return pc.list_value_length(ids).fill_null(0).to_numpy()
-
-
 class _Codec:
     """The part of a tokenizer that lives in a task, and is built there on first use."""
 
@@ -137,44 +129,45 @@ class _Codec:
     def _token_lengths(self) -> np.ndarray:
         return Texts.of(self._token_bytes).lengths
 
-    def encode(self, batch: Texts, with_offsets: bool) -> Iterator[Columns]:
-        for shared in batch.portions(_PORTION_BYTES):
+    def encode(self, batch: pa.Array, with_offsets: bool, as_column: Callable[..., pa.Array]) -> Iterator[Columns]:
+        for shared in Texts.of(batch).portions(_PORTION_BYTES):
             parts = list(shared.portions())
-            chunks = pa.chunked_array([Texts(texts.data, _safe_cuts(texts)).to_arrow() for texts in parts])
-            chunks = chunks.combine_chunks().dictionary_encode()
-            distinct, which = Texts.of(chunks.dictionary), chunks.indices.to_numpy()
-            ids, id_offsets = self._tokenise(distinct)
-            n_ids = np.diff(id_offsets)
-            part_starts = np.searchsorted(offsets_of(distinct.lengths[which]), offsets_of([len(p.data) for p in parts]))
-            for texts, some in zip(parts, np.split(which, part_starts[1:-1])):
-                yield self._columns(texts, ids[ranges(id_offsets[some], n_ids[some])], with_offsets)
+            chunks = [Texts(texts.data, _safe_cuts(texts)).to_arrow() for texts in parts]
+            numbered, first_chunks = pa.chunked_array(chunks).dictionary_encode(), offsets_of(list(map(len, chunks)))
+            ids, id_offsets = self._tokenise(Texts.of(numbered.chunk(0).dictionary if len(numbered) else chunks[0]))
+            for texts, (start, end) in zip(parts, pairwise(first_chunks)):
+                which = numbered[start:end].combine_chunks().indices.to_numpy()
+                own = ids[ranges(id_offsets[which], id_offsets[which + 1] - id_offsets[which])]
+                byte_offsets = offsets_of(self._token_lengths[own])
+                per_text = np.searchsorted(byte_offsets, texts.offsets)
+                spans = _character_spans(texts, byte_offsets, per_text) if with_offsets else ()
+                yield [as_column(own, per_text), *spans]
 
     def decode(self, batch: pa.Array) -> Iterator[Columns]:
-        lengths, unknown = _lengths(batch), len(self._token_bytes) - 1
+        as_bytes, unknown = not pa.types.is_list(batch.type), len(self._token_bytes) - 1
+        lengths = Texts.of(batch).lengths // 4 if as_bytes else pc.list_value_length(batch).fill_null(0).to_numpy()
         for rows in portions(lengths + 1, _DECODED_AT_ONCE):
-            ids = batch[rows].flatten().fill_null(unknown).to_numpy()
+            ids = unpacked(batch[rows], _ID_TYPE) if as_bytes else batch[rows].flatten().fill_null(unknown).to_numpy()
             tokens = Texts.of(self._token_bytes.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
             yield [Texts(tokens.data, tokens.offsets[offsets_of(lengths[rows])]).to_arrow()]
 
     def _tokenise(self, chunks: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all chunks, and the offsets of each chunk's among them."""
-        found = [np.zeros(0, np.int32)]
+        found = [np.zeros(0, _ID_TYPE)]
         for some in chunks.portions(_TOKENISED_AT_ONCE):
             strings = [str(chunk, "utf-8") for chunk in some]
             (encoding,) = self._tokenizer.encode_batch_fast([strings], is_pretokenized=True, add_special_tokens=False)
-            found.append(np.array(encoding.ids, np.int32))
+            found.append(np.array(encoding.ids, _ID_TYPE))
         ids = np.concatenate(found)
         return ids, np.searchsorted(offsets_of(self._token_lengths[ids]), chunks.offsets)
 
-    def _columns(self, texts: Texts, ids: np.ndarray, with_offsets: bool) -> Columns:
-        byte_offsets = offsets_of(self._token_lengths[ids])
-        per_text = np.searchsorted(byte_offsets, texts.offsets)
-        if not with_offsets:
-            return [lists(ids, per_text)]
-        characters_begun = offsets_of(texts.data & 0xC0 != 0x80)
-        origin = np.repeat(characters_begun[texts.offsets[:-1]], np.diff(per_text))
-        starts, ends = characters_begun[byte_offsets[:-1] + 1] - 1, characters_begun[byte_offsets[1:]]
-        return [lists(values, per_text) for values in (ids, starts - origin, ends - origin)]
+
+def _character_spans(texts: Texts, byte_offsets: np.ndarray, per_text: np.ndarray) -> Columns:
+    """Where each token starts and ends in its text, in code points."""
+    characters_begun = offsets_of(texts.data & 0xC0 != 0x80)
+    origin = np.repeat(characters_begun[texts.offsets[:-1]], np.diff(per_text))
+    starts, ends = characters_begun[byte_offsets[:-1] + 1] - 1, characters_begun[byte_offsets[1:]]
+    return lists(starts - origin, per_text), lists(ends - origin, per_text)
 
 
 def _safe_cuts(texts: Texts) -> np.ndarray:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shrinkfit.llm.bpe import ByteLevelBpe, with_packed_ids
+from shrinkfit.llm.bpe import ByteLevelBpe
 from shrinkfit.llm.importance import resample
 from shrinkfit.llm.language_id import LanguageProfiles
 from shrinkfit.llm.language_model import NgramModel
@@ -84,7 +84,10 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     The rank file is read from ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names.
     """
     bpe = ByteLevelBpe.from_rank_file(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    encoded = bpe.encode(read(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
-    return with_packed_ids(bpe.decode(encoded).selectExpr("doc_id", "token_ids", "sha2(decoded, 256) AS digest")).selectExpr(
-        "doc_id", "bigint(size(token_ids)) AS n_tokens", "sha2(packed_ids, 256) AS ids_sha256", "digest AS decoded_sha256"
+    encoded = bpe.encode(read(spark, data_dir, "documents").select("doc_id", "text"), as_bytes=True)
+    return bpe.decode(encoded.drop("text")).selectExpr(
+        "doc_id",
+        "length(token_ids) div 4 AS n_tokens",
+        "sha2(token_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
