@@ -26,6 +26,7 @@ from shrinkfit.llm.arrays import find, mix, offsets_of, owners, per_segment, por
 from shrinkfit.llm.batches import Columns, annotate, lists, over_groups, packed, unpacked
 from shrinkfit.llm.components import connected_components
 from shrinkfit.llm.minhash import HASH_TYPE, Similarity
+from shrinkfit.llm.sieve import sift
 from shrinkfit.llm.texts import Texts, shingle_sets
 from shrinkfit.llm.workspace import Workspace, keep, totals
 from shrinkfit.operators.lookup import LookupTable, lookup
@@ -78,7 +79,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     if verdicts.where("count > 1").count():
         docs = docs.dropDuplicates(["doc_id", "text"])
     dropped = verdicts.where("NOT kept").select("doc_id")
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    suspects, cleared = sift(docs, dropped, "doc_id")
+    return cleared.unionByName(suspects.join(dropped.hint("merge"), "doc_id", "left_anti"))
 
 
 class _LinkSearch:
@@ -111,7 +113,8 @@ class _LinkSearch:
         buckets = bands.groupBy("bucket", "band").agg(F.count("*").alias("size"), F.bit_xor("member").alias("members"))
         first = buckets.where("size > 1").groupBy("members", "size").agg(F.min_by("bucket", "band").alias("bucket"))
         shared = LookupTable.measure(self._workspace.store(first.drop("members")), "bucket")
-        return lookup(bands.drop("member"), shared).where("size IS NOT NULL")
+        candidates, _ = sift(bands.drop("member"), shared.rows, "bucket")
+        return lookup(candidates, shared).where("size IS NOT NULL")
 
     def _join_families(self, crowd: DataFrame) -> tuple[list[DataFrame], DataFrame]:
         """Compare large buckets with one member each, and again with another while that halves the work left.
@@ -156,7 +159,7 @@ class _LinkSearch:
 
     def _verified(self, tiles: DataFrame) -> DataFrame:
         """The links ``a, b`` within tiles, given as rows of ``tile, band, side, doc_id, component``."""
-        signed = tiles.join(self._sets.select("doc_id", "version", "n_shingles", "signature"), "doc_id")
+        signed = tiles.join(self._sets.select("doc_id", "version", "n_shingles", "signature").hint("merge"), "doc_id")
         schema = "tile BIGINT, slot INT, doc_id BIGINT, version BIGINT, component BIGINT, partners ARRAY<INT>"
         survivors = self._workspace.store(
             over_groups(signed, ["tile", "side"], partial(_prune, similarity=self._similarity), schema)
@@ -164,7 +167,7 @@ class _LinkSearch:
         if not survivors.count():
             return survivors.selectExpr("doc_id AS a", "doc_id AS b")
         key = ["doc_id", "version"]
-        needed = self._texts.join(survivors, key, "left_semi").dropDuplicates(key)
+        needed = sift(self._texts, survivors, "doc_id")[0].dropDuplicates(key).hint("merge")
         confirm = partial(_confirm, similarity=self._similarity)
         return over_groups(survivors.join(needed, key), ["tile", "slot"], confirm, "a BIGINT, b BIGINT")
 
