@@ -15,8 +15,7 @@ def connected_components(links: DataFrame, workspace: Workspace) -> DataFrame:
     logarithmic in a component's size. Minima are aggregated before the shuffle, and a hub's links meet
     their one minimum in a join that Spark can split.
     """
-    edges = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
-    edges = workspace.store(edges)
+    edges = workspace.store(links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low"))
     while not _only_stars(edges):
         edges = workspace.store(_small_star(workspace.store(_large_star(edges))))
     return edges.selectExpr("high AS doc_id", "low AS component_id")

@@ -33,6 +33,8 @@ from shrinkfit.operators.lookup import LookupTable, lookup
 
 # A tile compares one chunk of about this many documents with itself or with another.
 CHUNK_DOCUMENTS = 256
+# Each chunk of a bucket's outsiders costs a copy of every member's signature. Beyond this many, another pivot pays.
+OUTSIDER_CHUNKS = 8
 _PAIRS_AT_ONCE = 2**16
 
 # In a tile, documents on BOTH sides meet each other, and those on the LEFT meet those on the RIGHT.
@@ -123,6 +125,7 @@ class _LinkSearch:
         and the number of ``outsiders`` to that.
         """
         found, candidates, pairs_before = [], crowd.withColumn("component", F.col("doc_id")), math.inf
+        few = OUTSIDER_CHUNKS * CHUNK_DOCUMENTS
         for attempt in count():
             found.append(self._workspace.store(self._verified(self._pivot_tiles(candidates, attempt))))
             known = connected_components(reduce(DataFrame.unionByName, found), self._workspace)
@@ -138,9 +141,9 @@ class _LinkSearch:
             )
             labelled = lookup(labelled, LookupTable.measure(families.drop("size"), "bucket"))
             most, pairs = totals(families, "max(outsiders)", "sum(double(outsiders) * size)")
-            if most <= CHUNK_DOCUMENTS or pairs > pairs_before / 2:
+            if most <= few or pairs > pairs_before / 2:
                 return found, labelled
-            candidates, pairs_before = labelled.where(f"outsiders > {CHUNK_DOCUMENTS}"), pairs
+            candidates, pairs_before = labelled.where(f"outsiders > {few}"), pairs
 
     def _pivot_tiles(self, members: DataFrame, attempt: int) -> DataFrame:
         """Pivots are drawn by id, so the buckets of one family mostly agree on theirs and a member meets few."""

@@ -93,6 +93,7 @@ def test_groups_equal_those_of_all_pairs(spark):
 
 def test_large_buckets_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(module, "CHUNK_DOCUMENTS", 12)
+    monkeypatch.setattr(module, "OUTSIDER_CHUNKS", 1)
     base = prose("family", 150)
     cousin = reworded(base, 7, "cousin")
     texts = [reworded(text, 1, n) for text in (base, cousin) for n in range(40)]
