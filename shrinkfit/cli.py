@@ -1,4 +1,4 @@
-"""The command line: run the whole study and show its results, or list and run named queries."""
+"""The command line: run the whole study and use what it saved, or list and run named queries."""
 
 from __future__ import annotations
 
@@ -6,8 +6,13 @@ import argparse
 from collections.abc import Sequence
 
 from shrinkfit.functions.metrics import shown
+from shrinkfit.jobs.explore import PROFILES, profile_set
+from shrinkfit.jobs.prepare import load_sets
+from shrinkfit.jobs.publish import model_path
 from shrinkfit.jobs.results import Results
+from shrinkfit.jobs.scoring import score_requests
 from shrinkfit.jobs.study import run_study
+from shrinkfit.operators.splits import SET_LABELS
 from shrinkfit.plans.index import named_queries
 from shrinkfit.session import build_session
 from shrinkfit.sources.saved import save_table
@@ -35,6 +40,17 @@ def _parser() -> argparse.ArgumentParser:
     results.add_argument("--first", type=int, help="show only this many steps")
     results.set_defaults(command=_results)
 
+    profile = commands.add_parser("profile", help="profile one of the sets that a study saved")
+    profile.add_argument("--output", required=True, help="the study's output folder")
+    profile.add_argument("--set", default="dev", choices=SET_LABELS)
+    profile.add_argument("--only", nargs="+", default=list(PROFILES), choices=PROFILES, metavar="PROFILE")
+    profile.set_defaults(command=_profile)
+
+    score = commands.add_parser("score", help="predict ratings with the tuned model that a study saved")
+    score.add_argument("--output", required=True, help="the study's output folder")
+    score.add_argument("--requests", required=True, help="Parquet table of request_id, user_id, item_id")
+    score.set_defaults(command=_score)
+
     commands.add_parser("list", help="list the named queries").set_defaults(command=_list)
 
     query = commands.add_parser("query", help="run a named query on a folder of Parquet tables")
@@ -55,6 +71,16 @@ def _results(options: argparse.Namespace) -> None:
     results.withColumn("rmse", shown("rmse")).show(truncate=False)
 
 
+def _profile(options: argparse.Namespace) -> None:
+    profiles = profile_set(load_sets(build_session(), options.output)[options.set], options.only)
+    save_table(profiles, f"{options.output}/profiles/{options.set}").orderBy("profile", "position").show(truncate=70)
+
+
+def _score(options: argparse.Namespace) -> None:
+    requests = build_session().read.parquet(options.requests)
+    score_requests(requests, None, model_path(options.output), f"{options.output}/predictions").show()
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, query in named_queries().items():
         print(f"{name:32}{query.summary}")

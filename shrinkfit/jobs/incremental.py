@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from shrinkfit.functions.sql_text import double
 from shrinkfit.operators.upsert import KeyedTable
 from shrinkfit.settings import ITEM_LAMBDA
+from shrinkfit.sources.tables import complete_ratings
+from shrinkfit.streaming.job import StreamJob, read_feed
 
 HISTORY_BATCH = 0
-# Microseconds from the start of year 0 to 1970. Counted from there, every arrival is a positive batch number.
-_UNIX_EPOCH = 62_167_219_200_000_000
+# Each delivery of new files is added in this many batches, by equal periods of ``received_at``.
+PERIODS = 3
 
 
 class IncrementalItemModel:
@@ -26,11 +28,10 @@ class IncrementalItemModel:
 
     def add(self, ratings: DataFrame, batch: int) -> None:
         """Add the history as batch 0, then new ratings under rising numbers. A replayed batch counts once."""
-        applied = [version.number for version in self.totals.versions.complete()]
-        if batch in applied:
+        if self.totals.versions.has(batch):
             return
-        if applied and batch < applied[-1]:
-            raise ValueError(f"batch {batch} comes too late: batch {applied[-1]} has already been added")
+        if batch < (next_batch := self.totals.versions.next_number()):
+            raise ValueError(f"batch {batch} comes too late: batch {next_batch - 1} has already been added")
         partials = ratings.groupBy("item_id").agg(
             F.expr("count(*) AS n_i"),
             F.expr(f"{'0L' if batch == HISTORY_BATCH else 'count(*)'} AS n_new"),
@@ -38,22 +39,13 @@ class IncrementalItemModel:
         )
         self.totals.accumulate(partials, batch, n_i="sum(n_i)", n_new="sum(n_new)", stars="sum(stars)")
 
-    def catch_up(self, feed: DataFrame, n_batches: int = 3) -> None:
-        """Add the feed rows received since the last call, cut into equal periods of ``received_at``.
+    def catch_up(self, feed_path: str) -> DataFrame:
+        """Add the feed's files that haven't been added yet, and return the ``effects``.
 
-        A batch is numbered by the instant at which it ends. The newest number thus says how far the
-        model has got, also after a stop or when the feed has grown.
+        Progress is kept by file, so a row counts whenever it lands and whatever its ``received_at`` says.
         """
-        done = self.totals.versions.next_number() - 1 - _UNIX_EPOCH
-        pending = feed.where(f"received_at > timestamp_micros({done})")
-        first, last = pending.selectExpr("unix_micros(min(received_at))", "unix_micros(max(received_at))").collect()[0]
-        if first is None:
-            return
-        period = (last - first) // n_batches + 1
-        for start in range(first, last + 1, period):
-            end = min(start + period - 1, last)
-            received = feed.where(f"received_at BETWEEN timestamp_micros({start}) AND timestamp_micros({end})")
-            self.add(received, _UNIX_EPOCH + end)
+        feed = complete_ratings(read_feed(self.totals.spark, feed_path))
+        return StreamJob(feed, self._add_delivery, self.effects, self.totals.versions.path).catch_up()
 
     def effects(self, lam: float = ITEM_LAMBDA) -> DataFrame:
         """The model as it stands: ``item_id, n_i, n_new, mu, b_i``."""
@@ -62,3 +54,12 @@ class IncrementalItemModel:
         return totals.selectExpr(
             "item_id", "n_i", "n_new", f"{mu} AS mu", f"(stars - n_i * {mu}) / (n_i + {double(lam)}) AS b_i"
         )
+
+    def _add_delivery(self, ratings: DataFrame, delivery: int) -> None:
+        first, last = ratings.selectExpr("unix_micros(min(received_at))", "unix_micros(max(received_at))").collect()[0]
+        if first is None:
+            return
+        length = (last - first) // PERIODS + 1
+        for batch, start in enumerate(range(first, last + 1, length), HISTORY_BATCH + 1 + delivery * PERIODS):
+            in_period = f"received_at BETWEEN timestamp_micros({start}) AND timestamp_micros({start + length - 1})"
+            self.add(ratings.where(in_period), batch)

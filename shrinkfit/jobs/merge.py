@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from shrinkfit.operators.current import PAIR, current_ratings
-from shrinkfit.operators.lookup import LookupTable, lookup
 from shrinkfit.operators.upsert import KeyedTable
+from shrinkfit.sources.scratch import checkpoint, checkpoint_with_totals
 from shrinkfit.sources.tables import MOVIE_SCHEMA, RATING_SCHEMA
 
 
@@ -20,11 +20,12 @@ class Merge:
     """A table after a merge, and the rows that the merge changed, each with its ``action``."""
 
     table: KeyedTable
-    changes: LookupTable
+    changes: DataFrame
+    batch: int
 
     def report(self) -> DataFrame:
         """The whole table, with ``action`` 'inserted', 'updated' or 'kept'."""
-        return lookup(self.table.load(), self.changes.select("action")).fillna({"action": "kept"})
+        return self.table.unchanged_since(self.batch).selectExpr("*", "'kept' AS action").unionByName(self.changes)
 
 
 def current_rating_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -48,10 +49,11 @@ def merge_movies(table: KeyedTable, delivered: DataFrame) -> Merge:
 
 
 def _merge(table: KeyedTable, offered: DataFrame, replaces: str) -> Merge:
+    offered, batch = checkpoint(offered), table.versions.next_number()
     stored = table.rows_for(offered).selectExpr(*table.key, "struct(*) AS stored")
     compared = offered.join(stored, table.key, "left").where(f"stored IS NULL OR {replaces}")
     labelled = compared.selectExpr(*offered.columns, "IF(stored IS NULL, 'inserted', 'updated') AS action")
-    changes = LookupTable.store(labelled, *table.key)
-    if changes.n_rows:
-        table.upsert(changes.rows)
-    return Merge(table, changes)
+    changes, totals = checkpoint_with_totals(labelled, n="count(*)")
+    if totals["n"]:
+        table.upsert(changes, batch)
+    return Merge(table, changes, batch)

@@ -6,8 +6,6 @@ alone by reading only its own partitions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,11 +50,10 @@ def load_sets(spark: SparkSession, output_dir: str) -> RatingSets:
     return RatingSets(read_checked(spark, Versions(spark, sets_path(output_dir)).newest(), SETS_SCHEMA))
 
 
-def load_or_prepare(spark: SparkSession, output_dir: str, prepare: Callable[[], RatingSets]) -> RatingSets:
-    """Load the saved sets, calling ``prepare`` first only if no complete copy exists."""
-    if not Versions(spark, sets_path(output_dir)).complete():
-        prepare()
-    return load_sets(spark, output_dir)
+def find_sets(spark: SparkSession, *folders: str | None) -> RatingSets | None:
+    """The sets of the first of these output folders that holds a complete copy."""
+    complete = (folder for folder in folders if folder and Versions(spark, sets_path(folder)).latest())
+    return next((load_sets(spark, folder) for folder in complete), None)
 
 
 def check_sets(sets: RatingSets, n_ratings: int) -> None:

@@ -8,11 +8,12 @@ from shrinkfit.models.storage import load_model
 from shrinkfit.sources.saved import save_table
 
 
-def score_requests(requests: DataFrame, movies: DataFrame, model_path: str, output_path: str) -> DataFrame:
+def score_requests(requests: DataFrame, movies: DataFrame | None, model_path: str, output_path: str) -> DataFrame:
     """Predict a rating for every request with a saved item and user model, and save the predictions.
 
     ``pred`` is null unless ``known_user`` and ``known_item``. ``pred_fallback`` counts missing
-    effects as 0, so a film without ratings still gets the effect of its genres.
+    effects as 0, so a film without ratings still gets the effect of its genres. Without ``movies``,
+    films have the genres that the model was saved with.
     """
     model = load_model(requests.sparkSession, model_path, movies)
     predictions = model.predict(requests).selectExpr(

@@ -5,10 +5,12 @@ Below the output folder it saves::
     ratings/, movies/    the typed tables and their quarantined lines
     sets/                the joined table, partitioned into train, test and validation
     tuning_curves/       the three curves, told apart by step
+    trials/              every grid point of the six methods, and which were chosen
+    model/               the tuned item, user and genre model, for ``jobs.scoring``
     report/<name>/       the tables that ``save_report`` lists
     results/             the comparison
 
-Read the curves and the report tables with ``shrinkfit.sources.saved.load_table``.
+Read the curves, the trials and the report tables with ``shrinkfit.sources.saved.load_table``.
 """
 
 from __future__ import annotations
@@ -19,13 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shrinkfit import settings
 from shrinkfit.jobs import prepare
+from shrinkfit.jobs.publish import save_comparison
 from shrinkfit.jobs.results import Results
-from shrinkfit.models import tuning
 from shrinkfit.operators import profiles, report
 from shrinkfit.operators.splits import RatingSets
 from shrinkfit.session import in_parallel
 from shrinkfit.sources.saved import save_table
-from shrinkfit.sources.scratch import checkpoint
 
 
 def run_study(
@@ -36,22 +37,21 @@ def run_study(
     If complete sets are already saved in ``output_dir``, the run goes on from them and doesn't read
     the text files. Pass ``resume=False`` after the files have changed.
     """
-    from_archive = partial(prepare.prepare_archive, spark, ratings_source, movies_source, output_dir)
-    sets = prepare.load_or_prepare(spark, output_dir, from_archive) if resume else from_archive()
-    in_parallel(spark, partial(save_comparison, sets, output_dir), partial(save_report, sets, output_dir))
-    return Results(spark, output_dir).load()
+    saved = prepare.find_sets(spark, output_dir) if resume else None
+    return analyse(saved or prepare.prepare_archive(spark, ratings_source, movies_source, output_dir), output_dir)
 
 
-def save_comparison(sets: RatingSets, output_dir: str) -> None:
-    """Tune and compare the six methods on sets that carry genres, and save the curves and the results."""
-    curves = save_table(tuning.sweep(sets["train"], sets["test"]), f"{output_dir}/tuning_curves")
-    Results(curves.sparkSession, output_dir).record(tuning.compare(sets, curves=curves))
+def analyse(sets: RatingSets, output_dir: str) -> DataFrame:
+    """The part of the study that starts from the saved sets."""
+    spark = sets.labelled.sparkSession
+    in_parallel(spark, partial(save_comparison, sets, output_dir), partial(save_report, sets, output_dir))
+    return Results(spark, output_dir).load()
 
 
 def save_report(sets: RatingSets, output_dir: str) -> None:
     """Save the tables behind the report's charts and figures."""
     totals = report.SetTotals(sets)
-    movies = checkpoint(sets["full"].select("item_id", "title", "genres").distinct())
+    movies = sets.catalogue()
     dev_items, dev_users = totals.per("item_id", "dev"), totals.per("user_id", "dev")
     main_genres = profiles.main_genre_profile(dev_items, movies)
     tables = {

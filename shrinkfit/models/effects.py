@@ -118,6 +118,18 @@ class ModelFamily(_Fitted):
         effects = (self.effect_sql(candidate[: depth + 1]) for depth in range(len(candidate)))
         return "(" + " + ".join([double(self.mu), *effects]) + ")"
 
+    def model(self, lam: float, n_terms: int) -> EffectsModel:
+        """The candidate whose first ``n_terms`` effects share ``lam``, as a model of its own."""
+        tables = tuple(
+            table.select(
+                term.count,
+                F.expr(f"{self.effect_sql((lam,) * depth)} AS {term.effect}"),
+                *(column for column in table.values if column not in (term.count, term.sums)),
+            )
+            for depth, (term, table) in enumerate(zip(self.terms[:n_terms], self.tables), start=1)
+        )
+        return EffectsModel(self.mu, self.terms[:n_terms], tables, lam)
+
     def squared_error_sql(self, candidate: Candidate) -> str:
         """A candidate's squared error on an attached row."""
         return f"pow(rating - {self.prediction_sql(candidate)}, 2)"
@@ -162,14 +174,18 @@ def fit_family(
 
     The columns of ``catalogue`` are kept in the item table, which must then come first. Later
     terms and callers get them with the item effect, without a second join on the ratings. Listed
-    films without ratings are in that table too, with a null count.
+    films without ratings are in that table too, with a null count. Ratings may carry their film's ``genres``
+    instead, the same on all ratings of a film.
     """
     candidates = list(candidates)
     if any(lam < 0 for candidate in candidates for lam in candidate):
         raise ValueError("lam must not be negative")
     if not terms:
         return ModelFamily(ratings.agg(F.avg("rating")).collect()[0][0], (), (), {})
-    family = _fit_first_term(ratings, terms[0], catalogue)
+    if catalogue is not None:
+        ratings = ratings.drop(*catalogue.drop(ITEM.key).columns)
+    own_genres = [GENRES.key] if tuple(terms) == ITEM_USER_GENRES and GENRES.key in ratings.columns else []
+    family = _fit_first_term(ratings, terms[0], catalogue, own_genres)
     for depth, term in enumerate(terms[1:], start=1):
         earlier = dict.fromkeys(candidate[:depth] for candidate in candidates if len(candidate) > depth)
         family = _fit_next_term(family, ratings, term, earlier)
@@ -183,30 +199,24 @@ def fit(
     catalogue: DataFrame | None = None,
 ) -> EffectsModel:
     """Fit one model whose effects share ``lam``. See ``fit_family`` for ``catalogue``."""
-    family = fit_family(ratings, terms, [(lam,) * len(terms)], catalogue)
-    tables = tuple(
-        table.select(
-            term.count,
-            F.expr(f"{family.effect_sql((lam,) * depth)} AS {term.effect}"),
-            *(column for column in table.values if column not in (term.count, term.sums)),
-        )
-        for depth, (term, table) in enumerate(zip(family.terms, family.tables), start=1)
-    )
-    return EffectsModel(family.mu, family.terms, tables, lam)
+    return fit_family(ratings, terms, [(lam,) * len(terms)], catalogue).model(lam, len(terms))
 
 
-def fit_with_genres(ratings: DataFrame, movies: DataFrame, lam: float = SHARED_LAMBDA) -> EffectsModel:
-    """The item, user and genre model. Each exact genre list is one key; unlisted films share the null list."""
-    return fit(ratings, ITEM_USER_GENRES, lam, movies.select("item_id", "genres"))
+def fit_with_genres(ratings: DataFrame, movies: DataFrame | None, lam: float = SHARED_LAMBDA) -> EffectsModel:
+    """The item, user and genre model. Each exact genre list is one key; unlisted films share the null list.
 
+    Without ``movies``, the ratings must carry their genres.
+    """
+    return fit(ratings, ITEM_USER_GENRES, lam, movies and movies.select("item_id", "genres"))
 
-def _fit_first_term(ratings: DataFrame, term: Term, catalogue: DataFrame | None) -> ModelFamily:
+
+def _fit_first_term(ratings: DataFrame, term: Term, catalogue: DataFrame | None, carried: list[str]) -> ModelFamily:
     """Counts and rating sums per key also give ``mu``, so the mean needs no pass of its own."""
-    sums = ratings.groupBy(term.key).agg(F.expr(f"count(*) AS {term.count}"), F.expr("sum(rating) AS _stars"))
-    carried = ()
+    per_key = ratings.groupBy(term.key, *carried)
+    sums = per_key.agg(F.expr(f"count(*) AS {term.count}"), F.expr("sum(rating) AS _stars"))
     if catalogue is not None:
         sums = sums.join(catalogue, term.key, "full")
-        carried = tuple(column for column in catalogue.columns if column != term.key)
+        carried = carried + catalogue.drop(term.key).columns
     n_ratings = f"sum({term.count})"
     table = LookupTable.store(sums, term.key, mu=f"sum(_stars) / {n_ratings}", n_ratings=f"coalesce({n_ratings}, 0)")
     mu = table.totals["mu"]
@@ -216,16 +226,46 @@ def _fit_first_term(ratings: DataFrame, term: Term, catalogue: DataFrame | None)
 
 def _fit_next_term(family: ModelFamily, ratings: DataFrame, term: Term, earlier: Iterable[Candidate]) -> ModelFamily:
     slots = {candidate: slot for slot, candidate in enumerate(earlier)}
-    sums = [f"sum(rating - {family.prediction_sql(candidate)})" for candidate in slots] or ["0D"]
+    # Many sums per film would be a wider shuffle than the join that they save.
+    by_film = family.terms == ITEM_USER and term.key in family.table(ITEM).values
+    from_tables = by_film and (term.key in ratings.columns or len(slots) == 1)
+    rows = (_residual_parts if from_tables else _residual_rows)(family, ratings, term, list(slots))
+    sums = [f"sum(_residual_{slot})" for slot in slots.values()] or ["0D"]
     packed = f"array({', '.join(sums)})" if len(sums) > 1 else sums[0]
-    totals = [F.count("*").alias(term.count), F.expr(packed).alias(term.sums)]
+    totals = [F.sum("_n").alias(term.count), F.expr(packed).alias(term.sums)]
+    table = LookupTable.store(rows.groupBy(term.key).agg(*totals), term.key)
+    return replace(family, terms=(*family.terms, term), tables=(*family.tables, table), slots={**family.slots, **slots})
+
+
+def _numbered(residuals: Iterable[str]) -> list[str]:
+    return [f"{residual} AS _residual_{slot}" for slot, residual in enumerate(residuals)]
+
+
+def _residual_rows(family: ModelFamily, ratings: DataFrame, term: Term, earlier: list[Candidate]) -> DataFrame:
+    """Each rating's key for ``term``, and what each of the earlier candidates leaves of it."""
     # Leaving out unused catalogue columns can make the difference between a broadcast and a shuffle.
     needed = [
         table.select(*(column for column in table.values if column in (fitted.count, fitted.sums, term.key)))
         for fitted, table in zip(family.terms, family.tables)
     ]
     rows = lookup(ratings, *needed)
-    if term in ITEM_USER and len(sums) > len(rows.columns):
+    if term in ITEM_USER and len(earlier) > len(rows.columns):
         rows = gathered_by(rows, term.key, ratings, family.tables[0].totals["n_ratings"])
-    table = LookupTable.store(rows.groupBy(term.key).agg(*totals), term.key)
-    return replace(family, terms=(*family.terms, term), tables=(*family.tables, table), slots={**family.slots, **slots})
+    residuals = (f"rating - {family.prediction_sql(candidate)}" for candidate in earlier)
+    return rows.selectExpr(term.key, "1L AS _n", *_numbered(residuals))
+
+
+def _residual_parts(family: ModelFamily, ratings: DataFrame, term: Term, earlier: list[Candidate]) -> DataFrame:
+    """Rows with the same sums as ``_residual_rows``, for a key that belongs to the film.
+
+    What the item effects leave follows from the item table alone, so the ratings are joined only to the users.
+    """
+    films = family.table(ITEM).rows.where(f"{ITEM.count} IS NOT NULL")
+    left = (f"{ITEM.sums} - {ITEM.count} * ({family.effect_sql(candidate[:1])})" for candidate in earlier)
+    taken = [f"-({family.effect_sql(candidate)})" for candidate in earlier]
+    with_users = lookup(ratings, family.table(USER))
+    if term.key not in ratings.columns:
+        per_film = with_users.groupBy(ITEM.key).agg(*map(F.expr, _numbered(f"sum({effect})" for effect in taken)))
+        with_users, taken = per_film.join(films.select(ITEM.key, term.key), ITEM.key), per_film.columns[1:]
+    by_users = with_users.selectExpr(term.key, "0L AS _n", *_numbered(taken))
+    return by_users.union(films.selectExpr(term.key, ITEM.count, *left))

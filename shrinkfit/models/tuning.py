@@ -10,10 +10,20 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from shrinkfit.functions.sql_text import double, string
-from shrinkfit.models.effects import GENRES, ITEM, ITEM_USER, ITEM_USER_GENRES, Candidate, ModelFamily, Term, fit_family
+from shrinkfit.models.effects import (
+    GENRES,
+    ITEM,
+    ITEM_USER,
+    ITEM_USER_GENRES,
+    Candidate,
+    EffectsModel,
+    ModelFamily,
+    Term,
+    fit_family,
+)
 from shrinkfit.operators.ranking import mark_best
 from shrinkfit.operators.splits import RatingSets
 from shrinkfit.settings import ITEM_LAMBDA, SHARED_LAMBDA
@@ -68,55 +78,79 @@ def sweep(
     """The test error of each method over its grid: ``step, grid_point, lam, rmse, is_best``.
 
     All methods and grid points share one pass over train per effect and one pass over test.
-    ``movies`` supplies genres to ratings that don't carry them.
+    A method without a grid has one point. ``movies`` supplies genres to ratings that don't carry them.
     """
     points = [
         (method.candidate(lam), {"step": method.step, "grid_point": point, "lam": double(lam)})
         for method in methods
-        for point, lam in enumerate(method.grid, start=1)
+        for point, lam in enumerate(method.grid or [method.usual_lam], start=1)
     ]
-    family = _fit_methods(train, methods, [candidate for candidate, _ in points], movies)
+    family = _fit_family(train, methods, [candidate for candidate, _ in points], movies)
     curves = family.errors(family.attach(test), points).drop("n")
     return mark_best(curves, "rmse", ties=["lam"], per=["step"])
 
 
+def best_points(curves: DataFrame) -> dict[int, Row]:
+    """The lowest point of each step's curve in a ``sweep``. Without test rows there is none."""
+    return {point.step: point for point in curves.where("is_best").collect()}
+
+
+def chosen_lams(methods: Sequence[Method], best: Mapping[int, Row]) -> dict[Method, float | None]:
+    """Each method's lam: that of its best point if it has a grid, and otherwise its usual one."""
+    lams = {method: None if method.grid else method.usual_lam for method in methods}
+    return lams | {method: best[method.step].lam for method in methods if method.step in best}
+
+
+@dataclass(frozen=True)
+class FittedMethods:
+    """Methods that were fitted together, each with its own lam. One whose lam is None has no model."""
+
+    family: ModelFamily
+    lams: Mapping[Method, float | None]
+
+    def errors(self, holdout: DataFrame) -> DataFrame:
+        """Score all methods in one pass: ``step, method, lam, mu, n, rmse``."""
+        points, mu = [], double(self.family.mu)
+        for method, lam in self.lams.items():
+            labels = {"step": method.step, "method": string(method.label), "lam": double(lam), "mu": mu}
+            points.append((None if lam is None else method.candidate(lam), labels))
+        return self.family.errors(self.family.attach(holdout), points)
+
+    def model(self, method: Method) -> EffectsModel | None:
+        """One method as a model that can be saved and can predict."""
+        return None if self.lams[method] is None else self.family.model(self.lams[method], len(method.terms))
+
+
+def fit_methods(
+    train: DataFrame, lams: Mapping[Method, float | None], movies: DataFrame | None = None
+) -> FittedMethods:
+    """Fit each method with its given lam, all in one pass per effect."""
+    candidates = [method.candidate(lam) for method, lam in lams.items() if lam is not None]
+    return FittedMethods(_fit_family(train, list(lams), candidates, movies), lams)
+
+
 def evaluate(
     train: DataFrame, holdout: DataFrame, lams: Mapping[Method, float | None], movies: DataFrame | None = None
 ) -> DataFrame:
     """Fit each method with its given lam and score it: ``step, method, lam, mu, n, rmse``."""
-    candidates = {method: method.candidate(lam) for method, lam in lams.items() if lam is not None}
-    family = _fit_methods(train, list(lams), candidates.values(), movies)
-    points = []
-    for method, lam in lams.items():
-        labels = {"step": method.step, "method": string(method.label), "lam": double(lam), "mu": double(family.mu)}
-        points.append((candidates.get(method), labels))
-    return family.errors(family.attach(holdout), points)
-
-
-def compare(
-    sets: RatingSets,
-    methods: Sequence[Method] = ALL_METHODS,
-    movies: DataFrame | None = None,
-    curves: DataFrame | None = None,
-) -> DataFrame:
+    return fit_methods(train, lams, movies).errors(holdout)
+
+
+def compare(sets: RatingSets, methods: Sequence[Method] = ALL_METHODS, movies: DataFrame | None = None) -> DataFrame:
     """Tune, refit on dev and score on validation: ``step, method, lam, test_rmse, mu, n, rmse``.
 
-    Pass ``curves`` to reuse an earlier ``sweep``. Without test rows to choose by, a method with a
-    grid gets no lam and no error.
+    Without test rows to choose by, a method with a grid gets no lam and no error.
     """
-    best = {}
-    if tuned := [method for method in methods if method.grid]:
-        curves = sweep(sets["train"], sets["test"], tuned, movies) if curves is None else curves
-        best = {point.step: point for point in curves.where("is_best").collect()}
-    lams = {method: None if method.grid else method.usual_lam for method in methods}
-    lams |= {method: best[method.step].lam for method in tuned if method.step in best}
+    tuned = [method for method in methods if method.grid]
+    best = best_points(sweep(sets["train"], sets["test"], tuned, movies)) if tuned else {}
+    lams = chosen_lams(methods, best)
     test_errors = "".join(f"IF(step = {step}, {double(point.rmse)}, NULL), " for step, point in best.items())
     return evaluate(sets["dev"], sets["validation"], lams, movies).selectExpr(
         "step", "method", "lam", f"coalesce({test_errors}{double(None)}) AS test_rmse", "mu", "n", "rmse"
     )
 
 
-def _fit_methods(
+def _fit_family(
     ratings: DataFrame, methods: Sequence[Method], candidates: Iterable[Candidate], movies: DataFrame | None
 ) -> ModelFamily:
     terms = max((method.terms for method in methods), key=len)

@@ -36,7 +36,7 @@ def bucket_column(seed: int) -> str:
 
 def with_buckets(ratings: DataFrame, seeds: Sequence[int]) -> DataFrame:
     """Add each seed's bucket, and an id that tells identical rows apart. Store the result before drawing from it."""
-    buckets = [f"int(conv(left({_digest(seed)}, 2), 16, 10)) AS {bucket_column(seed)}" for seed in set(seeds)]
+    buckets = [f"int(conv(left({ticket_sql(seed)}, 2), 16, 10)) AS {bucket_column(seed)}" for seed in set(seeds)]
     return ratings.selectExpr("*", *buckets, "monotonically_increasing_id() AS _row_id")
 
 
@@ -93,7 +93,7 @@ class Draw:
             return "false"
         bucket, stratum = bucket_column(self.seed), self.stratum_sql
         # The row id lets a draw end in the middle of a group of identical rows.
-        ticket = f"concat({_digest(self.seed)}, _row_id)"
+        ticket = f"concat({ticket_sql(self.seed)}, _row_id)"
         on_border = " OR ".join(
             f"{bucket} = {border.bucket} AND {stratum} = {border.stratum}" for border in self.borders
         )
@@ -125,7 +125,8 @@ def inner_quartiles(level_counts: Mapping[float, int]) -> list[float]:
     return sorted(quartiles - {levels[0], levels[-1]})
 
 
-def _digest(seed: int) -> str:
+def ticket_sql(seed: int) -> str:
+    """A rating's ticket under a seed, in hexadecimal."""
     # The inner text is the same under every seed, so Spark builds it once per row.
     return f"md5(concat('{seed}|', concat_ws('|', user_id, item_id, ts, int(2 * rating))))"
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from shrinkfit.functions.sql_text import string
 
@@ -20,8 +21,12 @@ def use_all_cores(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(cores, *by) if 2 * rows.rdd.getNumPartitions() < cores else rows
 
 
-def stack(label: str, tables: dict[str, DataFrame]) -> DataFrame:
-    """Tables of one shape below each other, told apart by a first column named ``label``."""
-    return reduce(
-        DataFrame.unionByName, (table.selectExpr(f"{string(name)} AS {label}", "*") for name, table in tables.items())
-    )
+def stack(label: str, tables: dict[str, DataFrame], schema: str | None = None) -> DataFrame:
+    """Tables of one shape below each other, told apart by a first column named ``label``.
+
+    With ``schema`` they may differ: the result has just those columns, null where a table lacks them.
+    """
+    labelled = [table.selectExpr(f"{string(name)} AS {label}", "*") for name, table in tables.items()]
+    if schema:
+        labelled = [table.to(StructType.fromDDL(schema)) for table in labelled]
+    return reduce(DataFrame.unionByName, labelled)

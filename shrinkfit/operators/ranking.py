@@ -37,6 +37,22 @@ def with_place(rows: DataFrame, order: Sequence[Column | str], n_rows: int | Non
     return slots.withColumn("place", F.expr(f"{start_of_range} + _slot % {1 << _INDEX_BITS}")).drop("_slot")
 
 
+def with_running_sums(rows: DataFrame, order: Sequence[Column | str], **sums: str) -> DataFrame:
+    """Add the named sums of SQL expressions over all rows up to each one in ``order``, which must have no ties.
+
+    Ranges of the order are summed side by side, and each starts from the totals of those before it.
+    """
+    ranges = checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    per_range = ranges.groupBy("_range").agg(*(F.sum(F.expr(sql)).alias(name) for name, sql in sums.items()))
+    totals = sorted(per_range.collect())
+    position = F.array_position(F.lit([row["_range"] for row in totals]).cast("array<int>"), F.col("_range")) - 1
+    so_far = Window.partitionBy("_range").orderBy(*order)
+    for name, sql in sums.items():
+        starts = F.lit(list(accumulate((row[name] for row in totals), initial=0)))
+        ranges = ranges.withColumn(name, starts[position] + F.sum(F.expr(sql)).over(so_far))
+    return ranges.drop("_range")
+
+
 def top(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows in ``order``, with ``place`` from 1. Each task passes on only its own first ``k``."""
     return _numbered_in_one_task(rows.orderBy(*order).limit(k), order, "int")

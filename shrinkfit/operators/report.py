@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shrinkfit import settings
+from shrinkfit.functions.metrics import comparable
 from shrinkfit.functions.sql_text import double, inline_rows, string
 from shrinkfit.operators import profiles
 from shrinkfit.operators.frames import stack
 from shrinkfit.operators.histogram import histogram, histograms
-from shrinkfit.operators.ranking import highest_first, top
+from shrinkfit.operators.ranking import highest_first, top, with_place
 from shrinkfit.operators.splits import ENTITY_KEYS, SET_LABELS, RatingSets, in_set_sql
 from shrinkfit.operators.trend import linear_trend
 from shrinkfit.session import in_parallel
@@ -125,3 +126,15 @@ def top_items(item_totals: DataFrame, movies: DataFrame, k: int = settings.LIST_
     titles = movies.join(F.broadcast(best), "item_id", "left_semi")
     listed = best.join(F.broadcast(titles), "item_id", "left")
     return listed.selectExpr("place", "item_id", "title", "deviation AS b_i", "n").orderBy("place")
+
+
+def genre_combinations(item_totals: DataFrame, movies: DataFrame) -> DataFrame:
+    """Ratings per whole genre list, numbered from the rarest: ``genres, n, place``."""
+    combinations = profiles.category_profile(item_totals, movies, "genres")
+    return with_place(combinations.selectExpr("genres", "n_ratings AS n"), ["n", "genres"])
+
+
+def ranked_main_genres(item_totals: DataFrame, movies: DataFrame) -> DataFrame:
+    """The ``main_genre_profile`` without time spans, with ``place`` from the lowest mean rating."""
+    profile = profiles.main_genre_profile(item_totals, movies).drop("avg_time_span")
+    return with_place(profile, [comparable("avg_rating"), "main_genre"]).withColumn("place", F.expr("int(place)"))

@@ -45,6 +45,10 @@ class RatingSets:
         """The rows of 'full', 'dev', 'validation', 'train' or 'test'."""
         return self.labelled.where(in_set_sql(name)).drop("split")
 
+    def catalogue(self) -> DataFrame:
+        """The rated films of sets that carry titles and genres, as saved ones do."""
+        return checkpoint(self.labelled.select("item_id", "title", "genres").distinct())
+
 
 def in_set_sql(name: str) -> str:
     """Whether a labelled row belongs to the named set."""

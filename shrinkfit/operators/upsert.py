@@ -1,73 +1,127 @@
-"""Upserts into a saved table, at a cost in writing that follows the changes and not the table."""
+"""Upserts into a saved table, at a cost that follows the batch and not the table.
+
+Rows are partitioned into buckets by the hash of their key, and a batch reads and writes only the buckets that
+it touches. There it adds a layer on top of the older ones, which takes in those that aren't much larger than itself.
+A bucket thus has a logarithmic number of layers, and its base is rewritten only when the changes rival it in size.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+import math
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shrinkfit.operators.lookup import semi_join
-from shrinkfit.sources.saved import Version, VersionedTable
-from shrinkfit.sources.scratch import checkpoint
+from shrinkfit.sources.saved import VersionedTable
+from shrinkfit.sources.scratch import checkpoint, checkpoint_with_totals
+
+BUCKET_ROWS = 4_000_000
+# Each version notes the layers of all buckets. Past this many, the buckets grow instead.
+MAX_BUCKETS = 16_384
+# The table is dealt into new buckets when it has outgrown its old ones this many times.
+MAX_GROWTH = 4
+# A new layer takes in the one below while that has no more than this many times its rows.
+MERGE_RATIO = 2
 
-# A table is written out whole again after this many sets of changes, which bounds a read.
-MAX_CHANGE_SETS = 8
+# A bucket's layers from the oldest on: each one's folder and number of rows.
+Layers = list[tuple[str, int]]
 
 
 class KeyedTable(VersionedTable):
-    """A table with one row per key. An upsert writes only the changed rows, and a read lays them on top."""
+    """A table with one row per key. An upsert writes the changed rows, and a read lays them on top."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType, key: Sequence[str]):
         super().__init__(spark, path, schema)
         self.key = list(key)
+        self._stored_schema = StructType(list(self.schema)).add("_batch", "long")
 
     def load(self, before: int | None = None) -> DataFrame:
         """The current content, or the content as it was before a batch, which is what a replay needs."""
-        versions = self._in_use(before)
-        base = self._read(versions[:1])
-        if len(versions) < 2:
-            return base
-        changes = reduce(
-            DataFrame.unionByName,
-            (self._read([version]).withColumn("_batch", F.lit(version.number)) for version in versions[1:]),
-        )
-        if len(versions) > 2:
-            newest = F.max_by(F.struct(*self.schema.names), "_batch").alias("_row")
-            changes = changes.groupBy(self.key).agg(newest).select("_row.*")
-        return self._overlay(base, changes)
+        return self._current(self._buckets(before)).drop("_batch")
+
+    def unchanged_since(self, batch: int) -> DataFrame:
+        """The current rows that neither this batch nor a later one wrote."""
+        return self._current(self._buckets()).where(F.col("_batch") < batch).drop("_batch")
 
     def rows_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The stored rows of the given keys. For few keys the table is only scanned, not shuffled."""
-        stored = self.load(before)
-        return semi_join(stored, keys, *self.key) if self._in_use(before) else stored
+        """The stored rows of the given keys. Only their buckets are read, and for few keys those aren't shuffled."""
+        buckets = self._buckets(before)
+        if len(buckets) > 1:
+            buckets = [buckets[bucket] for bucket in self._rows_per_bucket(keys, len(buckets))]
+        stored = self._current(buckets).drop("_batch")
+        return semi_join(stored, keys, *self.key) if any(buckets) else stored
 
     def upsert(self, changes: DataFrame, batch: int | None = None) -> None:
         """Insert or replace rows, given once per key. A batch that is written again counts once."""
-        versions = self._in_use(batch)
-        if len(versions) > MAX_CHANGE_SETS:
-            self._write(self._overlay(self.load(batch), checkpoint(changes)), batch, whole=True)
+        batch = self.versions.next_number() if batch is None else batch
+        buckets = self._buckets(batch)
+        stamped = changes.selectExpr(*self.schema.names, f"{batch}L AS _batch")
+        changes, totals = checkpoint_with_totals(stamped, n="count(*)")
+        n_rows = totals["n"] + sum(n for layers in buckets for _, n in layers)
+        wanted = min(max(math.ceil(n_rows / BUCKET_ROWS), 1), MAX_BUCKETS)
+        if wanted > MAX_GROWTH * len(buckets):
+            absorbed, buckets = buckets, [[] for _ in range(wanted)]
         else:
-            self._write(changes, batch, whole=not versions)
+            arriving = self._rows_per_bucket(changes, len(buckets)) if len(buckets) > 1 else {0: totals["n"]}
+            absorbed = [_take_small_layers(buckets[bucket], n) for bucket, n in arriving.items()]
+        rows = self._newest(changes.unionByName(self._rows_of(absorbed))) if any(absorbed) else changes
+        with self.versions.publish(batch, note=buckets) as folder:
+            for bucket, n in self._write_layers(rows, len(buckets), folder).items():
+                buckets[bucket].append((f"{self._part(folder)}/bucket={bucket}", n))
 
     def accumulate(self, partials: DataFrame, batch: int, **columns: str) -> None:
         """Fold one batch's partial totals into the table.
 
         ``columns`` gives each stored column as a SQL aggregate over a key's stored row and its partials.
         """
-        if self._in_use(batch):
+        if self.versions.latest(batch):
             partials = checkpoint(partials)
             partials = self.rows_for(partials, before=batch).select(*partials.columns).unionByName(partials)
         merged = partials.groupBy(self.key).agg(*(F.expr(sql).alias(name) for name, sql in columns.items()))
         self.upsert(merged, batch)
 
-    def _in_use(self, before: int | None) -> list[Version]:
-        versions = self.versions.complete(before)
-        return versions[max((place for place, version in enumerate(versions) if version.whole), default=0) :]
+    def _buckets(self, before: int | None = None) -> list[Layers]:
+        return self.versions.note(before) or []
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*(F.col(name).cast(self.schema[name].dataType) for name in self.key)), n_buckets)
+
+    def _rows_per_bucket(self, rows: DataFrame, n_buckets: int) -> dict[int, int]:
+        return dict(rows.groupBy(self._bucket(n_buckets)).count().collect())
 
-    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+    def _write_layers(self, rows: DataFrame, n_buckets: int, folder: str) -> dict[int, int]:
+        """Write a folder for each bucket that has rows, and return their numbers."""
+        written, rows = Observation(), rows.withColumn("bucket", self._bucket(n_buckets))
+        rows = rows.hint("rebalance", "bucket") if n_buckets > 1 else rows
+        rows.observe(written, F.count("*").alias("n")).write.partitionBy("bucket").parquet(folder)
+        if n_buckets == 1 and written.get["n"]:
+            return {0: written.get["n"]}
+        return dict(self.spark.read.schema(rows.schema).parquet(folder).groupBy("bucket").count().collect())
+
+    def _rows_of(self, buckets: Iterable[Layers]) -> DataFrame:
+        return self._read((folder for layers in buckets for folder, _ in layers), self._stored_schema)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self.key).agg(F.max_by(F.struct(*rows.columns), "_batch").alias("_row")).select("_row.*")
+
+    def _current(self, buckets: Sequence[Layers]) -> DataFrame:
+        base, depth = self._rows_of(layers[:1] for layers in buckets), max(map(len, buckets), default=0)
+        if depth < 2:
+            return base
+        changes = self._rows_of(layers[1:] for layers in buckets)
         same_key = F.expr(" AND ".join(f"{column} <=> _changed_{column}" for column in self.key))
         changed_keys = changes.selectExpr(*(f"{column} AS _changed_{column}" for column in self.key))
-        return base.join(changed_keys, same_key, "left_anti").unionByName(changes.select(*self.schema.names))
+        unchanged = base.join(changed_keys, same_key, "left_anti")
+        return unchanged.unionByName(self._newest(changes) if depth > 2 else changes)
+
+
+def _take_small_layers(layers: Layers, n_rows: int) -> Layers:
+    """Remove and return the top layers that a new one of ``n_rows`` takes in."""
+    taken = []
+    while layers and layers[-1][1] <= MERGE_RATIO * n_rows:
+        taken.append(layers.pop())
+        n_rows += taken[-1][1]
+    return taken

@@ -3,4 +3,7 @@
 Each public function takes ``(spark, data_dir)`` and returns a DataFrame. Those that save something
 also take ``output_dir``, and use a scratch folder without it. A constant named ``<QUERY>_SQL``
 states the query's result in plain DuckDB SQL; the tests hold the two against each other.
+
+Queries that work on train, test and validation sets take the saved ones if ``data_dir`` or ``output_dir`` holds
+them, as the output folder of a study does. They then need neither the history nor the catalogue.
 """

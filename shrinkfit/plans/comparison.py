@@ -7,13 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shrinkfit.functions.metrics import shown
+from shrinkfit.jobs import prepare, publish, study
 from shrinkfit.jobs.results import Results
-from shrinkfit.jobs.study import run_study
 from shrinkfit.models import tuning
-from shrinkfit.operators.splits import make_sets, outer_sets
+from shrinkfit.operators.splits import RatingSets, make_sets, outer_sets
 from shrinkfit.plans import sql_parts as sql
-from shrinkfit.plans.folders import output_folder, unpack_archive
-from shrinkfit.sources.tables import history, movies
+from shrinkfit.plans.folders import missing_catalogue, output_folder, rating_sets, saved_sets, unpack_archive
 
 _METHOD_TABLE = """
 methods(step, method, depth, usual_lam, grid) AS (VALUES
@@ -71,22 +70,26 @@ def _usual_sql(steps: str) -> str:
 
 
 def _curve(spark: SparkSession, data_dir: str, method: tuning.Method) -> DataFrame:
-    sets = make_sets(history(spark, data_dir))
-    return tuning.sweep(sets["train"], sets["test"], [method], _catalogue(spark, data_dir, [method])).drop("step")
+    sets = rating_sets(spark, data_dir, make_sets)
+    return tuning.sweep(sets["train"], sets["test"], [method], _catalogue(sets, data_dir, [method])).drop("step")
 
 
-def _tuned(spark: SparkSession, data_dir: str, *methods: tuning.Method) -> DataFrame:
-    return tuning.compare(make_sets(history(spark, data_dir)), methods, _catalogue(spark, data_dir, methods))
+def _tuned(spark: SparkSession, data_dir: str, *methods: tuning.Method, output_dir: str | None = None) -> DataFrame:
+    sets = rating_sets(spark, data_dir, make_sets, output_dir)
+    return tuning.compare(sets, methods, _catalogue(sets, data_dir, methods))
 
 
 def _usual(spark: SparkSession, data_dir: str, *methods: tuning.Method) -> DataFrame:
-    sets = outer_sets(history(spark, data_dir))
+    return _at_usual_lams(rating_sets(spark, data_dir, outer_sets), data_dir, methods)
+
+
+def _at_usual_lams(sets: RatingSets, data_dir: str, methods: Sequence[tuning.Method]) -> DataFrame:
     lams = {method: method.usual_lam for method in methods}
-    return tuning.evaluate(sets["dev"], sets["validation"], lams, _catalogue(spark, data_dir, methods)).drop("mu")
+    return tuning.evaluate(sets["dev"], sets["validation"], lams, _catalogue(sets, data_dir, methods)).drop("mu")
 
 
-def _catalogue(spark: SparkSession, data_dir: str, methods: Sequence[tuning.Method]) -> DataFrame | None:
-    return movies(spark, data_dir) if tuning.SHRUNK_ITEM_USER_GENRES in methods else None
+def _catalogue(sets: RatingSets, data_dir: str, methods: Sequence[tuning.Method]) -> DataFrame | None:
+    return missing_catalogue(sets, data_dir) if tuning.SHRUNK_ITEM_USER_GENRES in methods else None
 
 
 def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,7 +207,7 @@ TUNED_MODELS_SQL = sql.statement(sql.RATED, _tuned_tables("4, 5, 6"), "SELECT *
 def model_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare all six methods by validation error, and keep the comparison in the saved results."""
     results = Results(spark, output_folder(spark, output_dir))
-    results.record(_tuned(spark, data_dir, *tuning.ALL_METHODS))
+    results.record(_tuned(spark, data_dir, *tuning.ALL_METHODS, output_dir=output_dir))
     return results.load().select("step", "method", "lam", "rmse", shown("rmse").alias("rmse_shown"))
 
 
@@ -215,12 +218,61 @@ MODEL_LEADERBOARD_SQL = sql.statement(
 )
 
 
+def compare_from_saved_sets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Split once, then tune and compare all six methods from the saved sets, with a record of every trial."""
+    folder = output_folder(spark, output_dir)
+    return publish.save_comparison(saved_sets(spark, data_dir, folder), folder)
+
+
+COMPARE_FROM_SAVED_SETS_SQL = sql.statement(
+    sql.RATED,
+    _tuned_tables("1, 2, 3, 4, 5, 6"),
+    f"""
+    plain AS (
+        SELECT step, 1 AS grid_point, CAST(usual_lam AS DOUBLE) AS lam, {_METHOD_ERROR} AS rmse, true AS is_best
+        FROM methods LEFT JOIN scored_test ON scored_test.lam = usual_lam WHERE step < 4 GROUP BY step, usual_lam)""",
+    """
+    SELECT step, grid_point, method, trials.lam, trials.rmse AS test_rmse, is_best AS chosen,
+        IF(is_best, comparison.rmse, NULL) AS validation_rmse
+    FROM (SELECT * FROM curves UNION ALL BY NAME SELECT * FROM plain) trials JOIN comparison USING (step)""",
+)
+
+
+def publish_tuned_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Tune and save the item, user and genre model, and list its effects with how each fares on validation."""
+    folder = output_folder(spark, output_dir)
+    return publish.publish_model(saved_sets(spark, data_dir, folder), folder)
+
+
+PUBLISH_TUNED_MODEL_SQL = sql.statement(
+    sql.RATED,
+    _tuned_tables("6"),
+    """
+    parts AS (
+        SELECT 'mean' AS kind, NULL AS entity_id, NULL AS genres, lam, mu AS value, (SELECT count(*) FROM dev) AS n_dev
+        FROM comparison
+        UNION ALL SELECT 'item', item_id, NULL, lam, b_i, n_i FROM fit_items
+        UNION ALL SELECT 'user', user_id, NULL, lam, b_u, n_u FROM fit_users
+        UNION ALL SELECT 'genres', NULL, genres, lam, b_g, n_g FROM fit_genres),
+    outcomes AS (
+        SELECT unnest(['mean', 'item', 'user', 'genres']) AS kind, unnest([NULL, item_id, user_id, NULL]) AS entity_id,
+            unnest([NULL, NULL, NULL, genres]) AS genres, rating, e3
+        FROM scored_validation)""",
+    f"""
+    SELECT parts.*, count(rating) AS n_validation, avg(rating - e3) AS avg_pred, {sql.root_mean_square("e3")} AS rmse
+    FROM parts LEFT JOIN outcomes ON parts.kind = outcomes.kind
+        AND parts.entity_id IS NOT DISTINCT FROM outcomes.entity_id
+        AND parts.genres IS NOT DISTINCT FROM outcomes.genres
+    WHERE lam IS NOT NULL GROUP BY ALL""",
+)
+
+
 def untuned_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A quick leaderboard at the usual shrinkage. The plain methods are saved first, and the shrunk ones added."""
-    sets, results = outer_sets(history(spark, data_dir)), Results(spark, output_folder(spark, output_dir))
+    sets = rating_sets(spark, data_dir, outer_sets, output_dir)
+    results = Results(spark, output_folder(spark, output_dir))
     for methods in (tuning.PLAIN_METHODS, tuning.SHRUNK_METHODS):
-        lams = {method: method.usual_lam for method in methods}
-        results.record(tuning.evaluate(sets["dev"], sets["validation"], lams, movies(spark, data_dir)))
+        results.record(_at_usual_lams(sets, data_dir, methods))
     return results.load()
 
 
@@ -229,7 +281,9 @@ UNTUNED_RESULTS_SQL = _usual_sql("1, 2, 3, 4, 5, 6")
 
 def run_full_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole study on the text archive: saved sets, tuning curves, report tables and the comparison."""
-    return run_study(spark, *unpack_archive(spark, data_dir), output_folder(spark, output_dir))
+    folder = output_folder(spark, output_dir)
+    sets = prepare.find_sets(spark, folder) or prepare.prepare_archive(spark, *unpack_archive(spark, data_dir), folder)
+    return study.analyse(sets, folder)
 
 
 RUN_FULL_ANALYSIS_SQL = sql.statement(

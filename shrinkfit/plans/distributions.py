@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shrinkfit import settings
+from shrinkfit.jobs.explore import PROFILES, profile_set
 from shrinkfit.operators import profiles, report
 from shrinkfit.operators.frames import stack
 from shrinkfit.operators.ranking import top
 from shrinkfit.operators.sketches import approx_percentiles
 from shrinkfit.operators.splits import outer_sets
 from shrinkfit.plans import sql_parts as sql
-from shrinkfit.plans.folders import output_folder
+from shrinkfit.plans.folders import missing_catalogue, output_folder, rating_sets, saved_sets
 from shrinkfit.sources.saved import save_table
 from shrinkfit.sources.tables import RATING_COLUMNS, history, movies
 
@@ -23,8 +26,8 @@ _DEVIATION = "avg(rating) - (SELECT avg(rating) FROM history)"
 _ORDINARY = "HAVING count(*) < 250"
 
 
-def _histogram_sql(value: str, key: str, bins: int = 30, having: str = "") -> str:
-    return sql.histogram(f"SELECT CAST({value} AS DOUBLE) AS x FROM history GROUP BY {key} {having}", bins)
+def _histogram_sql(value: str, key: str, bins: int = 30, having: str = "", source: str = "history") -> str:
+    return sql.histogram(f"SELECT CAST({value} AS DOUBLE) AS x FROM {source} GROUP BY {key} {having}", bins)
 
 
 def _labelled_sql(label: str, **selects: str) -> str:
@@ -192,7 +195,8 @@ TITLES_BY_SPARSITY_SQL = f"SELECT is_sparse, count(*) AS n_titles FROM ({TITLE_R
 
 def sparsity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of titles, users and films with few ratings, which tells whether shrinkage can help."""
-    return report.sparsity(report.SetTotals(outer_sets(history(spark, data_dir))), movies(spark, data_dir))
+    sets = rating_sets(spark, data_dir, outer_sets)
+    return report.sparsity(report.SetTotals(sets), missing_catalogue(sets, data_dir) or sets.catalogue())
 
 
 SPARSITY_REPORT_SQL = sql.statement(
@@ -314,3 +318,43 @@ DISTRIBUTION_REPORT_SQL = sql.statement(
         item_count=_histogram_sql("count(*)", "item_id", 30, _ORDINARY),
     ),
 )
+
+
+def profile_saved_set(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    set_name: str = "dev",
+    wanted: Sequence[str] = tuple(PROFILES),
+) -> DataFrame:
+    """Any of the histograms, top films and genre profiles for one saved set, without running the whole study."""
+    return profile_set(saved_sets(spark, data_dir, output_folder(spark, output_dir))[set_name], wanted)
+
+
+_DEV_DEVIATION = "avg(rating) - (SELECT avg(rating) FROM dev)"
+_DEV_HISTOGRAMS = _labelled_sql(
+    "profile",
+    item_effect_histogram=_histogram_sql(_DEV_DEVIATION, "item_id", 10, source="dev"),
+    user_mean_histogram=_histogram_sql("avg(rating)", "user_id", source="dev"),
+    user_activity_histogram=_histogram_sql("count(*)", "user_id", 50, _ORDINARY, source="dev"),
+)
+PROFILE_SAVED_SET_SQL = sql.statement(
+    sql.RATED,
+    sql.sets(),
+    f"""
+    SELECT profile, bin AS position, label, item_id, lo, hi, n, n_items, n / n_items AS rate, value FROM (
+        ({_DEV_HISTOGRAMS})
+        UNION ALL BY NAME (
+            SELECT 'top_items_by_effect' AS profile, item_id, title AS label, count(*) AS n, {_DEV_DEVIATION} AS value,
+                row_number() OVER (ORDER BY round({_DEV_DEVIATION}, 9) DESC, item_id) AS bin
+            FROM dev GROUP BY item_id, title QUALIFY bin <= 10)
+        UNION ALL BY NAME (
+            SELECT 'genre_combination_counts' AS profile, genres AS label, count(*) AS n,
+                row_number() OVER (ORDER BY count(*), genres NULLS FIRST) AS bin
+            FROM dev GROUP BY genres)
+        UNION ALL BY NAME (
+            SELECT 'main_genre_profile' AS profile, main_genre AS label, count(*) AS n, avg(rating) AS value,
+                count(DISTINCT item_id) AS n_items,
+                row_number() OVER (ORDER BY round(avg(rating), 9), main_genre NULLS FIRST) AS bin
+            FROM dev GROUP BY main_genre))""",
+)

@@ -1,15 +1,17 @@
-"""Where named queries find text input and put their output."""
+"""Where named queries find their input and put their output."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from shrinkfit.jobs import prepare
+from shrinkfit.operators.splits import RatingSets
 from shrinkfit.session import in_parallel
-from shrinkfit.sources.saved import Versions
 from shrinkfit.sources.scratch import new_folder
-from shrinkfit.sources.tables import read_table
+from shrinkfit.sources.tables import history, movies, read_table
 from shrinkfit.sources.text import write_lines
 
 
@@ -18,6 +20,25 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or new_folder(spark, "output")
 
 
+def saved_sets(spark: SparkSession, data_dir: str, output_dir: str) -> RatingSets:
+    """The sets that either folder holds. Only if neither does is the history split and saved in ``output_dir``."""
+    return prepare.find_sets(spark, output_dir, data_dir) or prepare.prepare_sets(
+        history(spark, data_dir), movies(spark, data_dir), output_dir
+    )
+
+
+def rating_sets(
+    spark: SparkSession, data_dir: str, split: Callable[[DataFrame], RatingSets], output_dir: str | None = None
+) -> RatingSets:
+    """The sets that either folder holds, or else the history under ``split``, which isn't saved."""
+    return prepare.find_sets(spark, output_dir, data_dir) or split(history(spark, data_dir))
+
+
+def missing_catalogue(sets: RatingSets, data_dir: str) -> DataFrame | None:
+    """The folder's catalogue, unless the sets carry their own titles and genres."""
+    return None if "genres" in sets.labelled.columns else movies(sets.labelled.sparkSession, data_dir)
+
+
 def unpack_ratings(spark: SparkSession, data_dir: str) -> str:
     """Unpack the archived rating file, line for line, into a folder of text files."""
     return _unpack(spark, data_dir, "rating_lines", keep_order=False)
@@ -33,15 +54,6 @@ def unpack_archive(spark: SparkSession, data_dir: str) -> list[str]:
     return in_parallel(spark, partial(unpack_ratings, spark, data_dir), partial(unpack_movies, spark, data_dir))
 
 
-def land_ratings(spark: SparkSession, data_dir: str, path: str) -> str:
-    """Unpack the rating file into a landing folder below ``path``, unless an earlier run has, and return the folder."""
-    deliveries = Versions(spark, path)
-    if not deliveries.complete():
-        with deliveries.publish() as folder:
-            write_lines(read_table(spark, data_dir, "rating_lines"), folder)
-    return deliveries.newest()
-
-
 def _unpack(spark: SparkSession, data_dir: str, table: str, keep_order: bool) -> str:
     folder = f"{new_folder(spark, 'archive')}/{table}"
     write_lines(read_table(spark, data_dir, table), folder, keep_order)

@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shrinkfit.functions import genres
-from shrinkfit.functions.metrics import comparable
 from shrinkfit.functions.times import rated_at
 from shrinkfit.operators import profiles, report
 from shrinkfit.operators.lookup import with_movies
-from shrinkfit.operators.ranking import with_place
 from shrinkfit.operators.sketches import approx_reach
 from shrinkfit.operators.splits import outer_sets
 from shrinkfit.plans import sql_parts as sql
-from shrinkfit.plans.folders import output_folder
+from shrinkfit.plans.folders import missing_catalogue, output_folder, rating_sets
 from shrinkfit.sources.saved import save_table
 from shrinkfit.sources.tables import history, movies
 
@@ -78,8 +76,7 @@ GENRE_PREFIXES_SQL = f"SELECT item_id, genre_prefix FROM ({MAIN_GENRE_LABELS_SQL
 
 def genre_combination_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings per whole genre list, numbered from the rarest."""
-    combinations = profiles.category_profile(_items(spark, data_dir), movies(spark, data_dir), "genres")
-    return with_place(combinations.selectExpr("genres", "n_ratings AS n"), ["n", "genres"])
+    return report.genre_combinations(_items(spark, data_dir), movies(spark, data_dir))
 
 
 GENRE_COMBINATION_COUNTS_SQL = sql.statement(
@@ -92,8 +89,7 @@ GENRE_COMBINATION_COUNTS_SQL = sql.statement(
 
 def main_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each main genre's ratings, films, ratings per film and mean rating, numbered from the lowest mean."""
-    ranked = with_place(_profile(spark, data_dir).drop("avg_time_span"), [comparable("avg_rating"), "main_genre"])
-    return ranked.withColumn("place", ranked["place"].cast("int"))
+    return report.ranked_main_genres(_items(spark, data_dir), movies(spark, data_dir))
 
 
 MAIN_GENRE_PROFILE_SQL = sql.statement(
@@ -185,8 +181,9 @@ MAIN_GENRE_TIME_SPAN_SQL = sql.statement(
 
 def genre_trend_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save how dev's main genres' mean ratings relate to how often and how long their films are rated."""
-    dev = outer_sets(history(spark, data_dir))["dev"]
-    profile = profiles.main_genre_profile(profiles.rating_totals(dev, "item_id"), movies(spark, data_dir))
+    sets = rating_sets(spark, data_dir, outer_sets)
+    catalogue = missing_catalogue(sets, data_dir) or sets.catalogue()
+    profile = profiles.main_genre_profile(profiles.rating_totals(sets["dev"], "item_id"), catalogue)
     return save_table(report.genre_trends(profile), output_folder(spark, output_dir), "chart")
 
 

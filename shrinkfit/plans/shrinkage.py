@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shrinkfit.models import search
+from shrinkfit.models.learning_curve import learning_curve
 from shrinkfit.models.tuning import SHRUNK_ITEM_USER
 from shrinkfit.operators.ranking import mark_best
+from shrinkfit.operators.splits import outer_sets
 from shrinkfit.plans import sql_parts as sql
+from shrinkfit.plans.folders import rating_sets
 from shrinkfit.sources.tables import feed, history
 
 _GRID = "[tenths / 10 FOR tenths IN range(30, 71)]"
@@ -113,3 +116,43 @@ ITEM_GRID_STRENGTH_SQL = sql.statement(
     SELECT lam, avg(n_i / (n_i + lam)) AS avg_kept, count(*) FILTER (n_i <= lam) AS n_halved
     FROM fit_items GROUP BY lam""",
 )
+
+
+def shrinkage_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether shrinkage matters most on little data: validation errors after training on 1% to 100% of dev."""
+    sets = rating_sets(spark, data_dir, outer_sets)
+    return learning_curve(sets["dev"], sets["validation"])
+
+
+SHRINKAGE_LEARNING_CURVE_SQL = sql.statement(
+    sql.RATED,
+    sql.sets(),
+    """
+    percents AS (SELECT unnest([1, 2, 5, 10, 20, 50, 100]) AS pct),
+    fits AS (SELECT pct, unnest(CAST([0, 4.6] AS DOUBLE[])) AS lam FROM percents),
+    queue AS (
+        SELECT *, count(*) OVER () AS n_dev, row_number() OVER (
+            ORDER BY md5(concat_ws('|', 3, user_id, item_id, ts, CAST(2 * rating AS INTEGER)))) AS place
+        FROM dev),
+    samples AS (
+        SELECT *, avg(rating) OVER (PARTITION BY pct) AS mu FROM queue, fits WHERE place <= (pct * n_dev + 99) // 100),
+    items AS (
+        SELECT pct, lam, item_id, count(*) AS n_i, sum(rating - mu) / (n_i + lam) AS b_i
+        FROM samples GROUP BY 1, 2, 3),
+    users AS (
+        SELECT pct, lam, user_id, count(*) AS n_u, sum(rating - mu - b_i) / (n_u + lam) AS b_u
+        FROM samples JOIN items USING (pct, lam, item_id) GROUP BY 1, 2, 3),
+    errors AS (
+        SELECT pct, lam, n_i + n_u IS NULL AS cold, rating - mu - coalesce(b_i, 0) - coalesce(b_u, 0) AS error
+        FROM (SELECT * FROM validation, fits) LEFT JOIN (SELECT DISTINCT pct, mu FROM samples) USING (pct)
+        LEFT JOIN items USING (pct, lam, item_id) LEFT JOIN users USING (pct, lam, user_id))""",
+    f"""
+    SELECT pct, (SELECT count(*) FROM samples WHERE pct = percents.pct AND lam = 0) AS n_train,
+        (SELECT avg(CAST(n_i < 5 AS INTEGER)) FROM items WHERE pct = percents.pct) AS sparse_item_share,
+        (SELECT avg(CAST(n_u < 20 AS INTEGER)) FROM users WHERE pct = percents.pct) AS sparse_user_share,
+        (SELECT count(*) FROM validation) AS n,
+        (SELECT count(*) FROM errors WHERE pct = percents.pct AND lam = 0 AND cold) AS n_cold,
+        (SELECT {sql.root_mean_square("error")} FROM errors WHERE pct = percents.pct AND lam = 0) AS rmse_plain,
+        (SELECT {sql.root_mean_square("error")} FROM errors WHERE pct = percents.pct AND lam > 0) AS rmse_shrunk
+    FROM percents""",
+)

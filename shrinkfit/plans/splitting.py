@@ -10,8 +10,8 @@ from shrinkfit.operators.frames import stack
 from shrinkfit.operators.lookup import anti_join
 from shrinkfit.operators.report import SetTotals, describe_sets
 from shrinkfit.plans import sql_parts as sql
-from shrinkfit.plans.folders import output_folder, unpack_archive
-from shrinkfit.sources.tables import RATING_COLUMNS, feed, history, movies
+from shrinkfit.plans.folders import output_folder, saved_sets, unpack_archive
+from shrinkfit.sources.tables import RATING_COLUMNS, feed, history
 
 _COLUMNS = "user_id, item_id, rating, ts"
 _IS_KNOWN = "(user_id IN (SELECT user_id FROM history) AND item_id IN (SELECT item_id FROM history))"
@@ -101,7 +101,7 @@ PREPARE_DATASETS_SQL = sql.statement(
 
 def reload_saved_sets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Describe the history's five saved sets, preparing them first only if no complete copy exists."""
-    return describe_sets(SetTotals(_saved_sets(spark, data_dir, output_dir)))
+    return describe_sets(SetTotals(saved_sets(spark, data_dir, output_folder(spark, output_dir))))
 
 
 _SET_TABLES = {"full": "history", "dev": "dev", "validation": "validation", "train": "train", "test": "test"}
@@ -121,7 +121,7 @@ RELOAD_SAVED_SETS_SQL = sql.statement(
 
 def saved_test_set(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The saved test set alone, which reads none of the other sets' files."""
-    return _saved_sets(spark, data_dir, output_dir)["test"]
+    return saved_sets(spark, data_dir, output_folder(spark, output_dir))["test"]
 
 
 SAVED_TEST_SET_SQL = sql.statement(sql.RATED, sql.sets(), f"SELECT {_COLUMNS}, title, genres FROM test")
@@ -142,10 +142,3 @@ SPLIT_SIZES_SQL = f"""
 def active_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings of users with at least 20 films and films with at least 5 users, both limits holding at once."""
     return core.active_core(history(spark, data_dir))
-
-
-def _saved_sets(spark: SparkSession, data_dir: str, output_dir: str | None) -> splits.RatingSets:
-    folder = output_folder(spark, output_dir)
-    return prepare.load_or_prepare(
-        spark, folder, lambda: prepare.prepare_sets(history(spark, data_dir), movies(spark, data_dir), folder)
-    )

@@ -1,19 +1,23 @@
 """The streaming jobs, each run until it has caught up with its input.
 
-Given the same ``output_dir`` again, a query processes only the files that have landed since.
+Given the same ``output_dir`` again, a query processes only the files that have landed since. A model is fitted
+and saved by the first run, and later runs load it and need neither the history nor the catalogue.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shrinkfit.models.effects import fit, fit_with_genres
+from shrinkfit.models.effects import EffectsModel, fit, fit_with_genres
+from shrinkfit.models.storage import load_or_fit
 from shrinkfit.operators.parsing import parse_movies
 from shrinkfit.plans import sql_parts as sql
-from shrinkfit.plans.folders import land_ratings, output_folder
+from shrinkfit.plans.folders import output_folder
 from shrinkfit.sources.tables import history, movies, read_table, table_path
 from shrinkfit.streaming import ingest, profiles, scoring
-from shrinkfit.streaming.job import read_feed, read_landed_lines
+from shrinkfit.streaming.job import StreamJob, land_lines, read_feed, read_landed_lines
 from shrinkfit.streaming.online import online_model
 
 _ARRIVAL_DAY = "(DATE '1970-01-01' + CAST(floor(epoch_us(received_at) / 86400000000) AS INTEGER))"
@@ -23,10 +27,25 @@ def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed(spark, table_path(data_dir, "rating_feed"))
 
 
+def _with_frozen_model(
+    job: Callable[[DataFrame, EffectsModel, str], StreamJob],
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    with_genres: bool,
+) -> DataFrame:
+    def first_fit() -> EffectsModel:
+        ratings = history(spark, data_dir)
+        return fit_with_genres(ratings, movies(spark, data_dir)) if with_genres else fit(ratings)
+
+    folder = output_folder(spark, output_dir)
+    return job(_feed_stream(spark, data_dir), load_or_fit(spark, f"{folder}/model", first_fit), folder).catch_up()
+
+
 def stream_ingest_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the archive's rating file, and append each valid line to the joined table exactly once."""
     folder = output_folder(spark, output_dir)
-    landed = read_landed_lines(spark, land_ratings(spark, data_dir, f"{folder}/landing"))
+    landed = read_landed_lines(spark, land_lines(spark, table_path(data_dir, "rating_lines"), f"{folder}/landing"))
     return ingest.joined_ratings(landed, parse_movies(read_table(spark, data_dir, "movie_lines")), folder).catch_up()
 
 
@@ -80,8 +99,7 @@ STREAM_GENRE_WEEKS_SQL = sql.statement(
 
 def stream_user_effects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """User effects updated against frozen item effects, so that new users get personal predictions without a refit."""
-    model = fit(history(spark, data_dir))
-    return scoring.user_effects(_feed_stream(spark, data_dir), model, output_folder(spark, output_dir)).catch_up()
+    return _with_frozen_model(scoring.user_effects, spark, data_dir, output_dir, with_genres=False)
 
 
 STREAM_USER_EFFECTS_SQL = sql.statement(
@@ -97,8 +115,7 @@ STREAM_USER_EFFECTS_SQL = sql.statement(
 
 def stream_score_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A log of the item, user and genre model's prediction and error for every delivery."""
-    model = fit_with_genres(history(spark, data_dir), movies(spark, data_dir))
-    return scoring.prediction_log(_feed_stream(spark, data_dir), model, output_folder(spark, output_dir)).catch_up()
+    return _with_frozen_model(scoring.prediction_log, spark, data_dir, output_dir, with_genres=True)
 
 
 STREAM_SCORE_FEED_SQL = sql.statement(
@@ -114,8 +131,7 @@ STREAM_SCORE_FEED_SQL = sql.statement(
 
 def stream_daily_rmse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The deployed item and user model's error and cold-start load per day of rating."""
-    model = fit(history(spark, data_dir))
-    return scoring.daily_errors(_feed_stream(spark, data_dir), model, output_folder(spark, output_dir)).catch_up()
+    return _with_frozen_model(scoring.daily_errors, spark, data_dir, output_dir, with_genres=False)
 
 
 STREAM_DAILY_RMSE_SQL = sql.statement(
@@ -131,5 +147,4 @@ STREAM_DAILY_RMSE_SQL = sql.statement(
 
 def stream_online_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep learning item, user and genre effects from the feed, predicting each rating before learning from it."""
-    model = fit_with_genres(history(spark, data_dir), movies(spark, data_dir))
-    return online_model(_feed_stream(spark, data_dir), model, output_folder(spark, output_dir)).catch_up()
+    return _with_frozen_model(online_model, spark, data_dir, output_dir, with_genres=True)

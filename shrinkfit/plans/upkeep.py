@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shrinkfit.jobs import merge
 from shrinkfit.jobs.incremental import HISTORY_BATCH, IncrementalItemModel
+from shrinkfit.jobs.promotion import Promotions
 from shrinkfit.operators import parsing
 from shrinkfit.operators.current import current_ratings
 from shrinkfit.plans import sql_parts as sql
 from shrinkfit.plans.folders import output_folder
 from shrinkfit.sources.saved import save_table
-from shrinkfit.sources.tables import feed, history, movies, read_table
+from shrinkfit.sources.tables import feed, history, movies, read_table, table_path
 
 
 def merge_rating_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -59,9 +60,9 @@ MERGE_CATALOGUE_SQL = sql.statement(
 def incremental_item_effects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The shrunk item model, started from the history and brought up to date with the feed batch by batch."""
     model = IncrementalItemModel(spark, output_folder(spark, output_dir))
-    model.add(history(spark, data_dir), HISTORY_BATCH)
-    model.catch_up(feed(spark, data_dir))
-    return model.effects()
+    if not model.totals.exists():
+        model.add(history(spark, data_dir), HISTORY_BATCH)
+    return model.catch_up(table_path(data_dir, "rating_feed"))
 
 
 INCREMENTAL_ITEM_EFFECTS_SQL = sql.statement(
@@ -71,3 +72,9 @@ INCREMENTAL_ITEM_EFFECTS_SQL = sql.statement(
     SELECT item_id, count(*) AS n_i, count(feed_id) AS n_new, mu, sum(rating - mu) / (count(*) + 1.6) AS b_i
     FROM (SELECT *, avg(rating) OVER () AS mu FROM everything) GROUP BY item_id, mu""",
 )
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Refit the item, user and genre model every week, and let it go live only if it predicts that week better."""
+    promotions = Promotions(spark, output_folder(spark, output_dir))
+    return promotions.catch_up(history(spark, data_dir), movies(spark, data_dir), feed(spark, data_dir))

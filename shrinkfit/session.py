@@ -14,11 +14,6 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams keep a state row per user and film, which must not have to fit in memory.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A rating takes about six bytes on disk, so a few megabytes are already worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     # The study generates several hundred classes, and an evicted one has to warm up all over again.

@@ -7,73 +7,101 @@ renames. Nothing is overwritten or deleted. One job at a time may write to a tab
 
 from __future__ import annotations
 
+import json
+import math
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shrinkfit.sources import files
 
 MARKER = "_COMPLETE"
+NOTE = "_note.json"
+# Versions lie on shelves of this many numbers, so that finding the newest needn't list them all.
+SHELF_VERSIONS = 32
+# A log rewrites its parts of less than this size into one whenever it has this many of them.
+SMALL_PART_BYTES = 128 * 2**20
+MAX_SMALL_PARTS = 32
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, order=True)
 class Version:
-    """One complete write: the whole table, or only the rows that it adds or changes."""
+    """One complete write."""
 
     number: int
-    whole: bool
     folder: str
 
 
 class Versions:
-    """The numbered, write-once folders below one path."""
+    """The numbered, write-once folders below one path. A number that is written twice counts once."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def complete(self, before: int | None = None) -> list[Version]:
-        """The finished versions, or those below a number, oldest first. A number written twice counts once."""
-        found = {}
-        for marker in files.find(self.spark, f"{self.path}/*/{MARKER}"):
-            folder = marker.removesuffix(f"/{MARKER}")
-            number, kind, _ = folder.rpartition("/")[2].split("-")
-            found[int(number)] = Version(int(number), kind == "whole", folder)
-        return [found[number] for number in sorted(found) if before is None or number < before]
-
-    def newest(self) -> str:
-        """The folder of the newest finished version."""
-        versions = self.complete()
-        if not versions:
+    def latest(self, before: int | None = None) -> Version | None:
+        """The newest finished version, or the newest below a number."""
+        limit = math.inf if before is None else before
+        for shelf in reversed(files.find(self.spark, f"{self.path}/from-{'[0-9]' * 10}")):
+            if int(shelf[-10:]) < limit:
+                markers = files.find(self.spark, f"{shelf}/*/{MARKER}")
+                folders = (marker.removesuffix(f"/{MARKER}") for marker in markers)
+                versions = (Version(int(folder.rpartition("/")[2].partition("-")[0]), folder) for folder in folders)
+                if earlier := [version for version in versions if version.number < limit]:
+                    return max(earlier)
+        return None
+
+    def newest(self, before: int | None = None) -> str:
+        """The folder of the ``latest`` version, which must exist."""
+        if not (version := self.latest(before)):
             raise FileNotFoundError(f"nothing complete is saved in {self.path}")
-        return versions[-1].folder
+        return version.folder
 
-    def next_number(self) -> int:
-        """The number after the newest finished version's."""
-        return max((version.number + 1 for version in self.complete()), default=0)
+    def next_number(self, before: int | None = None) -> int:
+        """The number after that of the ``latest`` version."""
+        return version.number + 1 if (version := self.latest(before)) else 0
+
+    def has(self, number: int) -> bool:
+        """Whether a version of this number is finished."""
+        return self.next_number(before=number + 1) == number + 1
+
+    def note(self, before: int | None = None) -> Any:
+        """What was noted with the ``latest`` version. None without one."""
+        version = self.latest(before)
+        return version and json.loads(files.read_text(self.spark, f"{version.folder}/{NOTE}"))
 
     @contextmanager
-    def publish(self, number: int | None = None, whole: bool = True) -> Iterator[str]:
-        """Yield a new folder, and mark it complete if the block ends without an error."""
+    def publish(self, number: int | None = None, note: Any = None) -> Iterator[str]:
+        """Yield a new folder, and mark it complete if the block ends without an error.
+
+        ``note`` is saved with it as JSON, as it stands at the end of the block.
+        """
         number = self.next_number() if number is None else number
-        folder = f"{self.path}/{number:08d}-{'whole' if whole else 'part'}-{uuid.uuid4().hex}"
+        folder = f"{self.path}/from-{number - number % SHELF_VERSIONS:010d}/{number:010d}-{uuid.uuid4().hex}"
         yield folder
+        if note is not None:
+            files.write_text(self.spark, f"{folder}/{NOTE}", json.dumps(note))
         files.touch(self.spark, f"{folder}/{MARKER}")
 
 
 def read_checked(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read Parquet that an earlier run saved, and refuse it unless its columns are exactly ``schema``."""
-    rows = spark.read.schema(schema).parquet(folder)
-    if rows.inputFiles():
+    try:
         stored = spark.read.parquet(folder).schema.simpleString()
-        expected = StructType.fromDDL(schema).simpleString()
-        if stored != expected:
+    except AnalysisException as error:
+        # A partitioned table without rows has no file to tell its columns.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+    else:
+        if stored != (expected := StructType.fromDDL(schema).simpleString()):
             raise ValueError(f"{folder} holds {stored}, not {expected}")
-    return rows
+    return spark.read.schema(schema).parquet(folder)
 
 
 class VersionedTable:
@@ -86,14 +114,15 @@ class VersionedTable:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.versions.complete())
+        return self.versions.latest() is not None
 
-    def _read(self, versions: Sequence[Version]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(version.folder for version in versions))
+    def _part(self, folder: str) -> str:
+        """A version's folder relative to the table, so that the table can be moved."""
+        return "/".join(folder.split("/")[-2:])
 
-    def _write(self, rows: DataFrame, number: int | None, whole: bool) -> None:
-        with self.versions.publish(number, whole) as folder:
-            rows.select(*self.schema.names).write.parquet(folder)
+    def _read(self, parts: Iterable[str], schema: StructType | None = None) -> DataFrame:
+        folders = (f"{self.versions.path}/{part}" for part in parts)
+        return self.spark.read.schema(schema or self.schema).parquet(*folders)
 
 
 class SnapshotTable(VersionedTable):
@@ -101,11 +130,13 @@ class SnapshotTable(VersionedTable):
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's content."""
-        self._write(rows, None, whole=True)
+        with self.versions.publish() as folder:
+            rows.select(*self.schema.names).write.parquet(folder)
 
     def load(self) -> DataFrame:
         """The current content, which is empty before the first write."""
-        return self._read(self.versions.complete()[-1:])
+        version = self.versions.latest()
+        return self._read([self._part(version.folder)] if version else [])
 
 
 def save_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -121,12 +152,19 @@ def load_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 class LogTable(VersionedTable):
-    """A table that grows by numbered batches. A batch that is written again counts once."""
+    """A table that grows by batches of rising numbers. Each version notes the parts that hold all rows so far."""
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        """Add one batch's rows."""
-        self._write(rows, batch, whole=False)
+        """Add one batch's rows. A batch that is written again counts once."""
+        sizes, rows = self.versions.note(before=batch) or {}, rows.select(*self.schema.names)
+        small = [part for part, n_bytes in sizes.items() if n_bytes < SMALL_PART_BYTES]
+        if len(small) >= MAX_SMALL_PARTS:
+            rows = rows.unionByName(self._read(small).hint("rebalance"))
+            sizes = {part: n_bytes for part, n_bytes in sizes.items() if part not in small}
+        with self.versions.publish(batch, note=sizes) as folder:
+            rows.write.parquet(folder)
+            sizes[self._part(folder)] = files.size(self.spark, folder)
 
     def load(self) -> DataFrame:
         """The rows of all batches."""
-        return self._read(self.versions.complete())
+        return self._read(self.versions.note() or {})

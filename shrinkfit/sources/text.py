@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TEXT_SCHEMA = "line STRING"
@@ -32,7 +32,10 @@ def write_lines(lines: DataFrame, path: str, keep_order: bool = False) -> None:
     """
     if keep_order:
         lines = lines.repartitionByRange("line_no").sortWithinPartitions("line_no")
-    # Readers drop one byte order mark at the start of a file, so a line that owns one needs a spare.
     opens_file = F.expr("monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33)")
-    spare_mark = F.when(opens_file & F.col("line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
-    lines.select(F.concat_ws("", spare_mark, "line")).write.text(path, lineSep=LINE_END)
+    lines.select(with_spare_mark(opens_file)).write.text(path, lineSep=LINE_END)
+
+
+def with_spare_mark(opens_file: Column) -> Column:
+    """The ``line`` to write. Readers drop one byte order mark at the start of a file, so one there needs a spare."""
+    return F.concat_ws("", F.when(opens_file & F.col("line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK), "line")

@@ -10,14 +10,23 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from shrinkfit.session import overriding
 from shrinkfit.sources import files
-from shrinkfit.sources.tables import FEED_SCHEMA
-from shrinkfit.sources.text import LINE_END, TEXT_SCHEMA
+from shrinkfit.sources.tables import FEED_SCHEMA, LINE_SCHEMA
+from shrinkfit.sources.text import LINE_END, TEXT_SCHEMA, with_spare_mark
 
 # A backlog is worked off in micro-batches of at most this many files.
 FILES_PER_BATCH = 4096
+# Some streams keep a state row per user and film, which must not have to fit in memory.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -31,16 +40,18 @@ class StreamJob:
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived since the last run, stop, and return the result."""
-        self._writer().trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
         return self.result()
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep running, and look for new input at every ``interval``."""
-        return self._writer().trigger(processingTime=interval).start()
+        return self._start(processingTime=interval)
 
-    def _writer(self) -> DataStreamWriter:
-        writer = self.stream.writeStream.outputMode("update").foreachBatch(self.handle)
-        return writer.option("checkpointLocation", f"{self.output_dir}/checkpoint")
+    def _start(self, **trigger: bool | str) -> StreamingQuery:
+        writer = self.stream.writeStream.outputMode("update").foreachBatch(self.handle).trigger(**trigger)
+        # A stream copies the session's settings when it starts.
+        with overriding(self.stream.sparkSession, STATE_ON_DISK):
+            return writer.option("checkpointLocation", f"{self.output_dir}/checkpoint").start()
 
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -54,8 +65,19 @@ def read_landed_lines(spark: SparkSession, path: str, files_per_batch: int = FIL
     return text.selectExpr("_metadata.file_name AS file", "line")
 
 
+def land_lines(spark: SparkSession, path: str, output_dir: str) -> str:
+    """Unpack each new file of a table of lines, exactly once, as text into a landing folder, and return that folder."""
+    lines = _reader(spark, LINE_SCHEMA, FILES_PER_BATCH).parquet(_source_pattern(spark, path))
+    # A stream can't tell which line will open a file. A line with a mark is invalid with or without a spare.
+    writer = lines.select(with_spare_mark(F.lit(True))).writeStream.format("text").trigger(availableNow=True)
+    landing = f"{output_dir}/lines"
+    writer.start(landing, lineSep=LINE_END, checkpointLocation=f"{output_dir}/checkpoint").awaitTermination()
+    return landing
+
+
 def _reader(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark would skip a file that lands with a time stamp a week older than the newest one's.
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="100000d")
 
 
 def _source_pattern(spark: SparkSession, path: str) -> str:

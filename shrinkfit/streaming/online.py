@@ -1,10 +1,12 @@
 """An effects model that keeps learning from the feed, and is tested on each rating before it learns from it.
 
 Each effect stays a shrunken mean: the history's residual sum and count, plus those of the ratings
-received since. A rating is predicted from the earlier micro-batches and from the earlier hours of
-its own, so a long backlog is learned from as finely as a live feed. An effect depends only on the
-effects before it, so running sums per key and hour give all predictions without a loop over time.
-The mean rating stays that of the history.
+received since. A rating is predicted from all that were received in earlier hours, however the feed is cut into
+micro-batches: a key's sums for its latest hour are kept apart until a later hour comes. The clock never runs
+backward, so a rating that lands after one from a later hour was processed counts as received in that hour.
+
+An effect depends only on the effects before it, so running sums per key and hour give all predictions without
+a loop over time. The mean rating stays that of the history.
 """
 
 from __future__ import annotations
@@ -19,15 +21,16 @@ from shrinkfit.models.effects import EffectsModel, Term
 from shrinkfit.operators.lookup import LookupTable, lookup
 from shrinkfit.operators.upsert import KeyedTable
 from shrinkfit.session import in_parallel
-from shrinkfit.sources.saved import LogTable
-from shrinkfit.sources.scratch import checkpoint
+from shrinkfit.sources.saved import LogTable, Versions
+from shrinkfit.sources.scratch import checkpoint_with_totals
 from shrinkfit.sources.tables import complete_ratings
 from shrinkfit.streaming.job import StreamJob
 
-# Within a micro-batch, the model moves on after each period of arrival of this many seconds.
+# The model moves on after each period of arrival of this many seconds.
 PERIOD_SECONDS = 3600
 
-_ADD_UP = {"n": "sum(n)", "total": "sum(total)"}
+# What is kept per key: the count and residual sum of its latest period, and those of all periods before that.
+_STATE = ("0L AS period", "0L AS n", "0D AS total", "0L AS earlier_n", "0D AS earlier_total")
 _LOG_SCHEMA = (
     "feed_id BIGINT, user_id BIGINT, item_id BIGINT, rating DOUBLE, frozen_pred DOUBLE, pred DOUBLE, residual DOUBLE"
 )
@@ -40,49 +43,57 @@ def online_model(feed: DataFrame, model: EffectsModel, output_dir: str, period:
     """
     spark = feed.sparkSession
     log = LogTable(spark, f"{output_dir}/predictions", _LOG_SCHEMA)
+    clock = Versions(spark, f"{output_dir}/clock")
     learned = {
         term: KeyedTable(
             spark,
             f"{output_dir}/{term.effect}",
-            model.table(term).rows.selectExpr(term.key, "0L AS n", "0D AS total").schema,
+            model.table(term).rows.selectExpr(term.key, *_STATE).schema,
             [term.key],
         )
         for term in model.terms
     }
 
     def handle(ratings: DataFrame, batch: int) -> None:
-        frozen = model.narrowed_to(ratings)
-        rows = checkpoint(
-            frozen.predict(ratings, fallback=True).selectExpr(
+        frozen, now = model.narrowed_to(ratings), (clock.note(before=batch) or {}).get("period")
+        rows, latest = checkpoint_with_totals(
+            frozen.predict(ratings, fallback=True).select(
                 *dict.fromkeys(["feed_id", "user_id", "item_id", "rating", *(term.key for term in model.terms)]),
-                "pred AS frozen_pred",
-                f"floor(unix_seconds(received_at) / {period}) AS period",
-                f"rating - {double(model.mu)} AS residual",
-            )
+                F.expr("pred AS frozen_pred"),
+                F.greatest(F.floor(F.unix_seconds("received_at") / period), F.lit(now)).alias("period"),
+                F.expr(f"rating - {double(model.mu)} AS residual"),
+            ),
+            period="max(period)",
         )
+        if latest["period"] is None:
+            return
         saves = []
         for term in model.terms:
-            per_period = rows.groupBy(term.key, "period")
-            lessons = checkpoint(per_period.agg(F.expr("count(*) AS n"), F.expr("sum(residual) AS total")))
-            effects = _effects_by_period(frozen, term, learned[term].rows_for(lessons, before=batch), lessons)
-            rows = lookup(rows, effects).withColumn("residual", F.expr(f"residual - {term.effect}"))
-            saves.append(partial(learned[term].accumulate, lessons.drop("period"), batch, **_ADD_UP))
+            sums = _sums_by_period(frozen, term, learned[term].rows_for(rows, before=batch), rows)
+            rows = lookup(rows, sums.select(term.effect)).withColumn("residual", F.expr(f"residual - {term.effect}"))
+            saves.append(partial(learned[term].upsert, sums.rows.where("is_latest"), batch))
         predicted = " + ".join([double(model.mu), *(term.effect for term in model.terms)])
-        in_parallel(spark, partial(log.append, rows.withColumn("pred", F.expr(predicted)), batch), *saves)
+        with clock.publish(batch, note=latest):
+            in_parallel(spark, partial(log.append, rows.withColumn("pred", F.expr(predicted)), batch), *saves)
 
     return StreamJob(complete_ratings(feed), handle, log.load, output_dir)
 
 
-def _effects_by_period(model: EffectsModel, term: Term, learned: DataFrame, lessons: DataFrame) -> LookupTable:
-    """Each key's effect at the start of each period in which it is rated. A key has one row per period at most."""
-    earlier = Window.partitionBy(term.key).orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
-    # What earlier micro-batches taught has a null period, and so comes first.
-    running = lessons.unionByName(learned, allowMissingColumns=True).select(
-        term.key, "period", F.sum("n").over(earlier).alias("n"), F.sum("total").over(earlier).alias("total")
+def _sums_by_period(model: EffectsModel, term: Term, learned: DataFrame, rows: DataFrame) -> LookupTable:
+    """Each key's state, and its effect at the start, for each period in which it is rated."""
+    # What a key learned before its latest period has a null period, and so comes first.
+    stored = learned.selectExpr(term.key, "stack(2, period, n, total, NULL, earlier_n, earlier_total)")
+    lessons = rows.selectExpr(term.key, "period", "1L AS n", "residual AS total").union(stored)
+    in_time = Window.partitionBy(term.key).orderBy("period")
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    running = (
+        lessons.groupBy(term.key, "period")
+        .agg(F.expr("sum(n) AS n"), F.expr("sum(total) AS total"))
+        .withColumns({f"earlier_{name}": F.sum(name).over(earlier) for name in ("n", "total")})
+        .withColumn("is_latest", F.lead("period").over(in_time).isNull())
     )
     with_history = lookup(running.where("period IS NOT NULL"), model.table(term).select(term.count, term.effect))
     weight = f"({term.count} + {double(model.lam)})"
-    effects = with_history.fillna(0, ["n", "total", term.count, term.effect]).selectExpr(
-        term.key, "period", f"coalesce(try_divide({term.effect} * {weight} + total, {weight} + n), 0) AS {term.effect}"
-    )
-    return LookupTable.store(effects, term.key, "period")
+    effect = f"coalesce(try_divide({term.effect} * {weight} + earlier_total, {weight} + earlier_n), 0)"
+    known = with_history.fillna(0, ["earlier_n", "earlier_total", term.count, term.effect])
+    return LookupTable.store(known.withColumn(term.effect, F.expr(effect)), term.key, "period")

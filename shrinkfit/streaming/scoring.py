@@ -1,6 +1,6 @@
 """Streams that put a fitted model to work on arriving ratings. The model itself stays as it is.
 
-Restart a job with the model it was started with, for instance from ``models.storage.load_model``.
+Restart a job with the model it was started with, for instance from ``models.storage.load_or_fit``.
 """
 
 from __future__ import annotations

@@ -27,6 +27,14 @@ def fit(rows, lam: float = 4.6):
     return mu, items, users
 
 
+def predictor(rows, genres: dict, lam: float = 4.6):
+    """A function from user and item to the mean and the item, user and genre effects, which are 0 where missing."""
+    mu, items, users = fit(rows, lam)
+    left = ((genres.get(item), rating - mu - items[item] - users[user]) for user, item, rating, _ in rows)
+    lists = shrunken_means(left, lam)
+    return lambda user, item: (mu, items.get(item, 0), users.get(user, 0), lists.get(genres.get(item), 0))
+
+
 def residuals(train, holdout, lam: float = 4.6) -> list[tuple]:
     """(user, item, residual) for each held-out row with a known user and item."""
     mu, items, users = fit(train, lam)
@@ -38,18 +46,18 @@ def root_mean_square(errors) -> float:
     return math.sqrt(np.mean(np.square(list(errors))))
 
 
+def ticket(row, seed: int) -> str:
+    user, item, rating, ts = row
+    return hashlib.md5(f"{seed}|{user}|{item}|{ts}|{int(2 * rating)}".encode()).hexdigest()
+
+
 def draw(rows, seed: int, share: str = "0.1") -> list[tuple]:
     """Each row with its stratum and whether it is drawn."""
     cuts = set(np.quantile([row[2] for row in rows], [0, 0.25, 0.5, 0.75, 1]).tolist())
-
-    def ticket(row):
-        user, item, rating, ts = row
-        return hashlib.md5(f"{seed}|{user}|{item}|{ts}|{int(2 * rating)}".encode()).hexdigest()
-
     return [
         (*row, stratum, place < len(members) * Fraction(share))
         for stratum, members in group((max(1, sum(cut < row[2] for cut in cuts)), row) for row in rows).items()
-        for place, row in enumerate(sorted(members, key=ticket))
+        for place, row in enumerate(sorted(members, key=lambda member: ticket(member, seed)))
     ]
 
 

@@ -38,6 +38,15 @@ def write_tables(folder: Path, **tables) -> str:
     return str(folder)
 
 
+def deliver(folder: Path, name: str, rows) -> Path:
+    """Add a file to a table that is a folder of files."""
+    table = folder / f"{name}.parquet"
+    table.mkdir(parents=True, exist_ok=True)
+    path = table / f"{len(list(table.iterdir()))}.parquet"
+    pq.write_table(arrow_table(rows, SCHEMAS[name]), path)
+    return path
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect(config={"threads": 2, "memory_limit": "3GB", "temp_directory": ""}) as connection:
         for name in SCHEMAS:

@@ -1,7 +1,7 @@
 """What the batch jobs leave on disk after a first run, a rerun and a stop."""
 
+import os
 import re
-from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,12 +11,12 @@ from shrinkfit.jobs import ingest, merge, prepare, study
 from shrinkfit.jobs.incremental import IncrementalItemModel
 from shrinkfit.jobs.results import RESULT_SCHEMA, Results
 from shrinkfit.operators.splits import RatingSets
-from shrinkfit.plans import splitting, upkeep
+from shrinkfit.plans import comparison, splitting, upkeep
 from shrinkfit.sources import files
 from shrinkfit.sources.saved import Versions, load_table, save_table
-from shrinkfit.sources.tables import MOVIE_SCHEMA, RATING_SCHEMA, feed
-from tests.odd_tables import BAD_RATING_LINES, COMPLETE_FEED, COMPLETE_RATINGS, GOOD_RATING_LINES
-from tests.support import assert_rows, frame, plan_of, rows_of, stop
+from shrinkfit.sources.tables import MOVIE_SCHEMA, RATING_SCHEMA
+from tests.odd_tables import BAD_RATING_LINES, COMPLETE_RATINGS, FEED, GOOD_RATING_LINES, RATINGS
+from tests.support import assert_matches_sql, assert_rows, deliver, frame, plan_of, rows_of, stop
 
 
 def text_file(path, lines):
@@ -120,13 +120,17 @@ def test_a_replayed_batch_of_ratings_counts_once(spark, tmp_path):
         model.add(frame(spark, [], RATING_SCHEMA), batch=1)
 
 
-def test_catching_up_adds_only_what_is_new_in_the_feed(spark, odd_dir, tmp_path):
-    model, deliveries = IncrementalItemModel(spark, str(tmp_path)), feed(spark, odd_dir)
-    model.catch_up(deliveries.where("received_at < '2024-01-15'"), n_batches=2)
+def test_feed_files_count_once_whenever_they_land(spark, odd_dir, tmp_path):
+    """The second file holds rows received before, with and after those of the first, and has an old time stamp."""
+    data, output = tmp_path / "data", str(tmp_path / "out")
+    history_file = deliver(data, "ratings", RATINGS)
+    deliver(data, "rating_feed", FEED[::2])
+    upkeep.incremental_item_effects(spark, str(data), output)
+    history_file.write_text("no longer readable")
+    os.utime(deliver(data, "rating_feed", FEED[1::2]), (1, 1))
     for _ in range(2):
-        model.catch_up(deliveries, n_batches=2)
-    assert len(model.totals.versions.complete()) == 4
-    assert_rows(model.effects().select("item_id", "n_new"), Counter(row[2] for row in COMPLETE_FEED).items())
+        model = upkeep.incremental_item_effects(spark, str(data), output)
+        assert_matches_sql(model, odd_dir, upkeep.INCREMENTAL_ITEM_EFFECTS_SQL)
 
 
 def test_the_study_saves_everything_and_resumes_without_the_archive(spark, tmp_path, monkeypatch, capsys):
@@ -145,7 +149,16 @@ def test_the_study_saves_everything_and_resumes_without_the_archive(spark, tmp_p
     report = {folder.name: load_table(spark, str(folder)) for folder in (tmp_path / "out" / "report").iterdir()}
     assert len(report) == 10 and {"distributions", "sparsity", "main_genres", "genre_trends"} <= set(report)
     assert not any(table.isEmpty() for table in report.values())
-    assert len(Versions(spark, prepare.sets_path(output)).complete()) == 1
+
+    requests = deliver(tmp_path, "score_requests", [(1, 20, 1), (2, 777, 1)])
+    cli.main(["score", "--output", output, "--requests", str(requests)])
+    assert_rows(load_table(spark, f"{output}/predictions").selectExpr("request_id", "pred > 0"), [(1, True), (2, None)])
+    cli.main(["profile", "--output", output, "--set", "test", "--only", "top_items_by_effect"])
+    assert load_table(spark, f"{output}/profiles/test").count() == 10
+
+    results = rows_of(Results(spark, output).load())
+    assert_rows(comparison.run_full_analysis(spark, str(tmp_path / "no such folder"), output), results)
+    assert Versions(spark, prepare.sets_path(output)).next_number() == 1
 
 
 def test_the_command_line_lists_and_saves_queries(spark, odd_dir, tmp_path, capsys):

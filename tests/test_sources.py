@@ -37,16 +37,39 @@ def test_a_replayed_batch_is_logged_once(spark, tmp_path):
     assert rows_of(log.load()) == [("same", 0), ("same", 1)]
 
 
-def test_totals_survive_replays_and_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(upsert, "MAX_CHANGE_SETS", 2)
+def test_a_long_log_stays_in_few_parts_and_its_versions_on_shelves(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(saved, "MAX_SMALL_PARTS", 3)
+    monkeypatch.setattr(saved, "SHELF_VERSIONS", 4)
+    log, batches = saved.LogTable(spark, str(tmp_path), SCHEMA), [0, 1, 2, 3, 3, 4, 13, 14]
+    for batch in batches:
+        log.append(frame(spark, [("row", batch)], SCHEMA), batch)
+        assert len(log.versions.note()) <= 3
+    assert_rows(log.load(), {("row", batch) for batch in batches})
+    assert [log.versions.latest(before).number for before in (None, 14, 13, 4)] == [14, 13, 4, 3]
+
+
+def test_totals_survive_replays_compaction_and_growth(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert, "BUCKET_ROWS", 2)
+    monkeypatch.setattr(upsert, "MAX_GROWTH", 2)
     table = upsert.KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
-    for batch in (0, 0, 1, 2, 3, 3, 4):
+    for batch in (0, 0, 1, 2, 2, 3, 4):
         table.accumulate(frame(spark, [(None, 1), (f"only {batch}", 1)], SCHEMA), batch, n="sum(n)")
-    assert [version.whole for version in table.versions.complete()] == [True, False, False, True, False]
+    assert [len(table.versions.note(before)) for before in (1, None)] == [1, 3]
     assert_rows(table.load(), [(None, 5), *((f"only {batch}", 1) for batch in range(5))])
     assert_rows(table.load(before=1), [(None, 1), ("only 0", 1)])
 
 
+def test_no_small_batch_reads_or_writes_much_of_a_large_table(spark, event_log, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert, "BUCKET_ROWS", 1_000)
+    table = upsert.KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.upsert(spark.range(30_000).selectExpr("string(id) AS key", "0L AS n"), batch=0)
+    for batch in range(1, 31):
+        with event_log.measured(spark) as cost:
+            table.accumulate(frame(spark, [(str(batch % 6), 1)], SCHEMA), batch, n="sum(n)")
+        assert 0 < cost["input.recordsRead"] < 1_500 and cost["output.recordsWritten"] < 7
+    assert_rows(table.load().groupBy("n").count(), [(0, 29_994), (5, 6)])
+
+
 def test_lines_come_back_unchanged_and_in_order(spark, tmp_path):
     lines = ["\ufeffmarked", "", "windows\r", '"quoted"', *(f"line {number}" for number in range(500))]
     write_lines(frame(spark, list(enumerate(lines))[::-1], LINE_SCHEMA), str(tmp_path / "text"), keep_order=True)

@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 from dataclasses import replace
 from datetime import timedelta
+from itertools import repeat
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +17,7 @@ from shrinkfit.sources.tables import FEED_SCHEMA, MOVIE_SCHEMA, history, movies
 from shrinkfit.streaming import ingest, online, profiles, scoring
 from shrinkfit.streaming.job import read_feed, read_landed_lines
 from tests import brute_force, odd_tables
-from tests.support import arrow_table, assert_matches_sql, assert_rows, frame
+from tests.support import arrow_table, assert_matches_sql, assert_rows, deliver, frame
 
 JOBS = {
     "latest_ratings": lambda feed, ratings, films, out: ingest.latest_ratings(feed, out),
@@ -76,12 +77,40 @@ def test_lines_are_appended_or_quarantined_exactly_once(spark, tmp_path, landing
     assert_rows(quarantine, [(f"{number}.dat", "not a rating") for number in range(3)])
 
 
-def test_the_archive_lands_only_once(spark, odd_dir, tmp_path):
-    streams.stream_ingest_ratings(spark, odd_dir, str(tmp_path))
-    again = streams.stream_ingest_ratings(spark, odd_dir, str(tmp_path))
+def test_each_file_of_lines_lands_exactly_once(spark, odd_dir, tmp_path):
+    data, lines = tmp_path / "data", odd_tables.TABLES["rating_lines"]
+    deliver(data, "movie_lines", odd_tables.TABLES["movie_lines"])
+    for part in (lines[::2], lines[1::2]):
+        deliver(data, "rating_lines", part)
+        streams.stream_ingest_ratings(spark, str(data), str(tmp_path / "out"))
+    again = streams.stream_ingest_ratings(spark, str(data), str(tmp_path / "out"))
     assert_matches_sql(again, odd_dir, streams.STREAM_INGEST_RATINGS_SQL)
 
 
+def resumed_without_history(spark, query, folder):
+    """Run a query on the first half of the feed, spoil its other tables, and run it again with the second half."""
+    data, in_order = folder / "data", sorted(odd_tables.FEED, key=lambda row: row[5])
+    others = [deliver(data, name, odd_tables.TABLES[name]) for name in ("ratings", "movies")]
+    deliver(data, "rating_feed", in_order[:150])
+    query(spark, str(data), str(folder / "out"))
+    for path in others:
+        path.write_text("no longer readable")
+    deliver(data, "rating_feed", in_order[150:])
+    return query(spark, str(data), str(folder / "out"))
+
+
+@pytest.mark.parametrize("name", ["stream_user_effects", "stream_score_feed", "stream_daily_rmse"])
+def test_a_restart_keeps_the_first_model(spark, odd_dir, tmp_path, name):
+    result = resumed_without_history(spark, getattr(streams, name), tmp_path)
+    assert_matches_sql(result, odd_dir, getattr(streams, f"{name.upper()}_SQL"))
+
+
+def test_state_is_kept_on_disk_in_any_session(spark, odd_dir, tmp_path):
+    streams.stream_latest_ratings(spark, odd_dir, str(tmp_path))
+    assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_ratings_that_come_too_late_are_set_aside(spark, odd_dir, tmp_path):
     streams.stream_genre_weeks(spark, odd_dir, str(tmp_path))
     late = [
@@ -104,7 +133,7 @@ def test_a_running_stream_picks_up_new_files(spark, odd_dir, tmp_path, landing,
     assert_matches_sql(job.result(), odd_dir, streams.STREAM_LATEST_RATINGS_SQL)
 
 
-def learn_hour_by_hour(lam=4.6):
+def learn_hour_by_hour(feed=odd_tables.COMPLETE_FEED, lam=4.6):
     """(feed_id, pred) from a plain loop that predicts each hour's ratings and then learns from them."""
     genres = {item: listed for item, _, listed in odd_tables.MOVIES}
     mu = brute_force.fit(odd_tables.COMPLETE_RATINGS)[0]
@@ -119,7 +148,7 @@ def learn_hour_by_hour(lam=4.6):
     for depth in range(3):
         for user, item, rating, _ in odd_tables.COMPLETE_RATINGS:
             lessons[keys(user, item)[depth]].append(rating - mu - sum(effects(keys(user, item)[:depth])))
-    hours = brute_force.group((row[5].timestamp() // 3600, row) for row in odd_tables.COMPLETE_FEED)
+    hours = brute_force.group((row[5].timestamp() // 3600, row) for row in feed)
     for hour in sorted(hours):
         for (feed_id, user, item, rating, *_), known in [(row, effects(keys(*row[1:3]))) for row in hours[hour]]:
             yield feed_id, mu + sum(known)
@@ -127,12 +156,17 @@ def learn_hour_by_hour(lam=4.6):
                 lessons[key].append(rating - mu - sum(known[:depth]))
 
 
-def test_the_online_model_predicts_before_it_learns(spark, odd_dir):
-    assert_rows(streams.stream_online_model(spark, odd_dir).select("feed_id", "pred"), learn_hour_by_hour())
+def test_the_online_model_predicts_before_it_learns_and_restarts_from_its_first_fit(spark, tmp_path):
+    result = resumed_without_history(spark, streams.stream_online_model, tmp_path)
+    assert_rows(result.select("feed_id", "pred"), learn_hour_by_hour())
+
 
+def test_online_learning_across_a_stop_cut_hours_and_late_files(spark, odd_dir, tmp_path, landing, land_feed):
+    def received(rows, minutes):
+        return [(*row[:5], odd_tables.NEW_YEAR + timedelta(minutes=n)) for row, n in zip(rows, minutes)]
 
-def test_the_online_model_carries_on_after_a_stop(spark, odd_dir, tmp_path, landing, land_feed):
+    on_time, late = received(odd_tables.COMPLETE_FEED, range(300)), odd_tables.COMPLETE_FEED[300:]
     model = fit_with_genres(history(spark, odd_dir), movies(spark, odd_dir))
     job = online.online_model(read_feed(spark, str(landing)), model, str(tmp_path / "out"))
-    by_week = brute_force.group((min(2, (row[5] - odd_tables.NEW_YEAR).days // 7), row) for row in odd_tables.FEED)
-    assert_rows(run_with_a_stop(job, land_feed, by_week).select("feed_id", "pred"), learn_hour_by_hour())
+    result = run_with_a_stop(job, land_feed, [on_time[:90], on_time[90:200], on_time[200:] + received(late, repeat(0))])
+    assert_rows(result.select("feed_id", "pred"), learn_hour_by_hour(on_time + received(late, repeat(199))))
