@@ -2,34 +2,56 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shrinkfit.functions.sql_text import double
-from shrinkfit.sources.scratch import checkpoint_with_totals
+from shrinkfit.operators.ranking import with_running_sums
+from shrinkfit.sources.scratch import checkpoint, checkpoint_with_totals
 
-# Categories are pooled into this many steps of their mean rating, which bounds what is collected.
-MEAN_STEPS = 1024
+# A place in the order of the means: the ratings up to it, the sum of their deviations, and the last mean before it.
+Cut = tuple[int, float, float]
 
 
 def category_tree(categories: DataFrame, max_depth: int = 3) -> DataFrame:
     """Add ``leaf`` and its mean rating ``pred`` to categories that have ``n_ratings`` and ``avg_rating``.
 
-    The best leaves are runs of categories in the order of their means, and a balanced tree can
-    separate any 2**max_depth such runs. So the best tree follows from the best way to cut that
-    order, where a greedy learner can miss it. Leaves are numbered from 1 by rising prediction.
+    The best leaves are runs of categories in the order of their exact means, and running sums along that
+    order give the gain of every split. Only the best split of each node is collected. A balanced tree can separate
+    any 2**max_depth runs, so the tree is grown to twice its depth and the best choice among those splits is
+    kept, which mends most of what a greedy learner misses. Leaves are numbered from 1 by rising prediction.
     """
-    categories, ends = checkpoint_with_totals(categories, low="min(avg_rating)", high="max(avg_rating)")
-    scale = (MEAN_STEPS - 1) / (ends["high"] - ends["low"]) if ends["high"] != ends["low"] else 0.0
-    step = f"floor((avg_rating - {double(ends['low'])}) * {double(scale)})"
-    pooled = categories.groupBy(F.expr(step)).agg(F.sum("n_ratings"), F.expr("sum(n_ratings * avg_rating)"))
-    steps, counts, stars = np.reshape(sorted(map(tuple, pooled.collect())), (-1, 3)).T
-
-    runs = _best_runs(counts, stars, 2**max_depth)
-    leaf = " + ".join(["1", *(f"int({step} >= {steps[run][0]:.0f})" for run in runs[1:])])
-    means = F.lit([float(stars[run].sum() / counts[run].sum()) for run in runs]).cast("array<double>")
-    return categories.withColumn("leaf", F.expr(leaf)).withColumn("pred", F.try_element_at(means, F.col("leaf")))
+    categories, totals = checkpoint_with_totals(
+        categories, n="coalesce(sum(n_ratings), 0)", mu="coalesce(sum(n_ratings * avg_rating) / sum(n_ratings), 0)"
+    )
+    means = categories.groupBy("avg_rating").agg(F.sum("n_ratings").alias("weight"))
+    deviations = f"weight * (avg_rating - {double(totals['mu'])})"
+    running = checkpoint(with_running_sums(means, ["avg_rating"], n="weight", total=deviations))
+    cuts = [(0, 0.0, -np.inf), (totals["n"], 0.0, np.inf)]
+    for _ in range(2 * max_depth):
+        if not (splits := _best_splits(running, cuts)):
+            break
+        cuts = sorted(cuts + splits)
+
+    counts, sums = np.diff([cut[:2] for cut in cuts], axis=0).T
+    runs = _best_runs(counts, sums, 2**max_depth)
+    leaf = " + ".join(["1", *(f"int(avg_rating > {double(cuts[run.start][2])})" for run in runs[1:])])
+    preds = F.lit([totals["mu"] + float(sums[run].sum() / max(counts[run].sum(), 1)) for run in runs])
+    return categories.withColumn("leaf", F.expr(leaf)).withColumn("pred", F.try_element_at(preds, F.col("leaf")))
+
+
+def _best_splits(running: DataFrame, cuts: list[Cut]) -> list[Cut]:
+    """Between each two neighbouring cuts, the place where one more explains the most, if there is any."""
+    nodes = []
+    for (start, before, _), (end, through, _) in pairwise(cuts):
+        gain = f"pow(total - {double(before)}, 2) / (n - {start}) + pow({double(through)} - total, 2) / ({end} - n)"
+        nodes.append(f"WHEN n > {start} AND n < {end} THEN named_struct('start', {start}L, 'gain', {gain})")
+    inside = running.withColumn("node", F.expr(f"CASE {' '.join(nodes)} END")).where("node IS NOT NULL")
+    best = inside.groupBy("node.start").agg(F.expr("max(struct(node.gain, n, total, avg_rating)) AS split"))
+    return [tuple(row.split[1:]) for row in best.collect()]
 
 
 def _best_runs(counts: np.ndarray, sums: np.ndarray, max_runs: int) -> list[slice]:

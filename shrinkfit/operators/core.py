@@ -1,45 +1,88 @@
-"""The active core of a rating table: users and films that all have enough of each other."""
+"""The active core of a rating table: users and films that all have enough of each other.
+
+Dropping a user can push an item under its limit and the reverse, so members are peeled off in waves until
+none falls short. The links are stored in buckets by member, and a wave reads only the buckets of those
+who leave. It rewrites only the counts that have changed. Once the waves have together rewritten as many rows
+as there are links, the dead links are dropped and the counts start afresh.
+"""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shrinkfit.operators.lookup import LookupTable, lookup, repeated_lookups
+from shrinkfit.operators.lookup import LookupTable, lookup
 from shrinkfit.settings import FEW_ITEM_RATINGS, FEW_USER_RATINGS
 from shrinkfit.sources.scratch import materialize
 
+BUCKET_LINKS = 250_000
+# Past this many the buckets grow instead. They are sorted by id, so a small wave still skips most of one.
+MAX_BUCKETS = 4_096
+
+_MEMBER = ("is_user", "id")
+
 
 def active_core(ratings: DataFrame, min_items: int = FEW_USER_RATINGS, min_users: int = FEW_ITEM_RATINGS) -> DataFrame:
-    """The ratings within the largest set in which each user has ``min_items`` and each item ``min_users``.
+    """The ratings within the largest set in which each user has ``min_items`` and each item ``min_users``."""
+    pairs = materialize(ratings.select("user_id", "item_id").distinct())
+    while True:
+        links = pairs.selectExpr("stack(2, true, user_id, item_id, false, item_id, user_id) AS (is_user, id, partner)")
+        spare = F.expr(f"count(*) - IF(is_user, {min_items}, {min_users}) AS spare")
+        members = LookupTable.store(links.groupBy(*_MEMBER).agg(spare), *_MEMBER)
+        gone, settled = _peel(links, members, 2 * pairs.count())
+        staying = members.rows.join(gone, list(_MEMBER), "left_anti")
+        left = LookupTable.store(staying, *_MEMBER, n_users="count_if(is_user)")
+        if settled:
+            return _within(ratings, left)
+        pairs = materialize(_within(pairs, left))
 
-    Dropping a user can push an item under its limit and the reverse, so members are peeled off
-    in waves until none falls short. The distinct pairs are stored once. Each wave only subtracts
-    the links of the members it drops from a table of partner counts.
+
+def _peel(links: DataFrame, members: LookupTable, n_links: int) -> tuple[DataFrame, bool]:
+    """Run waves until none is left or the links are due to be renewed. Returns who has gone, and which it was.
+
+    A member's ``spare`` is the number of partners that it can still lose.
     """
-    pairs = materialize(ratings.select("user_id", "item_id").distinct())
-    links = pairs.selectExpr("stack(2, true, user_id, item_id, false, item_id, user_id) AS (is_user, id, partner)")
-    falls_short = f"n < IF(is_user, {min_items}, {min_users})"
+    bucket = f"int(pmod(xxhash64(is_user, id), {min(math.ceil(n_links / BUCKET_LINKS), MAX_BUCKETS)}))"
 
-    def store(counts: DataFrame) -> LookupTable:
+    def store(changed: DataFrame) -> LookupTable:
         return LookupTable.store(
-            counts, "is_user", "id", n_short=f"count_if({falls_short})", n_users="count_if(is_user)"
+            changed,
+            *_MEMBER,
+            n_leaving="count_if(leaving)",
+            buckets=f"concat_ws(',', collect_set(IF(leaving, string({bucket}), NULL)))",
+            lowest="min(IF(leaving, id, NULL))",
+            highest="max(IF(leaving, id, NULL))",
         )
 
-    members = store(links.groupBy("is_user", "id").agg(F.count("*").alias("n")))
-    with repeated_lookups(links) as links_with:
-        while members.totals["n_short"]:
-            leaving = members.where(falls_short, n_rows=members.totals["n_short"])
-            cut = links_with(leaving).where("n IS NOT NULL").selectExpr("NOT is_user", "partner", "-1L")
-            counts = members.rows.where(f"NOT {falls_short}").union(cut).groupBy("is_user", "id")
-            # A partner that has already left has only negative entries, and must not come back.
-            members = store(counts.agg(F.expr("IF(max(n) > 0, sum(n), NULL) AS n")).where("n IS NOT NULL"))
+    changed = store(members.rows.where("spare < 0").withColumn("leaving", F.lit(True)))
+    if not changed.n_rows:
+        return changed.rows, True
+    # Each link knows what its partner had to spare at the start, so that no wave needs the table of all members.
+    partners = lookup(links.selectExpr("NOT is_user AS is_user", "partner AS id", "id AS owner"), members)
+    owned = partners.selectExpr("NOT is_user AS is_user", "owner AS id", "id AS partner", "spare")
+    in_buckets = owned.withColumn("bucket", F.expr(bucket)).hint("rebalance", "bucket")
+    stored = materialize(in_buckets.sortWithinPartitions("bucket", "id"), "bucket")
+
+    rewritten = 0
+    while changed.totals["n_leaving"] and rewritten < n_links:
+        leaving = changed.where("leaving", n_rows=changed.totals["n_leaving"]).select("leaving")
+        near = stored.where("bucket IN ({buckets}) AND id BETWEEN {lowest} AND {highest}".format(**changed.totals))
+        cut = lookup(near, leaving).where("leaving").selectExpr("NOT is_user", "partner", "spare", "1L")
+        counts = changed.rows.selectExpr(*_MEMBER, "spare", "0L AS lost").union(cut).groupBy(*_MEMBER)
+        falls_short = F.expr("min(spare) >= 0 AND min(spare) < sum(lost) AS leaving")
+        changed = store(counts.agg(F.expr("min(spare) - sum(lost) AS spare"), falls_short))
+        rewritten += changed.n_rows
+    return changed.rows.where("spare < 0"), not changed.totals["n_leaving"]
+
 
+def _within(rows: DataFrame, members: LookupTable) -> DataFrame:
     n_users = members.totals["n_users"]
     sides = {
         "user_id": members.where("is_user", n_rows=n_users),
         "item_id": members.where("NOT is_user", n_rows=members.n_rows - n_users),
     }
-    tables = [side.keyed_by("id").select("n").renamed(id=key, n=f"_partners_of_{key}") for key, side in sides.items()]
-    inside = lookup(ratings, *tables).where("_partners_of_user_id IS NOT NULL AND _partners_of_item_id IS NOT NULL")
-    return inside.select(*ratings.columns)
+    tables = [side.keyed_by("id").select("spare").renamed(id=key, spare=f"_spare_{key}") for key, side in sides.items()]
+    inside = lookup(rows, *tables).where("_spare_user_id IS NOT NULL AND _spare_item_id IS NOT NULL")
+    return inside.select(*rows.columns)

@@ -135,6 +135,16 @@ scored_{target} AS (
     WHERE coalesce(n_i + n_u, 0) > 0)"""
 
 
+# What the effects leave of each user's ratings of a film, and the similarity of two films by that.
+COSINES = f"""{scored("history")},
+entries AS (SELECT user_id, item_id, avg(e2) AS v FROM scored_history GROUP BY ALL),
+cosines AS (
+    SELECT a.item_id, b.item_id AS other_item_id, count(*) AS n_common,
+        sum(a.v * b.v) / sqrt(sum(a.v * a.v) * sum(b.v * b.v)) AS similarity
+    FROM entries a JOIN entries b ON a.user_id = b.user_id AND a.item_id <> b.item_id
+    GROUP BY ALL HAVING count(*) >= 5 AND least(sum(a.v * a.v), sum(b.v * b.v)) >= 1e-12)"""
+
+
 def root_mean_square(error: str) -> str:
     """The aggregate that turns errors into an RMSE."""
     return f"sqrt(avg(pow({error}, 2)))"

@@ -7,13 +7,14 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from shrinkfit.models import joint
+from shrinkfit.models import factors, joint
 from shrinkfit.models.effects import ITEM, USER
 from shrinkfit.models.factor_search import recommend_from_factors
 from shrinkfit.models.factors import fit_factors
 from shrinkfit.models.tree import category_tree
+from shrinkfit.operators.kernels import search_cells
 from shrinkfit.plans import effects, prediction, recommendation
-from shrinkfit.sources.tables import feed, history, movies
+from shrinkfit.sources.tables import RATING_SCHEMA, feed, history, movies
 from tests import brute_force
 from tests.odd_tables import COMPLETE_FEED, COMPLETE_RATINGS, MOVIES
 from tests.support import assert_rows, frame
@@ -40,12 +41,11 @@ def test_converged_effects_reach_the_minimum(spark, odd_dir):
     assert_rows(effects.converged_effects(spark, odd_dir), [(*name, *rest) for name, *rest in exact], joint.TOLERANCE)
 
 
-@pytest.mark.parametrize(("max_dense", "tolerance"), [(256, 1e-9), (0, joint.TOLERANCE)], ids=["dense", "iterative"])
-def test_genre_weights_reach_the_minimum(spark, odd_dir, monkeypatch, max_dense, tolerance):
-    monkeypatch.setattr(joint, "MAX_DENSE_GENRES", max_dense)
+def test_genre_weights_reach_the_minimum(spark, odd_dir):
     genres = {item: {entry.strip(" ") for entry in (listed or "").split("|")} - {""} for item, _, listed in MOVIES}
     exact = ridge_rows([genres.get(item, set()) for _, item, *_ in COMPLETE_RATINGS])
-    assert_rows(effects.genre_weight_regression(spark, odd_dir), exact, tolerance)
+    assert_rows(effects.genre_weight_regression(spark, odd_dir), exact, joint.GENRE_TOLERANCE)
+    assert_rows(joint.genre_weights(history(spark, odd_dir), movies(spark, odd_dir), tolerance=1e-9), exact, 1e-9)
 
 
 def test_the_tree_is_the_best_of_all_groupings(spark):
@@ -63,6 +63,14 @@ def test_the_tree_is_the_best_of_all_groupings(spark):
     assert sum(row.n_ratings * (row.avg_rating - row.pred) ** 2 for row in tree) == pytest.approx(least_error)
 
 
+def test_two_outliers_do_not_blur_large_close_categories(spark):
+    categories = [(0.5, 1), (5.0, 1), *((3.5 + n / 10_000, 10**10) for n in range(8))]
+    tree = category_tree(frame(spark, categories, "avg_rating DOUBLE, n_ratings BIGINT")).collect()
+    weights = [row.n_ratings for row in tree]
+    explained, whole = (np.cov([row[column] for row in tree], fweights=weights) for column in ("pred", "avg_rating"))
+    assert explained > 0.99 * whole
+
+
 def test_tree_leaves_predict_their_own_mean(spark, odd_dir):
     leaves = brute_force.group((row.leaf, row) for row in effects.main_genre_tree(spark, odd_dir).collect())
     assert len(leaves) == 8
@@ -104,10 +112,43 @@ def test_factor_recommendations_are_full_unrated_and_personal(spark, odd_dir):
     assert len({tuple(own) for own in lists.values()}) > len(lists) / 2
 
 
+def planted_tastes(spark):
+    """Made-up ratings in which everyone loves the films of their own one of three camps, and dislikes the others."""
+    chance = random.Random(1)
+    pairs = [(user, item) for user in range(150) for item in chance.sample(range(90), 30)]
+    return frame(spark, [(user, item, 5.0 if user % 3 == item % 3 else 2.0, 0) for user, item in pairs], RATING_SCHEMA)
+
+
+def test_training_settles_and_recommendations_find_planted_tastes(spark):
+    ratings, films = planted_tastes(spark), spark.range(90).toDF("item_id")
+    model = fit_factors(ratings)
+    gains = -np.diff(model.losses) / model.losses[1:]
+    assert gains.min() >= 0 and gains[-1] <= factors.TOLERANCE < gains[0]
+    lists = recommend_from_factors(model, ratings, films).collect()
+    assert len(lists) == 1500 and np.mean([row.user_id % 3 == row.item_id % 3 for row in lists]) > 0.98
+
+
+def test_training_that_does_not_settle_raises(spark, monkeypatch):
+    monkeypatch.setattr(factors, "MAX_SWEEPS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        fit_factors(planted_tastes(spark))
+
+
+def test_ten_times_the_films_take_far_less_than_ten_times_the_scoring():
+    chance, scored = np.random.default_rng(0), []
+    tastes = chance.normal(size=(200, 5))
+    for n_films in (1_000, 10_000):
+        traits, seen = chance.normal(size=(n_films, 5)), chance.random((200, n_films)) < 0.02
+        best, _, n_scored = search_cells(tastes, traits, seen, np.full(200, -np.inf), 10)
+        assert np.array_equal(best, np.argsort(np.where(seen, np.inf, -tastes @ traits.T), axis=1)[:, :10])
+        scored.append(n_scored)
+    assert scored[1] < 3 * scored[0]
+
+
 class TestAtScale:
     def test_the_tiered_search_finds_what_scoring_every_film_finds(self, at_scale, odd_dir):
         ratings = history(at_scale, odd_dir)
-        model = fit_factors(ratings, rank=2, sweeps=1)
+        model = fit_factors(ratings, rank=2, tolerance=1)
         tastes, traits = (dict(table.rows.collect()) for table in (model.users, model.items))
         assert (len(tastes), len(traits)) == (model.base.table(USER).n_rows, model.base.table(ITEM).n_rows)
 
