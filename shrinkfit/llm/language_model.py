@@ -81,33 +81,32 @@ class NgramModel:
         corpus = CorpusTotals(*totals(shards, "sum(n_tokens)", "sum(n_types)", "sum(n_texts)"))
         return cls(shards, n_shards, order, bloom, corpus)
 
-    def score(
-        self, docs: DataFrame, smoothing: Smoothing = Smoothing(), max_broadcast_bytes: int = MAX_FILTER_BROADCAST_BYTES
-    ) -> DataFrame:
-        """Add ``n_tokens``, ``score`` (the text's log10 probability) and ``perplexity``, replacing such columns."""
+    def score(self, docs: DataFrame, smoothing: Smoothing = Smoothing(), with_base: bool = False) -> DataFrame:
+        """Add ``n_tokens``, ``score`` (the text's log10 probability) and ``perplexity``, replacing such columns.
+
+        ``with_base`` adds a yardstick from the exact counts of single tokens: ``n_known``, the tokens that were
+        seen in training, and ``base_score``, the log10 probability under those counts alone.
+        """
         bloom = self.bloom
-        probe = Probe(
+        ngrams = Probe(
+            self.shards.select("shard", "bits"),
+            self.n_shards,
+            MAX_FILTER_BROADCAST_BYTES,
             partial(_ngram_scorer, order=self.order, bloom=bloom, corpus=self.corpus, smoothing=smoothing),
             lambda arrays, starts, sizes, keys: bloom.read(arrays["bits"], starts, sizes, keys),
             np.uint8,
             "n_tokens BIGINT, score DOUBLE, perplexity DOUBLE",
         )
-        return consult(docs, self.shards.select("shard", "bits"), self.n_shards, probe, max_broadcast_bytes)
-
-    def base_score(
-        self, docs: DataFrame, added: float = 0.1, max_broadcast_bytes: int = MAX_VOCABULARY_BROADCAST_BYTES
-    ) -> DataFrame:
-        """Add ``n_tokens``, ``n_known`` and ``base_score``, replacing such columns.
-
-        The last is the log10 probability under the exact counts of single tokens: the yardstick for ``score``.
-        """
-        probe = Probe(
-            partial(_unigram_scorer, corpus=self.corpus, added=added),
+        vocabulary = Probe(
+            self.shards.select("shard", "tokens", "counts"),
+            self.n_shards,
+            MAX_VOCABULARY_BROADCAST_BYTES,
+            partial(_unigram_scorer, corpus=self.corpus, added=smoothing.added),
             _exact_counts,
             np.int64,
-            "n_tokens BIGINT, n_known BIGINT, base_score DOUBLE",
+            "n_known BIGINT, base_score DOUBLE",
         )
-        return consult(docs, self.shards.select("shard", "tokens", "counts"), self.n_shards, probe, max_broadcast_bytes)
+        return consult(docs, ngrams, vocabulary) if with_base else consult(docs, ngrams)
 
 
 def _tokens(texts: Texts) -> Hashes:
@@ -174,12 +173,14 @@ def _unigram_scorer(
     def finish(counts: np.ndarray) -> Columns:
         n_known = per_segment(np.add, counts > 0, tokens.offsets, np.int64)
         scores = np.log10(corpus.token_probabilities(counts, added))
-        return tokens.lengths, n_known, per_segment(np.add, scores, tokens.offsets)
+        return n_known, per_segment(np.add, scores, tokens.offsets)
 
     return tokens.values, finish
 
 
-def _exact_counts(arrays: dict[str, np.ndarray], _starts: np.ndarray, _sizes: np.ndarray, keys: np.ndarray):
+def _exact_counts(
+    arrays: dict[str, np.ndarray], _starts: np.ndarray, _sizes: np.ndarray, keys: np.ndarray
+) -> np.ndarray:
     """Shards are key ranges, so their tokens are in order as a whole."""
     at, counts = find(arrays["tokens"], keys), np.zeros(len(keys), np.int64)
     counts[at >= 0] = arrays["counts"][at[at >= 0]]

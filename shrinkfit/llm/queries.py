@@ -36,7 +36,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents").select("doc_id", "text", in_fold(0, 10).alias("held_out"))
     model = NgramModel.train(docs.where("NOT held_out"))
     train_tokens = F.lit(model.corpus.n_tokens).cast("bigint").alias("train_tokens")
-    return model.score(model.base_score(docs)).select(
+    return model.score(docs, with_base=True).select(
         "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
     )
 

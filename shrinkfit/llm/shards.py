@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shrinkfit.llm.arrays import offsets_of, scaled, tally
-from shrinkfit.llm.batches import Columns, annotate, unpacked
+from shrinkfit.llm.batches import annotate, unpacked
 from shrinkfit.llm.blocks import REPLY_SCHEMA, Block, Blocks, replied, replies_to
 from shrinkfit.llm.texts import Texts
 from shrinkfit.llm.workspace import totals
@@ -18,70 +18,100 @@ from shrinkfit.llm.workspace import totals
 # A portion's distinct keys are looked up once, so larger portions save lookups.
 _PORTION_BYTES = 2**20
 
+Arrays = Sequence[np.ndarray]
+
 
 @dataclass(frozen=True)
 class Probe:
-    """How documents consult a sharded model.
+    """How documents consult a model. Each row of ``shards`` has its number, ``shard``, and packed 64-bit arrays.
 
     ``prepare(texts)`` returns the keys that the texts need, and a function that turns those keys' values
     into the columns ``fields``. ``answer(arrays, starts, sizes, keys)`` gives the values, of type
     ``dtype``; each key's shard lies at its ``starts`` and ``sizes`` in the named ``arrays``.
     """
 
-    prepare: Callable[[Texts], tuple[np.ndarray, Callable[[np.ndarray], Columns]]]
+    shards: DataFrame
+    n_shards: int
+    max_broadcast_bytes: int
+    prepare: Callable[[Texts], tuple[np.ndarray, Callable[[np.ndarray], Arrays]]]
     answer: Callable[[dict[str, np.ndarray], np.ndarray, np.ndarray, np.ndarray], np.ndarray]
     dtype: type
     fields: str
 
+    @property
+    def names(self) -> list[str]:
+        """The names of the arrays."""
+        return self.shards.drop("shard").columns
+
+    def fits_broadcast(self) -> bool:
+        """Measure the model."""
+        return sum(totals(self.shards, *(f"sum(length({name}))" for name in self.names))) <= self.max_broadcast_bytes
+
 
-def consult(docs: DataFrame, shards: DataFrame, n_shards: int, probe: Probe, max_broadcast_bytes: int) -> DataFrame:
-    """Add the probe's columns to ``docs``. Each row of ``shards`` has a ``shard`` and packed 64-bit arrays.
+def consult(docs: DataFrame, *probes: Probe) -> DataFrame:
+    """Add the probes' columns to ``docs``.
 
-    The model is measured first. Up to ``max_broadcast_bytes`` it goes to the documents, and nothing is
-    shuffled. Beyond that the documents' keys go to the shards. Both ways give the same result.
+    A model that fits its bound goes to the documents, and nothing is shuffled. Otherwise the documents' keys go to
+    its shards. Both ways give the same result. Broadcast models are read in the last step that there is anyway,
+    because each further step would take a Python worker of its own.
     """
-    names = shards.drop("shard").columns
-    (n_bytes,) = totals(shards, " + ".join(f"sum(length({name}))" for name in names))
-    if n_bytes <= max_broadcast_bytes:
-        return _by_broadcast(docs, shards, names, n_shards, probe)
-    return _by_visit(docs, shards, names, n_shards, probe)
+    near, far = [], []
+    for probe in probes:
+        (near if probe.fits_broadcast() else far).append(probe)
+    readers = [_broadcast_reader(probe) for probe in near]
 
+    def read_near(texts: Texts) -> Arrays:
+        return [column for read in readers for column in read(texts)]
 
-def _by_broadcast(docs: DataFrame, shards: DataFrame, names: list[str], n_shards: int, probe: Probe) -> DataFrame:
+    fields = [probe.fields for probe in near]
+    if not far:
+        return annotate(docs, read_near, ", ".join(fields), _PORTION_BYTES)
+    for probe in far[:-1]:
+        docs = _visit(docs, probe, lambda texts: [], [])
+    return _visit(docs, far[-1], read_near, fields)
+
+
+def _broadcast_reader(probe: Probe) -> Callable[[Texts], Arrays]:
+    n_shards, prepare, answer = probe.n_shards, probe.prepare, probe.answer
     sizes = np.zeros(n_shards, np.int64)
-    for shard, size in shards.selectExpr("shard", f"length({names[0]}) div 8").collect():
+    for shard, size in probe.shards.selectExpr("shard", f"length({probe.names[0]}) div 8").collect():
         sizes[shard] = size
     starts = offsets_of(sizes)
-    arrays = {name: np.empty(starts[-1], np.uint64) for name in names}
-    for row in shards.toLocalIterator():
-        for name in names:
-            arrays[name][starts[row.shard] : starts[row.shard + 1]] = np.frombuffer(row[name], np.uint64)
-    shared = docs.sparkSession.sparkContext.broadcast(arrays)
-
-    def compute(texts: Texts) -> Columns:
-        keys, finish = probe.prepare(texts)
+    arrays = {name: np.empty(starts[-1], np.uint64) for name in probe.names}
+    for row in probe.shards.toLocalIterator(prefetchPartitions=True):
+        for name, array in arrays.items():
+            array[starts[row.shard] : starts[row.shard + 1]] = np.frombuffer(row[name], np.uint64)
+    shared = probe.shards.sparkSession.sparkContext.broadcast(arrays)
+
+    def read(texts: Texts) -> Arrays:
+        keys, finish = prepare(texts)
         distinct, which = np.unique(keys, return_inverse=True)
         shard = scaled(distinct, n_shards)
-        return finish(probe.answer(shared.value, starts[shard], sizes[shard], distinct)[which])
+        return finish(answer(shared.value, starts[shard], sizes[shard], distinct)[which])
+
+    return read
 
-    return annotate(docs, compute, probe.fields, _PORTION_BYTES)
 
+def _visit(docs: DataFrame, probe: Probe, also: Callable[[Texts], Arrays], also_fields: list[str]) -> DataFrame:
+    n_shards, names, prepare, answer, dtype = probe.n_shards, probe.names, probe.prepare, probe.answer, probe.dtype
 
-def _by_visit(docs: DataFrame, shards: DataFrame, names: list[str], n_shards: int, probe: Probe) -> DataFrame:
-    def ask(block: Block) -> pa.Table:
-        keys = np.concatenate([probe.prepare(texts)[0] for texts in block.texts.portions()])
-        return block.requests(tally(keys)[0], n_shards)
+    def distinct_keys(block: Block) -> np.ndarray:
+        return tally(np.concatenate([prepare(texts)[0] for texts in block.texts.portions()]))[0]
 
-    def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
+    def reply(requests: pa.Table, shard: pa.Table) -> pa.Table:
         keys, arrays = unpacked(requests["keys"], np.uint64), {name: unpacked(shard[name], np.uint64) for name in names}
         sizes = np.full(len(keys), len(arrays[names[0]]))
-        return replies_to(requests, probe.answer(arrays, np.zeros_like(sizes), sizes, keys).astype(probe.dtype))
+        return replies_to(requests, answer(arrays, np.zeros_like(sizes), sizes, keys).astype(dtype))
 
-    def compute(block: Block, replies: pa.Table) -> Columns:
-        keys, finish = probe.prepare(block.texts)
-        return finish(replied(replies, probe.dtype)[np.unique(keys, return_inverse=True)[1]])
+    def compute(block: Block, replies: pa.Table) -> Arrays:
+        asked, values, parts = distinct_keys(block), replied(replies, dtype), []
+        for texts in block.texts.portions(_PORTION_BYTES):
+            keys, finish = prepare(texts)
+            distinct, which = np.unique(keys, return_inverse=True)
+            parts.append([*finish(values[np.searchsorted(asked, distinct)][which]), *also(texts)])
+        return [np.concatenate(column) for column in zip(*parts)]
 
     blocks = Blocks.of(docs)
-    requests = blocks.send(ask, "shard INT, block INT, keys BINARY")
-    replies = requests.groupBy("shard").cogroup(shards.groupBy("shard")).applyInArrow(answer, REPLY_SCHEMA)
-    return blocks.annotate(replies, compute, probe.fields)
+    requests = blocks.send(lambda block: block.requests(distinct_keys(block), n_shards), "shard INT, block INT, keys BINARY")
+    replies = requests.groupBy("shard").cogroup(probe.shards.groupBy("shard")).applyInArrow(reply, REPLY_SCHEMA)
+    return blocks.annotate(replies, compute, ", ".join([probe.fields, *also_fields]))

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from shrinkfit.llm import blocks, queries
+from shrinkfit.llm import blocks, language_model, queries
 from shrinkfit.llm.bloom import LogFrequencyFilter
 from shrinkfit.llm.language_model import NgramModel, Smoothing
 from tests.llm.corpus import ODD_ROWS, plain_words, prose, stored, texts_frame
@@ -45,12 +45,13 @@ def test_the_filter_never_underestimates_and_rarely_overestimates():
     assert np.all(np.abs(np.log(bloom.estimate(bloom.quantise(counts)) / counts)) < math.log(bloom.base))
 
 
-def test_base_scores_use_exact_counts(spark, model):
+def test_base_scores_use_exact_counts(spark, model, monkeypatch):
     counts = Counter(token for _, text in TRAINING for token in tokens(text))
     expected = [(doc_id, *unigram_scores(counts, text)) for doc_id, text in SCORED]
     for limit in (0, 2**30):
-        scored = model.base_score(texts_frame(spark, SCORED), max_broadcast_bytes=limit)
-        assert_rows(scored.drop("text"), expected, 1e-6)
+        monkeypatch.setattr(language_model, "MAX_VOCABULARY_BROADCAST_BYTES", limit)
+        scored = model.score(texts_frame(spark, SCORED), with_base=True)
+        assert_rows(scored.select("doc_id", "n_tokens", "n_known", "base_score"), expected, 1e-6)
 
 
 def test_scores_equal_interpolation_over_quantised_counts(spark):
@@ -80,11 +81,15 @@ def test_scores_equal_interpolation_over_quantised_counts(spark):
     assert_rows(scored.select("doc_id", "score"), [(doc_id, score(text)) for doc_id, text in rows + SCORED[-2:]], 1e-6)
 
 
-def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, model):
+def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, model, monkeypatch):
     docs = texts_frame(spark, SCORED, **{"score": "clash", "block": 1, "a.b": 2})
-    broadcast, visited = model.score(docs), model.score(docs, max_broadcast_bytes=0)
+    broadcast = model.score(docs, with_base=True)
+    monkeypatch.setattr(language_model, "MAX_FILTER_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(language_model, "MAX_VOCABULARY_BROADCAST_BYTES", 0)
+    visited = model.score(docs, with_base=True)
+    assert model.score(docs.limit(0)).count() == 0
     assert sorted(broadcast.columns) == sorted(visited.columns)
-    columns = ["doc_id", "block", "`a.b`", "n_tokens", "score", "perplexity"]
+    columns = ["doc_id", "block", "`a.b`", "n_tokens", "score", "perplexity", "base_score"]
     assert_rows(visited.select(columns), rows_of(broadcast.select(columns)))
 
 
@@ -97,8 +102,8 @@ def test_word_order_matters(spark, model):
 
 def test_without_training_every_token_is_the_unknown_one(spark):
     model, docs = NgramModel.train(texts_frame(spark, [])), texts_frame(spark, [(1, "a b")])
-    assert_rows(model.score(model.base_score(docs)).select("n_known", "base_score", "score"), [(0, 0.0, 0.0)])
-    assert model.score(docs.limit(0), max_broadcast_bytes=-1).count() == 0
+    assert_rows(model.score(docs, with_base=True).select("n_known", "base_score", "score"), [(0, 0.0, 0.0)])
+    assert model.score(docs.limit(0)).count() == 0
 
 
 def test_the_query_holds_out_a_tenth(spark, data_dir):
