@@ -16,12 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shrinkfit.llm.arrays import mix, owners, ranges
+from shrinkfit.llm.arrays import mix
 from shrinkfit.llm.batches import Columns, annotate
 from shrinkfit.llm.texts import Texts
 
 BUCKETS = 128
 _WINDOW = 5
+_WINDOWS_AT_ONCE = 2**16
 _HEADER_BYTES = 3
 _LENGTH_STEPS_PER_DOUBLING = 4
 # The price of each step between two lengths or two quartile ratios, once they are more than one step apart.
@@ -40,7 +41,7 @@ def fingerprint(docs: DataFrame) -> DataFrame:
     It depends on the text alone, so equal texts have equal ones. A null text is empty. Texts of any
     length have a digest; those under five bytes have no triplets and differ only in length and checksum.
     """
-    return annotate(docs, _digests, "fingerprint STRING", portion_bytes=2**16)
+    return annotate(docs, _digests, "fingerprint STRING", _WINDOWS_AT_ONCE)
 
 
 def difference(first: Column | str, second: Column | str) -> Column:
@@ -75,15 +76,17 @@ def likeness(first: Column | str, second: Column | str) -> Column:
 def bucket_counts(texts: Texts) -> np.ndarray:
     """The triplets in each bucket, one row per text."""
     counts = np.zeros((len(texts) + 1) * BUCKETS, np.int64)
-    row = owners(texts.offsets)
-    # The windows that begin in an earlier text are counted in a spare row.
-    row[ranges(texts.offsets[:-1], np.minimum(texts.lengths, _WINDOW - 1))] = len(texts)
-    first_bucket = row * BUCKETS
-    padded = np.concatenate([np.zeros(_WINDOW - 1, np.uint32), texts.data])
-    behind = [padded[_WINDOW - 1 - distance : len(padded) - distance] for distance in range(_WINDOW)]
-    for (near, far), multiplier in zip(_TRIPLETS, _MULTIPLIERS):
-        triplet = behind[0] | behind[near] << 8 | behind[far] << 16
-        counts += np.bincount(first_bucket + (triplet * multiplier >> 25), minlength=len(counts))
+    padded = np.concatenate([np.zeros(_WINDOW - 1, np.uint8), texts.data])
+    # A text's first windows begin in the text before it, and are counted in a spare row.
+    rows = np.column_stack([np.full(len(texts), len(texts)), np.arange(len(texts))]).ravel()
+    edges = np.sort([*texts.offsets, *np.minimum(texts.offsets[:-1] + _WINDOW - 1, texts.offsets[1:])])
+    for start in range(0, len(texts.data), _WINDOWS_AT_ONCE):
+        first_bucket = np.repeat(rows * BUCKETS, np.diff(edges.clip(start, start + _WINDOWS_AT_ONCE)))
+        stretch = padded[start : start + _WINDOWS_AT_ONCE + _WINDOW - 1].astype(np.uint32)
+        behind = [stretch[_WINDOW - 1 - distance : len(stretch) - distance] for distance in range(_WINDOW)]
+        for (near, far), multiplier in zip(_TRIPLETS, _MULTIPLIERS):
+            triplet = behind[0] | behind[near] << 8 | behind[far] << 16
+            counts += np.bincount(first_bucket + (triplet * multiplier >> 25), minlength=len(counts))
     return counts.reshape(-1, BUCKETS)[:-1]
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shrinkfit.llm.arrays import GOLDEN, find, offsets_of, owners, per_segment, ranges, tally
 from shrinkfit.llm.batches import Columns, annotate
-from shrinkfit.llm.texts import Texts
+from shrinkfit.llm.texts import Texts, word_spans
 from shrinkfit.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
@@ -27,6 +27,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
 
 _PORTION_BYTES = 2**16
+_PIECE_WORDS = 2**13
 # An n-gram's hash takes the low bits of a sort key, and the number of its text the high ones.
 _GRAM_BITS = 48
 _BOUNDARY = ord(" ")
@@ -90,7 +91,7 @@ class LanguageProfiles:
 
 def document_profiles(texts: Texts, shape: ProfileShape) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent n-grams of each text in order, and the offsets of the texts among them."""
-    keys, counts = tally(_ngrams(texts, shape.longest))
+    keys, counts = _ngram_counts(texts, shape.longest)
     text, most = (keys >> _GRAM_BITS).view(np.int64), counts.max(initial=0)
     # One sort orders by text, falling count and hash, and carries each key's index in its low bits.
     index_bits = len(keys).bit_length()
@@ -141,10 +142,22 @@ def _ngrams(texts: Texts, longest: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def _ngram_counts(texts: Texts, longest: int, per_text: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of ``_ngrams``, or their hashes alone, and how often each occurs.
+
+    No n-gram runs across a space, so where the owner doesn't matter, text is counted a bounded piece at a time.
+    """
+    if per_text and len(texts) > 1:
+        return tally(_ngrams(texts, longest))
+    pieces = Texts(texts.data, np.sort(np.concatenate([texts.offsets, word_spans(texts)[0][::_PIECE_WORDS]])))
+    parts = [tally(_ngrams(portion, longest) & (1 << _GRAM_BITS) - 1) for portion in pieces.portions()]
+    return tally(*map(np.concatenate, zip(*parts)))
+
+
 def _count(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang in batch["lang"].unique():
             texts = Texts.of(batch["text"].filter(pc.equal(batch["lang"], lang)))
-            parts = [tally(_ngrams(portion, longest) & (1 << _GRAM_BITS) - 1) for portion in texts.portions()]
+            parts = [_ngram_counts(portion, longest, per_text=False) for portion in texts.portions()]
             grams, counts = tally(*map(np.concatenate, zip(*parts)))
             yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams.view(np.int64), "n": counts})

@@ -28,7 +28,8 @@ def plain_difference(a, b):
     return min(MAX_DIFFERENCE, (a[:2] != b[:2]) + sum(gap if gap < 2 else 12 * gap for gap in header) + body)
 
 
-def test_buckets_count_the_triplets_of_each_window():
+def test_buckets_count_the_triplets_of_each_window(monkeypatch):
+    monkeypatch.setattr(fingerprints, "_WINDOWS_AT_ONCE", 50)
     texts = [prose(0, 30), "", "abcd", "abcde", prose(1, 20, "cc")]
     for text, counts in zip(texts, bucket_counts(Texts.of(pa.array(texts)))):
         data, expected = text.encode(), np.zeros(128, int)
@@ -47,7 +48,8 @@ def test_each_quartile_holds_about_a_quarter_of_the_buckets(spark):
 
 def test_the_difference_equals_a_bucket_by_bucket_sum(spark):
     text = prose(0, 400)
-    found = digests(spark, [text, "", "a", text[:900], *(reworded(text, n, n) for n in (1, 20, 150)), prose(1, 9, "bb")])
+    edits = [reworded(text, n, n) for n in (1, 20, 150)]
+    found = digests(spark, [text, "", "a", text[:900], *edits, prose(1, 9, "bb")])
     pairs = frame(spark, [*product(found, found), (found[0], None)], PAIR_SCHEMA)
     for a, b, got in pairs.withColumn("difference", difference("a", "b")).collect():
         assert got == (b and plain_difference(a, b))

@@ -42,6 +42,12 @@ def test_a_profile_ranks_the_ngrams_within_words():
     assert [part.tolist() for part in np.split(grams, offsets[1:-1])] == [plain_profile(text, 40) for text in texts]
 
 
+def test_a_long_text_is_profiled_in_pieces_without_loss(monkeypatch):
+    monkeypatch.setattr(language_id, "_PIECE_WORDS", 7)
+    text = prose(0, 500, "cc")
+    assert document_profiles(Texts.of(pa.array([text])), SHAPE)[0].tolist() == plain_profile(text, 40)
+
+
 def test_predictions_follow_the_out_of_place_distance(spark, profiles):
     known = {lang: plain_profile(" ".join(text for text, of in EXAMPLES if of == lang), 100) for lang in SYLLABLES}
     assert {lang: grams.tolist() for lang, grams in profiles.ngrams.items()} == known
@@ -65,7 +71,8 @@ def test_odd_rows(spark, profiles):
     docs = texts_frame(spark, [*ODD_ROWS, (1, "42 + 1 ½"), (2, late_change)], score="clash", lang="cc")
     rows = profiles.identify(docs).collect()
     assert len(rows) == len(ODD_ROWS) + 2 and all(0 <= row.score <= 1 for row in rows)
-    assert {row.doc_id: row.score for row in rows if row.lang_pred == "und"} == dict.fromkeys([900, 901, 902, None, 1], 0)
+    undetermined = {row.doc_id: row.score for row in rows if row.lang_pred == "und"}
+    assert undetermined == dict.fromkeys([900, 901, 902, None, 1], 0)
     assert {row.doc_id: row.lang_pred for row in rows if row.doc_id in (2, 905)} == {2: "bb", 905: "aa"}
     assert profiles.identify(docs.limit(0)).count() == 0
 
