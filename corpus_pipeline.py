@@ -6,6 +6,7 @@ All but the last return rows with the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from shrinkfit.llm.packing import pack
 from shrinkfit.llm.queries import read
 from shrinkfit.llm.repeats import remove_repeats
 from shrinkfit.llm.workspace import Workspace, keep
+from shrinkfit.session import build_session
 
 # Text in a known language scores several times this, and text in an unknown script next to nothing.
 MIN_LANGUAGE_SCORE = 0.1
@@ -86,3 +88,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _filtered(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows whose ``doc_id, text`` pass ``choose``. They ride along as one value, safe from the columns it adds."""
     return choose(docs.select("doc_id", "text", F.struct("*").alias("document"))).select("document.*")
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -41,7 +41,8 @@ _REPEATED_WORD = GOLDEN
 # A word's shape is the set of these kinds of byte that it holds. Bytes beyond ASCII count as small letters.
 _BYTE_KINDS = [rb"[a-z\x80-\xff]", rb"[A-Z]", rb"[0-9]", rb"[.,;:'\"()-]", rb"[!?]", rb"[^\w\s\x80-\xff.,;:'\"()!?-]"]
 _KIND_BITS = np.array(
-    [sum(bool(re.match(kind, bytes([byte]))) << n for n, kind in enumerate(_BYTE_KINDS)) for byte in range(256)], np.uint8
+    [sum(bool(re.match(kind, bytes([byte]))) << n for n, kind in enumerate(_BYTE_KINDS)) for byte in range(256)],
+    np.uint8,
 )
 
 
@@ -60,7 +61,8 @@ class ImportanceModel:
         """
         names = [f"{model}_{fold}" for model in ("raw", "target") for fold in range(FOLDS)]
         schema = ", ".join(f"{name} BIGINT" for name in ("bucket", *names))
-        of_tasks = texts.select("text", "is_target").mapInArrow(partial(_count, n_buckets=n_buckets, names=names), schema)
+        count = partial(_count, n_buckets=n_buckets, names=names)
+        of_tasks = texts.select("text", "is_target").mapInArrow(count, schema)
         bucket, *summed = (column.to_numpy() for column in of_tasks.groupBy("bucket").sum(*names).toArrow().columns)
         counts = np.zeros((2, FOLDS, n_buckets))
         counts.reshape(len(names), -1)[:, bucket] = summed

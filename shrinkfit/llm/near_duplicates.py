@@ -105,7 +105,7 @@ class _LinkSearch:
     def _bucket_members(self) -> DataFrame:
         """``bucket, band, size, doc_id`` for shared buckets. Of those with the same members only the first is given."""
         band_bytes = self._similarity.band_rows * HASH_TYPE.itemsize
-        bands = self._sets.selectExpr("doc_id", "signature", f"explode(sequence(0, {self._similarity.n_bands - 1})) band")
+        bands = self._sets.selectExpr("*", f"explode(sequence(0, {self._similarity.n_bands - 1})) AS band")
         bands = bands.selectExpr(
             f"xxhash64(band, substring(signature, band * {band_bytes} + 1, {band_bytes})) AS bucket",
             "band",
@@ -246,7 +246,8 @@ def _confirm(rows: pa.Table, similarity: Similarity) -> pa.Table:
     links = []
     for row in np.flatnonzero(np.diff(partner_offsets)):
         tile = slice(tiles[tile_of[row]], tiles[tile_of[row] + 1])
-        others = tile.start + np.searchsorted(slot[tile], partner_slots[partner_offsets[row] : partner_offsets[row + 1]])
+        wanted = partner_slots[partner_offsets[row] : partner_offsets[row + 1]]
+        others = tile.start + np.searchsorted(slot[tile], wanted)
         others = others[component[others] != component[row]]
         if not len(others):
             continue

@@ -58,7 +58,7 @@ def pack(docs: DataFrame, capacity: int = 2048, per_source: int = 4, cluster: Co
 
 @dataclass(slots=True)
 class Bin:
-    """``sources[n]`` is the bitmap of the sources with more than n pieces here, and ``clusters`` that of the clusters."""
+    """``sources[n]`` is the bitmap of the sources with more than n pieces here; ``clusters`` that of its clusters."""
 
     number: int
     room: int

@@ -14,11 +14,14 @@ from shrinkfit.llm.bpe import SPLIT_PATTERN, ByteLevelBpe, byte_characters
 from tests.llm.corpus import ODD_ROWS, stored, texts_frame
 from tests.support import assert_rows
 
-FRAGMENTS = [*" \n\t\r'\x00\x1c\x85\xa0   　​", "  ", "'s", "'LL", "the", "é", "—", "12", "½", "漢", "😀"]
+SPACES = " \n\t\r\x1c\x85\xa0\N{OGHAM SPACE MARK}\N{EM SPACE}\N{IDEOGRAPHIC SPACE}\N{ZERO WIDTH SPACE}"
+FRAGMENTS = [*SPACES, "  ", "\x00", "'", "'s", "'LL", "the", "é", ",", "—", "12", "½", "漢", "😀"]
 
 
 @pytest.fixture(scope="module")
 def rank_file():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("set TOKENIZER_DIR to the folder that holds the rank files")
     return Path(os.environ["TOKENIZER_DIR"], queries.RANK_FILE)
 
 
@@ -29,7 +32,8 @@ def bpe(rank_file):
 
 @pytest.fixture(scope="module")
 def expected_ids(rank_file):
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.read_bytes().splitlines())}
+    lines = map(bytes.split, rank_file.read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     encoding = tiktoken.Encoding("expected", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return lambda text: encoding.encode_ordinary(text or "")
 
@@ -72,5 +76,6 @@ def test_the_query_digests_ids_and_text(spark, data_dir, expected_ids):
     expected = []
     for row in stored(data_dir, "documents"):
         ids = np.array(expected_ids(row["text"]), "<u4")
-        expected.append((row["doc_id"], len(ids), *(hashlib.sha256(x).hexdigest() for x in (ids, row["text"].encode()))))
+        digests = [hashlib.sha256(data).hexdigest() for data in (ids, row["text"].encode())]
+        expected.append((row["doc_id"], len(ids), *digests))
     assert_rows(queries.token_round_trip(spark, data_dir), expected)

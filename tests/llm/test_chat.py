@@ -10,7 +10,8 @@ from shrinkfit.llm.chat import Event, Message, fold, format_conversations, parse
 from tests.support import frame
 
 SCHEMA = "conv_id BIGINT, turn BIGINT, message_id BIGINT, seq BIGINT, kind STRING, role STRING, text STRING"
-hostile = st.lists(st.sampled_from(["\\", "#", "### user:\n", "</turn>", "</", "\n", ":", "s", "e", "n", "😀"])).map("".join)
+FRAGMENTS = ["\\", "#", "### user:\n", "</turn>", "</", "\n", ":", "s", "e", "n", "😀"]
+hostile = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 def conversations(formatted):
@@ -32,7 +33,8 @@ def conversations(formatted):
     ],
 )
 def test_events_fold_in_order(steps, left):
-    events = [Event(1, 0, 0, 0, n, step.split(":")[0], "user", step.split(":")[1]) for n, step in enumerate(steps.split())]
+    numbered = enumerate(step.split(":") for step in steps.split())
+    events = [Event(1, 0, 0, 0, seq, kind, "user", text) for seq, (kind, text) in numbered]
     assert fold(events) == (left and Message("user", left))
 
 

@@ -32,7 +32,8 @@ def test_the_sample_is_the_top_k_whatever_the_partitioning(spark):
     docs, labels = texts_frame(spark, ROWS), frame(spark, LABELS, LABEL_SCHEMA)
     sampled = resample(docs, labels, k=37, max_labelled=60)
     highest = sorted(row.doc_id for row in sampled.orderBy(-sampled.sample_key).take(37))
-    assert selected_ids(sampled) == highest == selected_ids(resample(docs.repartition(5), labels, k=37, max_labelled=60))
+    assert selected_ids(sampled) == highest
+    assert selected_ids(resample(docs.repartition(5), labels, k=37, max_labelled=60)) == highest
 
 
 def test_documents_win_in_proportion_to_their_weights(spark):

@@ -55,7 +55,8 @@ def test_full_depth_is_exact_across_slabs_blocks_and_a_hot_cell(spark, monkeypat
 def test_unusable_vectors_take_no_part(spark):
     usable = [(0, [1.0, 0.0]), (1, [1e200, 1e200]), (1, [1e200, 1e200]), (2, [-1e-200, 0.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0], [1.0, 2.0, 3.0]]
-    table = spark.createDataFrame([*usable, *enumerate(unusable, 3), (None, [1.0, 0.0])], SCHEMA).selectExpr("*", "1 cell")
+    rows = [*usable, *enumerate(unusable, 3), (None, [1.0, 0.0])]
+    table = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "'clash' AS cell")
     index = MultiIndex.build(table)
     assert_rows(index.search(table.where("vec_id NOT IN (1, 2)"), 5), [(0, 1, 1, 0.5**0.5), (0, 2, 2, -1.0)])
     assert index.search(table.limit(0), 5).count() == MultiIndex.build(table.limit(0)).search(table, 5).count() == 0

@@ -104,7 +104,7 @@ def test_large_buckets_lose_no_link(spark, monkeypatch):
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(0, 300)
-    rows = [(3, text), (1, reworded(text, 2, 0)), (1, reworded(text, 2, 0)), (2, prose(1, 300)), (4, None), (None, text)]
+    rows = [(3, text), *[(1, reworded(text, 2, 0))] * 2, (2, prose(1, 300)), (4, None), (None, text)]
     kept = drop_near_duplicates(texts_frame(spark, rows, kept="no", count=5))
     assert_rows(kept.drop("text"), [(doc_id, "no", 5) for doc_id in (1, 2, 4, None)])
 

@@ -10,6 +10,7 @@ from tests.llm.corpus import ODD_ROWS, plain_words, prose, stored
 from tests.support import frame
 
 SCHEMA = "doc_id BIGINT, text STRING, source STRING"
+a_piece = st.tuples(st.integers(1, 10), st.sampled_from([0, 1, 2, 4]), st.sampled_from([0, 1, 2]))
 
 
 def checked_bins(rows, capacity, per_source):
@@ -30,7 +31,7 @@ def checked_bins(rows, capacity, per_source):
     return bins
 
 
-@given(st.lists(st.tuples(st.integers(1, 10), st.sampled_from([0, 1, 2, 4]), st.sampled_from([0, 1, 2]))), st.integers(1, 3))
+@given(st.lists(a_piece), st.integers(1, 3))
 def test_each_piece_goes_to_the_tightest_compatible_bin(pieces, per_source):
     best_fit, bins = BestFit(10, per_source), defaultdict(list)
     for size, source, cluster in pieces:

@@ -23,7 +23,8 @@ def test_words_hash_alike_exactly_when_they_are_equal(texts):
 
 @given(some_texts, st.integers(1, 4))
 def test_shingle_sets_have_the_size_of_the_real_ones(texts, n):
-    expected = [{tuple(row[i : i + n]) for i in range(max(len(row) - n, 0) + 1)} - {()} for row in map(plain_words, texts)]
+    rows = map(plain_words, texts)
+    expected = [{tuple(row[i : i + n]) for i in range(max(len(row) - n, 0) + 1)} - {()} for row in rows]
     assert shingle_sets(Texts.of(pa.array(texts, pa.string())), n).lengths.tolist() == list(map(len, expected))
 
 
