@@ -6,6 +6,7 @@ Nothing is kept on executors, so losing one costs only its running tasks.
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,9 +24,9 @@ def shared_folder(spark: SparkSession) -> str:
     if configured and not (in_use or "").startswith(f"{files.qualified(spark, configured)}/"):
         context.setCheckpointDir(configured)
     elif in_use is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="shrinkfit-"))
+        context.setCheckpointDir(files.TemporaryFolder(spark, Path(tempfile.gettempdir()).as_uri(), "shrinkfit").path)
     return context.getCheckpointDir()
 
 
