@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from shrinkfit.operators.ranking import mark_best, top_per_group, with_place
+from shrinkfit.operators.ranking import mark_best, top_per_group, with_place, with_running_sums
 from shrinkfit.operators.unseen import first_unseen
 from tests.support import assert_rows, frame, plan_of
 
@@ -55,3 +55,10 @@ class TestAtScale:
     def test_places_run_on_across_ranges(self, at_scale):
         at_scale.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
         check_places(at_scale)
+
+
+def test_running_sums_carry_over_from_range_to_range(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    summed = with_running_sums(session.range(100), ["id"], n="1", total="id / 2")
+    assert_rows(summed, [(n, n + 1, n * (n + 1) / 4) for n in range(100)])

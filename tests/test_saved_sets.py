@@ -5,7 +5,9 @@ from datetime import timedelta
 import pytest
 
 from shrinkfit.jobs import promotion, publish
+from shrinkfit.models import tuning
 from shrinkfit.models.storage import load_model
+from shrinkfit.operators.splits import RatingSets
 from shrinkfit.plans import comparison, distributions, splitting, upkeep
 from shrinkfit.plans.index import named_queries
 from shrinkfit.sources.saved import load_table
@@ -44,6 +46,16 @@ def test_queries_run_from_the_sets_alone(spark, odd_dir, saved, name):
     assert_rows(query.run(spark, saved), rows_of(query.run(spark, odd_dir)))
 
 
+class TestAtScale:
+    def test_comparing_all_methods_shuffles_the_ratings_five_times_at_most(self, at_scale, event_log):
+        split = "CASE pmod(hash(id), 50) WHEN 0 THEN 'test' WHEN 1 THEN 'validation' ELSE 'train' END AS split"
+        columns = ["id % 997 AS user_id", "id DIV 40 AS item_id", "id % 9 / 2 AS rating", "hex(item_id % 7) AS genres"]
+        sets = RatingSets(at_scale.range(40_000).selectExpr(*columns, split))
+        with event_log.measured(at_scale) as cost:
+            tuning.compare(sets).collect()
+        assert 3 <= cost["shuffle.write.recordsWritten"] // sets["train"].count() <= 5
+
+
 def test_every_trial_equals_a_fit_of_its_own_and_a_rerun_repeats_none(spark, saved):
     expected = []
     for step, (n_effects, grid) in enumerate(STEPS, 1):
