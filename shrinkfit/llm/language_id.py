@@ -28,6 +28,8 @@ MAX_LANGUAGES = 2_000
 
 _PORTION_BYTES = 2**16
 _PIECE_WORDS = 2**13
+# A language's n-grams are ranked in this many parts first, so that its one task gets only so many profiles' worth.
+_RANKING_SALTS = 16
 # An n-gram's hash takes the low bits of a sort key, and the number of its text the high ones.
 _GRAM_BITS = 48
 _BOUNDARY = ord(" ")
@@ -59,7 +61,9 @@ class LanguageProfiles:
         examples = docs.where("lang IS NOT NULL").select("lang", "text")
         counts = examples.mapInArrow(partial(_count, longest=shape.longest), "lang STRING, gram BIGINT, n BIGINT")
         counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-        ranked = top_per_group(counts, ["lang"], [F.desc("n"), "gram"], shape.per_language)
+        ranked = counts.withColumn("salt", F.col("gram") % _RANKING_SALTS)
+        for group in (["lang", "salt"], ["lang"]):
+            ranked = top_per_group(ranked, group, [F.desc("n"), "gram"], shape.per_language)
         profiles = ranked.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "gram")))["gram"])
         found = profiles.orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
         if len(found) > MAX_LANGUAGES:
