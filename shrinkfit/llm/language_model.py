@@ -25,7 +25,6 @@ from shrinkfit.llm.workspace import keep, totals
 
 # Every Python worker holds its own copy of a broadcast.
 MAX_FILTER_BROADCAST_BYTES = 192 * 2**20
-MAX_VOCABULARY_BROADCAST_BYTES = 32 * 2**20
 # The n-grams of this much text are added up before they are shuffled.
 _COMBINED_BYTES = 16 * 2**20
 _END_TOKEN = GOLDEN
@@ -85,22 +84,22 @@ class NgramModel:
         """Add ``n_tokens``, ``score`` (the text's log10 probability) and ``perplexity``, replacing such columns.
 
         ``with_base`` adds a yardstick from the exact counts of single tokens: ``n_known``, the tokens that were
-        seen in training, and ``base_score``, the log10 probability under those counts alone.
+        seen in training, and ``base_score``, the log10 probability under those counts alone. The exact counts take
+        16 bytes a token, so they stay in their shards, and the texts are shuffled once to ask for them.
         """
         bloom = self.bloom
         ngrams = Probe(
             self.shards.select("shard", "bits"),
             self.n_shards,
-            MAX_FILTER_BROADCAST_BYTES,
             partial(_ngram_scorer, order=self.order, bloom=bloom, corpus=self.corpus, smoothing=smoothing),
             lambda arrays, starts, sizes, keys: bloom.read(arrays["bits"], starts, sizes, keys),
             np.uint8,
             "n_tokens BIGINT, score DOUBLE, perplexity DOUBLE",
+            max_broadcast_bytes=MAX_FILTER_BROADCAST_BYTES,
         )
         vocabulary = Probe(
             self.shards.select("shard", "tokens", "counts"),
             self.n_shards,
-            MAX_VOCABULARY_BROADCAST_BYTES,
             partial(_unigram_scorer, corpus=self.corpus, added=smoothing.added),
             _exact_counts,
             np.int64,

@@ -17,6 +17,7 @@ from shrinkfit.llm.workspace import totals
 
 # A portion's distinct keys are looked up once, so larger portions save lookups.
 _PORTION_BYTES = 2**20
+_REQUEST_SCHEMA = "shard INT, block INT, keys BINARY"
 
 Arrays = Sequence[np.ndarray]
 
@@ -32,11 +33,11 @@ class Probe:
 
     shards: DataFrame
     n_shards: int
-    max_broadcast_bytes: int
     prepare: Callable[[Texts], tuple[np.ndarray, Callable[[np.ndarray], Arrays]]]
     answer: Callable[[dict[str, np.ndarray], np.ndarray, np.ndarray, np.ndarray], np.ndarray]
     dtype: type
     fields: str
+    max_broadcast_bytes: int | None = None
 
     @property
     def names(self) -> list[str]:
@@ -44,7 +45,9 @@ class Probe:
         return self.shards.drop("shard").columns
 
     def fits_broadcast(self) -> bool:
-        """Measure the model."""
+        """Whether the model may be broadcast at all, and its measured size allows it."""
+        if self.max_broadcast_bytes is None:
+            return False
         return sum(totals(self.shards, *(f"sum(length({name}))" for name in self.names))) <= self.max_broadcast_bytes
 
 
@@ -112,6 +115,6 @@ def _visit(docs: DataFrame, probe: Probe, also: Callable[[Texts], Arrays], also_
         return [np.concatenate(column) for column in zip(*parts)]
 
     blocks = Blocks.of(docs)
-    requests = blocks.send(lambda block: block.requests(distinct_keys(block), n_shards), "shard INT, block INT, keys BINARY")
+    requests = blocks.send(lambda block: block.requests(distinct_keys(block), n_shards), _REQUEST_SCHEMA)
     replies = requests.groupBy("shard").cogroup(probe.shards.groupBy("shard")).applyInArrow(reply, REPLY_SCHEMA)
     return blocks.annotate(replies, compute, ", ".join([probe.fields, *also_fields]))

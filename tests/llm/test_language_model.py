@@ -45,13 +45,11 @@ def test_the_filter_never_underestimates_and_rarely_overestimates():
     assert np.all(np.abs(np.log(bloom.estimate(bloom.quantise(counts)) / counts)) < math.log(bloom.base))
 
 
-def test_base_scores_use_exact_counts(spark, model, monkeypatch):
+def test_base_scores_use_exact_counts(spark, model):
     counts = Counter(token for _, text in TRAINING for token in tokens(text))
     expected = [(doc_id, *unigram_scores(counts, text)) for doc_id, text in SCORED]
-    for limit in (0, 2**30):
-        monkeypatch.setattr(language_model, "MAX_VOCABULARY_BROADCAST_BYTES", limit)
-        scored = model.score(texts_frame(spark, SCORED), with_base=True)
-        assert_rows(scored.select("doc_id", "n_tokens", "n_known", "base_score"), expected, 1e-6)
+    scored = model.score(texts_frame(spark, SCORED), with_base=True)
+    assert_rows(scored.select("doc_id", "n_tokens", "n_known", "base_score"), expected, 1e-6)
 
 
 def test_scores_equal_interpolation_over_quantised_counts(spark):
@@ -85,7 +83,6 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, model, mon
     docs = texts_frame(spark, SCORED, **{"score": "clash", "block": 1, "a.b": 2})
     broadcast = model.score(docs, with_base=True)
     monkeypatch.setattr(language_model, "MAX_FILTER_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(language_model, "MAX_VOCABULARY_BROADCAST_BYTES", 0)
     visited = model.score(docs, with_base=True)
     assert model.score(docs.limit(0)).count() == 0
     assert sorted(broadcast.columns) == sorted(visited.columns)
@@ -107,8 +104,10 @@ def test_without_training_every_token_is_the_unknown_one(spark):
 
 
 def test_the_query_holds_out_a_tenth(spark, data_dir):
-    docs = [(row["doc_id"], zlib.crc32(b"%d" % row["doc_id"]) % 10 == 0, row["text"]) for row in stored(data_dir, "documents")]
+    texts = {row["doc_id"]: row["text"] for row in stored(data_dir, "documents")}
+    docs = [(doc_id, zlib.crc32(b"%d" % doc_id) % 10 == 0, text) for doc_id, text in texts.items()]
     counts = Counter(token for _, held_out, text in docs if not held_out for token in tokens(text))
     result = queries.language_model_scores(spark, data_dir)
     expected = [(doc_id, held_out, counts.total(), *unigram_scores(counts, text)) for doc_id, held_out, text in docs]
-    assert_rows(result.select("doc_id", "held_out", "train_tokens", "n_tokens", "n_known", "base_score"), expected, 1e-6)
+    columns = ["doc_id", "held_out", "train_tokens", "n_tokens", "n_known", "base_score"]
+    assert_rows(result.select(columns), expected, 1e-6)
