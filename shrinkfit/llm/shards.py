@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shrinkfit.llm.arrays import offsets_of, scaled, tally
 from shrinkfit.llm.batches import annotate, unpacked
@@ -20,6 +23,8 @@ _PORTION_BYTES = 2**20
 _REQUEST_SCHEMA = "shard INT, block INT, keys BINARY"
 
 Arrays = Sequence[np.ndarray]
+Prepare = Callable[[Texts], tuple[np.ndarray, Callable[[np.ndarray], Arrays]]]
+Reader = Callable[[Texts], Arrays]
 
 
 @dataclass(frozen=True)
@@ -33,7 +38,7 @@ class Probe:
 
     shards: DataFrame
     n_shards: int
-    prepare: Callable[[Texts], tuple[np.ndarray, Callable[[np.ndarray], Arrays]]]
+    prepare: Prepare
     answer: Callable[[dict[str, np.ndarray], np.ndarray, np.ndarray, np.ndarray], np.ndarray]
     dtype: type
     fields: str
@@ -52,30 +57,47 @@ class Probe:
 
 
 def consult(docs: DataFrame, *probes: Probe) -> DataFrame:
-    """Add the probes' columns to ``docs``.
+    """Add the probes' columns to ``docs``, all in one Python step.
 
-    A model that fits its bound goes to the documents, and nothing is shuffled. Otherwise the documents' keys go to
-    its shards. Both ways give the same result. Broadcast models are read in the last step that there is anyway,
-    because each further step would take a Python worker of its own.
+    A model that fits its bound goes to the documents. Otherwise the documents' keys go to its shards, which takes
+    one shuffle of the texts for all such models together. Both ways give the same result.
     """
     near, far = [], []
     for probe in probes:
         (near if probe.fits_broadcast() else far).append(probe)
-    readers = [_broadcast_reader(probe) for probe in near]
+    readers, fields = [_broadcast_reader(probe) for probe in near], ", ".join(probe.fields for probe in near + far)
+    if not far:
+        return annotate(docs, partial(_read_all, readers), fields, _PORTION_BYTES)
 
-    def read_near(texts: Texts) -> Arrays:
-        return [column for read in readers for column in read(texts)]
+    blocks, kinds = Blocks.of(docs), [(probe.prepare, probe.dtype) for probe in far]
+    replies = (_replies(blocks, probe).withColumn("probe", F.lit(number)) for number, probe in enumerate(far))
 
-    fields = [probe.fields for probe in near]
-    if not far:
-        return annotate(docs, read_near, ", ".join(fields), _PORTION_BYTES)
-    for probe in far[:-1]:
-        docs = _visit(docs, probe, lambda texts: [], [])
-    return _visit(docs, far[-1], read_near, fields)
+    def compute(block: Block, received: pa.Table) -> Arrays:
+        answered = [
+            _reply_reader(prepare, block, replied(received.filter(pc.equal(received["probe"], number)), dtype))
+            for number, (prepare, dtype) in enumerate(kinds)
+        ]
+        parts = (_read_all(readers + answered, texts) for texts in block.texts.portions(_PORTION_BYTES))
+        return [np.concatenate(column) for column in zip(*parts)]
+
+    return blocks.annotate(reduce(DataFrame.unionByName, replies), compute, fields)
+
+
+def _read_all(readers: Sequence[Reader], texts: Texts) -> Arrays:
+    return [column for read in readers for column in read(texts)]
+
+
+def _reader(prepare: Prepare, values_of: Callable[[np.ndarray], np.ndarray]) -> Reader:
+    def read(texts: Texts) -> Arrays:
+        keys, finish = prepare(texts)
+        distinct, which = np.unique(keys, return_inverse=True)
+        return finish(values_of(distinct)[which])
+
+    return read
 
 
-def _broadcast_reader(probe: Probe) -> Callable[[Texts], Arrays]:
-    n_shards, prepare, answer = probe.n_shards, probe.prepare, probe.answer
+def _broadcast_reader(probe: Probe) -> Reader:
+    n_shards, answer = probe.n_shards, probe.answer
     sizes = np.zeros(n_shards, np.int64)
     for shard, size in probe.shards.selectExpr("shard", f"length({probe.names[0]}) div 8").collect():
         sizes[shard] = size
@@ -86,35 +108,29 @@ def _broadcast_reader(probe: Probe) -> Callable[[Texts], Arrays]:
             array[starts[row.shard] : starts[row.shard + 1]] = np.frombuffer(row[name], np.uint64)
     shared = probe.shards.sparkSession.sparkContext.broadcast(arrays)
 
-    def read(texts: Texts) -> Arrays:
-        keys, finish = prepare(texts)
-        distinct, which = np.unique(keys, return_inverse=True)
-        shard = scaled(distinct, n_shards)
-        return finish(answer(shared.value, starts[shard], sizes[shard], distinct)[which])
+    def values_of(keys: np.ndarray) -> np.ndarray:
+        shard = scaled(keys, n_shards)
+        return answer(shared.value, starts[shard], sizes[shard], keys)
 
-    return read
+    return _reader(probe.prepare, values_of)
 
 
-def _visit(docs: DataFrame, probe: Probe, also: Callable[[Texts], Arrays], also_fields: list[str]) -> DataFrame:
-    n_shards, names, prepare, answer, dtype = probe.n_shards, probe.names, probe.prepare, probe.answer, probe.dtype
+def _reply_reader(prepare: Prepare, block: Block, values: np.ndarray) -> Reader:
+    asked = _distinct_keys(prepare, block)
+    return _reader(prepare, lambda keys: values[np.searchsorted(asked, keys)])
 
-    def distinct_keys(block: Block) -> np.ndarray:
-        return tally(np.concatenate([prepare(texts)[0] for texts in block.texts.portions()]))[0]
+
+def _distinct_keys(prepare: Prepare, block: Block) -> np.ndarray:
+    return tally(np.concatenate([prepare(texts)[0] for texts in block.texts.portions()]))[0]
+
+
+def _replies(blocks: Blocks, probe: Probe) -> DataFrame:
+    n_shards, names, prepare, answer, dtype = probe.n_shards, probe.names, probe.prepare, probe.answer, probe.dtype
 
     def reply(requests: pa.Table, shard: pa.Table) -> pa.Table:
         keys, arrays = unpacked(requests["keys"], np.uint64), {name: unpacked(shard[name], np.uint64) for name in names}
         sizes = np.full(len(keys), len(arrays[names[0]]))
         return replies_to(requests, answer(arrays, np.zeros_like(sizes), sizes, keys).astype(dtype))
 
-    def compute(block: Block, replies: pa.Table) -> Arrays:
-        asked, values, parts = distinct_keys(block), replied(replies, dtype), []
-        for texts in block.texts.portions(_PORTION_BYTES):
-            keys, finish = prepare(texts)
-            distinct, which = np.unique(keys, return_inverse=True)
-            parts.append([*finish(values[np.searchsorted(asked, distinct)][which]), *also(texts)])
-        return [np.concatenate(column) for column in zip(*parts)]
-
-    blocks = Blocks.of(docs)
-    requests = blocks.send(lambda block: block.requests(distinct_keys(block), n_shards), _REQUEST_SCHEMA)
-    replies = requests.groupBy("shard").cogroup(probe.shards.groupBy("shard")).applyInArrow(reply, REPLY_SCHEMA)
-    return blocks.annotate(replies, compute, ", ".join([probe.fields, *also_fields]))
+    requests = blocks.send(lambda block: block.requests(_distinct_keys(prepare, block), n_shards), _REQUEST_SCHEMA)
+    return requests.groupBy("shard").cogroup(probe.shards.groupBy("shard")).applyInArrow(reply, REPLY_SCHEMA)
