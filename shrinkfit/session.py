@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -22,6 +23,10 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each session and set of overridden settings: their earlier values, and the blocks that still need them.
+_overrides: dict[tuple[str, ...], tuple[dict[str, str | None], int]] = {}
+_overrides_lock = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without ``master``, the one given to spark-submit applies."""
@@ -31,18 +36,28 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the session for the length of a ``with`` block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Change settings of the session until the last ``with`` block that asks for them, in any thread, has ended."""
+    key = (spark._jsparkSession.sessionUUID(), *settings)
+    with _overrides_lock:
+        before, n_blocks = _overrides.get(key) or ({name: spark.conf.get(name, None) for name in settings}, 0)
+        _overrides[key] = before, n_blocks + 1
+        _apply(spark, settings)
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
+        with _overrides_lock:
+            if n_blocks := _overrides.pop(key)[1] - 1:
+                _overrides[key] = before, n_blocks
             else:
-                spark.conf.set(name, value)
+                _apply(spark, before)
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

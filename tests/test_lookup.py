@@ -58,7 +58,7 @@ class TestAtScale:
 
     def test_hot_keys_match_across_integer_types(self, at_scale):
         table = LookupTable.store(frame(at_scale, [(7, 1), (2**40, 2)], "key BIGINT, found INT"), "key")
-        facts = at_scale.range(0, 400, numPartitions=4).selectExpr("7 AS key")
+        facts = at_scale.range(0, 400, numPartitions=4).selectExpr("int(7 + id DIV 400) AS key")
         assert_rows(lookup(facts, table), [(7, 1)] * 400)
 
     @pytest.mark.parametrize("hot_key", ["0", "NULL"])

@@ -1,9 +1,11 @@
 import gzip
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
 
 from shrinkfit.operators import upsert
+from shrinkfit.session import overriding
 from shrinkfit.sources import saved, scratch
 from shrinkfit.sources.tables import LINE_SCHEMA, RATING_SCHEMA, as_ratings, history
 from shrinkfit.sources.text import read_lines, write_lines
@@ -93,6 +95,15 @@ def test_intermediate_results_lie_in_the_folder_that_the_session_names(spark, tm
     assert sorted(folder.name.partition("-")[0] for folder in tmp_path.glob("*/*")) == ["rdd", "table"]
 
 
+def test_overlapping_overrides_end_with_the_last_of_them(spark):
+    name = "spark.sql.files.maxRecordsPerFile"
+    with ExitStack() as later:
+        with overriding(spark, {name: "7"}):
+            later.enter_context(overriding(spark, {name: "7"}))
+        assert spark.conf.get(name) == "7"
+    assert spark.conf.get(name, None) is None
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
