@@ -11,14 +11,13 @@ import base64
 import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
@@ -33,7 +32,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
 # Chunks are told apart within this much text, and the library gets this much of the distinct ones at a time.
-_PORTION_BYTES = 32 * 2**20
+_PORTION_BYTES = 16 * 2**20
 _TOKENISED_AT_ONCE = 2**14
 _DECODED_AT_ONCE = 2**18
 _ID_TYPE = np.dtype("<i4")
@@ -79,6 +78,16 @@ class ByteLevelBpe:
         )
         return cls(tokenizer.to_str())
 
+    @cached_property
+    def token_bytes(self) -> pa.Array:
+        """The bytes of each id, by the byte table in reverse. The last entry stands for unknown ids."""
+        vocabulary = json.loads(self.definition)["model"]["vocab"]
+        byte_of = {ord(character): byte for byte, character in enumerate(byte_characters())}
+        tokens = ["\N{REPLACEMENT CHARACTER}".encode()] * (max(vocabulary.values()) + 2)
+        for token, token_id in vocabulary.items():
+            tokens[token_id] = token.translate(byte_of).encode("latin-1")
+        return pa.array(tokens)
+
     def encode(self, docs: DataFrame, with_offsets: bool = False, as_bytes: bool = False) -> DataFrame:
         """Add ``token_ids``, those of the whole ``text``. A null text has none, and there are no special tokens.
 
@@ -87,11 +96,16 @@ class ByteLevelBpe:
         character all cover it. Bytes that aren't UTF-8 are read as U+FFFD. Every row is encoded by itself. Other
         columns are kept, unless they have one of the new names.
         """
-        codec = _Codec(docs.sparkSession.sparkContext.broadcast(self.definition))
+        shared = docs.sparkSession.sparkContext.broadcast((self.definition, Texts.of(self.token_bytes).lengths))
         fields = f"token_ids {'BINARY' if as_bytes else 'ARRAY<INT>'}"
         if with_offsets:
             fields += ", token_starts ARRAY<INT>, token_ends ARRAY<INT>"
-        encode = partial(codec.encode, with_offsets=with_offsets, as_column=packed if as_bytes else lists)
+
+        def encode(batch: pa.Array) -> Iterator[Columns]:
+            encoder = _Encoder(*shared.value)
+            for texts in Texts.of(batch).portions(_PORTION_BYTES):
+                yield from encoder.encode(texts, with_offsets, packed if as_bytes else lists)
+
         return with_fields(docs, F.make_valid_utf8("text"), encode, fields)
 
     def decode(self, rows: DataFrame) -> DataFrame:
@@ -100,56 +114,32 @@ class ByteLevelBpe:
         Bytes are joined before they are read as UTF-8, so a character split over tokens comes out whole. One that
         the ids cut short, and any null or unknown id, gives U+FFFD. A null list is empty.
         """
-        codec = _Codec(rows.sparkSession.sparkContext.broadcast(self.definition))
-        decoded = with_fields(rows, F.col("token_ids"), codec.decode, "decoded BINARY")
+        table = rows.sparkSession.sparkContext.broadcast(self.token_bytes)
+        decoded = with_fields(rows, F.col("token_ids"), lambda batch: _decode(batch, table.value), "decoded BINARY")
         return decoded.withColumn("decoded_text", F.make_valid_utf8(F.col("decoded").cast("string")))
 
 
-class _Codec:
-    """The part of a tokenizer that lives in a task, and is built there on first use."""
-
-    def __init__(self, definition: Broadcast[str]) -> None:
-        self._definition = definition
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        return Tokenizer.from_str(self._definition.value)
-
-    @cached_property
-    def _token_bytes(self) -> pa.Array:
-        """The bytes of each id, by the byte table in reverse. The last entry stands for unknown ids."""
-        vocabulary = json.loads(self._definition.value)["model"]["vocab"]
-        byte_of = {ord(character): byte for byte, character in enumerate(byte_characters())}
-        tokens = ["\N{REPLACEMENT CHARACTER}".encode()] * (max(vocabulary.values()) + 2)
-        for token, token_id in vocabulary.items():
-            tokens[token_id] = token.translate(byte_of).encode("latin-1")
-        return pa.array(tokens)
-
-    @cached_property
-    def _token_lengths(self) -> np.ndarray:
-        return Texts.of(self._token_bytes).lengths
-
-    def encode(self, batch: pa.Array, with_offsets: bool, as_column: Callable[..., pa.Array]) -> Iterator[Columns]:
-        for shared in Texts.of(batch).portions(_PORTION_BYTES):
-            parts = list(shared.portions())
-            chunks = [Texts(texts.data, _safe_cuts(texts)).to_arrow() for texts in parts]
-            numbered, first_chunks = pa.chunked_array(chunks).dictionary_encode(), offsets_of(list(map(len, chunks)))
-            ids, id_offsets = self._tokenise(Texts.of(numbered.chunk(0).dictionary if len(numbered) else chunks[0]))
-            for texts, (start, end) in zip(parts, pairwise(first_chunks)):
-                which = numbered[start:end].combine_chunks().indices.to_numpy()
-                own = ids[ranges(id_offsets[which], id_offsets[which + 1] - id_offsets[which])]
-                byte_offsets = offsets_of(self._token_lengths[own])
-                per_text = np.searchsorted(byte_offsets, texts.offsets)
-                spans = _character_spans(texts, byte_offsets, per_text) if with_offsets else ()
-                yield [as_column(own, per_text), *spans]
-
-    def decode(self, batch: pa.Array) -> Iterator[Columns]:
-        as_bytes, unknown = not pa.types.is_list(batch.type), len(self._token_bytes) - 1
-        lengths = Texts.of(batch).lengths // 4 if as_bytes else pc.list_value_length(batch).fill_null(0).to_numpy()
-        for rows in portions(lengths + 1, _DECODED_AT_ONCE):
-            ids = unpacked(batch[rows], _ID_TYPE) if as_bytes else batch[rows].flatten().fill_null(unknown).to_numpy()
-            tokens = Texts.of(self._token_bytes.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
-            yield [Texts(tokens.data, tokens.offsets[offsets_of(lengths[rows])]).to_arrow()]
+class _Encoder:
+    """A tokenizer inside a task."""
+
+    def __init__(self, definition: str, token_lengths: np.ndarray) -> None:
+        self._tokenizer, self._token_lengths = Tokenizer.from_str(definition), token_lengths
+
+    def encode(self, batch: Texts, with_offsets: bool, as_column: Callable[..., pa.Array]) -> Iterator[Columns]:
+        parts = list(batch.portions())
+        chunks = [Texts(texts.data, _safe_cuts(texts)).to_arrow() for texts in parts]
+        first_chunks = offsets_of(list(map(len, chunks)))
+        chunks = pa.chunked_array(chunks).dictionary_encode()
+        # Arrow would keep the memory of its hash table for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
+        ids, id_offsets = self._tokenise(Texts.of(chunks[:1].combine_chunks().dictionary))
+        for texts, (start, end) in zip(parts, pairwise(first_chunks)):
+            which = chunks[start:end].combine_chunks().indices.to_numpy()
+            own = ids[ranges(id_offsets[which], id_offsets[which + 1] - id_offsets[which])]
+            byte_offsets = offsets_of(self._token_lengths[own])
+            per_text = np.searchsorted(byte_offsets, texts.offsets)
+            spans = _character_spans(texts, byte_offsets, per_text) if with_offsets else ()
+            yield [as_column(own, per_text), *spans]
 
     def _tokenise(self, chunks: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all chunks, and the offsets of each chunk's among them."""
@@ -162,6 +152,15 @@ class _Codec:
         return ids, np.searchsorted(offsets_of(self._token_lengths[ids]), chunks.offsets)
 
 
+def _decode(batch: pa.Array, token_bytes: pa.Array) -> Iterator[Columns]:
+    as_bytes, unknown = not pa.types.is_list(batch.type), len(token_bytes) - 1
+    lengths = Texts.of(batch).lengths // 4 if as_bytes else pc.list_value_length(batch).fill_null(0).to_numpy()
+    for rows in portions(lengths + 1, _DECODED_AT_ONCE):
+        ids = unpacked(batch[rows], _ID_TYPE) if as_bytes else batch[rows].flatten().fill_null(unknown).to_numpy()
+        tokens = Texts.of(token_bytes.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
+        yield [Texts(tokens.data, tokens.offsets[offsets_of(lengths[rows])]).to_arrow()]
+
+
 def _character_spans(texts: Texts, byte_offsets: np.ndarray, per_text: np.ndarray) -> Columns:
     """Where each token starts and ends in its text, in code points."""
     characters_begun = offsets_of(texts.data & 0xC0 != 0x80)
