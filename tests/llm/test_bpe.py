@@ -1,6 +1,5 @@
 import base64
 import hashlib
-import os
 import random
 from pathlib import Path
 
@@ -19,10 +18,8 @@ FRAGMENTS = [*SPACES, "  ", "\x00", "'", "'s", "'LL", "the", "é", ",", "—", "
 
 
 @pytest.fixture(scope="module")
-def rank_file():
-    if "TOKENIZER_DIR" not in os.environ:
-        pytest.skip("set TOKENIZER_DIR to the folder that holds the rank files")
-    return Path(os.environ["TOKENIZER_DIR"], queries.RANK_FILE)
+def rank_file(tokenizer_dir):
+    return Path(tokenizer_dir, queries.RANK_FILE)
 
 
 @pytest.fixture(scope="module")
