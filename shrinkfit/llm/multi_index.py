@@ -26,19 +26,22 @@ from shrinkfit.llm.arrays import offsets_of, portions, ranges, run_offsets
 from shrinkfit.llm.batches import Columns, lists, with_fields
 from shrinkfit.llm.workspace import keep
 from shrinkfit.operators.ranking import top_per_group
+from shrinkfit.operators.skew import shuffle_tasks
 
 # The codebooks are fitted on this many vectors at most, those first by a hash of their id. All vectors are indexed.
 TRAINING_VECTORS = 32_768
 # With the size of each cell, which all tasks need, this makes 8 MB at most.
 MAX_CENTROIDS = 1_024
 CALIBRATION_QUERIES = 256
-# A task reranks a slab of about this many entries for a block of about this many queries.
+# A task reranks a slab of entries for a block of queries. Within these sizes, slabs are cut to keep all tasks busy.
+MIN_SLAB_ENTRIES = 512
 SLAB_ENTRIES = 8_192
 BLOCK_QUERIES = 2_048
 
 _ENTRIES_PER_CELL = 4
 _LLOYD_STEPS = 10
 _DISTANCES_AT_ONCE = 2**21
+_PROBE_SCHEMA = "vec_id BIGINT, embedding ARRAY<DOUBLE>, slab BIGINT, cells ARRAY<INT>"
 _FOUND_SCHEMA = "query_id BIGINT, vec_id BIGINT, score DOUBLE, cell BIGINT"
 
 
@@ -123,7 +126,8 @@ class MultiIndex:
         depth = max(k + 1, self.depth_for(queries, k, recall) if depth is None else depth)
         n_blocks = max(1, math.ceil(queries.count() / BLOCK_QUERIES))
         sizes = queries.sparkSession.sparkContext.broadcast(self.sizes)
-        grid, slab_entries = self.grid, SLAB_ENTRIES
+        grid, n_tasks = self.grid, shuffle_tasks(queries)
+        slab_entries = min(SLAB_ENTRIES, max(MIN_SLAB_ENTRIES, int(self.sizes.sum()) // n_tasks))
 
         def slabs_of_cells(cells: pa.Array) -> Iterator[Columns]:
             first, count = _slabs(sizes.value, slab_entries)
@@ -137,7 +141,7 @@ class MultiIndex:
             f"explode(sequence(0L, {n_blocks - 1})) AS block",
             *self.entries.columns,
         )
-        probes = queries.mapInArrow(visits, "vec_id BIGINT, embedding ARRAY<DOUBLE>, slab BIGINT, cells ARRAY<INT>")
+        probes = queries.repartition(n_tasks, "vec_id").mapInArrow(visits, _PROBE_SCHEMA)
         probes = probes.withColumn("block", F.pmod(F.xxhash64("vec_id"), n_blocks))
         tiles = probes.groupBy("slab", "block").cogroup(entries.groupBy("slab", "block"))
         found = tiles.applyInArrow(lambda some, slab: _rerank(some, slab, k), _FOUND_SCHEMA)
