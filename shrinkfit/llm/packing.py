@@ -24,6 +24,7 @@ from shrinkfit.llm.arrays import mix, offsets_of, per_segment, ranges, run_offse
 from shrinkfit.llm.batches import per_group, row_bytes
 from shrinkfit.llm.texts import Texts, shingles, word_spans
 from shrinkfit.llm.workspace import totals
+from shrinkfit.operators.skew import shuffle_tasks
 
 # A shard leaves only its last few bins poorly filled, so thousands of documents per shard waste next to nothing.
 SHARD_DOCUMENTS = 2_048
@@ -51,9 +52,11 @@ def pack(docs: DataFrame, capacity: int = 2048, per_source: int = 4, cluster: Co
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("source").cast("string"), "text", *given)
     n_rows, n_bytes = totals(rows.select(row_bytes().alias("bytes")), "count(*)", "sum(bytes)")
     n_shards = max(1, math.ceil(n_rows / SHARD_DOCUMENTS), math.ceil(n_bytes / SHARD_BYTES))
-    pieces = rows.mapInArrow(partial(_cut, capacity=capacity, n_shards=n_shards), f"shard BIGINT, {_PIECE_SCHEMA}")
+    pieces = rows.mapInArrow(partial(_cut, capacity=capacity, n_shards=n_shards), f"shard INT, {_PIECE_SCHEMA}")
+    # Shards are all of one size. Dealt by hash, some tasks would get several and others none.
+    dealt = pieces.repartitionById(min(n_shards, shuffle_tasks(docs)), "shard")
     place = partial(_pack_shard, capacity=capacity, per_source=per_source)
-    return per_group(pieces, "shard", place, f"bin_id BIGINT, offset INT, {_PIECE_SCHEMA}")
+    return per_group(dealt, "shard", place, f"bin_id BIGINT, offset INT, {_PIECE_SCHEMA}")
 
 
 @dataclass(slots=True)
@@ -116,9 +119,10 @@ def _cut(batches: Iterator[pa.RecordBatch], capacity: int, n_shards: int) -> Ite
         row, piece = np.repeat(np.arange(len(batch)), n_pieces), ranges(0, n_pieces)
         clusters = batch["cluster"] if "cluster" in batch.column_names else _smallest_shingles(all_texts)
         piece_texts = Texts(all_texts.data, np.append(starts, done)).to_arrow().view(pa.string())
+        shard = scaled(mix(_row_hashes(batch["doc_id"])[row] + piece.view(np.uint64)), n_shards)
         yield pa.record_batch(
             {
-                "shard": scaled(mix(_row_hashes(batch["doc_id"])[row] + piece.view(np.uint64)), n_shards),
+                "shard": shard.astype(np.int32),
                 "doc_id": batch["doc_id"].take(row),
                 "piece": piece.astype(np.int32),
                 "n_tokens": n_tokens.astype(np.int32),
@@ -166,7 +170,7 @@ def _pack_shard(pieces: pa.Table, capacity: int, per_source: int) -> Iterator[pa
     bins = BestFit(capacity, per_source)
     placed = map(bins.place, pieces["n_tokens"].to_pylist(), _bits(pieces["source"]), _bits(pieces["cluster"]))
     numbers, offsets = np.array(list(placed), np.int64).reshape(-1, 2).T
-    bin_ids = (pieces["shard"].to_numpy() << 32) + numbers
+    bin_ids = (pieces["shard"].to_numpy().astype(np.int64) << 32) + numbers
     yield pieces.append_column("bin_id", pa.array(bin_ids)).append_column("offset", pa.array(offsets))
 
 
