@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes a session, the documents that the stage before it kept, and the folder of the input tables.
-All but the last return rows with the columns that they were given.
+Each stage takes a session, the documents that the stage before it kept, and the folder of the input tables. All but
+the last return rows with the columns that they were given. Extra columns pass through whatever their names, texts
+of any length are taken whole, and an empty table stays empty.
 """
 
 from __future__ import annotations

@@ -91,10 +91,10 @@ class ByteLevelBpe:
     def encode(self, docs: DataFrame, with_offsets: bool = False, as_bytes: bool = False) -> DataFrame:
         """Add ``token_ids``, those of the whole ``text``. A null text has none, and there are no special tokens.
 
-        ``as_bytes`` gives them as little-endian 32-bit numbers, the form that data loaders map to memory, instead of
-        as an array. ``with_offsets`` adds ``token_starts`` and ``token_ends``, in code points; tokens that share a
-        character all cover it. Bytes that aren't UTF-8 are read as U+FFFD. Every row is encoded by itself. Other
-        columns are kept, unless they have one of the new names.
+        ``as_bytes`` gives them as little-endian 32-bit numbers, the form that data loaders map to memory, instead
+        of as an array. ``with_offsets`` adds ``token_starts`` and ``token_ends``, in code points; tokens that share
+        a character all cover it. Bytes that aren't UTF-8 are read as U+FFFD. Every row is encoded by itself. Other
+        columns are kept, unless they have one of the new names. An empty table gives no rows.
         """
         shared = docs.sparkSession.sparkContext.broadcast((self.definition, Texts.of(self.token_bytes).lengths))
         fields = f"token_ids {'BINARY' if as_bytes else 'ARRAY<INT>'}"

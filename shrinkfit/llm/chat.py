@@ -75,9 +75,9 @@ def format_conversations(
     texts of the ``trained_roles``.
 
     A null id or turn is a value like any other, and nulls come last. An event that is delivered twice counts once;
-    others with equal ``seq`` apply in the order of kind, role and text. Unknown or null kinds are skipped.
-    A null text is empty, and so is a role that no event gives. Texts of any length are taken whole. A part whose
-    messages were all deleted has no row. Other columns are ignored.
+    others with equal ``seq`` apply in the order of kind, role and text. Unknown or null kinds are skipped. A null
+    text is empty, and so is a role that no event gives. Texts of any length are taken whole. A part whose messages
+    were all deleted has no row. Other columns are ignored. An empty table gives no rows.
     """
     numbers = [F.col(name).cast("bigint") for name in ("conv_id", "turn", "message_id", "seq")]
     rows = events.select(*numbers, "kind", "role", "text").withColumn("part", F.expr(f"turn div {part_turns}"))

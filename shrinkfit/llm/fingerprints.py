@@ -38,8 +38,9 @@ _MULTIPLIERS = (mix(np.arange(1, len(_TRIPLETS) + 1, dtype=np.uint64)) | 1).asty
 def fingerprint(docs: DataFrame) -> DataFrame:
     """Add ``fingerprint``, the digest of the whole text, replacing a column of that name.
 
-    It depends on the text alone, so equal texts have equal ones. A null text is empty. Texts of any
-    length have a digest; those under five bytes have no triplets and differ only in length and checksum.
+    It depends on the text alone, so equal texts have equal ones. A null text is empty. Texts of any length have a
+    digest; those under five bytes have no triplets and differ only in length and checksum. Other columns and
+    repeated rows are kept. An empty table gives no rows.
     """
     return annotate(docs, _digests, "fingerprint STRING", _WINDOWS_AT_ONCE)
 

@@ -93,9 +93,9 @@ def resample(
     default ``k`` is the size at which the sample agrees best with the labels, so a clean corpus is kept whole.
     Without both good and bad labelled documents that is all of them.
 
-    Labels with a null are ignored, and of several for one id the lowest counts. A null or blank text has log
-    weight 0. Rows equal in id and text have one key, and keys that tie with the k-th are selected too. Texts of any
-    length are taken whole. Other columns are kept, unless they have one of the new names.
+    Labels with a null are ignored, and of several for one id the lowest counts. A null or blank text has log weight
+    0. Rows equal in id and text have one key, and keys that tie with the k-th are selected too. Texts of any length
+    are taken whole. Other columns are kept, unless they have one of the new names. An empty table gives no rows.
     """
     known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL")
     known = known.groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))

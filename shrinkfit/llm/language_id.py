@@ -74,8 +74,8 @@ class LanguageProfiles:
         """Add ``lang_pred``, the nearest language, and ``score``, which falls from 1 to 0 as its distance grows.
 
         Only the text is looked at, and all of it. Of equally near languages the first by name wins. The result is
-        ``und`` and 0 if the text is null or has no letter, or if no language was learned. Other columns
-        are kept, unless they have one of the new names.
+        ``und`` and 0 if the text is null or has no letter, or if no language was learned. Other columns are kept,
+        unless they have one of the new names. Repeated rows stay, and an empty table gives no rows.
         """
         profiles = docs.sparkSession.sparkContext.broadcast(
             [(np.sort(grams), np.argsort(grams)) for grams in self.ngrams.values()]

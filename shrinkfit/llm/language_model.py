@@ -1,8 +1,9 @@
 """Scoring texts with an n-gram model whose counts live in a log-frequency Bloom filter.
 
-Tokens are the words of a text with A to Z in lower case, and then one end token. A null or empty
-text is that token alone. Every row is counted and scored by itself, whatever its id and however often it
-repeats. Tokens and n-grams are identified by 64-bit hashes.
+Tokens are the words of a text with A to Z in lower case, and then one end token. A null or empty text is that token
+alone. Every row is counted and scored by itself, whatever its id and however often it repeats. Tokens and n-grams
+are identified by 64-bit hashes. Texts of any length are taken whole, and other columns are kept. An empty table
+gives no rows. A model trained on one gives every text the score 0.
 """
 
 from __future__ import annotations

@@ -109,8 +109,8 @@ class MultiIndex:
         sample = usable.orderBy(F.xxhash64("vec_id", "embedding")).limit(training_vectors).toArrow()
         sample = _matrix(sample["embedding"]) if n_rows else np.ones((1, 1))
         grid = Grid.fit(sample, min(MAX_CENTROIDS, math.isqrt(n_rows // _ENTRIES_PER_CELL) + 1))
-        entries = with_fields(usable, F.col("embedding"), lambda batch: [[grid.cells_of(_matrix(batch))]], "cell BIGINT")
-        entries = keep(entries.distinct())
+        placed = with_fields(usable, F.col("embedding"), lambda batch: [[grid.cells_of(_matrix(batch))]], "cell BIGINT")
+        entries = keep(placed.distinct())
         counts, sizes = entries.groupBy("cell").count().toArrow(), np.zeros(grid.n_cells, np.int64)
         sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
         return cls(entries, grid, sizes, dimension)
@@ -120,7 +120,8 @@ class MultiIndex:
 
         A query visits whole cells until it has seen ``depth`` entries, by default as many as ``recall`` takes.
         Entries with its own id are skipped, the score is the cosine in double precision, and ties go to the smaller
-        id. Unusable queries get no rows. Where ids repeat, a pair of ids counts once, with its best score.
+        id. Unusable queries get no rows. Where ids repeat, a pair of ids counts once, with its best score. An empty
+        index gives no rows.
         """
         queries = keep(_usable(queries).where(F.size("embedding") == self.dimension).distinct())
         depth = max(k + 1, self.depth_for(queries, k, recall) if depth is None else depth)
@@ -170,7 +171,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _nearest(found: DataFrame, k: int) -> DataFrame:
-    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"), F.max_by("cell", "score").alias("cell"))
+    pairs = found.groupBy("query_id", "vec_id")
+    best = pairs.agg(F.max("score").alias("score"), F.max_by("cell", "score").alias("cell"))
     return top_per_group(best, ["query_id"], [F.desc("score"), "vec_id"], k)
 
 
@@ -241,7 +243,8 @@ class _Entries:
 
     def __init__(self, rows: pa.Table | pa.RecordBatch) -> None:
         rows = rows.sort_by("cell")
-        self.ids, self.cells, self.vectors = rows["vec_id"].to_numpy(), rows["cell"].to_numpy(), _matrix(rows["embedding"])
+        self.ids, self.cells = rows["vec_id"].to_numpy(), rows["cell"].to_numpy()
+        self.vectors = _matrix(rows["embedding"])
         self.norms = _norms(self.vectors)
         self._repeats = len(self.ids) - len(np.unique(self.ids))
 

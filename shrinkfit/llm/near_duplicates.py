@@ -47,10 +47,10 @@ _VERSION = "xxhash64(text) AS version"
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id it is linked to) and ``kept``.
 
-    A text with fewer words than a shingle is one shingle. A null or blank text has none and is linked with
-    nothing. Texts of any length are taken whole, and shingles are identified by 64-bit hashes. Rows that share an
-    id are one document, linked through any of its texts. A row without an id is kept and has no component.
-    Other columns are ignored.
+    A text with fewer words than a shingle is one shingle. A null or blank text has none and is linked with nothing.
+    Texts of any length are taken whole, and shingles are identified by 64-bit hashes. Rows that share an id are one
+    document, linked through any of its texts. A row without an id is kept and has no component. Other columns are
+    ignored. An empty table gives no rows.
     """
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", _VERSION, "text")
     fields = "n_shingles BIGINT, digest BINARY, signature BINARY"

@@ -42,9 +42,9 @@ def pack(docs: DataFrame, capacity: int = 2048, per_source: int = 4, cluster: Co
     numbers, such as components of near duplicates. By default a text's cluster is its smallest shingle hash, which
     equal texts always share, and near copies with a probability equal to their similarity.
 
-    A document's pieces, in order, add up to its text. A null source or cluster conflicts with nothing. A null
-    or blank text is one piece without tokens, bin or offset. Rows are packed one by one, whatever their ids; of
-    equally long pieces the smaller id goes first. Other columns are ignored.
+    A document's pieces, in order, add up to its text. A null source or cluster conflicts with nothing. A null or
+    blank text is one piece without tokens, bin or offset. Rows are packed one by one, whatever their ids; of
+    equally long pieces the smaller id goes first. Other columns are ignored. An empty table gives no rows.
     """
     if capacity < 1 or per_source < 1:
         raise ValueError("capacity and per_source must be positive")

@@ -58,9 +58,9 @@ def find_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     """Add ``n_bytes``, ``n_removed``, ``removed`` (the maximal byte spans that go) and ``kept`` (the other bytes).
 
     Earlier means a smaller ``doc_id``, or the same row and a smaller offset. Matches may overlap, never cross
-    documents, and are judged on the input. A null text is empty, and null ids come last. Rows that share an id
-    are ordered by the CRC-32 of their text, and of identical rows one is the first. Texts of any length are
-    taken whole. Other columns are kept, unless they have one of the new names.
+    documents, and are judged on the input. A null text is empty, and null ids come last. Rows that share an id are
+    ordered by the CRC-32 of their text, and of identical rows one is the first. Texts of any length are taken
+    whole. Other columns are kept, unless they have one of the new names. An empty table gives no rows.
     """
     blocks, repeated = _repeated_runs(docs, min_bytes)
     return blocks.annotate(repeated, partial(_describe, width=min_bytes), _FIELDS)
