@@ -229,20 +229,18 @@ def _fit_next_term(family: ModelFamily, ratings: DataFrame, term: Term, earlier:
     # Many sums per film would be a wider shuffle than the join that they save.
     by_film = family.terms == ITEM_USER and term.key in family.table(ITEM).values
     from_tables = by_film and (term.key in ratings.columns or len(slots) == 1)
-    rows = (_residual_parts if from_tables else _residual_rows)(family, ratings, term, list(slots))
-    sums = [f"sum(_residual_{slot})" for slot in slots.values()] or ["0D"]
+    rows, residuals = (_residual_parts if from_tables else _residual_rows)(family, ratings, term, list(slots))
+    sums = [f"sum({residual})" for residual in residuals] or ["0D"]
     packed = f"array({', '.join(sums)})" if len(sums) > 1 else sums[0]
     totals = [F.sum("_n").alias(term.count), F.expr(packed).alias(term.sums)]
     table = LookupTable.store(rows.groupBy(term.key).agg(*totals), term.key)
     return replace(family, terms=(*family.terms, term), tables=(*family.tables, table), slots={**family.slots, **slots})
 
 
-def _numbered(residuals: Iterable[str]) -> list[str]:
-    return [f"{residual} AS _residual_{slot}" for slot, residual in enumerate(residuals)]
-
-
-def _residual_rows(family: ModelFamily, ratings: DataFrame, term: Term, earlier: list[Candidate]) -> DataFrame:
-    """Each rating's key for ``term``, and what each of the earlier candidates leaves of it."""
+def _residual_rows(
+    family: ModelFamily, ratings: DataFrame, term: Term, earlier: list[Candidate]
+) -> tuple[DataFrame, list[str]]:
+    """Rows that stand for ``_n`` ratings each, and as SQL what each of the earlier candidates leaves of them."""
     # Leaving out unused catalogue columns can make the difference between a broadcast and a shuffle.
     needed = [
         table.select(*(column for column in table.values if column in (fitted.count, fitted.sums, term.key)))
@@ -251,21 +249,22 @@ def _residual_rows(family: ModelFamily, ratings: DataFrame, term: Term, earlier:
     rows = lookup(ratings, *needed)
     if term in ITEM_USER and len(earlier) > len(rows.columns):
         rows = gathered_by(rows, term.key, ratings, family.tables[0].totals["n_ratings"])
-    residuals = (f"rating - {family.prediction_sql(candidate)}" for candidate in earlier)
-    return rows.selectExpr(term.key, "1L AS _n", *_numbered(residuals))
+    return rows.selectExpr("*", "1L AS _n"), [f"rating - {family.prediction_sql(candidate)}" for candidate in earlier]
 
 
-def _residual_parts(family: ModelFamily, ratings: DataFrame, term: Term, earlier: list[Candidate]) -> DataFrame:
-    """Rows with the same sums as ``_residual_rows``, for a key that belongs to the film.
+def _residual_parts(
+    family: ModelFamily, ratings: DataFrame, term: Term, earlier: list[Candidate]
+) -> tuple[DataFrame, list[str]]:
+    """Like ``_residual_rows`` and with the same sums, for a key that belongs to the film.
 
     What the item effects leave follows from the item table alone, so the ratings are joined only to the users.
     """
-    films = family.table(ITEM).rows.where(f"{ITEM.count} IS NOT NULL")
+    films, names = family.table(ITEM).rows.where(f"{ITEM.count} IS NOT NULL"), [f"_{n}" for n in range(len(earlier))]
     left = (f"{ITEM.sums} - {ITEM.count} * ({family.effect_sql(candidate[:1])})" for candidate in earlier)
-    taken = [f"-({family.effect_sql(candidate)})" for candidate in earlier]
-    with_users = lookup(ratings, family.table(USER))
+    taken = lookup(ratings, family.table(USER)).withColumns(
+        {name: -F.expr(family.effect_sql(candidate)) for name, candidate in zip(names, earlier)}
+    )
     if term.key not in ratings.columns:
-        per_film = with_users.groupBy(ITEM.key).agg(*map(F.expr, _numbered(f"sum({effect})" for effect in taken)))
-        with_users, taken = per_film.join(films.select(ITEM.key, term.key), ITEM.key), per_film.columns[1:]
-    by_users = with_users.selectExpr(term.key, "0L AS _n", *_numbered(taken))
-    return by_users.union(films.selectExpr(term.key, ITEM.count, *left))
+        per_film = taken.groupBy(ITEM.key).agg(*(F.sum(name).alias(name) for name in names))
+        taken = per_film.join(films.select(ITEM.key, term.key), ITEM.key)
+    return taken.selectExpr(term.key, "0L AS _n", *names).union(films.selectExpr(term.key, ITEM.count, *left)), names

@@ -13,9 +13,14 @@ from shrinkfit.functions.sql_text import string
 SMALL_INPUT_BYTES = 64 * 2**20
 
 
+def looks_small(rows: DataFrame) -> bool:
+    """Whether Spark estimates the rows to be few. Good enough to choose a plan by, and costs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= SMALL_INPUT_BYTES
+
+
 def use_all_cores(rows: DataFrame, *by: str) -> DataFrame:
     """Spread a small input that would leave most cores idle. Larger inputs pass through without a shuffle."""
-    if int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) > SMALL_INPUT_BYTES:
+    if not looks_small(rows):
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, *by) if 2 * rows.rdd.getNumPartitions() < cores else rows

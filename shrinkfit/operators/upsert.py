@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shrinkfit.operators.frames import looks_small
 from shrinkfit.operators.lookup import semi_join
 from shrinkfit.sources.saved import VersionedTable
 from shrinkfit.sources.scratch import checkpoint, checkpoint_with_totals
@@ -57,17 +58,8 @@ class KeyedTable(VersionedTable):
     def upsert(self, changes: DataFrame, batch: int | None = None) -> None:
         """Insert or replace rows, given once per key. A batch that is written again counts once."""
         batch = self.versions.next_number() if batch is None else batch
-        buckets = self._buckets(batch)
         stamped = changes.selectExpr(*self.schema.names, f"{batch}L AS _batch")
-        changes, totals = checkpoint_with_totals(stamped, n="count(*)")
-        n_rows = totals["n"] + sum(n for layers in buckets for _, n in layers)
-        wanted = min(max(math.ceil(n_rows / BUCKET_ROWS), 1), MAX_BUCKETS)
-        if wanted > MAX_GROWTH * len(buckets):
-            absorbed, buckets = buckets, [[] for _ in range(wanted)]
-        else:
-            arriving = self._rows_per_bucket(changes, len(buckets)) if len(buckets) > 1 else {0: totals["n"]}
-            absorbed = [_take_small_layers(buckets[bucket], n) for bucket, n in arriving.items()]
-        rows = self._newest(changes.unionByName(self._rows_of(absorbed))) if any(absorbed) else changes
+        rows, buckets = self._next_layers(stamped, self._buckets(batch))
         with self.versions.publish(batch, note=buckets) as folder:
             for bucket, n in self._write_layers(rows, len(buckets), folder).items():
                 buckets[bucket].append((f"{self._part(folder)}/bucket={bucket}", n))
@@ -86,6 +78,20 @@ class KeyedTable(VersionedTable):
     def _buckets(self, before: int | None = None) -> list[Layers]:
         return self.versions.note(before) or []
 
+    def _next_layers(self, changes: DataFrame, buckets: list[Layers]) -> tuple[DataFrame, list[Layers]]:
+        """The rows to write for some changes, and the layers that stay below them."""
+        if not buckets and looks_small(changes):
+            return changes, [[]]
+        changes, totals = checkpoint_with_totals(changes, n="count(*)")
+        n_rows = totals["n"] + sum(n for layers in buckets for _, n in layers)
+        wanted = min(max(math.ceil(n_rows / BUCKET_ROWS), 1), MAX_BUCKETS)
+        if wanted > MAX_GROWTH * len(buckets):
+            absorbed, buckets = buckets, [[] for _ in range(wanted)]
+        else:
+            arriving = self._rows_per_bucket(changes, len(buckets)) if len(buckets) > 1 else {0: totals["n"]}
+            absorbed = [_take_small_layers(buckets[bucket], n) for bucket, n in arriving.items()]
+        return self._newest(changes.unionByName(self._rows_of(absorbed))) if any(absorbed) else changes, buckets
+
     def _bucket(self, n_buckets: int) -> Column:
         return F.pmod(F.xxhash64(*(F.col(name).cast(self.schema[name].dataType) for name in self.key)), n_buckets)
 

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shrinkfit.jobs import prepare
 from shrinkfit.operators.splits import RatingSets
 from shrinkfit.session import in_parallel
+from shrinkfit.sources import files
+from shrinkfit.sources.saved import Versions
 from shrinkfit.sources.scratch import new_folder
-from shrinkfit.sources.tables import history, movies, read_table
+from shrinkfit.sources.tables import history, movies, read_table, table_path
 from shrinkfit.sources.text import write_lines
 
 
@@ -20,6 +22,21 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or new_folder(spark, "output")
 
 
+def growing_table(spark: SparkSession, data_dir: str, name: str, output_dir: str) -> str:
+    """The path of a table that is read file by file across runs.
+
+    Each file is read once. So if the table is a single file and has changed since, this raises instead of losing rows.
+    """
+    path, first_run = table_path(data_dir, name), Versions(spark, f"{output_dir}/source")
+    if files.is_file(spark, path):
+        note = {"bytes": files.size(spark, path)}
+        if not first_run.latest():
+            first_run.leave_note(note)
+        elif first_run.note() != note:
+            raise ValueError(f"{path} has changed since it was read; deliver new rows as new files in a folder")
+    return path
+
+
 def saved_sets(spark: SparkSession, data_dir: str, output_dir: str) -> RatingSets:
     """The sets that either folder holds. Only if neither does is the history split and saved in ``output_dir``."""
     return prepare.find_sets(spark, output_dir, data_dir) or prepare.prepare_sets(

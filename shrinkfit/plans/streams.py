@@ -14,8 +14,8 @@ from shrinkfit.models.effects import EffectsModel, fit, fit_with_genres
 from shrinkfit.models.storage import load_or_fit
 from shrinkfit.operators.parsing import parse_movies
 from shrinkfit.plans import sql_parts as sql
-from shrinkfit.plans.folders import output_folder
-from shrinkfit.sources.tables import history, movies, read_table, table_path
+from shrinkfit.plans.folders import growing_table, output_folder
+from shrinkfit.sources.tables import history, movies, read_table
 from shrinkfit.streaming import ingest, profiles, scoring
 from shrinkfit.streaming.job import StreamJob, land_lines, read_feed, read_landed_lines
 from shrinkfit.streaming.online import online_model
@@ -23,8 +23,8 @@ from shrinkfit.streaming.online import online_model
 _ARRIVAL_DAY = "(DATE '1970-01-01' + CAST(floor(epoch_us(received_at) / 86400000000) AS INTEGER))"
 
 
-def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_feed(spark, table_path(data_dir, "rating_feed"))
+def _feed_stream(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    return read_feed(spark, growing_table(spark, data_dir, "rating_feed", folder))
 
 
 def _with_frozen_model(
@@ -39,13 +39,15 @@ def _with_frozen_model(
         return fit_with_genres(ratings, movies(spark, data_dir)) if with_genres else fit(ratings)
 
     folder = output_folder(spark, output_dir)
-    return job(_feed_stream(spark, data_dir), load_or_fit(spark, f"{folder}/model", first_fit), folder).catch_up()
+    model = load_or_fit(spark, f"{folder}/model", first_fit)
+    return job(_feed_stream(spark, data_dir, folder), model, folder).catch_up()
 
 
 def stream_ingest_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the archive's rating file, and append each valid line to the joined table exactly once."""
     folder = output_folder(spark, output_dir)
-    landed = read_landed_lines(spark, land_lines(spark, table_path(data_dir, "rating_lines"), f"{folder}/landing"))
+    lines = growing_table(spark, data_dir, "rating_lines", folder)
+    landed = read_landed_lines(spark, land_lines(spark, lines, f"{folder}/landing"))
     return ingest.joined_ratings(landed, parse_movies(read_table(spark, data_dir, "movie_lines")), folder).catch_up()
 
 
@@ -56,7 +58,8 @@ STREAM_INGEST_RATINGS_SQL = sql.statement(
 
 def stream_latest_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each user's latest rating of each film, from a feed with late, repeated and changed ratings."""
-    return ingest.latest_ratings(_feed_stream(spark, data_dir), output_folder(spark, output_dir)).catch_up()
+    folder = output_folder(spark, output_dir)
+    return ingest.latest_ratings(_feed_stream(spark, data_dir, folder), folder).catch_up()
 
 
 STREAM_LATEST_RATINGS_SQL = sql.statement(
@@ -70,7 +73,8 @@ STREAM_LATEST_RATINGS_SQL = sql.statement(
 
 def stream_item_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each film's rating count, mean and time span in the feed, counting redelivered ratings once."""
-    return profiles.item_activity(_feed_stream(spark, data_dir), output_folder(spark, output_dir)).catch_up()
+    folder = output_folder(spark, output_dir)
+    return profiles.item_activity(_feed_stream(spark, data_dir, folder), folder).catch_up()
 
 
 STREAM_ITEM_ACTIVITY_SQL = sql.statement(
@@ -84,8 +88,8 @@ STREAM_ITEM_ACTIVITY_SQL = sql.statement(
 
 def stream_genre_weeks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The main-genre profile week by week, without the ratings that arrive more than seven days late."""
-    job = profiles.genre_weeks(_feed_stream(spark, data_dir), movies(spark, data_dir), output_folder(spark, output_dir))
-    return job.catch_up()
+    folder = output_folder(spark, output_dir)
+    return profiles.genre_weeks(_feed_stream(spark, data_dir, folder), movies(spark, data_dir), folder).catch_up()
 
 
 STREAM_GENRE_WEEKS_SQL = sql.statement(

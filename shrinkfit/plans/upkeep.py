@@ -10,9 +10,9 @@ from shrinkfit.jobs.promotion import Promotions
 from shrinkfit.operators import parsing
 from shrinkfit.operators.current import current_ratings
 from shrinkfit.plans import sql_parts as sql
-from shrinkfit.plans.folders import output_folder
+from shrinkfit.plans.folders import growing_table, output_folder
 from shrinkfit.sources.saved import save_table
-from shrinkfit.sources.tables import feed, history, movies, read_table, table_path
+from shrinkfit.sources.tables import feed, history, movies, read_table
 
 
 def merge_rating_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -59,10 +59,11 @@ MERGE_CATALOGUE_SQL = sql.statement(
 
 def incremental_item_effects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The shrunk item model, started from the history and brought up to date with the feed batch by batch."""
-    model = IncrementalItemModel(spark, output_folder(spark, output_dir))
+    folder = output_folder(spark, output_dir)
+    model = IncrementalItemModel(spark, folder)
     if not model.totals.exists():
         model.add(history(spark, data_dir), HISTORY_BATCH)
-    return model.catch_up(table_path(data_dir, "rating_feed"))
+    return model.catch_up(growing_table(spark, data_dir, "rating_feed", folder))
 
 
 INCREMENTAL_ITEM_EFFECTS_SQL = sql.statement(

@@ -76,6 +76,11 @@ class Versions:
         version = self.latest(before)
         return version and json.loads(files.read_text(self.spark, f"{version.folder}/{NOTE}"))
 
+    def leave_note(self, note: Any, number: int | None = None) -> None:
+        """Publish a version that holds nothing but a note."""
+        with self.publish(number, note):
+            pass
+
     @contextmanager
     def publish(self, number: int | None = None, note: Any = None) -> Iterator[str]:
         """Yield a new folder, and mark it complete if the block ends without an error.

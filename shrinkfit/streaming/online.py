@@ -73,8 +73,8 @@ def online_model(feed: DataFrame, model: EffectsModel, output_dir: str, period:
             rows = lookup(rows, sums.select(term.effect)).withColumn("residual", F.expr(f"residual - {term.effect}"))
             saves.append(partial(learned[term].upsert, sums.rows.where("is_latest"), batch))
         predicted = " + ".join([double(model.mu), *(term.effect for term in model.terms)])
-        with clock.publish(batch, note=latest):
-            in_parallel(spark, partial(log.append, rows.withColumn("pred", F.expr(predicted)), batch), *saves)
+        in_parallel(spark, partial(log.append, rows.withColumn("pred", F.expr(predicted)), batch), *saves)
+        clock.leave_note(latest, batch)
 
     return StreamJob(complete_ratings(feed), handle, log.load, output_dir)
 

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from shrinkfit.operators import upsert
+from shrinkfit.operators import frames, upsert
 from shrinkfit.session import overriding
 from shrinkfit.sources import saved, scratch
 from shrinkfit.sources.tables import LINE_SCHEMA, RATING_SCHEMA, as_ratings, history
@@ -63,6 +63,7 @@ def test_totals_survive_replays_compaction_and_growth(spark, tmp_path, monkeypat
 
 def test_no_small_batch_reads_or_writes_much_of_a_large_table(spark, event_log, tmp_path, monkeypatch):
     monkeypatch.setattr(upsert, "BUCKET_ROWS", 1_000)
+    monkeypatch.setattr(frames, "SMALL_INPUT_BYTES", 16_000)
     table = upsert.KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.upsert(spark.range(30_000).selectExpr("string(id) AS key", "0L AS n"), batch=0)
     for batch in range(1, 31):

@@ -17,7 +17,7 @@ from shrinkfit.sources.tables import FEED_SCHEMA, MOVIE_SCHEMA, history, movies
 from shrinkfit.streaming import ingest, online, profiles, scoring
 from shrinkfit.streaming.job import read_feed, read_landed_lines
 from tests import brute_force, odd_tables
-from tests.support import arrow_table, assert_matches_sql, assert_rows, deliver, frame
+from tests.support import arrow_table, assert_matches_sql, assert_rows, deliver, frame, write_tables
 
 JOBS = {
     "latest_ratings": lambda feed, ratings, films, out: ingest.latest_ratings(feed, out),
@@ -87,6 +87,14 @@ def test_each_file_of_lines_lands_exactly_once(spark, odd_dir, tmp_path):
     assert_matches_sql(again, odd_dir, streams.STREAM_INGEST_RATINGS_SQL)
 
 
+def test_a_single_file_that_was_rewritten_is_refused_rather_than_skipped(spark, tmp_path):
+    data, output = write_tables(tmp_path, rating_feed=odd_tables.FEED[:10]), str(tmp_path / "out")
+    for _ in range(2):
+        assert streams.stream_score_feed(spark, data, output).count() == 10
+    with pytest.raises(ValueError, match="has changed since it was read"):
+        streams.stream_score_feed(spark, write_tables(tmp_path, rating_feed=odd_tables.FEED), output)
+
+
 def resumed_without_history(spark, query, folder):
     """Run a query on the first half of the feed, spoil its other tables, and run it again with the second half."""
     data, in_order = folder / "data", sorted(odd_tables.FEED, key=lambda row: row[5])
