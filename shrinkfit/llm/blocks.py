@@ -42,17 +42,19 @@ class Block:
     checksums: np.ndarray
     texts: Texts
 
-    def requests(self, keys: np.ndarray, n_shards: int, **arrays: np.ndarray) -> pa.Table:
-        """Rows that carry sorted ``keys``, and what goes with them, to their shards."""
-        rows = parcels("shard", scaled(keys, n_shards), keys=keys, **arrays)
+    def requests(self, keys: np.ndarray, n_shards: int, key_type: type = np.uint64, **arrays: np.ndarray) -> pa.Table:
+        """Rows that carry sorted ``keys``, and what goes with them, to their shards.
+
+        A key's high bits choose its shard, and as many of its low bits as fit ``key_type`` travel there.
+        """
+        rows = parcels("shard", scaled(keys, n_shards), keys=keys.astype(key_type, copy=False), **arrays)
         return rows.append_column("block", pa.repeat(self.number, len(rows)))
 
 
-def replies_to(requests: pa.Table, values: np.ndarray) -> pa.Table:
+def replies_to(requests: pa.Table, values: np.ndarray, key_type: type = np.uint64) -> pa.Table:
     """Rows that carry one value per requested key back to the blocks."""
-    return requests.select(["block", "shard"]).append_column(
-        "values", packed(values, Texts.of(requests["keys"]).offsets // 8)
-    )
+    offsets = Texts.of(requests["keys"]).offsets // np.dtype(key_type).itemsize
+    return requests.select(["block", "shard"]).append_column("values", packed(values, offsets))
 
 
 def replied(replies: pa.Table, dtype: type) -> np.ndarray:

@@ -29,6 +29,9 @@ MAX_FILTER_BROADCAST_BYTES = 192 * 2**20
 # The n-grams of this much text are added up before they are shuffled.
 _COMBINED_BYTES = 16 * 2**20
 _END_TOKEN = GOLDEN
+# The high half of a hash chooses the shard, whose filter knows the n-gram by the low half. Among a shard's million
+# n-grams one in 4,000 shares that with another. Like a false positive, but far more rarely, this raises its count.
+_FILTER_KEY = np.uint32
 
 _COUNTS_SCHEMA = "shard INT, n INT, keys BINARY, counts BINARY"
 _MODEL_SCHEMA = "shard INT, bits BINARY, tokens BINARY, counts BINARY, n_tokens BIGINT, n_types BIGINT, n_texts BIGINT"
@@ -96,6 +99,7 @@ class NgramModel:
             lambda arrays, starts, sizes, keys: bloom.read(arrays["bits"], starts, sizes, keys),
             np.uint8,
             "n_tokens BIGINT, score DOUBLE, perplexity DOUBLE",
+            key_type=_FILTER_KEY,
             max_broadcast_bytes=MAX_FILTER_BROADCAST_BYTES,
         )
         vocabulary = Probe(
@@ -121,17 +125,19 @@ def _count(batches: Iterator[pa.RecordBatch], order: int, n_shards: int) -> Iter
             for n, grams in enumerate(by_order, 1):
                 keys, counts = tally(np.concatenate(grams))
                 shards = scaled(keys, n_shards).astype(np.int32)
-                rows = parcels("shard", shards, keys=keys, counts=counts.astype(np.uint32))
+                sent = keys if n == 1 else keys.astype(_FILTER_KEY)
+                rows = parcels("shard", shards, keys=sent, counts=counts.astype(np.uint32))
                 yield from rows.add_column(1, "n", pa.repeat(np.int32(n), len(rows))).to_batches()
 
 
 def _build_shard(parts: pa.Table, bloom: LogFrequencyFilter) -> Iterator[pa.Table]:
-    def added_up(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return tally(unpacked(rows["keys"], np.uint64), unpacked(rows["counts"], np.uint32))
+    def added_up(rows: pa.Table, key_type: type) -> tuple[np.ndarray, np.ndarray]:
+        return tally(unpacked(rows["keys"], key_type), unpacked(rows["counts"], np.uint32))
 
     single = parts["n"].to_numpy() == 1
-    (tokens, counts), (longer, longer_counts) = added_up(parts.filter(single)), added_up(parts.filter(~single))
-    bits = bloom.build(np.concatenate([tokens, longer]), np.concatenate([counts, longer_counts]))
+    tokens, counts = added_up(parts.filter(single), np.uint64)
+    longer, longer_counts = added_up(parts.filter(~single), _FILTER_KEY)
+    bits = bloom.build(np.concatenate([tokens.astype(_FILTER_KEY), longer]), np.concatenate([counts, longer_counts]))
     shard = {
         "shard": parts["shard"][0].as_py(),
         "bits": bits.tobytes(),

@@ -33,7 +33,8 @@ class Probe:
 
     ``prepare(texts)`` returns the keys that the texts need, and a function that turns those keys' values
     into the columns ``fields``. ``answer(arrays, starts, sizes, keys)`` gives the values, of type
-    ``dtype``; each key's shard lies at its ``starts`` and ``sizes`` in the named ``arrays``.
+    ``dtype``; each key's shard lies at its ``starts`` and ``sizes`` in the named ``arrays``. Of each key,
+    ``answer`` gets the low bits that fit ``key_type``.
     """
 
     shards: DataFrame
@@ -42,6 +43,7 @@ class Probe:
     answer: Callable[[dict[str, np.ndarray], np.ndarray, np.ndarray, np.ndarray], np.ndarray]
     dtype: type
     fields: str
+    key_type: type = np.uint64
     max_broadcast_bytes: int | None = None
 
     @property
@@ -97,7 +99,7 @@ def _reader(prepare: Prepare, values_of: Callable[[np.ndarray], np.ndarray]) ->
 
 
 def _broadcast_reader(probe: Probe) -> Reader:
-    n_shards, answer = probe.n_shards, probe.answer
+    n_shards, answer, key_type = probe.n_shards, probe.answer, probe.key_type
     sizes = np.zeros(n_shards, np.int64)
     for shard, size in probe.shards.selectExpr("shard", f"length({probe.names[0]}) div 8").collect():
         sizes[shard] = size
@@ -110,7 +112,7 @@ def _broadcast_reader(probe: Probe) -> Reader:
 
     def values_of(keys: np.ndarray) -> np.ndarray:
         shard = scaled(keys, n_shards)
-        return answer(shared.value, starts[shard], sizes[shard], keys)
+        return answer(shared.value, starts[shard], sizes[shard], keys.astype(key_type))
 
     return _reader(probe.prepare, values_of)
 
@@ -125,12 +127,16 @@ def _distinct_keys(prepare: Prepare, block: Block) -> np.ndarray:
 
 
 def _replies(blocks: Blocks, probe: Probe) -> DataFrame:
-    n_shards, names, prepare, answer, dtype = probe.n_shards, probe.names, probe.prepare, probe.answer, probe.dtype
+    n_shards, names, prepare, answer = probe.n_shards, probe.names, probe.prepare, probe.answer
+    key_type, dtype = probe.key_type, probe.dtype
+
+    def ask(block: Block) -> pa.Table:
+        return block.requests(_distinct_keys(prepare, block), n_shards, key_type)
 
     def reply(requests: pa.Table, shard: pa.Table) -> pa.Table:
-        keys, arrays = unpacked(requests["keys"], np.uint64), {name: unpacked(shard[name], np.uint64) for name in names}
+        keys, arrays = unpacked(requests["keys"], key_type), {name: unpacked(shard[name], np.uint64) for name in names}
         sizes = np.full(len(keys), len(arrays[names[0]]))
-        return replies_to(requests, answer(arrays, np.zeros_like(sizes), sizes, keys).astype(dtype))
+        return replies_to(requests, answer(arrays, np.zeros_like(sizes), sizes, keys).astype(dtype), key_type)
 
-    requests = blocks.send(lambda block: block.requests(_distinct_keys(prepare, block), n_shards), _REQUEST_SCHEMA)
+    requests = blocks.send(ask, _REQUEST_SCHEMA)
     return requests.groupBy("shard").cogroup(probe.shards.groupBy("shard")).applyInArrow(reply, REPLY_SCHEMA)

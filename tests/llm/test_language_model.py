@@ -90,6 +90,19 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, model, mon
     assert_rows(visited.select(columns), rows_of(broadcast.select(columns)))
 
 
+def test_a_bigram_travels_in_under_six_bytes(spark, event_log, monkeypatch):
+    monkeypatch.setattr(language_model, "MAX_FILTER_BROADCAST_BYTES", 0)
+    words = np.random.default_rng(0).integers(1000, size=(100, 1000))
+    texts = [" ".join(map(str, row)) for row in words]
+    docs = texts_frame(spark, enumerate(texts))
+    with event_log.measured(spark) as training:
+        model = NgramModel.train(docs)
+    with event_log.measured(spark) as scoring:
+        assert len(model.score(docs).collect()) == len(texts)
+    assert training["shuffle.write.bytesWritten"] < 6 * words.size
+    assert scoring["shuffle.write.bytesWritten"] < 6 * words.size + sum(map(len, texts))
+
+
 def test_word_order_matters(spark, model):
     text = TRAINING[0][1]
     scored = model.score(texts_frame(spark, [(0, text), (1, " ".join(sorted(text.split())))]))
