@@ -21,10 +21,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from shrinkfit.llm.arrays import offsets_of, portions, ranges, run_offsets
 from shrinkfit.llm.batches import Columns, lists, with_fields
 from shrinkfit.llm.workspace import keep
+from shrinkfit.operators.lookup import LookupTable, lookup
 from shrinkfit.operators.ranking import top_per_group
 from shrinkfit.operators.skew import shuffle_tasks
 
@@ -41,7 +43,6 @@ BLOCK_QUERIES = 2_048
 _ENTRIES_PER_CELL = 4
 _LLOYD_STEPS = 10
 _DISTANCES_AT_ONCE = 2**21
-_PROBE_SCHEMA = "vec_id BIGINT, embedding ARRAY<DOUBLE>, slab BIGINT, cells ARRAY<INT>"
 _FOUND_SCHEMA = "query_id BIGINT, vec_id BIGINT, score DOUBLE, cell BIGINT"
 
 
@@ -125,7 +126,6 @@ class MultiIndex:
         """
         queries = keep(_usable(queries).where(F.size("embedding") == self.dimension).distinct())
         depth = max(k + 1, self.depth_for(queries, k, recall) if depth is None else depth)
-        n_blocks = max(1, math.ceil(queries.count() / BLOCK_QUERIES))
         sizes = queries.sparkSession.sparkContext.broadcast(self.sizes)
         grid, n_tasks = self.grid, shuffle_tasks(queries)
         slab_entries = min(SLAB_ENTRIES, max(MIN_SLAB_ENTRIES, int(self.sizes.sum()) // n_tasks))
@@ -138,14 +138,11 @@ class MultiIndex:
             return _visits(batches, grid, sizes.value, depth, slab_entries)
 
         entries = with_fields(self.entries, F.col("cell"), slabs_of_cells, "first BIGINT, count BIGINT").selectExpr(
-            "first + pmod(xxhash64(vec_id, embedding), count) AS slab",
-            f"explode(sequence(0L, {n_blocks - 1})) AS block",
-            *self.entries.columns,
+            "first + pmod(xxhash64(vec_id, embedding), count) AS slab", *self.entries.columns
         )
-        probes = queries.repartition(n_tasks, "vec_id").mapInArrow(visits, _PROBE_SCHEMA)
-        probes = probes.withColumn("block", F.pmod(F.xxhash64("vec_id"), n_blocks))
-        tiles = probes.groupBy("slab", "block").cogroup(entries.groupBy("slab", "block"))
-        found = tiles.applyInArrow(lambda some, slab: _rerank(some, slab, k), _FOUND_SCHEMA)
+        probe_schema = f"{queries.schema.toDDL()}, slab BIGINT, cells ARRAY<INT>"
+        probes = keep(queries.repartition(n_tasks, "vec_id").mapInArrow(visits, probe_schema))
+        found = _tiles(probes, entries).applyInArrow(lambda some, slab: _rerank(some, slab, k), _FOUND_SCHEMA)
         return _nearest(found, k).selectExpr("query_id", "place AS rank", "vec_id", "score")
 
     def depth_for(self, queries: DataFrame, k: int, recall: float) -> int:
@@ -165,11 +162,26 @@ class MultiIndex:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS ARRAY<DOUBLE>) AS embedding")
+    """Single-precision vectors are stored and shuffled as they are, and widened only inside tasks."""
+    ((_, given),) = vectors.select("embedding").dtypes
+    stored = given if given == "array<float>" else "array<double>"
+    rows = vectors.selectExpr("bigint(vec_id) AS vec_id", f"CAST(embedding AS {stored}) AS embedding")
     finite = "forall(embedding, x -> abs(x) < double('infinity'))"
     return rows.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)")
 
 
+def _tiles(probes: DataFrame, entries: DataFrame) -> PandasCogroupedOps:
+    """Each slab with one block of its visitors at a time.
+
+    A slab is copied once for each block that its own visitors fill. One that nobody visits isn't shuffled at all.
+    """
+    blocks = probes.groupBy("slab").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("n_blocks"))
+    demand = LookupTable.store(blocks, "slab")
+    visitors = lookup(probes, demand).selectExpr(*probes.columns, "pmod(hash(vec_id, embedding), n_blocks) AS block")
+    copies = lookup(entries, demand).selectExpr(*entries.columns, "explode(sequence(0L, n_blocks - 1)) AS block")
+    return visitors.groupBy("slab", "block").cogroup(copies.groupBy("slab", "block"))
+
+
 def _nearest(found: DataFrame, k: int) -> DataFrame:
     pairs = found.groupBy("query_id", "vec_id")
     best = pairs.agg(F.max("score").alias("score"), F.max_by("cell", "score").alias("cell"))
@@ -178,7 +190,7 @@ def _nearest(found: DataFrame, k: int) -> DataFrame:
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The vectors as rows, each scaled by a power of two. That changes no cosine, and keeps squares in range."""
-    matrix = pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+    matrix = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 

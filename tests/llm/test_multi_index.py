@@ -23,6 +23,12 @@ def recall(found, expected):
     return len(expected & {(query_id, vec_id) for query_id, _, vec_id, _ in found}) / len(expected)
 
 
+def clustered_rows():
+    draw = np.random.default_rng(1)
+    vectors = draw.normal(size=(60, 16))[draw.integers(60, size=4000)] + 0.25 * draw.normal(size=(4000, 16))
+    return list(enumerate(vectors.tolist()))
+
+
 def test_the_heap_yields_every_cell_from_the_nearest_on():
     draw = np.random.default_rng(0)
     grid, query = Grid(draw.normal(size=(7, 3)), draw.normal(size=(5, 2))), draw.normal(size=5)
@@ -32,15 +38,24 @@ def test_the_heap_yields_every_cell_from_the_nearest_on():
 
 
 def test_clustered_vectors_need_only_a_small_part_of_the_index(spark):
-    draw = np.random.default_rng(1)
-    vectors = draw.normal(size=(60, 16))[draw.integers(60, size=4000)] + 0.25 * draw.normal(size=(4000, 16))
-    rows = list(enumerate(vectors.tolist()))
+    rows = clustered_rows()
     table = spark.createDataFrame(rows, SCHEMA)
     index, asked = MultiIndex.build(table, training_vectors=1500), table.where("vec_id % 8 = 0")
     assert index.sizes.sum() == 4000 and index.depth_for(asked, 5, 0.97) < 200
     assert recall(rows_of(index.search(asked, 5)), exact_neighbours(rows, range(0, 4000, 8), 5)) >= 0.93
 
 
+def test_entries_are_copied_only_for_the_queries_that_visit_them(spark, event_log, monkeypatch):
+    monkeypatch.setattr(multi_index, "SLAB_ENTRIES", 100)
+    monkeypatch.setattr(multi_index, "BLOCK_QUERIES", 10)
+    table = spark.createDataFrame(clustered_rows(), SCHEMA)
+    index = MultiIndex.build(table)
+    with event_log.measured(spark) as cost:
+        assert index.search(table.where("vec_id % 8 = 0"), 5, depth=60).count() == 500 * 5
+    entries_for_every_block = 4000 * 50
+    assert cost["shuffle.write.recordsWritten"] < entries_for_every_block / 4
+
+
 def test_full_depth_is_exact_across_slabs_blocks_and_a_hot_cell(spark, monkeypatch):
     monkeypatch.setattr(multi_index, "SLAB_ENTRIES", 20)
     monkeypatch.setattr(multi_index, "BLOCK_QUERIES", 8)
