@@ -8,17 +8,18 @@ n-gram of its profile is out of place in the language's, and the length of that
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shrinkfit.llm.arrays import GOLDEN, find, offsets_of, owners, per_segment, ranges, tally
 from shrinkfit.llm.batches import Columns, annotate
+from shrinkfit.llm.storage import load_model, save_model
 from shrinkfit.llm.texts import Texts, word_spans
 from shrinkfit.operators.ranking import top_per_group
 
@@ -70,6 +71,17 @@ class LanguageProfiles:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
         return cls({lang: np.array(grams, np.uint64) for lang, grams in found}, shape)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the profiles beyond this application, for corpora that have no labels of their own."""
+        rows = [(lang, grams.tolist()) for lang, grams in self.ngrams.items()]
+        save_model(spark.createDataFrame(rows, "lang STRING, grams ARRAY<BIGINT>"), path, **asdict(self.shape))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageProfiles:
+        """The profiles that were last saved at ``path``."""
+        rows, shape = load_model(spark, path)
+        return cls({lang: np.array(grams, np.uint64) for lang, grams in sorted(rows.collect())}, ProfileShape(**shape))
+
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, the nearest language, and ``score``, which falls from 1 to 0 as its distance grows.
 

@@ -9,18 +9,19 @@ gives no rows. A model trained on one gives every text the score 0.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shrinkfit.llm.arrays import GOLDEN, find, per_segment, preceding, scaled, tally
 from shrinkfit.llm.batches import Columns, parcels, per_group, row_bytes, unpacked
 from shrinkfit.llm.blocks import block_count
 from shrinkfit.llm.bloom import LogFrequencyFilter
 from shrinkfit.llm.shards import Probe, consult
+from shrinkfit.llm.storage import load_model, save_model
 from shrinkfit.llm.texts import Hashes, Texts, words
 from shrinkfit.llm.workspace import keep, totals
 
@@ -84,6 +85,18 @@ class NgramModel:
         corpus = CorpusTotals(*totals(shards, "sum(n_tokens)", "sum(n_types)", "sum(n_texts)"))
         return cls(shards, n_shards, order, bloom, corpus)
 
+    def save(self, path: str) -> None:
+        """Keep the model beyond this application, to score other texts with it later."""
+        parts = {"bloom": asdict(self.bloom), "corpus": asdict(self.corpus)}
+        save_model(self.shards, path, n_shards=self.n_shards, order=self.order, **parts)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> NgramModel:
+        """The model that was last saved at ``path``."""
+        shards, settings = load_model(spark, path)
+        bloom, corpus = LogFrequencyFilter(**settings["bloom"]), CorpusTotals(**settings["corpus"])
+        return cls(shards, settings["n_shards"], settings["order"], bloom, corpus)
+
     def score(self, docs: DataFrame, smoothing: Smoothing = Smoothing(), with_base: bool = False) -> DataFrame:
         """Add ``n_tokens``, ``score`` (the text's log10 probability) and ``perplexity``, replacing such columns.
 

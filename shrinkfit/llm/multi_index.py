@@ -19,12 +19,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from shrinkfit.llm.arrays import offsets_of, portions, ranges, run_offsets
 from shrinkfit.llm.batches import Columns, lists, with_fields
+from shrinkfit.llm.storage import load_model, save_model
 from shrinkfit.llm.workspace import keep
 from shrinkfit.operators.lookup import LookupTable, lookup
 from shrinkfit.operators.ranking import top_per_group
@@ -111,7 +112,21 @@ class MultiIndex:
         sample = _matrix(sample["embedding"]) if n_rows else np.ones((1, 1))
         grid = Grid.fit(sample, min(MAX_CENTROIDS, math.isqrt(n_rows // _ENTRIES_PER_CELL) + 1))
         placed = with_fields(usable, F.col("embedding"), lambda batch: [[grid.cells_of(_matrix(batch))]], "cell BIGINT")
-        entries = keep(placed.distinct())
+        return cls._counted(keep(placed.distinct()), grid, dimension)
+
+    def save(self, path: str) -> None:
+        """Keep the index beyond this application, to search it for other queries later."""
+        codebooks = [self.grid.first.tolist(), self.grid.second.tolist()]
+        save_model(self.entries, path, codebooks=codebooks, dimension=self.dimension)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> MultiIndex:
+        """The index that was last saved at ``path``."""
+        entries, settings = load_model(spark, path)
+        return cls._counted(entries, Grid(*map(np.array, settings["codebooks"])), settings["dimension"])
+
+    @classmethod
+    def _counted(cls, entries: DataFrame, grid: Grid, dimension: int) -> MultiIndex:
         counts, sizes = entries.groupBy("cell").count().toArrow(), np.zeros(grid.n_cells, np.int64)
         sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
         return cls(entries, grid, sizes, dimension)
