@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shrinkfit.jobs import prepare
 from shrinkfit.operators.splits import RatingSets
 from shrinkfit.session import in_parallel
-from shrinkfit.sources import files
-from shrinkfit.sources.saved import Versions
+from shrinkfit.sources.saved import SnapshotTable
 from shrinkfit.sources.scratch import new_folder
 from shrinkfit.sources.tables import history, movies, read_table, table_path
 from shrinkfit.sources.text import write_lines
@@ -25,15 +24,14 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 def growing_table(spark: SparkSession, data_dir: str, name: str, output_dir: str) -> str:
     """The path of a table that is read file by file across runs.
 
-    Each file is read once. So if the table is a single file and has changed since, this raises instead of losing rows.
+    Each file is read once. So if one has another size than at the last run, this raises instead of losing rows.
     """
-    path, first_run = table_path(data_dir, name), Versions(spark, f"{output_dir}/source")
-    if files.is_file(spark, path):
-        note = {"bytes": files.size(spark, path)}
-        if not first_run.latest():
-            first_run.leave_note(note)
-        elif first_run.note() != note:
-            raise ValueError(f"{path} has changed since it was read; deliver new rows as new files in a folder")
+    path = table_path(data_dir, name)
+    listed = spark.read.load(path, format="binaryFile", recursiveFileLookup=True).select("path", "length")
+    last_run = SnapshotTable(spark, f"{output_dir}/source_files", "path STRING, length_then BIGINT")
+    if last_run.exists() and (changed := listed.join(last_run.load(), "path").where("length != length_then").first()):
+        raise ValueError(f"{changed.path} has changed since it was read; deliver new rows as new files in a folder")
+    last_run.replace(listed.withColumnRenamed("length", "length_then").hint("rebalance"))
     return path
 
 

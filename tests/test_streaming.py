@@ -95,6 +95,16 @@ def test_a_single_file_that_was_rewritten_is_refused_rather_than_skipped(spark,
         streams.stream_score_feed(spark, write_tables(tmp_path, rating_feed=odd_tables.FEED), output)
 
 
+def test_a_file_that_was_rewritten_inside_a_folder_is_refused_too(spark, tmp_path):
+    data, output = tmp_path / "data", str(tmp_path / "out")
+    for part in (odd_tables.FEED[:10], odd_tables.FEED[10:20]):
+        last = deliver(data, "rating_feed", part)
+        streams.stream_latest_ratings(spark, str(data), output)
+    last.write_bytes(deliver(tmp_path / "other", "rating_feed", odd_tables.FEED[10:]).read_bytes())
+    with pytest.raises(ValueError, match=f"{last.name} has changed since it was read"):
+        streams.stream_latest_ratings(spark, str(data), output)
+
+
 def resumed_without_history(spark, query, folder):
     """Run a query on the first half of the feed, spoil its other tables, and run it again with the second half."""
     data, in_order = folder / "data", sorted(odd_tables.FEED, key=lambda row: row[5])
