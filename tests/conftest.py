@@ -1,81 +1,3 @@
-import os
-
-import hypothesis
-import pytest
-
-from shrinkfit.models import factor_search
-from shrinkfit.operators import core, ranking, similarity, skew, upsert
-from shrinkfit.session import build_session
-from tests import odd_tables
-from tests.event_log import EventLog
-from tests.support import write_tables
-
-# A first example can take long, since it pays for lazy imports.
-hypothesis.settings.register_profile("unhurried", deadline=None)
-hypothesis.settings.load_profile("unhurried")
-
-
-@pytest.fixture(scope="session")
-def event_log(tmp_path_factory):
-    return EventLog(tmp_path_factory.mktemp("events"))
-
-
-@pytest.fixture(scope="session")
-def spark(tmp_path_factory, event_log):
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.default.parallelism": "3",
-        "spark.driver.memory": "6g",
-        # The tables are so small that the JVM's optimizing compiler would never pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.ui.showConsoleProgress": "false",
-        **event_log.settings,
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        # Far from UTC, so that any result which depends on the session's zone shows up.
-        "spark.sql.session.timeZone": "Pacific/Kiritimati",
-    }
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("OFF")
-    yield session
-    session.stop()
-    # Heavy work ends in checkpoints and writes, so the plans of the results alone would show little.
-    assert not event_log.operators() & {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
-
-
-@pytest.fixture(scope="session")
-def data_dir():
-    if "TEST_DATA_DIR" not in os.environ:
-        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001")
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.TABLES)
-
-
-@pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture(scope="class")
-def at_scale(spark):
-    """A session in which small tables take the paths meant for huge ones: no broadcasts, salted keys, many blocks."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.shuffle.partitions", "3")
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(skew, "HOT_KEY_ROWS", 50)
-        patch.setattr(skew, "HOT_KEY_SAMPLE", 1.0)
-        patch.setattr(skew, "SCATTERED_FROM_ROWS", 0)
-        patch.setattr(ranking, "SINGLE_TASK_ROWS", 0)
-        patch.setattr(core, "BUCKET_LINKS", 500)
-        patch.setattr(upsert, "BUCKET_ROWS", 100)
-        patch.setattr(similarity, "BLOCK_ENTRIES", 600)
-        patch.setattr(similarity, "SEGMENT_ENTRIES", 25)
-        patch.setattr(similarity, "MAX_TASKS", 8)
-        patch.setattr(factor_search, "BLOCK_ITEMS", 8)
-        patch.setattr(factor_search, "FAN_OUT", 2)
-        patch.setattr(factor_search, "SHARD_USERS", 20)
-        yield session
+def pytest_configure(config):
+    """As a plugin the fixtures exist once per run, whichever folders ask for them, and so does the Spark session."""
+    config.pluginmanager.import_plugin("tests.fixtures")

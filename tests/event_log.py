@@ -8,6 +8,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import chain
 from pathlib import Path
 
 import zstandard
@@ -16,7 +17,7 @@ UNUSED_EVENTS = "SparkListenerTaskStart,SparkListenerTaskEnd,SparkListenerStageS
 
 
 class EventLog:
-    """Follows the one growing log file in a folder."""
+    """Follows the log files in a folder, one for each application."""
 
     def __init__(self, folder: Path):
         self.settings = {
@@ -31,34 +32,36 @@ class EventLog:
 
     def operators(self) -> set[str]:
         """The names of all operators in any plan that was executed."""
-        names = {name for line in self._lines() for name in re.findall(r'"nodeName":"(\w+)', line)}
-        assert names or not any("SQLExecutionStart" in line for line in self._lines())
+        names, n_executions = set(), 0
+        for line in chain.from_iterable(map(_lines, self._folder.glob("local-*"))):
+            names.update(re.findall(r'"nodeName":"(\w+)', line))
+            n_executions += "SQLExecutionStart" in line
+        assert names or not n_executions
         return names
 
     @contextmanager
     def measured(self, spark) -> Iterator[Counter]:
         """Yield a counter that holds, after the block, the sums of its stages' metrics, such as input.recordsRead."""
-        totals, start = Counter(), self._flushed_size(spark)
+        (path,) = self._folder.glob(f"{spark.sparkContext.applicationId}*")
+        totals, start = Counter(), _flushed_size(spark, path)
         yield totals
-        self._flushed_size(spark)
-        for line in self._lines(start):
+        _flushed_size(spark, path)
+        for line in _lines(path, start):
             if line.startswith('{"Event":"SparkListenerStageCompleted"'):
                 for metric in json.loads(line)["Stage Info"]["Accumulables"]:
-                    if metric.get("Name", "").startswith("internal.metrics."):
-                        totals[metric["Name"].removeprefix("internal.metrics.")] += metric["Value"]
+                    if str(metric.get("Value")).isdigit() and "Name" in metric:
+                        totals[metric["Name"].removeprefix("internal.metrics.")] += int(metric["Value"])
 
-    def _flushed_size(self, spark) -> int:
-        """The end of a job closes a compressed frame, so reading can start at the size that the file then has."""
-        spark.sparkContext.parallelize([], 1).collect()
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(120_000)
-        return self._file().stat().st_size
 
-    def _file(self) -> Path:
-        (path,) = self._folder.glob("local-*")
-        return path
+def _flushed_size(spark, path: Path) -> int:
+    """The end of a job closes a compressed frame, so reading can start at the size that the file then has."""
+    spark.sparkContext.parallelize([], 1).collect()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(120_000)
+    return path.stat().st_size
 
-    def _lines(self, start: int = 0) -> Iterator[str]:
-        with self._file().open("rb") as file:
-            file.seek(start)
-            unpacked = zstandard.ZstdDecompressor().stream_reader(file, read_across_frames=True)
-            yield from io.TextIOWrapper(unpacked, "utf-8")
+
+def _lines(path: Path, start: int = 0) -> Iterator[str]:
+    with path.open("rb") as file:
+        file.seek(start)
+        unpacked = zstandard.ZstdDecompressor().stream_reader(file, read_across_frames=True)
+        yield from io.TextIOWrapper(unpacked, "utf-8")

@@ -49,8 +49,8 @@ def deliver(folder: Path, name: str, rows) -> Path:
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect(config={"threads": 2, "memory_limit": "3GB", "temp_directory": ""}) as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         return pa.table(connection.sql(sql))
 
 
