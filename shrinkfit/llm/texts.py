@@ -103,9 +103,14 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
     return mix(hashes)
 
 
+def is_solid(data: np.ndarray) -> np.ndarray:
+    """Which bytes are anything but ASCII white space."""
+    return (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+
+
 def word_spans(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Where the words start and end. A word is a run of anything but ASCII white space."""
-    solid = (texts.data != ord(" ")) & ((texts.data < ord("\t")) | (texts.data > ord("\r")))
+    solid = is_solid(texts.data)
     joined = np.zeros(len(solid) + 1, bool)
     joined[1:-1] = solid[1:] & solid[:-1]
     joined[texts.offsets] = False
