@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shrinkfit.operators.lookup import LookupTable, lookup
+
 # The keys are hashed into a bitmap of this many 64-bit words, whose non-empty words are broadcast.
 SIEVE_WORDS = 2**21
 
@@ -21,6 +23,14 @@ def sift(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataF
     return marked.where(passes).drop(word, bits), marked.where(~passes).drop(word, bits)
 
 
+def sifted_lookup(rows: DataFrame, table: LookupTable) -> DataFrame:
+    """A ``lookup`` that shuffles, if it must shuffle, only the rows that pass a sieve of the table's first key."""
+    if table.fits_broadcast:
+        return lookup(rows, table)
+    suspects, cleared = sift(rows, table.rows, table.key[0])
+    return lookup(suspects, table).unionByName(cleared, allowMissingColumns=True)
+
+
 def _word(key: str) -> Column:
     return F.expr(f"pmod(xxhash64(bigint({key})) >> 6, {SIEVE_WORDS})")
 
