@@ -35,12 +35,16 @@ def block_count(rows: DataFrame, n_bytes: int) -> int:
 
 @dataclass(frozen=True)
 class Block:
-    """The documents of a block, ordered by id and then by the CRC-32 of their text. A null id is the largest."""
+    """The documents of a block, ordered by id and then by the CRC-32 of their text. A null id is the largest.
+
+    ``rows`` has their columns: the id, the text, and then the others in their order.
+    """
 
     number: int
     doc_ids: np.ndarray
     checksums: np.ndarray
     texts: Texts
+    rows: pa.Table
 
     def requests(self, keys: np.ndarray, n_shards: int, key_type: type = np.uint64, **arrays: np.ndarray) -> pa.Table:
         """Rows that carry sorted ``keys``, and what goes with them, to their shards.
@@ -135,4 +139,5 @@ def _ordered(rows: pa.Table) -> pa.Table:
 def _block(rows: pa.Table) -> Block:
     doc_ids = rows["doc_id"].cast(pa.int64()).fill_null(np.iinfo(np.int64).max).to_numpy()
     checksums = rows["checksum"].to_numpy().astype(np.uint32)
-    return Block(rows["block"][0].as_py(), doc_ids, checksums, Texts.of(rows["text"]))
+    columns = rows.drop_columns(["block", "checksum"])
+    return Block(rows["block"][0].as_py(), doc_ids, checksums, Texts.of(rows["text"]), columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -11,9 +11,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shrinkfit.llm.arrays import offsets_of, scaled, tally
-from shrinkfit.llm.batches import annotate, unpacked
+from shrinkfit.llm.batches import annotate, conformed, unpacked
 from shrinkfit.llm.blocks import REPLY_SCHEMA, Block, Blocks, replied, replies_to
 from shrinkfit.llm.texts import Texts
 from shrinkfit.llm.workspace import totals
@@ -42,7 +44,7 @@ class Probe:
     prepare: Prepare
     answer: Callable[[dict[str, np.ndarray], np.ndarray, np.ndarray, np.ndarray], np.ndarray]
     dtype: type
-    fields: str
+    fields: str = ""
     key_type: type = np.uint64
     max_broadcast_bytes: int | None = None
 
@@ -85,6 +87,31 @@ def consult(docs: DataFrame, *probes: Probe) -> DataFrame:
     return blocks.annotate(reduce(DataFrame.unionByName, replies), compute, fields)
 
 
+def derive(
+    docs: DataFrame, probe: Probe, work: Callable[[pa.Table, Reader], Iterator[pa.Table]], schema: str
+) -> DataFrame:
+    """Like ``consult``, but return the rows that ``work`` makes instead of the documents.
+
+    ``work`` gets some documents at a time, and a function that gives the probe's result for any of their texts.
+    """
+    arrow_schema, prepare, dtype = to_arrow_schema(StructType.fromDDL(schema)), probe.prepare, probe.dtype
+    names = ["doc_id", "text", *docs.drop("doc_id", "text").columns]
+
+    def at_home(batches: Iterator[pa.RecordBatch], read: Reader) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for made in work(pa.table(batch), read):
+                yield from conformed(made, arrow_schema).to_batches()
+
+    def in_block(block: Block, received: pa.Table) -> pa.Table:
+        read = _reply_reader(prepare, block, replied(received, dtype))
+        return pa.concat_tables(work(block.rows.rename_columns(names), read))
+
+    if probe.fits_broadcast():
+        return docs.mapInArrow(partial(at_home, read=_broadcast_reader(probe)), schema)
+    blocks = Blocks.of(docs)
+    return blocks.receive(_replies(blocks, probe), in_block, schema)
+
+
 def _read_all(readers: Sequence[Reader], texts: Texts) -> Arrays:
     return [column for read in readers for column in read(texts)]
 
