@@ -1,14 +1,18 @@
-"""The operators with their production settings, over a folder of Parquet tables."""
+"""The operators with their production settings over a folder of Parquet tables, some also as DuckDB SQL."""
 
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shrinkfit.llm.bpe import ByteLevelBpe
+from shrinkfit.llm.collocations import collocations, strongest
+from shrinkfit.llm.decontamination import BenchmarkIndex
 from shrinkfit.llm.importance import resample
+from shrinkfit.llm.infilling import fill_in_middle, restore
 from shrinkfit.llm.language_id import LanguageProfiles
 from shrinkfit.llm.language_model import NgramModel
 from shrinkfit.llm.minhash import Similarity
@@ -91,3 +95,108 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
         "sha2(token_ids, 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document is cut for filling in the middle, and digests of the output and of what it restores to."""
+    return fill_in_middle(read(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+INFILLED_DOCUMENTS_SQL = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[ \t-\r]*[^ \t-\r]+|[ \t-\r]+') AS units, len(units) AS n,
+        [CAST('0x' || substr(sha256(concat('42:', doc_id)), digit, 8) AS BIGINT) FOR digit IN [1, 9, 17, 25]] AS h
+    FROM documents),
+cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+        CASE WHEN n = 0 OR regexp_matches(body, '<[PSM]>') OR h[3] % 100 >= 50 THEN 'plain'
+            WHEN h[4] % 100 < 80 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn),
+parts AS (
+    SELECT *, concat(array_to_string(units[1:low], '')) AS prefix,
+        concat(array_to_string(units[low + 1:high], '')) AS middle,
+        concat(array_to_string(units[high + 1:], '')) AS suffix
+    FROM cut)
+SELECT doc_id, n, form, IF(form = 'plain', NULL, length(prefix)) AS prefix_chars,
+    IF(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN concat('<P>', prefix, '<S>', suffix, '<M>', middle)
+        WHEN 'spm' THEN concat('<S>', suffix, '<P>', prefix, '<M>', middle) ELSE body END) AS output_sha256,
+    sha256(body) AS restored_sha256
+FROM parts"""
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in a run of ten from the benchmark, and a digest of those runs' items."""
+    index = BenchmarkIndex.build(read(spark, data_dir, "benchmark"), window_words=10)
+    return index.find(read(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "contaminated",
+    )
+
+
+_LOWERED = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+BENCHMARK_CONTAMINATION_SQL = f"""
+WITH texts AS MATERIALIZED (SELECT row_number() OVER () AS row_no, doc_id, {_WORDS} AS words FROM documents),
+items AS (SELECT CAST(item_id AS VARCHAR) AS item, {_WORDS} AS words, least(len(words), 10) AS width FROM benchmark),
+windows AS (
+    SELECT item, width, unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS passage
+    FROM items WHERE width > 0),
+places AS (
+    SELECT row_no, place, list(word) OVER (PARTITION BY row_no ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING)
+        AS onward
+    FROM (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)),
+passages AS (SELECT *, unnest((SELECT list(DISTINCT width) FROM windows)) AS taken FROM places),
+hits AS (
+    SELECT row_no, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item))) AS names
+    FROM (SELECT *, unnest(range(place, place + width)) AS word FROM passages JOIN windows ON passage = onward[1:taken])
+    GROUP BY row_no)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(names), 0) AS n_items,
+    sha256(concat(array_to_string(names, ','))) AS items_sha256, hits.n_hit IS NOT NULL AS contaminated
+FROM texts LEFT JOIN hits USING (row_no)"""
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases among those of two to five words that it has 100 times."""
+    found = collocations(read(spark, data_dir, "documents"), min_count=100, max_words=5)
+    return strongest(found.drop("cut"), per_language=2000)
+
+
+TOP_COLLOCATIONS_SQL = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+        regexp_extract_all(unnest(string_split_regex({_LOWERED}, '[.,;:!?\n-\r]')), '[^ \t]+') AS words
+    FROM documents),
+sizes AS (SELECT lang, CAST(sum(len(words)) AS BIGINT) AS n FROM pieces GROUP BY lang),
+places AS (
+    SELECT lang, list(word) OVER (PARTITION BY piece ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING) AS onward
+    FROM (SELECT lang, piece, unnest(words) AS word, generate_subscripts(words, 1) AS place
+        FROM (SELECT *, row_number() OVER () AS piece FROM pieces))),
+runs AS (SELECT lang, unnest([onward[1:width] FOR width IN range(1, len(onward) + 1)]) AS words FROM places),
+counts AS MATERIALIZED (SELECT lang, words, count(*) AS a FROM runs GROUP BY ALL HAVING a >= 100),
+nested AS (
+    SELECT lang, a, unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS words
+    FROM (SELECT *, unnest(range(2, len(words))) AS width FROM counts)),
+cuts AS (SELECT *, unnest(range(1, len(words))) AS k FROM counts ANTI JOIN nested USING (lang, words, a)),
+weakest AS (
+    SELECT cuts.lang, array_to_string(cuts.words, ' ') AS phrase, cuts.a, head.a AS l, tail.a AS r, n,
+        CAST(1000 * CAST(cuts.a AS HUGEINT) * n // (CAST(l AS HUGEINT) * r) AS BIGINT) AS score
+    FROM cuts JOIN sizes USING (lang)
+    LEFT JOIN counts head ON head.lang = cuts.lang AND head.words = cuts.words[1:k]
+    LEFT JOIN counts tail ON tail.lang = cuts.lang AND tail.words = cuts.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.words ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, * EXCLUDE (lang)
+FROM weakest QUALIFY rank <= 2000"""

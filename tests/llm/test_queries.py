@@ -1,11 +1,15 @@
 """Every query on tables without rows, and on tables with nulls, repeated rows and columns named like its own."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from shrinkfit.llm import queries
 from shrinkfit.llm.sieve import sift
 from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_ROWS
+from tests.support import arrow_table, assert_matches_sql
 
 # Each query's columns, and its number of rows on the odd tables.
 RESULTS = {
@@ -27,10 +31,29 @@ RESULTS = {
         len(ODD_ROWS),
     ),
     queries.token_round_trip: ("doc_id:bigint,n_tokens:bigint,ids_sha256:string,decoded_sha256:string", len(ODD_ROWS)),
+    queries.infilled_documents: (
+        "doc_id:bigint,n:bigint,form:string,prefix_chars:bigint,middle_chars:bigint,"
+        "output_sha256:string,restored_sha256:string",
+        len(ODD_ROWS),
+    ),
+    queries.benchmark_contamination: (
+        "doc_id:bigint,n_words:bigint,n_hit:bigint,n_items:bigint,items_sha256:string,contaminated:boolean",
+        len(ODD_ROWS),
+    ),
+    queries.top_collocations: (
+        "lang:string,rank:bigint,phrase:string,a:bigint,l:bigint,r:bigint,n:bigint,score:bigint",
+        0,
+    ),
+}
+WITH_SQL = {
+    queries.infilled_documents: queries.INFILLED_DOCUMENTS_SQL,
+    queries.benchmark_contamination: queries.BENCHMARK_CONTAMINATION_SQL,
+    queries.top_collocations: queries.TOP_COLLOCATIONS_SQL,
 }
 TABLES = {
     "documents": ([(*row, ("aa", None)[n % 2], None, None) for n, row in enumerate(ODD_ROWS)], DOCUMENT_SCHEMA),
     "labels": ([(905, 1), (905, 1), (906, 0), (907, None), (None, 0)], "doc_id BIGINT, quality INT"),
+    "benchmark": ([(1, "one"), (1, "one"), (None, "école"), (2, None)], "item_id BIGINT, text STRING"),
     "embeddings": ([(0, [1.0]), (1, [2.0]), (1, [2.0]), (50, None)], "vec_id BIGINT, embedding ARRAY<FLOAT>"),
 }
 INNER_NAMES = "block shard checksum version digest signature good is_target token_ids decoded removed cell slab count"
@@ -50,6 +73,21 @@ def test_columns_and_rows_of_every_query(spark, tmp_path, empty):
         assert (result.schema.simpleString(), len(result.collect())) == (f"struct<{schema}>", 0 if empty else n_rows)
 
 
+@pytest.mark.parametrize("query", WITH_SQL)
+def test_the_sample_tables_give_what_the_sql_gives(spark, data_dir, query):
+    larger = str(Path(data_dir).with_name("sf0.01"))
+    assert_matches_sql(query(spark, larger), larger, WITH_SQL[query])
+
+
+@pytest.mark.parametrize("query", WITH_SQL)
+def test_odd_tables_give_what_the_sql_gives(spark, tmp_path, query):
+    for name in ("documents", "benchmark"):
+        rows, schema = TABLES[name]
+        copies = [(7, "One b ÉCOLE école. One b\nb école", None, None, None)] * 100 if name == "documents" else []
+        pq.write_table(arrow_table(rows + copies, schema), tmp_path / f"{name}.parquet")
+    assert_matches_sql(query(spark, str(tmp_path)), str(tmp_path), WITH_SQL[query])
+
+
 def test_a_crowded_sieve_lets_more_through_but_holds_no_match_back(spark, monkeypatch):
     monkeypatch.setattr("shrinkfit.llm.sieve.SIEVE_WORDS", 4)
     passed, held = ({row.id for row in part.collect()} for part in sift(spark.range(1000), spark.range(100), "id"))
