@@ -28,9 +28,14 @@ BLOCK_BYTES = 4 * 2**20
 REPLY_SCHEMA = "block INT, shard INT, values BINARY"
 
 
+def shard_count(n_bytes: int, at_least: int = 16) -> int:
+    """Enough parts of a corpus to bound their size, and ``at_least`` so many unless it is tiny."""
+    return max(1, math.ceil(n_bytes / BLOCK_BYTES), min(at_least, n_bytes // PORTION_BYTES))
+
+
 def block_count(rows: DataFrame, n_bytes: int) -> int:
-    """Enough blocks to bound their size, and to keep all tasks busy unless the input is tiny."""
-    return max(1, math.ceil(n_bytes / BLOCK_BYTES), min(2 * shuffle_tasks(rows), n_bytes // PORTION_BYTES))
+    """Enough parts to keep all tasks busy too. This follows the session, so no result may depend on it."""
+    return shard_count(n_bytes, 2 * shuffle_tasks(rows))
 
 
 @dataclass(frozen=True)

@@ -1,9 +1,10 @@
 """Scoring texts with an n-gram model whose counts live in a log-frequency Bloom filter.
 
 Tokens are the words of a text with A to Z in lower case, and then one end token. A null or empty text is that token
-alone. Every row is counted and scored by itself, whatever its id and however often it repeats. Tokens and n-grams
-are identified by 64-bit hashes. Texts of any length are taken whole, and other columns are kept. An empty table
-gives no rows. A model trained on one gives every text the score 0.
+alone. Every row is counted and scored by itself, whatever its id and however often it repeats. Texts of any length
+are taken whole, and other columns are kept. An empty table gives no rows. A model trained on one gives every text the
+score 0. The exact counts know a token by a 64-bit hash, and the filter knows an n-gram by its shard and 32 bits. No
+score depends on how the work is divided into tasks.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shrinkfit.llm.arrays import GOLDEN, find, per_segment, preceding, scaled, tally
 from shrinkfit.llm.batches import Columns, parcels, per_group, row_bytes, unpacked
-from shrinkfit.llm.blocks import block_count
+from shrinkfit.llm.blocks import shard_count
 from shrinkfit.llm.bloom import LogFrequencyFilter
 from shrinkfit.llm.shards import Probe, consult
 from shrinkfit.llm.storage import load_model, save_model
@@ -79,7 +80,8 @@ class NgramModel:
         if order < 1:
             raise ValueError("order must be at least 1")
         (n_bytes,) = totals(docs.select(row_bytes().alias("bytes")), "sum(bytes)")
-        n_shards = block_count(docs, n_bytes)
+        # The shards decide which probes are false positives, so their number follows from the texts alone.
+        n_shards = shard_count(n_bytes)
         counts = docs.select("text").mapInArrow(partial(_count, order=order, n_shards=n_shards), _COUNTS_SCHEMA)
         shards = keep(per_group(counts, "shard", partial(_build_shard, bloom=bloom), _MODEL_SCHEMA))
         corpus = CorpusTotals(*totals(shards, "sum(n_tokens)", "sum(n_types)", "sum(n_texts)"))

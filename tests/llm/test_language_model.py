@@ -90,6 +90,18 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, model, mon
     assert_rows(visited.select(columns), rows_of(broadcast.select(columns)))
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_scores_do_not_depend_on_the_number_of_partitions(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(language_model, "MAX_FILTER_BROADCAST_BYTES", broadcast * 2**30)
+    rows, scores = [(n, prose(n, 1000)) for n in range(300)], []
+    for n_partitions in (2, 8, 211):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", n_partitions)
+        docs = texts_frame(session, rows).repartition(n_partitions % 5)
+        scores.append(rows_of(NgramModel.train(docs.where("doc_id >= 30")).score(docs).select("doc_id", "score")))
+    assert scores[0] == scores[1] == scores[2]
+
+
 def test_a_bigram_travels_in_under_six_bytes(spark, event_log, monkeypatch):
     monkeypatch.setattr(language_model, "MAX_FILTER_BROADCAST_BYTES", 0)
     words = np.random.default_rng(0).integers(1000, size=(100, 1000))
