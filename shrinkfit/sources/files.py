@@ -31,6 +31,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it is there."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file. Fails if the path is taken."""
     file_system, location = _locate(spark, path)
@@ -57,16 +63,24 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-class TemporaryFolder:
-    """A new, uniquely named folder in ``parent``. That folder alone goes, at the latest when the application ends."""
+class OwnFolder:
+    """A new, uniquely named folder in ``parent``, which alone can be removed again."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
-        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
         self._file_system, self._location = _locate(spark, self.path)
         self._file_system.mkdirs(self._location)
-        self._file_system.deleteOnExit(self._location)
 
     def remove(self) -> None:
         """Free the space now."""
         self._file_system.delete(self._location, True)
         self._file_system.cancelDeleteOnExit(self._location)
+
+
+class TemporaryFolder(OwnFolder):
+    """A folder that goes at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        super().__init__(spark, parent, label)
+        self._file_system.deleteOnExit(self._location)
