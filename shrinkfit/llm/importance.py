@@ -29,8 +29,6 @@ from shrinkfit.operators.ranking import with_place
 
 FEATURE_BUCKETS = 2**16
 FOLDS = 8
-# A longer text weighs as much as its average passage of this many words, or length alone would decide.
-PASSAGE_WORDS = 128
 # The labelled ids are broadcast, so their number is bounded. Of more labels, those first by a hash of the id count.
 MAX_LABELLED = 1_000_000
 # Log ratios are added up as multiples of this, so that a weight doesn't depend on the order of the additions.
@@ -71,13 +69,15 @@ class ImportanceModel:
         return cls(np.log((target + prior) / (expected + prior)))
 
     def weigh(self, docs: DataFrame, seed: int = 0) -> DataFrame:
-        """Add ``log_weight`` and ``sample_key``, which is that plus Gumbel noise drawn from the seed, id and text."""
+        """Add ``log_weight``, the sum of the log ratios of all of a text's features, and ``sample_key``.
+
+        The key is the log weight plus Gumbel noise drawn from the seed, the id and the text.
+        """
         ratios = docs.sparkSession.sparkContext.broadcast(np.rint(self.log_ratios / _RESOLUTION).astype(np.int32))
 
         def log_weights(texts: Texts) -> Columns:
             features, offsets = _features(texts, ratios.value.shape[1])
-            summed = per_segment(np.add, ratios.value.take(features).sum(axis=0), offsets, np.int64)
-            return [summed * _RESOLUTION * PASSAGE_WORDS / np.maximum(np.diff(offsets), PASSAGE_WORDS)]
+            return [per_segment(np.add, ratios.value.take(features).sum(axis=0), offsets, np.int64) * _RESOLUTION]
 
         uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2.0**52
         weighed = annotate(docs, log_weights, "log_weight DOUBLE")

@@ -11,6 +11,7 @@ from tests.support import frame
 
 TEXT_SCHEMA = "doc_id BIGINT, text STRING"
 DOCUMENT_SCHEMA = f"{TEXT_SCHEMA}, lang STRING, source STRING, n_chars BIGINT"
+GOLDEN = 0x9E3779B97F4A7C15
 SYLLABLES = {
     "aa": "ka lo mi ne su ta ri po we ha nu ki".split(),
     "bb": "sch berg ung ein über tz keit pf ach öl der st".split(),
@@ -37,6 +38,20 @@ def plain_words(text: str | None) -> list[bytes]:
     return re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
 
 
+def plain_mix(value: int) -> int:
+    """The finaliser of the SplitMix64 generator, on Python's integers."""
+    value %= 2**64
+    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        value = (value ^ value >> shift) * multiplier % 2**64
+    return value
+
+
+def plain_hash(word: bytes) -> int:
+    """A word's hash, eight bytes at a time."""
+    first, *more = (plain_mix(int.from_bytes(word[at : at + 8], "little")) for at in range(0, len(word), 8))
+    return plain_mix(first + len(word) * GOLDEN + sum(plain_mix(part + 8 * n) for n, part in enumerate(more, 1)))
+
+
 def texts_frame(spark, rows, **clashing):
     """Rows of id and text, with extra constant columns."""
     docs = frame(spark, rows, TEXT_SCHEMA)

@@ -1,10 +1,16 @@
+import math
+import re
+import zlib
+from collections import Counter
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shrinkfit.llm import queries
-from shrinkfit.llm.importance import FOLDS, ImportanceModel, resample
-from tests.llm.corpus import ODD_ROWS, prose, stored, texts_frame
-from tests.support import frame, rows_of
+from shrinkfit.llm.importance import FEATURE_BUCKETS, FOLDS, ImportanceModel, resample
+from tests.llm.corpus import GOLDEN, ODD_ROWS, plain_hash, plain_mix, prose, stored, texts_frame
+from tests.support import assert_rows, frame, rows_of
 
 LABEL_SCHEMA = "doc_id BIGINT, quality INT"
 
@@ -23,6 +29,48 @@ def selected_ids(sampled):
     return [doc_id for (doc_id,) in rows_of(sampled.where("selected").select("doc_id"))]
 
 
+def shape_of(word):
+    kinds = [rb"[a-z\x80-\xff]", rb"[A-Z]", rb"[0-9]", rb"[.,;:'\"()-]", rb"[!?]"]
+    found = [*(re.search(kind, word) for kind in kinds), re.sub(b"|".join([*kinds, b"_"]), b"", word)]
+    return sum(2**n for n, match in enumerate(found) if match)
+
+
+def buckets_of(text):
+    words = (text or "").encode().split()
+    for token_of in (plain_hash, lambda word: plain_mix(shape_of(word))):
+        tokens = [GOLDEN if word == before else token_of(word) for before, word in zip([None, *words], words)]
+        bigrams = [plain_mix(before * GOLDEN + token) for before, token in zip([1, *tokens], tokens)]
+        yield from (gram * FEATURE_BUCKETS >> 64 for gram in tokens + bigrams)
+
+
+def log_ratios_by_hand(rows, target_ids, prior=4):
+    """Each text's log probability under the target model over that under the raw one, both from the other folds."""
+    docs = [(zlib.crc32((text or "").encode()) % FOLDS, n in target_ids, Counter(buckets_of(text))) for n, text in rows]
+    raw, target = ([Counter() for _ in range(FOLDS)] for _ in range(2))
+    for own, is_target, bag in docs:
+        for fold in set(range(FOLDS)) - {own}:
+            raw[fold].update(bag)
+            target[fold].update(bag if is_target else {})
+    shares = [target[fold].total() / raw[fold].total() for fold in range(FOLDS)]
+    return [
+        sum(n * math.log((target[fold][b] + prior) / (raw[fold][b] * shares[fold] + prior)) for b, n in bag.items())
+        for fold, _, bag in docs
+    ]
+
+
+def test_weights_and_the_sample_equal_those_by_hand_at_every_length(spark):
+    rows = [*ROWS, *((1000 + n, prose(n, n)) for n in (1, 2, 5, 127, 128, 129, 3000)), *ODD_ROWS]
+    weights = log_ratios_by_hand(rows, {doc_id for doc_id, quality in LABELS if quality})
+    docs = texts_frame(spark, rows)
+    draws = [draw % 2**64 / 2**64 for (draw,) in docs.select(F.xxhash64(F.lit(0), "doc_id", "text")).collect()]
+    keys = [weight - math.log(-math.log(draw)) for weight, draw in zip(weights, draws)]
+    expected = [(*row, weight, key, key >= sorted(keys)[-100]) for row, weight, key in zip(rows, weights, keys)]
+    sampled = resample(docs, frame(spark, LABELS, LABEL_SCHEMA), k=100)
+    # Each feature's log ratio is rounded to a millionth, which adds up in the longest text.
+    assert_rows(sampled.where("doc_id = 905"), [row for row in expected if row[0] == 905], 0.12)
+    assert_rows(sampled.where("NOT doc_id <=> 905"), [row for row in expected if row[0] != 905], 0.006)
+
+
 def test_unlabelled_junk_goes_and_clean_text_stays(spark):
     sampled = resample(texts_frame(spark, ROWS), frame(spark, LABELS, LABEL_SCHEMA))
     assert selected_ids(sampled) == [n for n in range(300) if n % 5]
