@@ -64,8 +64,11 @@ class Similarity:
 
     def reaches(self, shared: np.ndarray, union: np.ndarray) -> np.ndarray:
         """Whether ``shared / union`` reaches the threshold, in exact arithmetic."""
-        threshold = Fraction(self.threshold).limit_denominator(10**6)
-        return shared * threshold.denominator >= union * threshold.numerator
+        return shared * self._fraction.denominator >= union * self._fraction.numerator
+
+    def largest_partner(self, size: np.ndarray, shared: np.ndarray) -> np.ndarray:
+        """The largest set with which one of ``size`` reaches the threshold if they have ``shared`` in common."""
+        return shared * self._fraction.denominator // self._fraction.numerator + shared - size
 
     def signatures(self, sets: Hashes) -> np.ndarray:
         """One row of ``n_hashes`` per set. An empty set has zeros."""
@@ -90,13 +93,17 @@ class Similarity:
         return a, b
 
     def first_shared_band(self, signatures: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """The first band in which each pair of signature rows agrees, given that there is one."""
+        """The first band in which each pair of signature rows agrees, or ``n_bands`` if there is none."""
         banded = signatures[:, : self.n_bands * self.band_rows].reshape(-1, self.n_bands, self.band_rows)
-        keys = np.zeros(banded.shape[:2], np.uint64)
+        keys = np.zeros((len(signatures), self.n_bands + 1), np.uint64)
         for row in range(self.band_rows):
-            keys = mix(keys + banded[:, :, row] + 1)
+            keys[:, :-1] = mix(keys[:, :-1] + banded[:, :, row] + 1)
         return (keys[a] == keys[b]).argmax(axis=1)
 
+    @cached_property
+    def _fraction(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     @cached_property
     def _multipliers(self) -> np.ndarray:
         return (mix(np.arange(1, self.n_hashes + 1, dtype=np.uint64)) | 1).astype(np.uint32)

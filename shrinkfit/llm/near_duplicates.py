@@ -7,8 +7,10 @@
 4. The texts of the survivors join them, and each link is confirmed on the full sets. Pairs that are
    already connected are skipped, so a tile gives fewer links than it has documents.
 
-A bucket larger than a tile is usually one family of near copies. Its members are first compared with
-one of them, and only those that this leaves outside the family are compared with everyone.
+A bucket larger than a tile is often one family of near copies. Its members are first compared with one of them, the
+*pivot*. If that leaves few outside the family, those are compared with everyone. If it leaves many, the bucket is
+held together by a template or the like. Its members are then put in new buckets by their rarest shingles, which loses
+no link and leaves most of them alone, and those buckets go through pivots and tiles in the same way.
 """
 
 from __future__ import annotations
@@ -19,13 +21,14 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shrinkfit.llm.arrays import find, mix, offsets_of, owners, per_segment, portions, ranges, run_offsets
 from shrinkfit.llm.batches import Columns, annotate, lists, over_groups, packed, unpacked
 from shrinkfit.llm.components import connected_components
 from shrinkfit.llm.minhash import HASH_TYPE, Similarity
+from shrinkfit.llm.rare_shingles import rare_shingle_buckets
 from shrinkfit.llm.sieve import sift
 from shrinkfit.llm.texts import Texts, shingle_sets
 from shrinkfit.llm.workspace import Workspace, keep, totals
@@ -78,10 +81,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """The rows that ``near_duplicates`` keeps, with all their columns. Of rows equal in id and text, one stays."""
     per_id = near_duplicates(docs, similarity).groupBy("doc_id", "kept").count()
     verdicts = keep(per_id.where("NOT kept OR count > 1"))
+    suspects, cleared = sift(docs, verdicts, "doc_id")
     if verdicts.where("count > 1").count():
-        docs = docs.dropDuplicates(["doc_id", "text"])
+        suspects = suspects.dropDuplicates(["doc_id", "text"])
     dropped = verdicts.where("NOT kept").select("doc_id")
-    suspects, cleared = sift(docs, dropped, "doc_id")
     return cleared.unionByName(suspects.join(dropped.hint("merge"), "doc_id", "left_anti"))
 
 
@@ -90,66 +93,84 @@ class _LinkSearch:
 
     def __init__(self, texts: DataFrame, sets: DataFrame, similarity: Similarity, workspace: Workspace) -> None:
         self._texts, self._sets, self._similarity, self._workspace = texts, sets, similarity, workspace
+        self._pivot_links: list[DataFrame] = []
 
     def links(self) -> DataFrame:
-        members = self._workspace.store(self._bucket_members())
+        members = self._in_shared_buckets(self._bands()).withColumn("component", F.col("doc_id"))
         tiles = members.where(f"size <= {CHUNK_DOCUMENTS}").selectExpr(
-            "bucket AS tile", "band", f"{_BOTH} AS side", "doc_id", "doc_id AS component"
+            "bucket AS tile", "band", f"{_BOTH} AS side", "doc_id", "component"
         )
-        found, crowd = [], members.where(f"size > {CHUNK_DOCUMENTS}")
+        crowd = members.where(f"size > {CHUNK_DOCUMENTS}")
         if crowd.count():
-            found, crowd = self._join_families(crowd)
-            tiles = tiles.unionByName(_outsider_tiles(crowd))
-        return reduce(DataFrame.unionByName, found, self._verified(tiles))
+            crowd, families = self._meet_pivots(crowd, crowd, F.xxhash64("doc_id"))
+            tiles = tiles.unionByName(_outsider_tiles(crowd.where(f"outsiders <= {CHUNK_DOCUMENTS}")))
+            if families.where(f"outsiders > {CHUNK_DOCUMENTS}").count():
+                tiles = tiles.unionByName(self._rare_shingle_tiles(crowd.where(f"outsiders > {CHUNK_DOCUMENTS}")))
+        return reduce(DataFrame.unionByName, self._pivot_links, self._verified(tiles))
 
-    def _bucket_members(self) -> DataFrame:
-        """``bucket, band, size, doc_id`` for shared buckets. Of those with the same members only the first is given."""
+    def _bands(self) -> DataFrame:
         band_bytes = self._similarity.band_rows * HASH_TYPE.itemsize
         bands = self._sets.selectExpr("*", f"explode(sequence(0, {self._similarity.n_bands - 1})) AS band")
-        bands = bands.selectExpr(
+        return bands.selectExpr(
             f"xxhash64(band, substring(signature, band * {band_bytes} + 1, {band_bytes})) AS bucket",
             "band",
             "doc_id",
-            "xxhash64(doc_id, signature) AS member",
+            "version",
+        )
+
+    def _in_shared_buckets(self, rows: DataFrame) -> DataFrame:
+        """The rows that share their ``bucket``, with its ``size``. Of buckets with the same members the first stays."""
+        buckets = rows.groupBy("bucket", "band").agg(
+            F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id", "version")).alias("members")
         )
-        buckets = bands.groupBy("bucket", "band").agg(F.count("*").alias("size"), F.bit_xor("member").alias("members"))
         first = buckets.where("size > 1").groupBy("members", "size").agg(F.min_by("bucket", "band").alias("bucket"))
         shared = LookupTable.measure(self._workspace.store(first.drop("members")), "bucket")
-        candidates, _ = sift(bands.drop("member"), shared.rows, "bucket")
-        return lookup(candidates, shared).where("size IS NOT NULL")
-
-    def _join_families(self, crowd: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-        """Compare large buckets with one member each, and again with another while that halves the work left.
-
-        Returns the links, and the members with their ``component``, their bucket's largest one, ``family``,
-        and the number of ``outsiders`` to that.
-        """
-        found, candidates, pairs_before = [], crowd.withColumn("component", F.col("doc_id")), math.inf
-        few = OUTSIDER_CHUNKS * CHUNK_DOCUMENTS
+        candidates, _ = sift(rows.drop("version"), shared.rows, "bucket")
+        return self._workspace.store(lookup(candidates, shared).where("size IS NOT NULL"))
+
+    def _rare_shingle_tiles(self, crowd: DataFrame) -> DataFrame:
+        """Tiles in which any two documents of the crowd meet if they are linked and not yet known to be connected."""
+        wanted = self._sets.select("doc_id", "version").join(crowd.select("doc_id", "component").distinct(), "doc_id")
+        docs = self._workspace.store(self._with_texts(self._workspace.store(wanted)))
+        buckets = rare_shingle_buckets(docs, self._similarity, self._workspace)
+        members = self._in_shared_buckets(buckets.withColumn("band", F.lit(_ANY_BAND)))
+
+        # Around a template, the set that adds least to it is linked with all that have any link. It is the first pivot.
+        candidates, precedence = members, F.expr("shiftleft(n_shingles, 32) + shiftrightunsigned(xxhash64(doc_id), 32)")
+        few, pairs_before = OUTSIDER_CHUNKS * CHUNK_DOCUMENTS, math.inf
         for attempt in count():
-            found.append(self._workspace.store(self._verified(self._pivot_tiles(candidates, attempt))))
-            known = connected_components(reduce(DataFrame.unionByName, found), self._workspace)
-            labelled = crowd.join(known, "doc_id", "left")
-            labelled = self._workspace.store(
-                labelled.selectExpr(*crowd.columns, "coalesce(component_id, doc_id) AS component")
-            )
-            families = self._workspace.store(
-                labelled.groupBy("bucket", "size", "component")
-                .count()
-                .groupBy("bucket", "size")
-                .agg(F.max_by("component", "count").alias("family"), F.expr("size - max(count) AS outsiders"))
-            )
-            labelled = lookup(labelled, LookupTable.measure(families.drop("size"), "bucket"))
+            labelled, families = self._meet_pivots(members, candidates, precedence)
             most, pairs = totals(families, "max(outsiders)", "sum(double(outsiders) * size)")
             if most <= few or pairs > pairs_before / 2:
-                return found, labelled
-            candidates, pairs_before = labelled.where(f"outsiders > {few}"), pairs
+                return _outsider_tiles(labelled)
+            candidates, precedence = labelled.where(f"outsiders > {few}"), F.xxhash64("doc_id", F.lit(attempt))
+            pairs_before = pairs
 
-    def _pivot_tiles(self, members: DataFrame, attempt: int) -> DataFrame:
-        """Pivots are drawn by id, so the buckets of one family mostly agree on theirs and a member meets few."""
-        drawn = F.xxhash64("doc_id", F.lit(attempt))
+    def _meet_pivots(
+        self, members: DataFrame, candidates: DataFrame, precedence: Column
+    ) -> tuple[DataFrame, DataFrame]:
+        """Compare the ``candidates`` among the members with their bucket's first by ``precedence``.
+
+        Returns the members with their new ``component``, their bucket's largest one, ``family``, and the number of
+        ``outsiders`` to that, and also the buckets with those two.
+        """
+        store = self._workspace.store
+        self._pivot_links.append(store(self._verified(self._pivot_tiles(candidates, precedence))))
+        known = connected_components(reduce(DataFrame.unionByName, self._pivot_links), self._workspace)
+        labelled = members.join(known, "doc_id", "left").withColumn("component", F.coalesce("component_id", "doc_id"))
+        labelled = store(labelled.drop("component_id"))
+        families = store(
+            labelled.groupBy("bucket", "size", "component")
+            .count()
+            .groupBy("bucket", "size")
+            .agg(F.max_by("component", "count").alias("family"), F.expr("size - max(count) AS outsiders"))
+        )
+        return lookup(labelled, LookupTable.measure(families.drop("size"), "bucket")), families
+
+    def _pivot_tiles(self, members: DataFrame, precedence: Column) -> DataFrame:
+        """Precedence goes by document, so the buckets of one family mostly agree on a pivot and a member meets few."""
         pivots = members.groupBy("bucket").agg(
-            F.min_by("doc_id", drawn).alias("pivot"), F.min_by("component", drawn).alias("pivot_component")
+            F.min_by("doc_id", precedence).alias("pivot"), F.min_by("component", precedence).alias("pivot_component")
         )
         pairs = (
             lookup(members, LookupTable.measure(self._workspace.store(pivots), "bucket"))
@@ -169,10 +190,12 @@ class _LinkSearch:
         )
         if not survivors.count():
             return survivors.selectExpr("doc_id AS a", "doc_id AS b")
-        key = ["doc_id", "version"]
-        needed = sift(self._texts, survivors, "doc_id")[0].dropDuplicates(key).hint("merge")
         confirm = partial(_confirm, similarity=self._similarity)
-        return over_groups(survivors.join(needed, key), ["tile", "slot"], confirm, "a BIGINT, b BIGINT")
+        return over_groups(self._with_texts(survivors), ["tile", "slot"], confirm, "a BIGINT, b BIGINT")
+
+    def _with_texts(self, rows: DataFrame) -> DataFrame:
+        key = ["doc_id", "version"]
+        return rows.join(sift(self._texts, rows, "doc_id")[0].dropDuplicates(key).hint("merge"), key)
 
 
 def _chunk(n_documents: str) -> str:
@@ -222,7 +245,8 @@ def _prune(rows: pa.Table, similarity: Similarity) -> pa.Table:
         a, b = similarity.plausible(signatures, a[open_], b[open_])
         # A pair shares many buckets, and is confirmed only in the first.
         involved, which = np.unique([a, b], return_inverse=True)
-        here = (band[a] == _ANY_BAND) | (band[a] == similarity.first_shared_band(signatures[involved], *which))
+        first = similarity.first_shared_band(signatures[involved], *which)
+        here = np.where(band[a] == _ANY_BAND, first < similarity.n_bands, first == band[a])
         pairs.append((a[here], b[here]))
 
     a, b = map(np.concatenate, zip(*pairs))

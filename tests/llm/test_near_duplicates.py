@@ -1,5 +1,6 @@
 import math
 import random
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -11,6 +12,7 @@ from shrinkfit.llm import queries
 from shrinkfit.llm.components import connected_components
 from shrinkfit.llm.minhash import BATCH_HASHES, Similarity, posteriors
 from shrinkfit.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from shrinkfit.llm.rare_shingles import rare_shingle_buckets
 from shrinkfit.llm.texts import Texts, shingle_sets
 from shrinkfit.llm.workspace import Workspace
 from tests.llm.corpus import ODD_ROWS, plain_words, prose, reworded, stored, texts_frame
@@ -102,6 +104,53 @@ def test_large_buckets_lose_no_link(spark, monkeypatch):
     assert_rows(near_duplicates(texts_frame(spark, rows), TRIGRAMS), all_pairs(rows))
 
 
+def templated(n_documents):
+    """Documents that share 80 of their 100 words and so are not linked, and a near copy of each hundredth."""
+    texts = [f"{prose('template', 80)} {prose(n, 20)}" for n in range(n_documents)]
+    return [*enumerate(texts + [reworded(text, 1, n) for n, text in enumerate(texts[::100])])]
+
+
+def test_a_shared_template_costs_in_proportion_to_the_documents(spark, event_log):
+    costs = []
+    for n_documents in (3_000, 12_000):
+        with event_log.measured(spark) as cost:
+            found = near_duplicates(texts_frame(spark, templated(n_documents)), TRIGRAMS)
+        planted = [(n_documents + n, 100 * n) for n in range(n_documents // 100)]
+        assert rows_of(found.where("NOT kept").select("doc_id", "component_id")) == planted
+        costs.append(cost)
+    assert all(costs[1][name] <= 5 * costs[0][name] for name in ("shuffle.write.bytesWritten", "executorRunTime"))
+
+
+def test_templates_with_parts_of_any_length_lose_no_link(at_scale, monkeypatch):
+    monkeypatch.setattr(module, "CHUNK_DOCUMENTS", 12)
+    monkeypatch.setattr(module, "OUTSIDER_CHUNKS", 1)
+    draw, clauses = random.Random(0), [prose(f"clause {n}", 4 + n) for n in range(9)]
+    texts = [f"{prose('template', 80)} {prose(n, 3 + n % 22)}" for n in range(150)]
+    texts += [" ".join([prose("form", 90), *draw.sample(clauses, 3)]) for _ in range(150)]
+    rows = [*enumerate(texts), *((n, texts[n + 1] + " twin") for n in (15, 40, 200))]
+    assert_rows(near_duplicates(texts_frame(at_scale, rows), TRIGRAMS), all_pairs(rows))
+
+
+def test_every_link_shares_a_bucket_of_rare_shingles(spark):
+    draw, single_words = random.Random(1), Similarity(shingle_words=1, threshold=0.75)
+    sets = [set(draw.sample(range(18), draw.randint(1, 16))) for _ in range(300)]
+    docs = texts_frame(spark, enumerate(" ".join(map(str, words)) for words in sets), version=0)
+    buckets = defaultdict(set)
+    with Workspace(spark) as workspace:
+        for row in rare_shingle_buckets(docs.withColumn("component", docs.doc_id), single_words, workspace).collect():
+            buckets[row.doc_id].add(row.bucket)
+    links = [(a, b) for (a, x), (b, y) in combinations(enumerate(sets), 2) if 4 * len(x & y) >= 3 * len(x | y)]
+    assert len(links) > 500 and all(buckets[a] & buckets[b] for a, b in links)
+
+
+def test_one_repeated_row_does_not_make_all_texts_shuffle(spark, event_log):
+    rows = [(n, prose(n, 500)) for n in (0, *range(200))]
+    kept = drop_near_duplicates(texts_frame(spark, rows))
+    with event_log.measured(spark) as cost:
+        assert rows_of(kept) == rows[1:]
+    assert cost["shuffle.write.recordsWritten"] < 5
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(0, 300)
     rows = [(3, text), *[(1, reworded(text, 2, 0))] * 2, (2, prose(1, 300)), (4, None), (None, text)]
