@@ -16,6 +16,8 @@ import numpy as np
 from shrinkfit.llm.arrays import GOLDEN, mix, scaled
 
 _BITS_SET_PER_ENTRY = 5
+# So many false positives in a row don't happen, and higher levels need no higher bound.
+_CREDIBLE_LEVELS = 24
 
 
 @dataclass(frozen=True)
@@ -34,6 +36,21 @@ class LogFrequencyFilter:
         """The smallest count on each level from 1."""
         return np.unique(np.ceil(self.base ** np.arange(math.log(2**60, self.base)))).astype(np.int64)
 
+    @cached_property
+    def false_positive_rate(self) -> float:
+        """The chance that a probe finds an entry that was never made. The entries per word are Poisson distributed."""
+        mean, n_entries = 64 / self.bits_per_entry, np.arange(1, 256)
+        filled = 1 - (63 / 64) ** (_BITS_SET_PER_ENTRY * n_entries)
+        return float(math.exp(-mean) * np.cumprod(mean / n_entries) @ filled**_BITS_SET_PER_ENTRY)
+
+    def credible(self, levels: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        """The most that may be believed of counts which were read at these levels and ``expected`` to be so high.
+
+        Level q is read in error with the false positive rate to the power q. With this bound, such errors add at most
+        1/2, 1/4, ... of the expected count on average, and so no more than that count in all.
+        """
+        return expected * ((2 * self.false_positive_rate) ** -np.arange(_CREDIBLE_LEVELS)).take(levels, mode="clip")
+
     def quantise(self, counts: np.ndarray) -> np.ndarray:
         """The level of each count. That of 0 is 0."""
         return np.searchsorted(self.floors, counts, "right")

@@ -43,7 +43,8 @@ _MODEL_SCHEMA = "shard INT, bits BINARY, tokens BINARY, counts BINARY, n_tokens
 class Smoothing:
     """Single tokens get ``added`` to their count. Each longer n-gram is interpolated with the next shorter one.
 
-    After a history seen c times, the longer n-gram's relative frequency weighs ``weight * c / (c + doubt)``.
+    After a history seen c times, the longer n-gram's relative frequency weighs ``weight * c / (c + doubt)``. Its count
+    is believed only so far that false positives add no more than that weight to the sum over all next words.
     """
 
     added: float = 0.1
@@ -179,7 +180,9 @@ def _ngram_scorer(
             levels = np.minimum(probed_levels, np.minimum(history, levels))
             seen = bloom.estimate(history)
             per_count = smoothing.weight / np.maximum(seen + smoothing.doubt, 1)
-            probability = per_count * bloom.estimate(levels) + (1 - per_count * seen) * probability
+            # Any word may follow by a false positive. At face value these would swamp a rare history's true ones.
+            counts = np.minimum(bloom.estimate(levels), bloom.credible(probed_levels, seen * probability))
+            probability = per_count * counts + (1 - per_count * seen) * probability
         score = per_segment(np.add, np.log10(probability), tokens.offsets)
         return tokens.lengths, score, 10 ** (-score / tokens.lengths)
 

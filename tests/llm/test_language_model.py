@@ -41,6 +41,7 @@ def test_the_filter_never_underestimates_and_rarely_overestimates():
     words = bloom.build(keys, counts)
     error = bloom.read(words, np.zeros(40_000, int), np.full(40_000, len(words)), keys) - bloom.quantise(counts)
     assert error.min() == 0 and (error > 0).mean() < 0.03 and (error > 1).mean() < 0.002
+    assert (error > 0).mean() == pytest.approx(bloom.false_positive_rate, rel=0.15)
     counts = np.array([1, 2, 3, 7, 1000, 10**15])
     assert np.all(np.abs(np.log(bloom.estimate(bloom.quantise(counts)) / counts)) < math.log(bloom.base))
 
@@ -115,6 +116,22 @@ def test_a_bigram_travels_in_under_six_bytes(spark, event_log, monkeypatch):
     assert scoring["shuffle.write.bytesWritten"] < 6 * words.size + sum(map(len, texts))
 
 
+def test_the_next_words_probabilities_add_up_to_about_one(spark):
+    words = np.random.default_rng(0).zipf(1.1, (300, 200))
+    counts = Counter(words.ravel().tolist())
+    ranked = [word for word, _ in counts.most_common()]
+    histories = [ranked[place] for place in (0, 30, 1000, -2, -1)]
+    model = NgramModel.train(texts_frame(spark, enumerate(" ".join(map(str, row)) for row in words)))
+    # After an unknown word, the next has no context. So a word's probability in context can be set against that.
+    texts = [f"? {history} {gap}{word}" for history in histories for gap in ("", "? ") for word in ranked]
+    scores = np.array(rows_of(model.score(texts_frame(spark, enumerate(texts))).select("doc_id", "score")))[:, 1]
+    direct, interrupted = scores.reshape(len(histories), 2, -1).transpose(1, 0, 2)
+    smoothing, seen = Smoothing(), np.array([counts[history] for history in histories])
+    *alone, unknown = model.corpus.token_probabilities(np.array([*map(counts.get, ranked), 0]), smoothing.added)
+    interruption = unknown * (1 - smoothing.weight * seen / (seen + smoothing.doubt))
+    assert 10 ** (direct - interrupted) @ alone * interruption == pytest.approx(1, abs=smoothing.weight)
+
+
 def test_word_order_matters(spark, model):
     text = TRAINING[0][1]
     scored = model.score(texts_frame(spark, [(0, text), (1, " ".join(sorted(text.split())))]))
