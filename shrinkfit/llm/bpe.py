@@ -35,7 +35,7 @@ _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 _PORTION_BYTES = 16 * 2**20
 _TOKENISED_AT_ONCE = 2**14
 _DECODED_AT_ONCE = 2**18
-_ID_TYPE = np.dtype("<i4")
+ID_TYPE = np.dtype("<i4")
 
 
 def byte_characters() -> str:
@@ -102,7 +102,7 @@ class ByteLevelBpe:
             fields += ", token_starts ARRAY<INT>, token_ends ARRAY<INT>"
 
         def encode(batch: pa.Array) -> Iterator[Columns]:
-            encoder = _Encoder(*shared.value)
+            encoder = Encoder(*shared.value)
             for texts in Texts.of(batch).portions(_PORTION_BYTES):
                 yield from encoder.encode(texts, with_offsets, packed if as_bytes else lists)
 
@@ -115,19 +115,20 @@ class ByteLevelBpe:
         the ids cut short, and any null or unknown id, gives U+FFFD. A null list is empty.
         """
         table = rows.sparkSession.sparkContext.broadcast(self.token_bytes)
-        decoded = with_fields(rows, F.col("token_ids"), lambda batch: _decode(batch, table.value), "decoded BINARY")
+        decoded = with_fields(rows, F.col("token_ids"), lambda batch: decode_ids(batch, table.value), "decoded BINARY")
         return decoded.withColumn("decoded_text", F.make_valid_utf8(F.col("decoded").cast("string")))
 
 
-class _Encoder:
+class Encoder:
     """A tokenizer inside a task."""
 
     def __init__(self, definition: str, token_lengths: np.ndarray) -> None:
         self._tokenizer, self._token_lengths = Tokenizer.from_str(definition), token_lengths
 
     def encode(self, batch: Texts, with_offsets: bool, as_column: Callable[..., pa.Array]) -> Iterator[Columns]:
+        """For each portion of the batch, its texts' ids ``as_column``, and their offsets if wanted."""
         parts = list(batch.portions())
-        chunks = [Texts(texts.data, _safe_cuts(texts)).to_arrow() for texts in parts]
+        chunks = [Texts(texts.data, safe_cuts(texts)).to_arrow() for texts in parts]
         first_chunks = offsets_of(list(map(len, chunks)))
         chunks = pa.chunked_array(chunks).dictionary_encode()
         # Arrow would keep the memory of its hash table for as long as the worker lives.
@@ -143,20 +144,21 @@ class _Encoder:
 
     def _tokenise(self, chunks: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all chunks, and the offsets of each chunk's among them."""
-        found = [np.zeros(0, _ID_TYPE)]
+        found = [np.zeros(0, ID_TYPE)]
         for some in chunks.portions(_TOKENISED_AT_ONCE):
             strings = [str(chunk, "utf-8") for chunk in some]
             (encoding,) = self._tokenizer.encode_batch_fast([strings], is_pretokenized=True, add_special_tokens=False)
-            found.append(np.array(encoding.ids, _ID_TYPE))
+            found.append(np.array(encoding.ids, ID_TYPE))
         ids = np.concatenate(found)
         return ids, np.searchsorted(offsets_of(self._token_lengths[ids]), chunks.offsets)
 
 
-def _decode(batch: pa.Array, token_bytes: pa.Array) -> Iterator[Columns]:
+def decode_ids(batch: pa.Array, token_bytes: pa.Array) -> Iterator[Columns]:
+    """The bytes that the ids of each row stand for, some rows at a time."""
     as_bytes, unknown = not pa.types.is_list(batch.type), len(token_bytes) - 1
     lengths = Texts.of(batch).lengths // 4 if as_bytes else pc.list_value_length(batch).fill_null(0).to_numpy()
     for rows in portions(lengths + 1, _DECODED_AT_ONCE):
-        ids = unpacked(batch[rows], _ID_TYPE) if as_bytes else batch[rows].flatten().fill_null(unknown).to_numpy()
+        ids = unpacked(batch[rows], ID_TYPE) if as_bytes else batch[rows].flatten().fill_null(unknown).to_numpy()
         tokens = Texts.of(token_bytes.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
         yield [Texts(tokens.data, tokens.offsets[offsets_of(lengths[rows])]).to_arrow()]
 
@@ -169,7 +171,7 @@ def _character_spans(texts: Texts, byte_offsets: np.ndarray, per_text: np.ndarra
     return lists(starts - origin, per_text), lists(ends - origin, per_text)
 
 
-def _safe_cuts(texts: Texts) -> np.ndarray:
+def safe_cuts(texts: Texts) -> np.ndarray:
     """Where texts begin or end, where a word ends in ASCII, and each space before something that isn't white space.
 
     No match of the split pattern runs across such a place, and none depends on what lies beyond it.

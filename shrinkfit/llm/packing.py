@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,9 +20,11 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shrinkfit.llm.arrays import mix, offsets_of, per_segment, ranges, run_offsets, scaled
+from shrinkfit.llm.arrays import mix, offsets_of, per_segment, portions, ranges, run_offsets, scaled
 from shrinkfit.llm.batches import per_group, row_bytes
-from shrinkfit.llm.texts import Texts, shingles, word_spans
+from shrinkfit.llm.bpe import ByteLevelBpe
+from shrinkfit.llm.pieces import TokenCutter, WordCutter
+from shrinkfit.llm.texts import Texts, shingles
 from shrinkfit.llm.workspace import totals
 from shrinkfit.operators.skew import shuffle_tasks
 
@@ -30,33 +32,53 @@ from shrinkfit.operators.skew import shuffle_tasks
 SHARD_DOCUMENTS = 2_048
 SHARD_BYTES = 8 * 2**20
 _CLUSTER_SHINGLE_WORDS = 5
+_CUT_AT_ONCE_BYTES = 8 * 2**20
 
-_PIECE_SCHEMA = "doc_id BIGINT, piece INT, n_tokens INT, source STRING, cluster BIGINT, text STRING"
+_PIECE_FIELDS = "doc_id BIGINT, piece INT, n_tokens INT, source STRING, cluster BIGINT"
 
+Cutter = WordCutter | TokenCutter
 
-def pack(docs: DataFrame, capacity: int = 2048, per_source: int = 4, cluster: Column | None = None) -> DataFrame:
-    """One row per piece: ``bin_id, offset, doc_id, piece, n_tokens, source, cluster, text``.
 
-    Tokens are words between ASCII white space. A bin holds ``capacity`` tokens at most, ``per_source`` pieces
-    of one ``source`` at most, and never two pieces of one duplicate cluster. ``cluster`` may give the clusters as
-    numbers, such as components of near duplicates. By default a text's cluster is its smallest shingle hash, which
-    equal texts always share, and near copies with a probability equal to their similarity.
+def pack(
+    docs: DataFrame,
+    capacity: int = 2048,
+    per_source: int = 4,
+    cluster: Column | None = None,
+    tokenizer: ByteLevelBpe | None = None,
+    labels: Sequence[str] = (),
+) -> DataFrame:
+    """One row per piece: ``bin_id, offset, doc_id, piece, n_tokens, source, cluster, text``, and the ``labels``.
 
-    A document's pieces, in order, add up to its text. A null source or cluster conflicts with nothing. A null or
-    blank text is one piece without tokens, bin or offset. Rows are packed one by one, whatever their ids; of
-    equally long pieces the smaller id goes first. Other columns are ignored. An empty table gives no rows.
+    Tokens are words between ASCII white space, or else the ids of ``tokenizer``, which are then given as little-endian
+    32-bit numbers in ``token_ids``. A bin holds ``capacity`` tokens at most, ``per_source`` pieces of one ``source``
+    at most, and never two pieces of one duplicate cluster. ``cluster`` may give the clusters as numbers, such as
+    components of near duplicates. By default a text's cluster is its smallest shingle hash, which equal texts always
+    share, and near copies with a probability equal to their similarity. ``labels`` names further columns, which
+    each piece takes over from its document as strings.
+
+    A document's pieces, in order, add up to its text and its ids. A null source or cluster conflicts with nothing. A
+    text that is null or has no tokens is one piece without bin or offset. Rows are packed one by one, whatever their
+    ids; of equally long pieces the smaller id goes first. Other columns are ignored. An empty table gives no rows.
     """
     if capacity < 1 or per_source < 1:
         raise ValueError("capacity and per_source must be positive")
-    given = [] if cluster is None else [cluster.cast("bigint").alias("cluster")]
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("source").cast("string"), "text", *given)
-    n_rows, n_bytes = totals(rows.select(row_bytes().alias("bytes")), "count(*)", "sum(bytes)")
+    cutter = TokenCutter(docs.sparkSession, tokenizer) if tokenizer else WordCutter()
+    text = F.make_valid_utf8("text").alias("text") if tokenizer else F.col("text")
+    stored_as = {f"label_{n}": name for n, name in enumerate(labels)}
+    given = [F.col(name).cast("string").alias(stored) for stored, name in stored_as.items()]
+    given += [] if cluster is None else [cluster.cast("bigint").alias("cluster")]
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("source").cast("string"), text, *given)
+
+    n_rows, n_bytes = totals(docs.select(row_bytes().alias("bytes")), "count(*)", "sum(bytes)")
     n_shards = max(1, math.ceil(n_rows / SHARD_DOCUMENTS), math.ceil(n_bytes / SHARD_BYTES))
-    pieces = rows.mapInArrow(partial(_cut, capacity=capacity, n_shards=n_shards), f"shard INT, {_PIECE_SCHEMA}")
+    label_fields = "".join(f", {stored} STRING" for stored in stored_as)
+    cut = partial(_cut, cutter=cutter, capacity=capacity, n_shards=n_shards, labels=list(stored_as))
+    pieces = rows.mapInArrow(cut, f"shard INT, {_PIECE_FIELDS}, content BINARY{label_fields}")
     # Shards are all of one size. Dealt by hash, some tasks would get several and others none.
     dealt = pieces.repartitionById(min(n_shards, shuffle_tasks(docs)), "shard")
-    place = partial(_pack_shard, capacity=capacity, per_source=per_source)
-    return per_group(dealt, "shard", place, f"bin_id BIGINT, offset INT, {_PIECE_SCHEMA}")
+    place = partial(_pack_shard, cutter=cutter, capacity=capacity, per_source=per_source)
+    schema = f"bin_id BIGINT, offset INT, {_PIECE_FIELDS}, {cutter.fields}{label_fields}"
+    return per_group(dealt, "shard", place, schema).withColumn("text", text).withColumnsRenamed(stored_as)
 
 
 @dataclass(slots=True)
@@ -108,40 +130,28 @@ class BestFit:
         return Bin(self._n_bins - 1, self._capacity, [0] * self._per_source)
 
 
-def _cut(batches: Iterator[pa.RecordBatch], capacity: int, n_shards: int) -> Iterator[pa.RecordBatch]:
+def _cut(
+    batches: Iterator[pa.RecordBatch], cutter: Cutter, capacity: int, n_shards: int, labels: list[str]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        all_texts, cuts, done = Texts.of(batch["text"]), [], 0
-        for texts in all_texts.portions():
-            n_pieces, n_tokens, starts = _piece_bounds(texts, capacity)
-            cuts.append((n_pieces, n_tokens, starts + done))
-            done += len(texts.data)
-        n_pieces, n_tokens, starts = map(np.concatenate, zip(*cuts))
-        row, piece = np.repeat(np.arange(len(batch)), n_pieces), ranges(0, n_pieces)
-        clusters = batch["cluster"] if "cluster" in batch.column_names else _smallest_shingles(all_texts)
-        piece_texts = Texts(all_texts.data, np.append(starts, done)).to_arrow().view(pa.string())
-        shard = scaled(mix(_row_hashes(batch["doc_id"])[row] + piece.view(np.uint64)), n_shards)
-        yield pa.record_batch(
-            {
-                "shard": shard.astype(np.int32),
-                "doc_id": batch["doc_id"].take(row),
-                "piece": piece.astype(np.int32),
-                "n_tokens": n_tokens.astype(np.int32),
-                "source": batch["source"].take(row),
-                "cluster": clusters.take(row),
-                "text": pc.if_else(batch["text"].is_valid().take(row), piece_texts, None),
-            }
-        )
-
-
-def _piece_bounds(texts: Texts, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The number of pieces of each text, and each piece's number of tokens and first byte."""
-    word_starts, _ = word_spans(texts)
-    first_words = np.searchsorted(word_starts, texts.offsets)
-    n_pieces = np.maximum(-(-np.diff(first_words) // capacity), 1)
-    text, piece = np.repeat(np.arange(len(texts)), n_pieces), ranges(0, n_pieces)
-    first_word, starts = first_words[text] + piece * capacity, texts.offsets[text]
-    starts[piece > 0] = word_starts[first_word[piece > 0]]
-    return n_pieces, np.minimum(first_words[text + 1] - first_word, capacity), starts
+        hashes = _row_hashes(batch["doc_id"])
+        for some in portions(Texts.of(batch["text"]).lengths, _CUT_AT_ONCE_BYTES):
+            docs, texts = batch[some], Texts.of(batch["text"][some])
+            n_pieces, n_tokens, content = zip(*cutter.cut(texts, capacity))
+            row, piece = np.repeat(np.arange(len(docs)), np.concatenate(n_pieces)), ranges(0, np.concatenate(n_pieces))
+            clusters = docs["cluster"] if "cluster" in docs.column_names else _smallest_shingles(texts)
+            yield pa.record_batch(
+                {
+                    "shard": scaled(mix(hashes[some][row] + piece.view(np.uint64)), n_shards).astype(np.int32),
+                    "doc_id": docs["doc_id"].take(row),
+                    "piece": piece.astype(np.int32),
+                    "n_tokens": np.concatenate(n_tokens).astype(np.int32),
+                    "source": docs["source"].take(row),
+                    "cluster": clusters.take(row),
+                    "content": pc.if_else(docs["text"].is_valid().take(row), pa.concat_arrays(content), None),
+                    **{name: docs[name].take(row) for name in labels},
+                }
+            )
 
 
 def _smallest_shingles(all_texts: Texts) -> pa.Array:
@@ -163,11 +173,14 @@ def _row_hashes(doc_ids: pa.Array) -> np.ndarray:
     return mix(ids + mix(again))
 
 
-def _pack_shard(pieces: pa.Table, capacity: int, per_source: int) -> Iterator[pa.Table]:
-    yield pieces.filter(pc.equal(pieces["n_tokens"], 0))
-    ties = [(name, "ascending") for name in ("doc_id", "piece", "source", "cluster", "text")]
-    pieces = pieces.filter(pc.greater(pieces["n_tokens"], 0)).sort_by([("n_tokens", "descending"), *ties])
-    bins = BestFit(capacity, per_source)
+def _pack_shard(pieces: pa.Table, cutter: Cutter, capacity: int, per_source: int) -> Iterator[pa.Table]:
+    ties = [(name, "ascending") for name in ("doc_id", "piece", "source", "cluster", "content")]
+    pieces = pieces.sort_by([("n_tokens", "descending"), *ties])
+    for name, column in cutter.columns(pieces["content"].combine_chunks()).items():
+        pieces = pieces.append_column(name, pc.if_else(pieces["content"].is_valid(), column, None))
+    n_filled = np.count_nonzero(pieces["n_tokens"])
+    yield pieces[n_filled:]
+    pieces, bins = pieces[:n_filled], BestFit(capacity, per_source)
     placed = map(bins.place, pieces["n_tokens"].to_pylist(), _bits(pieces["source"]), _bits(pieces["cluster"]))
     numbers, offsets = np.array(list(placed), np.int64).reshape(-1, 2).T
     bin_ids = (pieces["shard"].to_numpy().astype(np.int64) << 32) + numbers

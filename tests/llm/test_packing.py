@@ -1,4 +1,5 @@
 from collections import Counter, defaultdict
+from itertools import batched
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from shrinkfit.llm import packing, queries
 from shrinkfit.llm.packing import BestFit, pack
 from tests.llm.corpus import ODD_ROWS, plain_words, prose, stored
-from tests.support import frame
+from tests.support import assert_rows, frame
 
 SCHEMA = "doc_id BIGINT, text STRING, source STRING"
 a_piece = st.tuples(st.integers(1, 10), st.sampled_from([0, 1, 2, 4]), st.sampled_from([0, 1, 2]))
@@ -47,6 +48,48 @@ def test_each_piece_goes_to_the_tightest_compatible_bin(pieces, per_source):
         bins[number].append((size, source, cluster))
 
 
+def test_a_whole_shard_equals_a_scan_of_all_bins(spark):
+    rows = [(n, prose(n, 1 + n * n % 90), (None, "a", "b", "hot", "hot")[n % 5]) for n in range(200)]
+    pieces = [
+        (doc_id, piece, len(words), source, doc_id % 30)
+        for doc_id, text, source in rows
+        for piece, words in enumerate(batched(text.split(), 64))
+    ]
+    bins, expected = {}, []
+    for piece in sorted(pieces, key=lambda piece: -piece[2]):
+        *_, size, source, cluster = piece
+        fills = {
+            number: fill
+            for number, held in bins.items()
+            if (fill := sum(other[2] for other in held)) + size <= 64
+            and sum(source is not None and other[3] == source for other in held) < 2
+            and all(other[4] != cluster for other in held)
+        }
+        number = max(fills, key=fills.get, default=len(bins))
+        expected.append((number, fills.get(number, 0), *piece))
+        # Of equally full bins, the one that has been so for longest is taken.
+        bins[number] = [*bins.pop(number, []), piece]
+    assert_rows(pack(frame(spark, rows, SCHEMA), 64, 2, F.col("doc_id") % 30).drop("text"), expected)
+
+
+def test_bins_of_token_ids_never_overflow_and_add_up_to_the_documents(spark, tokenizer_dir):
+    tokenizer = queries.load_tokenizer(tokenizer_dir)
+    texts = [prose(n, n * 3, ("aa", "bb", "cc")[n % 3]) for n in range(60)]
+    texts += [None, " \n", "z" * 900, "漢字😀" * 200]
+    docs = frame(spark, [(n, text, None) for n, text in enumerate(texts)], SCHEMA).selectExpr("*", "-doc_id AS content")
+    placed = pack(docs, capacity=50, tokenizer=tokenizer, labels=["content"]).withColumnRenamed("token_ids", "ids")
+    ids, joined, fills = defaultdict(bytes), defaultdict(str), Counter()
+    for row in tokenizer.encode(placed, as_bytes=True).orderBy("piece").collect():
+        assert len(row.ids or b"") == 4 * row.n_tokens and row.content == str(-row.doc_id)
+        assert row.ids == row.token_ids or row.doc_id >= 60
+        ids[row.doc_id] += row.ids or b""
+        joined[row.doc_id] += row.text or ""
+        fills[row.bin_id] += row.n_tokens
+    assert ids == dict(tokenizer.encode(docs, as_bytes=True).select("doc_id", "token_ids").collect())
+    assert joined == {n: text or "" for n, text in enumerate(texts)}
+    assert fills.pop(None) == 0 and max(fills.values()) == 50 and fills.total() > 0.95 * 50 * len(fills)
+
+
 def test_copies_stay_apart_and_a_hot_source_is_mixed(spark, monkeypatch):
     monkeypatch.setattr(packing, "SHARD_DOCUMENTS", 400)
     rows = [(n, prose(n, 3 + n % 40) if n % 20 else "the same", f"s{n % 7}" if n % 3 else "hot") for n in range(1200)]
