@@ -29,10 +29,14 @@ class Workspace:
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once. The result can be read until the block ends."""
-        path = f"{self._folder.path}/{next(self._numbers)}"
-        with overriding(rows.sparkSession, _RELEASE_SHUFFLES):
-            rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return write_table(rows, f"{self._folder.path}/{next(self._numbers)}")
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Compute ``rows`` into a new folder, and read them from there."""
+    with overriding(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def keep(rows: DataFrame) -> DataFrame:
