@@ -58,7 +58,11 @@ class LanguageProfiles:
 
     @classmethod
     def train(cls, docs: DataFrame, shape: ProfileShape = ProfileShape()) -> LanguageProfiles:
-        """Count all n-grams of every ``text`` under its ``lang``. Rows that lack either, or letters, teach nothing."""
+        """Count all n-grams of every ``text`` under its ``lang``. Rows that lack either, or letters, teach nothing.
+
+        Repeated rows count again, and equally frequent n-grams are ranked by hash. The profiles are broadcast, so more
+        than ``MAX_LANGUAGES`` of them raise ``ValueError``.
+        """
         examples = docs.where("lang IS NOT NULL").select("lang", "text")
         counts = examples.mapInArrow(partial(_count, longest=shape.longest), "lang STRING, gram BIGINT, n BIGINT")
         counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))

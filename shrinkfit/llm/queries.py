@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shrinkfit.llm.bpe import ByteLevelBpe
+from shrinkfit.llm.chat import format_conversations
 from shrinkfit.llm.collocations import collocations, strongest
 from shrinkfit.llm.decontamination import BenchmarkIndex
+from shrinkfit.llm.fingerprints import fingerprint
 from shrinkfit.llm.importance import resample
 from shrinkfit.llm.infilling import fill_in_middle, restore
 from shrinkfit.llm.language_id import LanguageProfiles
@@ -35,6 +37,11 @@ def in_fold(fold: int, n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
+def load_tokenizer(tokenizer_dir: str | None = None) -> ByteLevelBpe:
+    """The tokenizer whose rank file lies in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names."""
+    return ByteLevelBpe.from_rank_file(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log probability under a Bloom filter model of nine tenths of them, and under exact unigrams."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text", in_fold(0, 10).alias("held_out"))
@@ -45,6 +52,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quartile digest, to be kept and compared with those of later crawls."""
+    return fingerprint(read(spark, data_dir, "documents")).select("doc_id", "fingerprint")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of copies that share 85% of their three-word shingles, and whether it is the first."""
     return near_duplicates(read(spark, data_dir, "documents"), Similarity(shingle_words=3, threshold=0.85))
@@ -82,12 +94,17 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each document's number of tokens, and digests of its ids and of what they decode to.
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training text and loss mask of finished conversations, whose distinct rows each post one whole message."""
+    turns = read(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text")
+    return format_conversations(
+        turns.selectExpr("*", "xxhash64(role, text) AS message_id", "0 AS seq", "'message' AS kind")
+    )
 
-    The rank file is read from ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names.
-    """
-    bpe = ByteLevelBpe.from_rank_file(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of what they decode to."""
+    bpe = load_tokenizer(tokenizer_dir)
     encoded = bpe.encode(read(spark, data_dir, "documents").select("doc_id", "text"), as_bytes=True)
     return bpe.decode(encoded.drop("text")).selectExpr(
         "doc_id",

@@ -1,13 +1,16 @@
-from itertools import combinations, product
+import math
+import zlib
+from itertools import batched, combinations, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 
-from shrinkfit.llm import fingerprints
+from shrinkfit.llm import fingerprints, queries
 from shrinkfit.llm.fingerprints import MAX_DIFFERENCE, bucket_counts, difference, fingerprint, likeness
 from shrinkfit.llm.texts import Texts
-from tests.llm.corpus import ODD_ROWS, prose, reworded, texts_frame
-from tests.support import frame
+from tests.llm.corpus import ODD_ROWS, TEXT_SCHEMA, prose, reworded, texts_frame
+from tests.support import arrow_table, assert_rows, frame
 
 PAIR_SCHEMA = "a STRING, b STRING"
 
@@ -28,16 +31,35 @@ def plain_difference(a, b):
     return min(MAX_DIFFERENCE, (a[:2] != b[:2]) + sum(gap if gap < 2 else 12 * gap for gap in header) + body)
 
 
+def plain_counts(data):
+    counts = [0] * 128
+    for end in range(4, len(data)):
+        for (near, far), multiplier in zip(combinations(range(1, 5), 2), fingerprints._MULTIPLIERS.tolist()):
+            triplet = int.from_bytes([data[end], data[end - near], data[end - far]], "little")
+            counts[triplet * multiplier % 2**32 >> 25] += 1
+    return counts
+
+
+def plain_digest(data):
+    counts = plain_counts(data)
+    quartiles = [sorted(counts)[place] for place in (31, 63, 95)]
+    ratios = [min(16 * quartile // max(quartiles[2], 1), 15) for quartile in quartiles[:2]]
+    codes = [sum(count > quartile for quartile in quartiles) for count in counts]
+    digits = "".join(f"{digit:x}" for digit in [*ratios, *(4 * high + low for high, low in batched(codes, 2))])
+    return f"{zlib.crc32(data) % 256:02x}{int(4 * math.log2(len(data) + 1)):02x}{digits}"
+
+
 def test_buckets_count_the_triplets_of_each_window(monkeypatch):
     monkeypatch.setattr(fingerprints, "_WINDOWS_AT_ONCE", 50)
     texts = [prose(0, 30), "", "abcd", "abcde", prose(1, 20, "cc")]
-    for text, counts in zip(texts, bucket_counts(Texts.of(pa.array(texts)))):
-        data, expected = text.encode(), np.zeros(128, int)
-        for end in range(4, len(data)):
-            for (near, far), multiplier in zip(combinations(range(1, 5), 2), fingerprints._MULTIPLIERS.tolist()):
-                triplet = int.from_bytes([data[end], data[end - near], data[end - far]], "little")
-                expected[triplet * multiplier % 2**32 >> 25] += 1
-        assert counts.tolist() == expected.tolist()
+    assert bucket_counts(Texts.of(pa.array(texts))).tolist() == [plain_counts(text.encode()) for text in texts]
+
+
+def test_whole_digests_equal_those_made_digit_by_digit(spark, tmp_path):
+    rows = [*enumerate(prose(n, n * n, ("aa", "cc")[n % 2]) for n in range(25)), *ODD_ROWS]
+    pq.write_table(arrow_table(rows, TEXT_SCHEMA), tmp_path / "documents.parquet")
+    expected = [(doc_id, plain_digest((text or "").encode())) for doc_id, text in rows]
+    assert_rows(queries.document_fingerprints(spark, str(tmp_path)), expected)
 
 
 def test_each_quartile_holds_about_a_quarter_of_the_buckets(spark):

@@ -87,3 +87,9 @@ def test_the_query_is_right_on_held_out_documents(spark, data_dir):
     rows = queries.predicted_languages(spark, data_dir).collect()
     assert {row.doc_id: row.held_out for row in rows} == {n: zlib.crc32(b"%d" % n) % 4 == 2 for n in languages}
     assert np.mean([row.lang_pred == languages[row.doc_id] for row in rows if row.held_out]) >= 0.95
+
+
+def test_more_languages_than_can_be_broadcast_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "MAX_LANGUAGES", 2)
+    with pytest.raises(ValueError, match="more than 2 values"):
+        LanguageProfiles.train(spark.range(3).selectExpr("'text' AS text", "string(id) AS lang"))

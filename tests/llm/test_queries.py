@@ -18,6 +18,7 @@ RESULTS = {
         "base_score:double,score:double,perplexity:double",
         len(ODD_ROWS),
     ),
+    queries.document_fingerprints: ("doc_id:bigint,fingerprint:string", len(ODD_ROWS)),
     queries.near_duplicate_groups: ("doc_id:bigint,n_shingles:bigint,component_id:bigint,kept:boolean", len(ODD_ROWS)),
     queries.quality_sample: ("doc_id:bigint,log_weight:double,sample_key:double,selected:boolean", len(ODD_ROWS)),
     queries.packed_sequences: (
@@ -88,6 +89,17 @@ def test_odd_tables_give_what_the_sql_gives(spark, tmp_path, query):
     assert_matches_sql(query(spark, str(tmp_path)), str(tmp_path), WITH_SQL[query])
 
 
+def test_finished_conversations_become_transcripts(spark, tmp_path):
+    # Made-up turns, out of order, one of them delivered twice.
+    turns = [*[(1, 1, "assistant", "b", "clash")] * 2, (1, 0, "user", "a", "clash"), (2, None, None, None, "clash")]
+    schema = "conv_id BIGINT, turn INT, role STRING, text STRING, kind STRING"
+    pq.write_table(arrow_table(turns, schema), tmp_path / "conversations.parquet")
+    assert sorted(queries.chat_transcripts(spark, str(tmp_path)).collect()) == [
+        (1, 0, 2, "### user:\na</turn>\n### assistant:\nb</turn>\n", [(34, 35)]),
+        (2, None, 1, "### :\n</turn>\n", []),
+    ]
+
+
 def test_a_crowded_sieve_lets_more_through_but_holds_no_match_back(spark, monkeypatch):
     monkeypatch.setattr("shrinkfit.llm.sieve.SIEVE_WORDS", 4)
     passed, held = ({row.id for row in part.collect()} for part in sift(spark.range(1000), spark.range(100), "id"))
