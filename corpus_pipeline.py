@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,33 +18,43 @@ from shrinkfit.llm.importance import resample
 from shrinkfit.llm.language_id import LanguageProfiles
 from shrinkfit.llm.near_duplicates import drop_near_duplicates
 from shrinkfit.llm.packing import pack
-from shrinkfit.llm.queries import read
+from shrinkfit.llm.queries import RANK_FILE, load_tokenizer, read
 from shrinkfit.llm.repeats import remove_repeats
-from shrinkfit.llm.workspace import Workspace, keep
+from shrinkfit.llm.stages import file_stamp, run_stages
 from shrinkfit.session import build_session
+from shrinkfit.sources.scratch import new_folder
+from shrinkfit.sources.tables import table_path
 
 # Text in a known language scores several times this, and text in an unknown script next to nothing.
 MIN_LANGUAGE_SCORE = 0.1
+SEQUENCE_TOKENS = 2048
+# Enough that a source which has most of the corpus can fill sequences with its short documents.
+PIECES_PER_SOURCE = 16
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that resampling toward those labelled good selects.
 
-    Null and blank texts weigh neither way. Unless both good and bad documents are labelled, all stay.
+    Null and blank texts weigh neither way. Repeated rows stay or go together, and rows that tie with the last one
+    selected stay too. Unless both good and bad documents are labelled, all stay.
     """
     labels = read(spark, sf_dir, "labels")
     return _filtered(docs, lambda texts: resample(texts, labels).where("selected"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose text is close to one of the languages that ``lang`` names anywhere in the corpus.
+    """Keep the documents whose text is close to a language that ``lang`` names anywhere, and set ``lang`` to that one.
 
-    Null texts and those without letters go. A row needs no ``lang`` of its own, and if none has one, all stay.
+    Null texts and those without letters go. Of equally close languages the first by name wins. Each repeated row is
+    judged alike. A row needs no ``lang`` of its own, and if none has one, all stay as they are.
     """
     profiles = LanguageProfiles.train(docs)
-    if not profiles.ngrams:
-        return docs
-    return _filtered(docs, lambda texts: profiles.identify(texts).where(F.col("score") >= MIN_LANGUAGE_SCORE))
+
+    def recognised(texts: DataFrame) -> DataFrame:
+        known = profiles.identify(texts).where(F.col("score") >= MIN_LANGUAGE_SCORE)
+        return known.withColumn("document", F.col("document").withField("lang", F.col("lang_pred")))
+
+    return _filtered(docs, recognised) if profiles.ngrams else docs
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,14 +68,20 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out what repeats 100 bytes or more from earlier in the corpus, and count ``n_chars`` anew.
 
-    A document goes if nothing of it is left. Null and empty texts stay.
+    Earlier means a smaller id, then a smaller CRC-32 of the text; of identical rows one is the first. A document goes
+    if nothing of it is left. Null and empty texts stay.
     """
     return remove_repeats(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document, in pieces if it is too long, in a training sequence. One without words gets no bin."""
-    return pack(docs)
+    """Tokenise every document and place it, in pieces if it is too long, in a sequence of ``SEQUENCE_TOKENS`` ids.
+
+    Pieces carry their ``token_ids``, and as ``lang_pred`` the language that was found for their document. Repeated
+    rows are placed once each, and of equally long pieces the smaller id first. A null or empty text gets no bin.
+    """
+    labelled = docs.withColumn("lang_pred", F.col("lang"))
+    return pack(labelled, SEQUENCE_TOKENS, PIECES_PER_SOURCE, tokenizer=load_tokenizer(), labels=["lang_pred"])
 
 
 STAGES = [
@@ -76,14 +93,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written to the shared folder and read again."""
-    docs = read(spark, sf_dir, "documents")
-    *filters, (_, last) = STAGES
-    with Workspace(spark) as workspace:
-        for _, stage in filters:
-            docs = workspace.store(stage(spark, docs, sf_dir))
-        return keep(last(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``. Each result is written, read again, and freed after the next.
+
+    Given the same ``work_dir`` and unchanged tables, a stopped run goes on from its last finished stage. Without one,
+    the results lie in the shared scratch folder for as long as the application lasts.
+    """
+    inputs = [file_stamp(spark, table_path(sf_dir, name)) for name in ("documents", "labels")]
+    stamp = repr([*inputs, MIN_LANGUAGE_SCORE, SEQUENCE_TOKENS, PIECES_PER_SOURCE, RANK_FILE])
+    stages = {name: partial(stage, spark, sf_dir=sf_dir) for name, stage in STAGES}
+    return run_stages(read(spark, sf_dir, "documents"), stages, work_dir or new_folder(spark, "pipeline"), stamp)
 
 
 def _filtered(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -96,8 +115,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
     parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the packed pieces")
+    parser.add_argument("--work", help="shared folder for the stages' results, from which a stopped run goes on")
     options = parser.parse_args()
-    run(build_session(), options.tables).write.parquet(options.output)
+    run(build_session(), options.tables, options.work).write.parquet(options.output)
 
 
 if __name__ == "__main__":
