@@ -1,11 +1,14 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from shrinkfit.llm.workspace import keep
 from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_ROWS, prose, reworded
-from tests.support import arrow_table, frame
+from tests.support import arrow_table, frame, rows_of, stop
+
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
 
 PASSAGE = prose("passage", 60)
 CLEAN = {n: prose(n, 120) for n in range(60)}
@@ -31,11 +34,42 @@ def write_corpus(folder, rows):
     return str(folder)
 
 
-def test_planted_faults_go_and_clean_documents_come_out_whole(spark, tmp_path):
-    packed, texts = corpus_pipeline.run(spark, write_corpus(tmp_path, (CLEAN | PLANTED).items())), defaultdict(str)
+def test_planted_faults_go_and_clean_documents_come_out_whole_across_a_stop(spark, tmp_path, monkeypatch):
+    folder, work, stages = write_corpus(tmp_path, (CLEAN | PLANTED).items()), tmp_path / "work", corpus_pipeline.STAGES
+    stopping = [(name, lambda *_, **__: stop()) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:3] + stopping[3:])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, folder, str(work))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping[:3] + stages[3:])
+    packed, texts, n_ids = corpus_pipeline.run(spark, folder, str(work)), defaultdict(str), Counter()
     for row in packed.orderBy("piece").collect():
+        assert row.lang_pred == "aa"
         texts[row.doc_id] += row.text
+        n_ids[row.bin_id] += len(row.token_ids) // 4
     assert texts == CLEAN | {73: PLANTED[73], 74: f"{prose(74, 80)} 2"}
+    assert 1900 < max(n_ids.values()) <= 2048
+
+
+def test_labelled_odd_rows_are_judged_by_their_texts(spark, tmp_path):
+    junk = [(60, PLANTED[60]), (None, PLANTED[61])]
+    docs = frame(spark, documents([*(CLEAN | PLANTED).items(), *ODD_ROWS, (2, CLEAN[2]), *junk]), DOCUMENT_SCHEMA)
+    selected = corpus_pipeline.select_quality(spark, docs, write_corpus(tmp_path, []))
+    kept = Counter(rows_of(selected.select("doc_id", "text")))
+    assert kept[2, CLEAN[2]] == kept[ODD_ROWS[7]] == 2 and kept[ODD_ROWS[11]] == 1
+    assert not any(kept[row] for row in junk)
+
+
+def test_the_predicted_language_replaces_a_wrong_or_missing_one(spark):
+    rows = [(n, prose(n, 80, lang), lang, None, 0) for n, lang in enumerate(["aa", "cc"] * 10)]
+    rows += [(-1, prose(-1, 80, "cc"), "aa", None, 0), (-2, prose(-2, 80), None, None, 0)]
+    kept = corpus_pipeline.keep_known_languages(spark, frame(spark, rows, DOCUMENT_SCHEMA), "")
+    assert rows_of(kept.select("doc_id", "lang"))[:4] == [(-2, "aa"), (-1, "cc"), (0, "aa"), (1, "cc")]
+
+
+def test_a_dominant_source_still_fills_the_sequences(spark):
+    rows = [(n, prose(n, 10 + n * n % 200), "aa", "large" if n % 5 else f"small {n % 7}", 0) for n in range(2000)]
+    placed = corpus_pipeline.pack_sequences(spark, frame(spark, rows, DOCUMENT_SCHEMA), "")
+    assert placed.selectExpr("sum(n_tokens) / count(DISTINCT bin_id) / 2048").first()[0] > 0.95
 
 
 def test_every_stage_takes_odd_rows_and_keeps_clashing_columns(spark, tmp_path):
