@@ -21,7 +21,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shrinkfit.llm.arrays import find, mix, offsets_of, owners, per_segment, portions, ranges, run_offsets
@@ -36,6 +36,9 @@ from shrinkfit.operators.lookup import LookupTable, lookup
 
 # A tile compares one chunk of about this many documents with itself or with another.
 CHUNK_DOCUMENTS = 256
+# In all sizes, a document counts once more for each so many shingles. That bounds a chunk's text too.
+SHINGLES_PER_DOCUMENT = 4096
+_WEIGHT = f"least(1 + n_shingles div {SHINGLES_PER_DOCUMENT}, {CHUNK_DOCUMENTS // 4})"
 # Each chunk of a bucket's outsiders costs a copy of every member's signature. Beyond this many, another pivot pays.
 OUTSIDER_CHUNKS = 8
 _PAIRS_AT_ONCE = 2**16
@@ -116,14 +119,17 @@ class _LinkSearch:
             "band",
             "doc_id",
             "version",
+            "n_shingles",
         )
 
     def _in_shared_buckets(self, rows: DataFrame) -> DataFrame:
         """The rows that share their ``bucket``, with its ``size``. Of buckets with the same members the first stays."""
         buckets = rows.groupBy("bucket", "band").agg(
-            F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id", "version")).alias("members")
+            F.expr("count(*) > 1 AS is_shared"),
+            F.expr(f"sum({_WEIGHT}) AS size"),
+            F.expr("bit_xor(xxhash64(doc_id, version)) AS members"),
         )
-        first = buckets.where("size > 1").groupBy("members", "size").agg(F.min_by("bucket", "band").alias("bucket"))
+        first = buckets.where("is_shared").groupBy("members", "size").agg(F.min_by("bucket", "band").alias("bucket"))
         shared = LookupTable.measure(self._workspace.store(first.drop("members")), "bucket")
         candidates, _ = sift(rows.drop("version"), shared.rows, "bucket")
         return self._workspace.store(lookup(candidates, shared).where("size IS NOT NULL"))
@@ -161,22 +167,22 @@ class _LinkSearch:
         labelled = store(labelled.drop("component_id"))
         families = store(
             labelled.groupBy("bucket", "size", "component")
-            .count()
+            .agg(F.expr(f"sum({_WEIGHT}) AS part"))
             .groupBy("bucket", "size")
-            .agg(F.max_by("component", "count").alias("family"), F.expr("size - max(count) AS outsiders"))
+            .agg(F.max_by("component", "part").alias("family"), F.expr("size - max(part) AS outsiders"))
         )
         return lookup(labelled, LookupTable.measure(families.drop("size"), "bucket")), families
 
     def _pivot_tiles(self, members: DataFrame, precedence: Column) -> DataFrame:
         """Precedence goes by document, so the buckets of one family mostly agree on a pivot and a member meets few."""
-        pivots = members.groupBy("bucket").agg(
+        pivots = members.groupBy("bucket", "size").agg(
             F.min_by("doc_id", precedence).alias("pivot"), F.min_by("component", precedence).alias("pivot_component")
         )
+        pivots = pivots.withColumn("most_met", F.sum("size").over(Window.partitionBy("pivot"))).drop("size")
         pairs = (
             lookup(members, LookupTable.measure(self._workspace.store(pivots), "bucket"))
             .where("component != pivot_component")
-            .groupBy("pivot", "pivot_component", "doc_id", "component")
-            .agg(F.expr(f"xxhash64(pivot, {_chunk('max(size)')}) AS tile"))
+            .withColumn("tile", F.expr(f"xxhash64(pivot, {_chunk('most_met')})"))
         )
         sides = f"stack(2, {_LEFT}, pivot, pivot_component, {_RIGHT}, doc_id, component) AS (side, doc_id, component)"
         return pairs.selectExpr("tile", f"{_ANY_BAND} AS band", sides).distinct()
