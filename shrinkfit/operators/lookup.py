@@ -115,10 +115,11 @@ def _measures(rows: DataFrame, key: Sequence[str]) -> dict[str, str]:
     }
 
 
-def lookup(facts: DataFrame, *tables: LookupTable) -> DataFrame:
+def lookup(facts: DataFrame, *tables: LookupTable, hot_keys: Callable[..., Salting] | None = None) -> DataFrame:
     """Add each table's columns to ``facts``, null where it lacks the key.
 
-    No row is lost or repeated. A table may be keyed by a column that an earlier table adds.
+    No row is lost or repeated. A table may be keyed by a column that an earlier table adds. For facts that are costly
+    or impossible to sample, such as a stream, ``hot_keys`` gives the salting of a key instead.
     """
     joined = facts
     for table in tables:
@@ -128,7 +129,7 @@ def lookup(facts: DataFrame, *tables: LookupTable) -> DataFrame:
         else:
             # Sampling the plain facts, where they have the key, spares running the earlier joins twice.
             sampled = facts if set(table.key) <= set(facts.columns) else joined
-            salting = Salting.of(sampled, *table.key)
+            salting = hot_keys(*table.key) if hot_keys else Salting.of(sampled, *table.key)
             joined = _shuffle_join(salting.spread(joined), table, salting)
     return joined
 

@@ -44,22 +44,34 @@ class Salting:
         """Find the hot keys of ``rows``."""
         known = _known_saltings.setdefault(rows, {})
         if key not in known:
-            # Equal numbers of different types hash differently, so every table hashes the key as these rows have it.
-            key_hash = F.xxhash64(*(F.col(column).try_cast(rows.schema[column].dataType) for column in key))
-            counts = rows.select(*key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(key_hash.alias("_key_hash")).count()
-            parts, most = f"ceil(count / {HOT_KEY_ROWS * HOT_KEY_SAMPLE})", 4 * shuffle_tasks(rows)
-            hottest = counts.where(f"{parts} > 1").orderBy(F.desc("count")).limit(most)
-            hot_keys, totals = checkpoint_with_totals(
-                hottest.selectExpr("_key_hash", f"int(least({parts}, {most})) AS _salts"), n="count(*)"
-            )
-            known[key] = cls(key, key_hash, hot_keys if totals["n"] else None)
+            sample = rows.select(*key).sample(HOT_KEY_SAMPLE, seed=0)
+            known[key] = cls.by_weight(sample, F.lit(1 / HOT_KEY_SAMPLE), *key)
         return known[key]
 
+    @classmethod
+    def by_weight(cls, rows: DataFrame, weight: Column, *key: str) -> Salting:
+        """Find the hot keys from rows that each stand for ``weight`` of those to be shuffled."""
+        # Equal numbers of different types hash differently, so every table hashes the key as these rows have it.
+        key_hash = F.xxhash64(*(F.col(column).try_cast(rows.schema[column].dataType) for column in key))
+        counts = rows.groupBy(key_hash.alias("_key_hash")).agg(F.sum(weight).alias("count"))
+        parts, most = f"ceil(count / {HOT_KEY_ROWS})", 4 * shuffle_tasks(rows)
+        hottest = counts.where(f"{parts} > 1").orderBy(F.desc("count")).limit(most)
+        hot_keys, totals = checkpoint_with_totals(
+            hottest.selectExpr("_key_hash", f"int(least({parts}, {most})) AS _salts"), n="count(*)"
+        )
+        return cls(key, key_hash, hot_keys if totals["n"] else None)
+
     @property
     def salted_key(self) -> tuple[str, ...]:
         """The columns to shuffle by."""
         return self.key if self.hot_keys is None else (*self.key, "_salt")
 
+    def hot_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is hot."""
+        if self.hot_keys is None:
+            return rows.limit(0)
+        return rows.join(F.broadcast(self.hot_keys), self.key_hash == F.col("_key_hash"), "left_semi")
+
     def spread(self, rows: DataFrame) -> DataFrame:
         """Salt by input partition. That separates identical rows too, and is the same when a lost task runs again."""
         return self._salted(rows, "spark_partition_id() % coalesce(_salts, 1)")
