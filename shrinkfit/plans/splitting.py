@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shrinkfit.jobs import prepare
+from shrinkfit.models.leakage import leakage_report
 from shrinkfit.operators import core, splits
 from shrinkfit.operators.frames import stack
 from shrinkfit.operators.lookup import anti_join
 from shrinkfit.operators.report import SetTotals, describe_sets
 from shrinkfit.plans import sql_parts as sql
-from shrinkfit.plans.folders import output_folder, saved_sets, unpack_archive
+from shrinkfit.plans.folders import output_folder, rating_sets, saved_sets, unpack_archive
 from shrinkfit.sources.tables import RATING_COLUMNS, feed, history
 
 _COLUMNS = "user_id, item_id, rating, ts"
@@ -139,6 +140,44 @@ SPLIT_SIZES_SQL = f"""
     WHERE set_name IN ('train', 'test', 'validation')"""
 
 
+def audit_holdout_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many held-out ratings have their user and film on the training side too, and how that flatters the error."""
+    return leakage_report(rating_sets(spark, data_dir, splits.make_sets))
+
+
+def _leakage(holdout: str, side: str) -> str:
+    def error(fit: str, source: str) -> str:
+        return sql.root_mean_square(
+            f"""rating - (SELECT avg(rating) FROM {source})
+            - coalesce((SELECT b_i FROM {fit}_items WHERE item_id = held.item_id), 0)
+            - coalesce((SELECT b_u FROM {fit}_users WHERE user_id = held.user_id), 0)"""
+        )
+
+    return f"""
+    {side}_purged AS (SELECT * FROM {side} ANTI JOIN {holdout} USING (user_id, item_id)),
+    {sql.model(side, name=f"{side}_fit")}, {sql.model(f"{side}_purged", name=f"{side}_refit")},
+    {holdout}_errors AS (
+        SELECT overlap, count(*) AS n, {error(f"{side}_fit", side)} AS rmse,
+            {error(f"{side}_refit", f"{side}_purged")} AS rmse_purged
+        FROM (SELECT *, 'same_pair' AS overlap FROM {holdout} SEMI JOIN {side} USING (user_id, item_id)
+            UNION ALL SELECT *, 'none' FROM {holdout} ANTI JOIN {side} USING (user_id, item_id)
+            UNION ALL SELECT *, 'all' FROM {holdout}) held
+        GROUP BY overlap),
+    {holdout}_report AS (
+        SELECT '{holdout}' AS holdout, overlap, coalesce(n, 0) AS n,
+            coalesce(n, 0) / (SELECT nullif(count(*), 0) FROM {holdout}) AS share, rmse, rmse_purged
+        FROM (SELECT unnest(['same_pair', 'none', 'all']) AS overlap) LEFT JOIN {holdout}_errors USING (overlap))"""
+
+
+AUDIT_HOLDOUT_LEAKAGE_SQL = sql.statement(
+    sql.RATED,
+    sql.sets(),
+    _leakage("test", "train"),
+    _leakage("validation", "dev"),
+    "SELECT * FROM test_report UNION ALL SELECT * FROM validation_report",
+)
+
+
 def active_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings of users with at least 20 films and films with at least 5 users, both limits holding at once."""
     return core.active_core(history(spark, data_dir))
