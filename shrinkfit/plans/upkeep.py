@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shrinkfit.jobs import merge
+from shrinkfit.jobs.consolidate import consolidate
 from shrinkfit.jobs.incremental import HISTORY_BATCH, IncrementalItemModel
 from shrinkfit.jobs.promotion import Promotions
 from shrinkfit.operators import parsing
@@ -57,6 +58,27 @@ MERGE_CATALOGUE_SQL = sql.statement(
 )
 
 
+def consolidate_duplicate_films(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fold films listed under several ids into one, save the rewritten catalogue and history, and map every id."""
+    return consolidate(movies(spark, data_dir), history(spark, data_dir), output_folder(spark, output_dir)).id_map
+
+
+CONSOLIDATE_DUPLICATE_FILMS_SQL = sql.statement(
+    f"""
+    rated AS (
+        SELECT item_id, title, count(rating) AS n_ratings, sum(rating) AS stars
+        FROM movies LEFT JOIN (SELECT * FROM ratings WHERE {sql.COMPLETE}) USING (item_id) GROUP BY ALL)""",
+    r"""
+    cleaned AS (
+        SELECT *, trim(regexp_replace(lower(nfc_normalize(title)), '[ \t]+', ' ', 'g'), ' ') AS t FROM rated)""",
+    r"""
+    SELECT item_id, title, n_ratings, first(item_id) OVER (film ORDER BY n_ratings DESC, item_id) AS canonical_id,
+        count(*) OVER film AS n_ids, CAST(sum(n_ratings) OVER film AS BIGINT) AS n_merged,
+        sum(stars) OVER film / n_merged AS avg_rating
+    FROM cleaned WINDOW film AS (PARTITION BY t, IF(regexp_matches(t, '\([0-9]{4}\)$'), NULL, item_id))""",
+)
+
+
 def incremental_item_effects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The shrunk item model, started from the history and brought up to date with the feed batch by batch."""
     folder = output_folder(spark, output_dir)
