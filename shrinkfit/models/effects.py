@@ -226,9 +226,10 @@ def _fit_first_term(ratings: DataFrame, term: Term, catalogue: DataFrame | None,
 
 def _fit_next_term(family: ModelFamily, ratings: DataFrame, term: Term, earlier: Iterable[Candidate]) -> ModelFamily:
     slots = {candidate: slot for slot, candidate in enumerate(earlier)}
-    # Many sums per film would be a wider shuffle than the join that they save.
     by_film = family.terms == ITEM_USER and term.key in family.table(ITEM).values
-    from_tables = by_film and (term.key in ratings.columns or len(slots) == 1)
+    # Sums per film take a shuffle of their own. That pays only for one sum, and if the join it saves would shuffle.
+    sums_pay = by_film and len(slots) == 1 and not family.table(ITEM).fits_broadcast
+    from_tables = sums_pay or (by_film and term.key in ratings.columns)
     rows, residuals = (_residual_parts if from_tables else _residual_rows)(family, ratings, term, list(slots))
     sums = [f"sum({residual})" for residual in residuals] or ["0D"]
     packed = f"array({', '.join(sums)})" if len(sums) > 1 else sums[0]
