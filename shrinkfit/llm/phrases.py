@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shrinkfit.llm.arrays import GOLDEN, mix, offsets_of, portions, scaled, tally
+from shrinkfit.llm.arrays import GOLDEN, mix, offsets_of, per_segment, portions, run_offsets, scaled, tally
 from shrinkfit.llm.batches import Columns, parcels, row_bytes, unpacked
 from shrinkfit.llm.blocks import block_count
 from shrinkfit.llm.bloom import LogFrequencyFilter
@@ -37,6 +37,7 @@ MAX_FILTER_BROADCAST_BYTES = 128 * 2**20
 # The n-grams of this much text are added up before they are shuffled.
 _COMBINED_BYTES = 8 * 2**20
 _PORTION_BYTES = 2**20
+_SENT_AT_ONCE = 2**18
 # The high half of a hash chooses the partition, and only the low half travels there.
 _KEY = np.uint32
 _FILTER = LogFrequencyFilter(bits_per_entry=16)
@@ -126,13 +127,15 @@ def _tally(batches: Iterator[pa.RecordBatch], n_shards: int, max_words: int) ->
     """For each portion of text and hash partition, a summary that has dropped nothing yet."""
     for batch in batches:
         for texts in Texts.of(batch["text"]).portions(_COMBINED_BYTES):
-            keys, counts = tally(
-                np.concatenate([hashes for part in texts.portions() for _, hashes in _Pieces(part).ngrams(max_words)])
-            )
-            shards = scaled(keys, n_shards).astype(np.int32)
-            rows = parcels("shard", shards, keys=keys.astype(_KEY), counts=counts.astype(np.uint32))
-            masses = np.bincount(shards, counts)[rows["shard"].to_numpy()].astype(np.int64)
-            yield from rows.append_column("mass", pa.array(masses)).to_batches()
+            pieces = map(_Pieces, texts.portions())
+            hashes = np.concatenate([grams for some in pieces for _, grams in some.ngrams(max_words)])
+            hashes.sort()
+            for start in range(0, len(hashes), _SENT_AT_ONCE):
+                keys, counts = tally(hashes[start : start + _SENT_AT_ONCE])
+                shards = scaled(keys, n_shards).astype(np.int32)
+                rows = parcels("shard", shards, keys=keys.astype(_KEY), counts=counts.astype(np.uint32))
+                masses = per_segment(np.add, counts, run_offsets(shards))
+                yield from rows.append_column("mass", pa.array(masses)).to_batches()
 
 
 def _surviving_runs(texts: Texts, max_words: int) -> tuple[np.ndarray, Callable[[np.ndarray], Columns]]:
