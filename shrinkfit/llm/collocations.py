@@ -10,6 +10,8 @@ from shrinkfit.operators.lookup import LookupTable, lookup
 from shrinkfit.operators.ranking import top_per_group
 from shrinkfit.operators.skew import shuffle_tasks
 
+# With this many parts, neither a part nor the best of all parts are more than a task can sort.
+_MAX_RANKING_PARTS = 1024
 # ``f[k]`` counts a phrase's first k words, ``f[-k]`` its last k, and ``f[0]`` all words. Products may pass 64 bits.
 _WEAKEST_CUT = """array_min(transform(sequence(1, n_words - 1), k -> struct(
     CAST(a AS DECIMAL(38, 0)) * f[0] * 1000 div (CAST(f[k] AS DECIMAL(38, 0)) * f[k - n_words]) AS score,
@@ -52,7 +54,7 @@ def strongest(found: DataFrame, per_language: int = 2000) -> DataFrame:
 
     A language may hold most of them, so it is first ranked in parts, each of which passes on only its own best.
     """
-    ranked = found.withColumn("part", F.pmod(F.xxhash64("phrase"), shuffle_tasks(found)))
+    ranked = found.withColumn("part", F.pmod(F.xxhash64("phrase"), min(shuffle_tasks(found), _MAX_RANKING_PARTS)))
     for group in (["lang", "part"], ["lang"]):
         ranked = top_per_group(ranked, group, [F.desc("score"), F.desc("a"), "phrase"], per_language)
     return ranked.select("lang", F.col("place").cast("bigint").alias("rank"), *found.drop("lang").columns)
