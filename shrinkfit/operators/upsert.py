@@ -1,8 +1,11 @@
-"""Upserts into a saved table, at a cost that follows the batch and not the table.
+"""Upserts into a saved table, whose writes cost what the batch costs and not what the table does.
 
-Rows are partitioned into buckets by the hash of their key, and a batch reads and writes only the buckets that
-it touches. There it adds a layer on top of the older ones, which takes in those that aren't much larger than itself.
+Rows are partitioned into buckets by the hash of their key, and a batch writes only to the buckets that it
+touches. There it adds a layer on top of the older ones, which takes in those that aren't much larger than itself.
 A bucket thus has a logarithmic number of layers, and its base is rewritten only when the changes rival it in size.
+
+Looking keys up reads their buckets whole, which is all of the table once there are more keys than buckets. Streams
+therefore keep the totals of large tables in Spark's state store, and only write here.
 """
 
 from __future__ import annotations
@@ -37,7 +40,12 @@ class KeyedTable(VersionedTable):
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType, key: Sequence[str]):
         super().__init__(spark, path, schema)
         self.key = list(key)
-        self._stored_schema = StructType(list(self.schema)).add("_batch", "long")
+        self.stored_schema = StructType(list(self.schema)).add("_batch", "long")
+
+    @property
+    def layer_pattern(self) -> str:
+        """A glob for the folders of all layers ever written. Of a key's rows in them, the highest ``_batch`` counts."""
+        return f"{self.versions.path}/*/*/bucket=*"
 
     def load(self, before: int | None = None) -> DataFrame:
         """The current content, or the content as it was before a batch, which is what a replay needs."""
@@ -108,7 +116,7 @@ class KeyedTable(VersionedTable):
         return dict(self.spark.read.schema(rows.schema).parquet(folder).groupBy("bucket").count().collect())
 
     def _rows_of(self, buckets: Iterable[Layers]) -> DataFrame:
-        return self._read((folder for layers in buckets for folder, _ in layers), self._stored_schema)
+        return self._read((folder for layers in buckets for folder, _ in layers), self.stored_schema)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(self.key).agg(F.max_by(F.struct(*rows.columns), "_batch").alias("_row")).select("_row.*")

@@ -10,9 +10,10 @@ from __future__ import annotations
 import json
 import math
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 from typing import Any
 
 from pyspark.errors import AnalysisException
@@ -156,6 +157,28 @@ def load_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(Versions(spark, path).newest())
 
 
+class PartitionedTable(VersionedTable):
+    """A table with a folder for each value of a date column, of which a batch reads and replaces only its own."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, date_column: str):
+        super().__init__(spark, path, schema)
+        self._date_column = date_column
+
+    def load(self, dates: Collection[date] | None = None, before: int | None = None) -> DataFrame:
+        """The rows of all or some dates, as they are now or as they were before a batch."""
+        parts = self.versions.note(before) or {}
+        return self._read(part for day, part in parts.items() if dates is None or date.fromisoformat(day) in dates)
+
+    def replace_dates(self, rows: DataFrame, batch: int) -> None:
+        """Make ``rows`` the content of the dates that they have. A batch that is written again counts once."""
+        parts = self.versions.note(before=batch) or {}
+        with self.versions.publish(batch, note=parts) as folder:
+            dated = rows.selectExpr(*self.schema.names, f"{self._date_column} AS part")
+            dated.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+            days = (written.rpartition("=")[2] for written in files.find(self.spark, f"{folder}/part=*"))
+            parts.update({day: f"{self._part(folder)}/part={day}" for day in days})
+
+
 class LogTable(VersionedTable):
     """A table that grows by batches of rising numbers. Each version notes the parts that hold all rows so far."""
 

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.types import StructType
 
 from shrinkfit.session import overriding
 from shrinkfit.sources import files
@@ -27,6 +29,8 @@ STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# By default Spark would skip a file that lands with a time stamp a week older than the newest one's.
+_ANY_AGE = {"maxFileAge": "100000d"}
 
 
 @dataclass(frozen=True)
@@ -54,6 +58,67 @@ class StreamJob:
             return writer.option("checkpointLocation", f"{self.output_dir}/checkpoint").start()
 
 
+@dataclass(frozen=True)
+class Pool:
+    """A folder into which a stream's rows flow exactly once, and from which they are read without regard to files."""
+
+    source: DataFrame
+    path: str
+
+    def fill(self, **trigger: bool | str) -> StreamingQuery:
+        """Start the flow."""
+        writer = self.source.writeStream.trigger(**trigger)
+        return writer.start(f"{self.path}/rows", "parquet", checkpointLocation=f"{self.path}/checkpoint")
+
+    def read(self) -> DataFrame:
+        """A stream of which each micro-batch has all that has flowed in since the last."""
+        files.make_folder(self.source.sparkSession, f"{self.path}/rows")
+        return follow(self.source.sparkSession, f"{self.path}/rows", self.source.schema)
+
+
+@dataclass(frozen=True)
+class PooledJob(StreamJob):
+    """A job that must see a backlog whole, because the order of its rows isn't that of its files.
+
+    The source is drained into the ``pool`` first, in batches of its own size, and ``stream`` reads from there.
+    """
+
+    pool: Pool
+
+    def catch_up(self) -> DataFrame:
+        """Process all that has arrived since the last run, stop, and return the result."""
+        self.pool.fill(availableNow=True).awaitTermination()
+        # Unlike availableNow, this trigger also sees the files that the job's own batches write.
+        running = self._start(processingTime="0 seconds")
+        try:
+            running.processAllAvailable()
+        finally:
+            running.stop()
+        return self.result()
+
+    def start(self, interval: str = "1 minute") -> RunningPair:
+        """Pool the backlog, and then keep both the flow and the job running."""
+        self.pool.fill(availableNow=True).awaitTermination()
+        return RunningPair(self.pool.fill(processingTime=interval), self._start(processingTime=interval))
+
+
+class RunningPair(NamedTuple):
+    """The two queries of a running ``PooledJob``."""
+
+    flow: StreamingQuery
+    job: StreamingQuery
+
+    def stop(self) -> None:
+        """Stop both."""
+        for query in self:
+            query.stop()
+
+
+def follow(spark: SparkSession, pattern: str, schema: StructType) -> DataFrame:
+    """Stream Parquet files that the library wrote itself. Each micro-batch has all new ones."""
+    return spark.readStream.schema(schema).options(**_ANY_AGE).parquet(pattern)
+
+
 def read_feed(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the rating feed from a landing folder of Parquet files, or from a single file."""
     return _reader(spark, FEED_SCHEMA, files_per_batch).parquet(_source_pattern(spark, path))
@@ -76,8 +141,7 @@ def land_lines(spark: SparkSession, path: str, output_dir: str) -> str:
 
 
 def _reader(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
-    # By default Spark would skip a file that lands with a time stamp a week older than the newest one's.
-    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="100000d")
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, **_ANY_AGE)
 
 
 def _source_pattern(spark: SparkSession, path: str) -> str:

@@ -1,9 +1,9 @@
 """An effects model that keeps learning from the feed, and is tested on each rating before it learns from it.
 
-Each effect stays a shrunken mean: the history's residual sum and count, plus those of the ratings
-received since. A rating is predicted from all that were received in earlier hours, however the feed is cut into
-micro-batches: a key's sums for its latest hour are kept apart until a later hour comes. The clock never runs
-backward, so a rating that lands after one from a later hour was processed counts as received in that hour.
+Each effect stays a shrunken mean: the history's residual sum and count, plus those of the ratings received since. A
+rating is predicted from all that were received in earlier hours. Whatever has landed is learned in the order of
+``received_at``, however it is spread over files, and a key's sums for its latest hour are kept apart until a later hour
+comes. The clock never runs backward, so a rating that lands after a later hour was learned counts as received in that.
 
 An effect depends only on the effects before it, so running sums per key and hour give all predictions without
 a loop over time. The mean rating stays that of the history.
@@ -22,78 +22,92 @@ from shrinkfit.operators.lookup import LookupTable, lookup
 from shrinkfit.operators.upsert import KeyedTable
 from shrinkfit.session import in_parallel
 from shrinkfit.sources.saved import LogTable, Versions
-from shrinkfit.sources.scratch import checkpoint_with_totals
 from shrinkfit.sources.tables import complete_ratings
-from shrinkfit.streaming.job import StreamJob
+from shrinkfit.streaming.job import Pool, PooledJob
+from shrinkfit.streaming.state import apart, recalled, together
 
 # The model moves on after each period of arrival of this many seconds.
 PERIOD_SECONDS = 3600
 
-# What is kept per key: the count and residual sum of its latest period, and those of all periods before that.
-_STATE = ("0L AS period", "0L AS n", "0D AS total", "0L AS earlier_n", "0D AS earlier_total")
+# What a key has learned: the count and residual sum of its latest period, and those of all periods before that.
+_LESSONS = {"period": "bigint(NULL)", "n": "0L", "total": "0D", "earlier_n": "0L", "earlier_total": "0D"}
 _LOG_SCHEMA = (
     "feed_id BIGINT, user_id BIGINT, item_id BIGINT, rating DOUBLE, frozen_pred DOUBLE, pred DOUBLE, residual DOUBLE"
 )
 
 
-def online_model(feed: DataFrame, model: EffectsModel, output_dir: str, period: int = PERIOD_SECONDS) -> StreamJob:
+def online_model(feed: DataFrame, model: EffectsModel, output_dir: str, period: int = PERIOD_SECONDS) -> PooledJob:
     """Append each rating's ``pred`` and ``residual`` to ``predictions``, beside the unchanged model's ``frozen_pred``.
 
-    New users and films start from effect 0. What has been learned is kept in one table per effect.
+    New users and films start from effect 0. The model and what it has learned are saved in one table per effect. Those
+    of films and users are mirrored in the state store, so a batch gets the rows of its own keys without reading them.
     """
     spark = feed.sparkSession
     log = LogTable(spark, f"{output_dir}/predictions", _LOG_SCHEMA)
     clock = Versions(spark, f"{output_dir}/clock")
-    learned = {
-        term: KeyedTable(
-            spark,
-            f"{output_dir}/{term.effect}",
-            model.table(term).rows.selectExpr(term.key, *_STATE).schema,
-            [term.key],
-        )
-        for term in model.terms
-    }
-
-    def handle(ratings: DataFrame, batch: int) -> None:
-        frozen, now = model.narrowed_to(ratings), (clock.note(before=batch) or {}).get("period")
-        rows, latest = checkpoint_with_totals(
-            frozen.predict(ratings, fallback=True).select(
-                *dict.fromkeys(["feed_id", "user_id", "item_id", "rating", *(term.key for term in model.terms)]),
-                F.expr("pred AS frozen_pred"),
-                F.greatest(F.floor(F.unix_seconds("received_at") / period), F.lit(now)).alias("period"),
-                F.expr(f"rating - {double(model.mu)} AS residual"),
-            ),
-            period="max(period)",
+    starts = (partial(_starting_table, model.table(term), f"{output_dir}/{term.effect}") for term in model.terms)
+    tables = dict(zip(model.terms, in_parallel(spark, *starts)))
+    pool = Pool(complete_ratings(feed), f"{output_dir}/pool")
+    ratings = pool.read()
+    mirrors = {term.effect: recalled(table, ratings) for term, table in tables.items() if term.key in ratings.columns}
+
+    def handle(delivered: DataFrame, batch: int) -> None:
+        parts, version, now = apart(delivered), batch + 1, clock.note(before=batch)
+        rows = parts["ratings"].select(
+            "*",
+            F.greatest(F.floor(F.unix_seconds("received_at") / period), F.lit(now)).alias("period"),
+            *(F.expr(f"{double(model.mu)} AS {name}") for name in ("frozen_pred", "pred")),
         )
-        if latest["period"] is None:
+        if (latest := rows.agg(F.max("period")).collect()[0][0]) is None:
             return
         saves = []
-        for term in model.terms:
-            sums = _sums_by_period(frozen, term, learned[term].rows_for(rows, before=batch), rows)
-            rows = lookup(rows, sums.select(term.effect)).withColumn("residual", F.expr(f"residual - {term.effect}"))
-            saves.append(partial(learned[term].upsert, sums.rows.where("is_latest"), batch))
-        predicted = " + ".join([double(model.mu), *(term.effect for term in model.terms)])
-        in_parallel(spark, partial(log.append, rows.withColumn("pred", F.expr(predicted)), batch), *saves)
+        for term, table in tables.items():
+            known = parts[term.effect] if term.effect in mirrors else table.rows_for(rows, before=version)
+            sums = _sums_by_period(term, model.lam, known, rows)
+            rows = lookup(rows, sums.select(*model.table(term).values, "effect"))
+            added = {"frozen_pred": term.effect, "pred": "effect"}
+            rows = rows.withColumns({pred: F.col(pred) + F.col(effect) for pred, effect in added.items()})
+            saves.append(partial(table.upsert, sums.rows.where("is_latest"), version))
+        in_parallel(spark, partial(log.append, rows.withColumn("residual", F.expr("rating - pred")), batch), *saves)
         clock.leave_note(latest, batch)
 
-    return StreamJob(complete_ratings(feed), handle, log.load, output_dir)
+    return PooledJob(together(ratings=ratings, **mirrors), handle, log.load, output_dir, pool)
+
 
+def _starting_table(fitted: LookupTable, path: str) -> KeyedTable:
+    """An effect's table. Version 0 is the fitted model with nothing learned, and each batch adds the next."""
+    rows = fitted.rows.withColumns({name: F.expr(nothing) for name, nothing in _LESSONS.items()})
+    table = KeyedTable(rows.sparkSession, path, rows.schema, fitted.key)
+    if not table.exists():
+        table.upsert(rows, 0)
+    return table
 
-def _sums_by_period(model: EffectsModel, term: Term, learned: DataFrame, rows: DataFrame) -> LookupTable:
-    """Each key's state, and its effect at the start, for each period in which it is rated."""
+
+def _sums_by_period(term: Term, lam: float, known: DataFrame, rows: DataFrame) -> LookupTable:
+    """Each key's row of the table, and its ``effect`` at the start, for each period in which it is rated."""
+    fitted = known.drop(term.key, *_LESSONS).columns
     # What a key learned before its latest period has a null period, and so comes first.
-    stored = learned.selectExpr(term.key, "stack(2, period, n, total, NULL, earlier_n, earlier_total)")
-    lessons = rows.selectExpr(term.key, "period", "1L AS n", "residual AS total").union(stored)
+    periods = "stack(2, period, n, total, NULL, earlier_n, earlier_total) AS (period, n, total)"
+    lessons = rows.selectExpr(term.key, "period", "1L AS n", "rating - pred AS total", "true AS is_rated")
+    lessons = lessons.unionByName(known.selectExpr(term.key, *fitted, periods), allowMissingColumns=True)
     in_time = Window.partitionBy(term.key).orderBy("period")
     earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
     running = (
         lessons.groupBy(term.key, "period")
-        .agg(F.expr("sum(n) AS n"), F.expr("sum(total) AS total"))
-        .withColumns({f"earlier_{name}": F.sum(name).over(earlier) for name in ("n", "total")})
-        .withColumn("is_latest", F.lead("period").over(in_time).isNull())
+        .agg(
+            *(F.sum(name).alias(name) for name in ("n", "total")),
+            *(F.max(name).alias(name) for name in ("is_rated", *fitted)),
+        )
+        .withColumns(
+            {
+                **{f"earlier_{name}": F.sum(name).over(earlier) for name in ("n", "total")},
+                **{name: F.max(name).over(earlier) for name in fitted},
+                "is_latest": F.lead("period").over(in_time).isNull(),
+            }
+        )
+        .where("is_rated")
+        .fillna(0, ["earlier_n", "earlier_total", term.count, term.effect])
     )
-    with_history = lookup(running.where("period IS NOT NULL"), model.table(term).select(term.count, term.effect))
-    weight = f"({term.count} + {double(model.lam)})"
+    weight = f"({term.count} + {double(lam)})"
     effect = f"coalesce(try_divide({term.effect} * {weight} + earlier_total, {weight} + earlier_n), 0)"
-    known = with_history.fillna(0, ["earlier_n", "earlier_total", term.count, term.effect])
-    return LookupTable.store(known.withColumn(term.effect, F.expr(effect)), term.key, "period")
+    return LookupTable.store(running.withColumn("effect", F.expr(effect)), term.key, "period")

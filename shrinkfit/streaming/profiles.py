@@ -10,19 +10,17 @@ from shrinkfit.functions.times import SECONDS_PER_DAY, week_start
 from shrinkfit.operators.lookup import LookupTable, lookup
 from shrinkfit.operators.upsert import KeyedTable
 from shrinkfit.settings import FEW_ITEM_RATINGS
-from shrinkfit.sources.saved import LogTable
-from shrinkfit.sources.scratch import checkpoint
+from shrinkfit.sources.saved import LogTable, PartitionedTable
+from shrinkfit.sources.scratch import checkpoint_with_totals
 from shrinkfit.sources.tables import FEED_SCHEMA, RATING_COLUMNS, complete_ratings
 from shrinkfit.streaming.job import StreamJob
+from shrinkfit.streaming.state import apart, first_sightings, together
 
 # A rating that arrives later than this no longer changes its week.
 MAX_DELAY_SECONDS = 7 * SECONDS_PER_DAY
 
-_WEEK_ITEM = ["week_start", "item_id"]
-_ITEM_SCHEMA = (
-    "item_id BIGINT, n_ratings BIGINT, stars DOUBLE, avg_rating DOUBLE,"
-    " first_ts BIGINT, last_ts BIGINT, time_span DOUBLE, is_sparse BOOLEAN"
-)
+_WEEK_KEY = ["week_start", "main_genre"]
+_WEEK_TOTALS = ["n_ratings", "n_items", "stars"]
 _WEEK_SCHEMA = (
     "week_start DATE, main_genre STRING, n_ratings BIGINT, n_items BIGINT, stars DOUBLE, rate DOUBLE, avg_rating DOUBLE"
 )
@@ -31,72 +29,50 @@ _WEEK_SCHEMA = (
 def item_activity(feed: DataFrame, output_dir: str) -> StreamJob:
     """Keep each film's rating count, mean and time span in ``items``, counting a redelivered rating once.
 
-    ``dropDuplicates`` would shuffle every copy of a rating to one task. An aggregation combines
-    them first, and a rating is new when the first micro-batch that saw it is also the last.
+    The state store holds the ratings seen and each film's totals, so a batch only writes the films that it changes.
     """
-    items = KeyedTable(feed.sparkSession, f"{output_dir}/items", _ITEM_SCHEMA, ["item_id"])
-    # In a stream the current time is that of the micro-batch, and stays the same when it is replayed.
-    stamped = complete_ratings(feed).withColumn("batch_time", F.current_timestamp())
-    touched = stamped.groupBy(*RATING_COLUMNS).agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-
-    def handle(ratings: DataFrame, batch: int) -> None:
-        per_item = ratings.where("is_new").groupBy("item_id")
-        partials = per_item.agg(
-            F.expr("count(*) AS n_ratings"),
-            F.expr("sum(rating) AS stars"),
-            F.expr("min(ts) AS first_ts"),
-            F.expr("max(ts) AS last_ts"),
-        )
-        items.accumulate(
-            partials,
-            batch,
-            n_ratings="sum(n_ratings)",
-            stars="sum(stars)",
-            avg_rating="sum(stars) / sum(n_ratings)",
-            first_ts="min(first_ts)",
-            last_ts="max(last_ts)",
-            time_span=f"(max(last_ts) - min(first_ts)) / {SECONDS_PER_DAY}",
-            is_sparse=f"sum(n_ratings) < {FEW_ITEM_RATINGS}",
-        )
-
-    return StreamJob(touched, handle, lambda: items.load().drop("stars"), output_dir)
+    per_item = first_sightings(complete_ratings(feed), RATING_COLUMNS).groupBy("item_id")
+    changed = per_item.agg(
+        F.expr("count(*) AS n_ratings"),
+        F.expr("avg(rating) AS avg_rating"),
+        F.expr("min(ts) AS first_ts"),
+        F.expr("max(ts) AS last_ts"),
+        F.expr(f"(max(ts) - min(ts)) / {SECONDS_PER_DAY} AS time_span"),
+        F.expr(f"count(*) < {FEW_ITEM_RATINGS} AS is_sparse"),
+    )
+    items = KeyedTable(feed.sparkSession, f"{output_dir}/items", changed.schema, ["item_id"])
+    return StreamJob(changed, items.upsert, items.load, output_dir)
 
 
 def genre_weeks(feed: DataFrame, movies: DataFrame, output_dir: str, max_delay: int = MAX_DELAY_SECONDS) -> StreamJob:
     """Keep the main-genre profile of each week in ``weeks``, and put ratings that come too late in ``late``.
 
-    Lateness is a row's own arrival minus its own time. A watermark would make it depend on batch
-    sizes, and one rating dated in the future would close every open week. ``week_items`` remembers
-    which films a week has counted, which keeps the distinct counts exact.
+    Lateness is a row's own arrival minus its own time. A watermark would make it depend on batch sizes, and one
+    rating dated in the future would close every open week. The state store remembers which films a week has counted,
+    which keeps the distinct counts exact. A batch reads and rewrites only the weeks that it touches.
     """
-    spark = feed.sparkSession
-    weeks = KeyedTable(spark, f"{output_dir}/weeks", _WEEK_SCHEMA, ["week_start", "main_genre"])
-    counted = KeyedTable(spark, f"{output_dir}/week_items", "week_start DATE, item_id BIGINT", _WEEK_ITEM)
+    spark, ratings = feed.sparkSession, complete_ratings(feed)
+    weeks = PartitionedTable(spark, f"{output_dir}/weeks", _WEEK_SCHEMA, "week_start")
     late = LogTable(spark, f"{output_dir}/late", FEED_SCHEMA)
     genres = LookupTable.store(movies.select("item_id", main_genre()), "item_id")
     is_late = F.expr(f"received_at > timestamp_seconds(ts + {max_delay})")
+    # In a stream the current time is that of the micro-batch, and stays the same when it is replayed.
+    stamped = ratings.where(~is_late).withColumn("batch_time", F.current_timestamp()).groupBy(week_start(), "item_id")
+    newcomers = stamped.agg(F.expr("bigint(min(batch_time) = max(batch_time)) AS n_items")).where("n_items = 1")
+    sums = [F.sum(name).alias(name) for name in _WEEK_TOTALS]
 
-    def handle(ratings: DataFrame, batch: int) -> None:
-        on_time = ratings.where(~is_late).groupBy(week_start(), "item_id")
-        films = on_time.agg(F.expr("count(*) AS n"), F.expr("sum(rating) AS stars"))
-        earlier = counted.rows_for(films, before=batch).withColumn("was_counted", F.lit(True))
-        films = checkpoint(films.join(earlier, _WEEK_ITEM, "left"))
-        per_genre = lookup(films, genres.narrowed_to(films)).groupBy(weeks.key)
-        partials = per_genre.agg(
-            F.expr("sum(n) AS n_ratings"),
-            F.expr("count_if(was_counted IS NULL) AS n_items"),
-            F.expr("sum(stars) AS stars"),
-        )
-        late.append(ratings.where(is_late), batch)
-        counted.upsert(films.where("was_counted IS NULL"), batch)
-        weeks.accumulate(
-            partials,
-            batch,
-            n_ratings="sum(n_ratings)",
-            n_items="sum(n_items)",
-            stars="sum(stars)",
-            rate="try_divide(sum(n_ratings), sum(n_items))",
-            avg_rating="sum(stars) / sum(n_ratings)",
-        )
+    def handle(delivered: DataFrame, batch: int) -> None:
+        parts = apart(delivered)
+        late.append(parts["ratings"].where(is_late), batch)
+        each = F.expr("1L AS n_ratings"), F.expr("rating AS stars")
+        on_time = parts["ratings"].where(~is_late).select(week_start(), "item_id", *each)
+        films = on_time.unionByName(parts["newcomers"], allowMissingColumns=True).groupBy("week_start", "item_id")
+        films, touched = checkpoint_with_totals(films.agg(*sums), weeks="collect_set(week_start)")
+        added = lookup(films, genres.narrowed_to(films)).select(*_WEEK_KEY, *_WEEK_TOTALS)
+        stored = weeks.load(set(touched["weeks"]), before=batch).select(*added.columns)
+        totals = stored.union(added).groupBy(_WEEK_KEY).agg(*sums)
+        profile = totals.selectExpr("*", "n_ratings / n_items AS rate", "stars / n_ratings AS avg_rating")
+        weeks.replace_dates(profile, batch)
 
-    return StreamJob(complete_ratings(feed), handle, lambda: weeks.load().drop("stars"), output_dir)
+    stream = together(ratings=ratings, newcomers=newcomers)
+    return StreamJob(stream, handle, lambda: weeks.load().drop("stars"), output_dir)

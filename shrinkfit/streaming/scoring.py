@@ -5,6 +5,8 @@ Restart a job with the model it was started with, for instance from ``models.sto
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,16 +14,17 @@ from shrinkfit.functions.sql_text import double
 from shrinkfit.functions.times import utc_date
 from shrinkfit.models.effects import ITEM, USER, EffectsModel
 from shrinkfit.operators.lookup import lookup
+from shrinkfit.operators.skew import Salting
 from shrinkfit.operators.upsert import KeyedTable
 from shrinkfit.sources.saved import LogTable
 from shrinkfit.sources.tables import complete_ratings
 from shrinkfit.streaming.job import StreamJob
+from shrinkfit.streaming.state import opening_balance
 
 _DAY_SCHEMA = (
     "rating_day DATE, n BIGINT, n_late BIGINT, n_cold BIGINT,"
     " residuals DOUBLE, squares DOUBLE, rmse DOUBLE, bias DOUBLE"
 )
-_USER_SCHEMA = "user_id BIGINT, n_history BIGINT, n_feed BIGINT, history_sum DOUBLE, feed_sum DOUBLE, b_u DOUBLE"
 
 
 def prediction_log(feed: DataFrame, model: EffectsModel, output_dir: str) -> StreamJob:
@@ -66,24 +69,20 @@ def daily_errors(feed: DataFrame, model: EffectsModel, output_dir: str) -> Strea
 def user_effects(feed: DataFrame, model: EffectsModel, output_dir: str) -> StreamJob:
     """Keep ``b_u`` in ``users`` current for everyone who rates, against an item and user model's frozen items.
 
-    An item that the model doesn't know has effect 0. A user's history enters through their fitted effect.
+    An item that the model doesn't know has effect 0. Each user's running sums are in the state store, which starts
+    from those of the history, so a batch only writes the users that it changes.
     """
-    users = KeyedTable(feed.sparkSession, f"{output_dir}/users", _USER_SCHEMA, ["user_id"])
-    lam = double(model.lam)
-    history = model.table(USER).select(F.expr("n_u AS n_history"), F.expr(f"b_u * (n_u + {lam}) AS history_sum"))
-
-    def handle(ratings: DataFrame, batch: int) -> None:
-        residual = f"rating - {double(model.mu)} - coalesce(b_i, 0)"
-        per_user = lookup(ratings, model.table(ITEM).narrowed_to(ratings)).groupBy("user_id")
-        partials = per_user.agg(F.expr("count(*) AS n_feed"), F.expr(f"sum({residual}) AS feed_sum"))
-        users.accumulate(
-            lookup(partials, history.narrowed_to(ratings)).fillna(0, history.values),
-            batch,
-            n_history="max(n_history)",
-            n_feed="sum(n_feed)",
-            history_sum="max(history_sum)",
-            feed_sum="sum(feed_sum)",
-            b_u=f"(max(history_sum) + sum(feed_sum)) / (max(n_history) + sum(n_feed) + {lam})",
-        )
-
-    return StreamJob(complete_ratings(feed), handle, lambda: users.load().drop("history_sum", "feed_sum"), output_dir)
+    lam, items = double(model.lam), model.table(ITEM)
+    history = model.table(USER).rows.selectExpr("user_id", "n_u AS n_history", f"b_u * (n_u + {lam}) AS residual")
+    rated = lookup(complete_ratings(feed), items, hot_keys=partial(Salting.by_weight, items.rows, F.col(ITEM.count)))
+    arriving = rated.selectExpr("user_id", "rating", f"rating - {double(model.mu)} - coalesce(b_i, 0) AS residual")
+    per_user = arriving.unionByName(opening_balance(history, f"{output_dir}/history"), allowMissingColumns=True)
+    totals = per_user.groupBy("user_id").agg(
+        F.expr("coalesce(sum(n_history), 0) AS n_history"),
+        F.expr("count(rating) AS n_feed"),
+        F.expr("sum(residual) AS total"),
+    )
+    effect = f"total / (n_history + n_feed + {lam}) AS b_u"
+    changed = totals.where("n_feed > 0").selectExpr("user_id", "n_history", "n_feed", effect)
+    users = KeyedTable(feed.sparkSession, f"{output_dir}/users", changed.schema, ["user_id"])
+    return StreamJob(changed, users.upsert, users.load, output_dir)

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shrinkfit.models.effects import fit, fit_with_genres
+from shrinkfit.operators import frames, upsert
 from shrinkfit.plans import streams
 from shrinkfit.sources.saved import LogTable
 from shrinkfit.sources.tables import FEED_SCHEMA, MOVIE_SCHEMA, history, movies
@@ -27,6 +28,9 @@ JOBS = {
     "daily_rmse": lambda feed, ratings, films, out: scoring.daily_errors(feed, fit(ratings), out),
     "score_feed": lambda feed, ratings, films, out: scoring.prediction_log(feed, fit_with_genres(ratings, films), out),
 }
+LEARNING_JOBS = {
+    "online_model": lambda feed, ratings, films, out: online.online_model(feed, fit_with_genres(ratings, films), out),
+}
 
 
 def run_with_a_stop(job, land, parts):
@@ -188,3 +192,65 @@ def test_online_learning_across_a_stop_cut_hours_and_late_files(spark, odd_dir,
     job = online.online_model(read_feed(spark, str(landing)), model, str(tmp_path / "out"))
     result = run_with_a_stop(job, land_feed, [on_time[:90], on_time[90:200], on_time[200:] + received(late, repeat(0))])
     assert_rows(result.select("feed_id", "pred"), learn_hour_by_hour(on_time + received(late, repeat(199))))
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 100])
+def test_an_unordered_backlog_is_learned_in_order_of_arrival(at_scale, odd_dir, landing, land_feed, files_per_batch):
+    for number in range(3):
+        land_feed(number, odd_tables.FEED[number::3])
+    model = fit_with_genres(history(at_scale, odd_dir), movies(at_scale, odd_dir))
+    job = online.online_model(read_feed(at_scale, str(landing), files_per_batch), model, str(landing.parent / "out"))
+    assert_rows(job.catch_up().select("feed_id", "pred"), learn_hour_by_hour())
+    frozen = model.predict(frame(at_scale, odd_tables.COMPLETE_FEED, FEED_SCHEMA), fallback=True)
+    assert_rows(job.result().select("feed_id", "frozen_pred"), frozen.select("feed_id", "pred").collect())
+
+
+def test_a_running_online_model_builds_on_what_it_has_learned(spark, odd_dir, tmp_path, landing, land_feed):
+    in_order = sorted(odd_tables.FEED, key=lambda row: row[5])
+    model = fit_with_genres(history(spark, odd_dir), movies(spark, odd_dir))
+    job = online.online_model(read_feed(spark, str(landing)), model, str(tmp_path / "out"))
+    land_feed(0, in_order[:150])
+    running = job.start("100 milliseconds")
+    try:
+        running.job.processAllAvailable()
+        land_feed("_incoming", in_order[150:])
+        (landing / "_incoming.parquet").rename(landing / "landed.parquet")
+        for query in running:
+            query.processAllAvailable()
+    finally:
+        running.stop()
+    assert_rows(job.result().select("feed_id", "pred"), learn_hour_by_hour())
+
+
+def one_rating_each(keys, first_id=0):
+    """Deliveries in which each key is a user and a film. Each thousand keys have a week of their own."""
+    times = [odd_tables.FEED_START + key // 1000 * odd_tables.WEEK + first_id for key in keys]
+    return [(first_id + key, key, key, 4.0, ts, odd_tables.NEW_YEAR) for key, ts in zip(keys, times)]
+
+
+@pytest.mark.parametrize("name", ["user_effects", "item_activity", "genre_weeks", "online_model"])
+def test_a_batch_with_keys_in_every_bucket_reads_little(spark, event_log, landing, land_feed, monkeypatch, name):
+    monkeypatch.setattr(upsert, "BUCKET_ROWS", 3_000)
+    monkeypatch.setattr(frames, "SMALL_INPUT_BYTES", 0)
+    ratings = spark.range(30_000).selectExpr("id AS user_id", "id % 9 AS item_id", "1D + id % 4 AS rating", "0L AS ts")
+    inputs = read_feed(spark, str(landing)), ratings, frame(spark, odd_tables.MOVIES, MOVIE_SCHEMA)
+    job = (JOBS | LEARNING_JOBS)[name](*inputs, str(landing.parent / "out"))
+    land_feed(0, one_rating_each(range(30_000)))
+    job.catch_up()
+    land_feed(1, one_rating_each(range(150), first_id=30_000))
+    with event_log.measured(spark) as cost:
+        job.catch_up()
+    assert 0 < cost["input.recordsRead"] < 3_000
+
+
+def test_a_batch_reads_nothing_of_the_weeks_that_it_does_not_touch(spark, tmp_path, landing, land_feed):
+    job = profiles.genre_weeks(read_feed(spark, str(landing)), frame(spark, [], MOVIE_SCHEMA), str(tmp_path / "out"))
+    land_feed(0, one_rating_each([1, 2, 1001]))
+    job.catch_up()
+    (other_week,) = tmp_path.glob("out/weeks/*/*/part=2024-01-08/*.parquet")
+    content = other_week.read_bytes()
+    other_week.write_text("unreadable for a while")
+    land_feed(1, one_rating_each([2, 3], first_id=2000))
+    result = job.catch_up()
+    other_week.write_bytes(content)
+    assert_rows(result.selectExpr("day(week_start)", "n_ratings", "n_items"), [(1, 4, 3), (8, 1, 1)])
