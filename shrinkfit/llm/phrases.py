@@ -3,7 +3,8 @@
 1. Every n-gram is hashed. Tasks add up their hashes and send them to the hash partition that owns them, which merges
    what it gets into a Misra-Gries summary. That has more counters than the partition's mass divided by the
    threshold, so every frequent n-gram survives. The survivors go into a Bloom filter, split like the partitions.
-2. The n-grams that the filter lets through are counted again, by language and by their words themselves.
+2. The n-grams that the filter lets through are counted again, by language and by their words themselves. These counts
+   too travel packed, in one row per portion of text and hash partition.
 
 Equal hashes, false positives and the sum over languages only let more n-grams into the second pass, so the result is
 exact however the work is divided. A phrase that fills a third of the corpus is sent once per portion of text.
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shrinkfit.llm.arrays import GOLDEN, mix, offsets_of, per_segment, portions, run_offsets, scaled, tally
-from shrinkfit.llm.batches import Columns, parcels, row_bytes, unpacked
+from shrinkfit.llm.batches import Columns, packed, parcels, row_bytes, unpacked
 from shrinkfit.llm.blocks import block_count
 from shrinkfit.llm.bloom import LogFrequencyFilter
 from shrinkfit.llm.language_id import UNDETERMINED
@@ -44,6 +45,8 @@ _FILTER = LogFrequencyFilter(bits_per_entry=16)
 _AS_LINES = bytes.maketrans(BREAKS, b"\n" * len(BREAKS))
 
 _SUMMARY_SCHEMA = "shard INT, keys BINARY, counts BINARY, mass BIGINT"
+# A name is a phrase, a line feed and a language.
+_PARCEL_SCHEMA = "shard INT, names BINARY, lengths BINARY, counts BINARY"
 _COUNT_SCHEMA = "lang STRING, phrase STRING, n_words INT, count BIGINT"
 
 
@@ -71,9 +74,8 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5)
             key_type=_KEY,
             max_broadcast_bytes=MAX_FILTER_BROADCAST_BYTES,
         )
-        partial_counts = derive(rows, survivors, _count_exactly, _COUNT_SCHEMA)
-        counts = partial_counts.groupBy("lang", "phrase", "n_words").agg(F.sum("count").alias("count"))
-        return keep(counts.where(f"count >= {min_count} OR n_words = 0"))
+        sent = derive(rows, survivors, partial(_count_exactly, n_shards=n_shards), _PARCEL_SCHEMA)
+        return keep(_added_up(sent, min_count))
 
 
 class _Pieces:
@@ -157,26 +159,23 @@ def _surviving_runs(texts: Texts, max_words: int) -> tuple[np.ndarray, Callable[
     return np.concatenate(hashes), finish
 
 
-def _count_exactly(rows: pa.Table, read: Reader) -> Iterator[pa.Table]:
+def _count_exactly(rows: pa.Table, read: Reader, n_shards: int) -> Iterator[pa.Table]:
     for some in portions(Texts.of(rows["text"]).lengths + ROW_BYTES, _COMBINED_BYTES):
         per_text, words, longest = zip(*map(read, Texts.of(rows["text"][some]).portions(_PORTION_BYTES)))
-        langs = rows["lang"][some].combine_chunks().dictionary_encode()
+        langs = rows["lang"][some].cast(pa.binary()).combine_chunks().dictionary_encode()
         of_words = langs.take(np.repeat(np.arange(len(langs)), np.concatenate(per_text)))
-        yield from _phrase_counts(of_words, pa.concat_arrays(words).dictionary_encode(), np.concatenate(longest))
+        names, counts = zip(*_counts(of_words, pa.concat_arrays(words).dictionary_encode(), np.concatenate(longest)))
+        yield _by_shard(pa.concat_arrays(names), np.concatenate(counts), n_shards)
 
 
-def _phrase_counts(of_words: pa.DictionaryArray, words: pa.DictionaryArray, longest: np.ndarray) -> Iterator[pa.Table]:
-    """Phrases are numbered one length after the other, each by the numbers of its last word and of the rest."""
-
-    def table(n_words: int) -> pa.Table:
-        lengths = np.full(len(counts), n_words)
-        return pa.table({"lang": langs, "phrase": phrases.view(pa.string()), "n_words": lengths, "count": counts})
-
+def _counts(
+    of_words: pa.DictionaryArray, words: pa.DictionaryArray, longest: np.ndarray
+) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The names and counts of the phrases of each length. Each is numbered by its last word's and the rest's number."""
     vocabulary, word_numbers = words.dictionary, words.indices.to_numpy()
     at, numbers = np.arange(len(words)), of_words.indices.to_numpy().astype(np.int64)
-    langs = of_words.dictionary
-    phrases, counts = pa.repeat(b"", len(langs)), np.bincount(numbers, minlength=len(langs))
-    yield table(0)
+    langs, phrases = of_words.dictionary, pa.repeat(b"", len(of_words.dictionary))
+    yield pc.binary_join_element_wise(phrases, langs, b"\n"), np.bincount(numbers, minlength=len(langs))
     for n in range(longest.max(initial=0)):
         goes_on = longest[at] > n
         at = at[goes_on]
@@ -185,4 +184,30 @@ def _phrase_counts(of_words: pa.DictionaryArray, words: pa.DictionaryArray, long
         rest, last = np.divmod(pairs, len(vocabulary))
         langs = langs.take(rest)
         phrases = pc.binary_join_element_wise(phrases.take(rest), vocabulary.take(last), b" " if n else b"")
-        yield table(n + 1)
+        yield pc.binary_join_element_wise(phrases, langs, b"\n"), counts
+
+
+def _by_shard(names: pa.Array, counts: np.ndarray, n_shards: int) -> pa.Table:
+    unsorted = Texts.of(names)
+    shards = scaled(hash_spans(unsorted.data, unsorted.offsets[:-1], unsorted.lengths), n_shards)
+    order = np.argsort(shards, kind="stable")
+    shards, sent = shards[order], Texts.of(names.take(order))
+    rows = parcels("shard", shards, lengths=sent.lengths.astype(np.uint32), counts=counts[order].astype(np.uint32))
+    return rows.append_column("names", packed(sent.data, sent.offsets[run_offsets(shards)]))
+
+
+def _added_up(sent: DataFrame, min_count: int) -> DataFrame:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, counts = pa.array([], pa.binary()), np.zeros(0, np.int64)
+        for batch in batches:
+            arrived = Texts(Texts.of(batch["names"]).data, offsets_of(unpacked(batch["lengths"], np.uint32)))
+            numbered = pa.concat_arrays([names, arrived.to_arrow()]).dictionary_encode()
+            _, counts = tally(numbered.indices.to_numpy(), np.append(counts, unpacked(batch["counts"], np.uint32)))
+            names = numbered.dictionary
+        phrases, langs = (pc.list_element(pc.split_pattern(names, "\n", max_splits=1), n) for n in range(2))
+        n_words = pc.count_substring(phrases, " ").to_numpy() + (Texts.of(phrases).lengths > 0)
+        columns = [langs.view(pa.string()), phrases.view(pa.string()), n_words, counts]
+        counted = pa.record_batch(columns, names=["lang", "phrase", "n_words", "count"])
+        yield counted.filter((counts >= min_count) | (n_words == 0))
+
+    return sent.groupBy("shard").applyInArrow(add_up, _COUNT_SCHEMA)
