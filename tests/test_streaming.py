@@ -251,6 +251,6 @@ def test_a_batch_reads_nothing_of_the_weeks_that_it_does_not_touch(spark, tmp_pa
     content = other_week.read_bytes()
     other_week.write_text("unreadable for a while")
     land_feed(1, one_rating_each([2, 3], first_id=2000))
-    result = job.catch_up()
+    job.catch_up()
     other_week.write_bytes(content)
-    assert_rows(result.selectExpr("day(week_start)", "n_ratings", "n_items"), [(1, 4, 3), (8, 1, 1)])
+    assert_rows(job.result().selectExpr("day(week_start)", "n_ratings", "n_items"), [(1, 4, 3), (8, 1, 1)])
