@@ -100,6 +100,8 @@ class _LinkSearch:
 
     def links(self) -> DataFrame:
         members = self._in_shared_buckets(self._bands()).withColumn("component", F.col("doc_id"))
+        # However many comparisons follow, the corpus is read for them only once.
+        self._texts = self._workspace.store(sift(self._texts, members, "doc_id")[0])
         tiles = members.where(f"size <= {CHUNK_DOCUMENTS}").selectExpr(
             "bucket AS tile", "band", f"{_BOTH} AS side", "doc_id", "component"
         )
