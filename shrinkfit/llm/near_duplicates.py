@@ -8,9 +8,10 @@
    already connected are skipped, so a tile gives fewer links than it has documents.
 
 A bucket larger than a tile is often one family of near copies. Its members are first compared with one of them, the
-*pivot*. If that leaves few outside the family, those are compared with everyone. If it leaves many, the bucket is
-held together by a template or the like. Its members are then put in new buckets by their rarest shingles, which loses
-no link and leaves most of them alone, and those buckets go through pivots and tiles in the same way.
+*pivot*. Those that this leaves outside the family are compared with everyone, as long as that costs no more than a few
+copies of each signature. Beyond that, buckets are held together by templates or the like. Their members are then put
+in new buckets by their rarest shingles, which loses no link and leaves most of them alone, and those buckets go through
+pivots and tiles in the same way.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ SHINGLES_PER_DOCUMENT = 4096
 _WEIGHT = f"least(1 + n_shingles div {SHINGLES_PER_DOCUMENT}, {CHUNK_DOCUMENTS // 4})"
 # Each chunk of a bucket's outsiders costs a copy of every member's signature. Beyond this many, another pivot pays.
 OUTSIDER_CHUNKS = 8
+# Once those copies outnumber the distinct sets this many times, the further passes that rare shingles take pay.
+COPIES_PER_SET = 4
 _PAIRS_AT_ONCE = 2**16
 
 # In a tile, documents on BOTH sides meet each other, and those on the LEFT meet those on the RIGHT.
@@ -96,7 +99,7 @@ class _LinkSearch:
 
     def __init__(self, texts: DataFrame, sets: DataFrame, similarity: Similarity, workspace: Workspace) -> None:
         self._texts, self._sets, self._similarity, self._workspace = texts, sets, similarity, workspace
-        self._pivot_links: list[DataFrame] = []
+        self._known: DataFrame | None = None
 
     def links(self) -> DataFrame:
         members = self._in_shared_buckets(self._bands()).withColumn("component", F.col("doc_id"))
@@ -108,10 +111,16 @@ class _LinkSearch:
         crowd = members.where(f"size > {CHUNK_DOCUMENTS}")
         if crowd.count():
             crowd, families = self._meet_pivots(crowd, crowd, F.xxhash64("doc_id"))
-            tiles = tiles.unionByName(_outsider_tiles(crowd.where(f"outsiders <= {CHUNK_DOCUMENTS}")))
-            if families.where(f"outsiders > {CHUNK_DOCUMENTS}").count():
-                tiles = tiles.unionByName(self._rare_shingle_tiles(crowd.where(f"outsiders > {CHUNK_DOCUMENTS}")))
-        return reduce(DataFrame.unionByName, self._pivot_links, self._verified(tiles))
+            is_mixed = F.col("outsiders") > CHUNK_DOCUMENTS
+            (copies,) = totals(families.where(is_mixed), f"sum(double(size) * ceil(outsiders / {CHUNK_DOCUMENTS}))")
+            if copies > COPIES_PER_SET * self._sets.count():
+                tiles = tiles.unionByName(self._rare_shingle_tiles(crowd.where(is_mixed)))
+                crowd = crowd.where(~is_mixed)
+            tiles = tiles.unionByName(_outsider_tiles(crowd))
+        return self._with_known(self._verified(tiles))
+
+    def _with_known(self, links: DataFrame) -> DataFrame:
+        return links if self._known is None else links.union(self._known)
 
     def _bands(self) -> DataFrame:
         band_bytes = self._similarity.band_rows * HASH_TYPE.itemsize
@@ -163,10 +172,10 @@ class _LinkSearch:
         ``outsiders`` to that, and also the buckets with those two.
         """
         store = self._workspace.store
-        self._pivot_links.append(store(self._verified(self._pivot_tiles(candidates, precedence))))
-        known = connected_components(reduce(DataFrame.unionByName, self._pivot_links), self._workspace)
-        labelled = members.join(known, "doc_id", "left").withColumn("component", F.coalesce("component_id", "doc_id"))
-        labelled = store(labelled.drop("component_id"))
+        links = self._with_known(self._verified(self._pivot_tiles(candidates, precedence)))
+        self._known = connected_components(links, self._workspace)
+        labelled = members.join(self._known, "doc_id", "left")
+        labelled = store(labelled.withColumn("component", F.coalesce("component_id", "doc_id")).drop("component_id"))
         families = store(
             labelled.groupBy("bucket", "size", "component")
             .agg(F.expr(f"sum({_WEIGHT}) AS part"))

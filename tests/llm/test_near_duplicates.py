@@ -93,7 +93,9 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert [row[2] for row in rows_of(found)[1:10]] == [0] * 6 + [6, 6, 8]
 
 
-def test_large_buckets_lose_no_link(spark, monkeypatch):
+@pytest.mark.parametrize("copies_per_set", [0, math.inf], ids=["by rare shingles", "by tiles alone"])
+def test_large_buckets_lose_no_link(spark, monkeypatch, copies_per_set):
+    monkeypatch.setattr(module, "COPIES_PER_SET", copies_per_set)
     monkeypatch.setattr(module, "CHUNK_DOCUMENTS", 12)
     monkeypatch.setattr(module, "OUTSIDER_CHUNKS", 1)
     base = prose("family", 150)
