@@ -12,6 +12,7 @@ and stands in its conversation by ``turn`` and then ``message_id``. Its events a
 =============  =========================================================================================
 
 Long conversations are folded and rendered in parts of a bounded number of turns, so that none has to fit a task.
+Null or repeated turns can still crowd a part. Its messages are then spread over all tasks and rendered one by one.
 """
 
 from __future__ import annotations
@@ -25,14 +26,18 @@ from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shrinkfit.operators.lookup import LookupTable, lookup
+
 PART_TURNS = 32
+PART_EVENTS = 100_000
 FORMATTED_SCHEMA = (
-    "conv_id BIGINT, part BIGINT, n_turns INT, text STRING, loss_spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
+    "conv_id BIGINT, part BIGINT, n_turns INT, text STRING, loss_spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, "
+    "first_turn BIGINT, first_message_id BIGINT"
 )
 _BATCH_CHARACTERS = 4 * 2**20
 
@@ -66,13 +71,16 @@ class Message:
 
 
 def format_conversations(
-    events: DataFrame, trained_roles: Iterable[str] = ("assistant",), part_turns: int = PART_TURNS
+    events: DataFrame,
+    trained_roles: Iterable[str] = ("assistant",),
+    part_turns: int = PART_TURNS,
+    part_events: int = PART_EVENTS,
 ) -> DataFrame:
-    """One row per part of a conversation: ``conv_id, part, n_turns, text, loss_spans``.
+    """One row per part of a conversation: ``conv_id, part, n_turns, text, loss_spans, first_turn, first_message_id``.
 
-    Part p has the turns from ``p * part_turns`` on, so most conversations are one row. A longer one is the
-    texts of its parts in order, nulls last. The spans count code points in the part's text, and cover exactly the
-    texts of the ``trained_roles``.
+    Part p has the turns from ``p * part_turns`` on, so most conversations are one row. A part of more than
+    ``part_events`` events has a row for each message. Either way a conversation is the texts of its rows in
+    ``reading_order``. The spans count code points in the row's text, and cover exactly those of the ``trained_roles``.
 
     A null id or turn is a value like any other, and nulls come last. An event that is delivered twice counts once;
     others with equal ``seq`` apply in the order of kind, role and text. Unknown or null kinds are skipped. A null
@@ -82,11 +90,17 @@ def format_conversations(
     numbers = [F.col(name).cast("bigint") for name in ("conv_id", "turn", "message_id", "seq")]
     rows = events.select(*numbers, "kind", "role", "text").withColumn("part", F.expr(f"turn div {part_turns}"))
     order = [F.asc_nulls_last(name) for name in Event._fields]
-    ordered = rows.select(*Event._fields).repartition("conv_id", "part").sortWithinPartitions(*order)
+    alone = F.when(F.col("is_crowded"), F.struct("turn", "message_id"))
+    ordered = _with_crowding(rows, part_events).repartition("conv_id", "part", alone).sortWithinPartitions(*order)
     schema = to_arrow_schema(StructType.fromDDL(FORMATTED_SCHEMA))
     return ordered.mapInArrow(partial(_format, trained_roles=frozenset(trained_roles), schema=schema), FORMATTED_SCHEMA)
 
 
+def reading_order() -> list[Column]:
+    """The order in which formatted rows add up to their conversations."""
+    return [F.asc_nulls_last(name) for name in ("conv_id", "first_turn", "first_message_id")]
+
+
 def fold(events: Iterable[Event]) -> Message | None:
     """What the ordered events of one message leave of it. Deltas or an edit alone make a message too."""
     role, pieces, deleted = "", None, False
@@ -142,16 +156,28 @@ def _escape(plain: str, escapes: dict[str, str]) -> str:
     return plain
 
 
+def _with_crowding(rows: DataFrame, part_events: int) -> DataFrame:
+    """The fields of each event, and whether its part ``is_crowded``. Finding that out moves no text."""
+    keyed = rows.withColumn("part_key", F.xxhash64("conv_id", F.isnull("conv_id"), "part"))
+    crowded = keyed.groupBy("part_key").agg((F.count("*") > part_events).alias("is_crowded")).where("is_crowded")
+    return lookup(keyed, LookupTable.store(crowded, "part_key")).select(*Event._fields, "is_crowded")
+
+
+def _output_row(marked: tuple[Event, bool | None]) -> tuple:
+    event, is_crowded = marked
+    return event.conv_id, event.part, (event.turn, event.message_id) if is_crowded else None
+
+
 def _format(
     batches: Iterator[pa.RecordBatch], trained_roles: frozenset[str], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    events = (Event(*row) for batch in batches for row in zip(*batch.to_pydict().values()))
+    marked = ((Event(*row[:-1]), row[-1]) for batch in batches for row in zip(*batch.to_pydict().values()))
     rows, n_characters = [], 0
-    for (conv_id, part), of_part in groupby(events, attrgetter("conv_id", "part")):
-        folded = (fold(of_message) for _, of_message in groupby(of_part, attrgetter("turn", "message_id")))
-        if messages := [message for message in folded if message]:
-            text, spans = render(messages, trained_roles)
-            rows.append(dict(zip(schema.names, (conv_id, part, len(messages), text, spans))))
+    for (conv_id, part, _), of_row in groupby(marked, _output_row):
+        by_message = groupby((event for event, _ in of_row), attrgetter("turn", "message_id"))
+        if messages := {place: message for place, events in by_message if (message := fold(events))}:
+            text, spans = render(messages.values(), trained_roles)
+            rows.append(dict(zip(schema.names, (conv_id, part, len(messages), text, spans, *next(iter(messages))))))
             n_characters += len(text)
         if n_characters >= _BATCH_CHARACTERS:
             yield pa.RecordBatch.from_pylist(rows, schema)

@@ -1,12 +1,13 @@
 """All turns here are made up for the tests."""
 
 import random
+from collections import Counter
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from shrinkfit.llm.chat import Event, Message, fold, format_conversations, parse, render, unescape
+from shrinkfit.llm.chat import Event, Message, fold, format_conversations, parse, reading_order, render, unescape
 from tests.support import frame
 
 SCHEMA = "conv_id BIGINT, turn BIGINT, message_id BIGINT, seq BIGINT, kind STRING, role STRING, text STRING"
@@ -16,7 +17,7 @@ hostile = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 def conversations(formatted):
     texts = {}
-    for row in formatted.orderBy(formatted.part.asc_nulls_last()).collect():
+    for row in formatted.orderBy(reading_order()).collect():
         texts[row.conv_id] = texts.get(row.conv_id, "") + row.text
     return {conv_id: [(message.role, message.text) for message in parse(text)] for conv_id, text in texts.items()}
 
@@ -77,7 +78,23 @@ def test_a_long_conversation_comes_in_parts_across_batches(spark):
     assert conversations(formatted) == {1: [("user", f"{turn}." * 3) for turn in range(100)]}
 
 
-def test_odd_events(spark):
+@pytest.mark.parametrize(("conv_id", "turn"), [(1, 7), (1, None), (None, None)])
+def test_a_crowded_turn_is_spread_over_tasks_and_reads_the_same(spark, conv_id, turn):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    events = [(conv_id, turn, n, seq, "delta", "assistant", f"{n}.") for n in range(200) for seq in range(2)]
+    events += [(conv_id, -50, 0, 0, "message", "system", "first"), (2, 7, 0, 0, "message", "user", "a")]
+    events += [(2, 7, 1, 0, "message", "user", "b")]
+    log = frame(session, events, SCHEMA)
+    formatted = format_conversations(log, part_events=100)
+    assert conversations(formatted) == conversations(format_conversations(log))
+    assert conversations(formatted)[conv_id] == [("system", "first"), *(("assistant", f"{n}." * 2) for n in range(200))]
+    per_task = Counter(task for (task,) in formatted.selectExpr("spark_partition_id()").collect())
+    assert per_task.total() == 202 and max(per_task.values()) < 50
+
+
+@pytest.mark.parametrize("part_events", [0, 100], ids=["message by message", "in parts"])
+def test_odd_events(spark, part_events):
     events = [
         (None, None, None, None, "message", None, None),
         (None, 5, None, 1, "message", "user", "x" * 500_000),
@@ -88,8 +105,8 @@ def test_odd_events(spark):
         (2, -40, 0, 2, "message", "system", ""),
         (3, 0, 0, 1, None, "user", "no kind"),
     ]
-    log = frame(spark, events, SCHEMA).selectExpr("*", "'clash' AS part", "0 AS n_turns")
-    assert conversations(format_conversations(log)) == {
+    log = frame(spark, events, SCHEMA).selectExpr("*", "'clash' AS part", "0 AS n_turns", "1 AS is_crowded")
+    assert conversations(format_conversations(log, part_events=part_events)) == {
         None: [("user", "x" * 500_000), ("", "")],
         2: [("system", ""), ("a", "first!"), ("b", "second")],
     }

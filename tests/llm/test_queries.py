@@ -94,9 +94,9 @@ def test_finished_conversations_become_transcripts(spark, tmp_path):
     turns = [*[(1, 1, "assistant", "b", "clash")] * 2, (1, 0, "user", "a", "clash"), (2, None, None, None, "clash")]
     schema = "conv_id BIGINT, turn INT, role STRING, text STRING, kind STRING"
     pq.write_table(arrow_table(turns, schema), tmp_path / "conversations.parquet")
-    assert sorted(queries.chat_transcripts(spark, str(tmp_path)).collect()) == [
-        (1, 0, 2, "### user:\na</turn>\n### assistant:\nb</turn>\n", [(34, 35)]),
-        (2, None, 1, "### :\n</turn>\n", []),
+    assert sorted(queries.chat_transcripts(spark, str(tmp_path)).drop("first_message_id").collect()) == [
+        (1, 0, 2, "### user:\na</turn>\n### assistant:\nb</turn>\n", [(34, 35)], 0),
+        (2, None, 1, "### :\n</turn>\n", [], None),
     ]
 
 
