@@ -23,13 +23,16 @@ from shrinkfit.llm.blocks import shard_count
 from shrinkfit.llm.bloom import LogFrequencyFilter
 from shrinkfit.llm.shards import Probe, consult
 from shrinkfit.llm.storage import load_model, save_model
-from shrinkfit.llm.texts import Hashes, Texts, words
+from shrinkfit.llm.texts import ROW_BYTES, Hashes, Texts, words
 from shrinkfit.llm.workspace import keep, totals
+from shrinkfit.session import overriding
 
 # Every Python worker holds its own copy of a broadcast.
 MAX_FILTER_BROADCAST_BYTES = 192 * 2**20
 # The n-grams of this much text are added up before they are shuffled.
 _COMBINED_BYTES = 16 * 2**20
+# A batch is buffered several times outside the heap on its way to Python, and its workers keep that memory.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 _END_TOKEN = GOLDEN
 # The high half of a hash chooses the shard, whose filter knows the n-gram by the low half. Among a shard's million
 # n-grams one in 4,000 shares that with another. Like a false positive, but far more rarely, this raises its count.
@@ -84,7 +87,8 @@ class NgramModel:
         # The shards decide which probes are false positives, so their number follows from the texts alone.
         n_shards = shard_count(n_bytes)
         counts = docs.select("text").mapInArrow(partial(_count, order=order, n_shards=n_shards), _COUNTS_SCHEMA)
-        shards = keep(per_group(counts, "shard", partial(_build_shard, bloom=bloom), _MODEL_SCHEMA))
+        with overriding(docs.sparkSession, _SMALL_BATCHES):
+            shards = keep(per_group(counts, "shard", partial(_build_shard, bloom=bloom), _MODEL_SCHEMA))
         corpus = CorpusTotals(*totals(shards, "sum(n_tokens)", "sum(n_types)", "sum(n_texts)"))
         return cls(shards, n_shards, order, bloom, corpus)
 
@@ -135,15 +139,27 @@ def _tokens(texts: Texts) -> Hashes:
 
 
 def _count(batches: Iterator[pa.RecordBatch], order: int, n_shards: int) -> Iterator[pa.RecordBatch]:
+    for held in _gathered_ngrams(batches, order):
+        for n, grams in enumerate(zip(*held), 1):
+            keys, counts = tally(np.concatenate(grams))
+            shards = scaled(keys, n_shards).astype(np.int32)
+            sent = keys if n == 1 else keys.astype(_FILTER_KEY)
+            rows = parcels("shard", shards, keys=sent, counts=counts.astype(np.uint32))
+            yield from rows.add_column(1, "n", pa.repeat(np.int32(n), len(rows))).to_batches()
+
+
+def _gathered_ngrams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[list[list[np.ndarray]]]:
+    """The n-grams of each portion, for as many portions at a time as are added up together. The list is reused."""
+    held, n_bytes = [], 0
     for batch in batches:
-        for texts in Texts.of(batch["text"]).portions(_COMBINED_BYTES):
-            by_order = zip(*(_tokens(portion).ngrams(order) for portion in texts.portions()))
-            for n, grams in enumerate(by_order, 1):
-                keys, counts = tally(np.concatenate(grams))
-                shards = scaled(keys, n_shards).astype(np.int32)
-                sent = keys if n == 1 else keys.astype(_FILTER_KEY)
-                rows = parcels("shard", shards, keys=sent, counts=counts.astype(np.uint32))
-                yield from rows.add_column(1, "n", pa.repeat(np.int32(n), len(rows))).to_batches()
+        for texts in Texts.of(batch["text"]).portions():
+            held.append(_tokens(texts).ngrams(order))
+            n_bytes += len(texts.data) + ROW_BYTES * len(texts)
+            if n_bytes >= _COMBINED_BYTES:
+                yield held
+                held.clear()
+                n_bytes = 0
+    yield held
 
 
 def _build_shard(parts: pa.Table, bloom: LogFrequencyFilter) -> Iterator[pa.Table]:

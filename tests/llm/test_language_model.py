@@ -153,3 +153,15 @@ def test_the_query_holds_out_a_tenth(spark, data_dir):
     expected = [(doc_id, held_out, counts.total(), *unigram_scores(counts, text)) for doc_id, held_out, text in docs]
     columns = ["doc_id", "held_out", "train_tokens", "n_tokens", "n_known", "base_score"]
     assert_rows(result.select(columns), expected, 1e-6)
+
+
+def test_the_model_is_the_same_however_many_texts_are_added_up_at_once(spark, monkeypatch):
+    def shards(session):
+        texts = session.range(0, 300, 1, 1).selectExpr("concat_ws(' ', id % 7, id % 11, id % 13) AS text")
+        return sorted(NgramModel.train(texts).shards.collect())
+
+    at_once = shards(spark)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    monkeypatch.setattr("shrinkfit.llm.language_model._COMBINED_BYTES", 1_000)
+    assert shards(session) == at_once
