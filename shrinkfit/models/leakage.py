@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shrinkfit.functions.metrics import rmse
-from shrinkfit.models.effects import fit
+from shrinkfit.models.subsets import fit_subsets
 from shrinkfit.operators.current import PAIR
-from shrinkfit.operators.frames import stack
 from shrinkfit.operators.lookup import LookupTable, lookup
 from shrinkfit.operators.splits import RatingSets, in_set_sql
-from shrinkfit.session import in_parallel
 from shrinkfit.settings import SHARED_LAMBDA
 from shrinkfit.sources.scratch import materialize
 
@@ -40,20 +38,29 @@ def leakage_report(sets: RatingSets, lam: float = SHARED_LAMBDA) -> DataFrame:
     held out, and an effect that it then lacks counts as 0. Shares and errors of no rows are null.
     """
     marked = mark_leaks(sets)
-    reports = in_parallel(sets.labelled.sparkSession, *(partial(_report, marked, name, lam) for name in TRAINING_SIDES))
-    return stack("holdout", dict(zip(TRAINING_SIDES, reports)))
+    sides = [F.expr(in_set_sql(side)) for side in TRAINING_SIDES.values()]
+    purged = [side & ~F.col(f"leaks_{holdout}") for holdout, side in zip(TRAINING_SIDES, sides)]
+    # The four models share their tables, so the hold-outs are joined to two tables and not to eight.
+    models = fit_subsets(marked.labelled, sides + purged, lam)
 
+    def per_holdout(values: Iterable[str]) -> str:
+        cases = (f"WHEN {in_set_sql(holdout)} THEN {value}" for holdout, value in zip(TRAINING_SIDES, values))
+        return f"CASE {' '.join(cases)} END"
 
-def _report(marked: RatingSets, holdout: str, lam: float) -> DataFrame:
-    training, leaks, spark = marked[TRAINING_SIDES[holdout]], F.col(f"leaks_{holdout}"), marked.labelled.sparkSession
-    model, purged, n_held = in_parallel(
-        spark, partial(fit, training, lam=lam), partial(fit, training.where(~leaks), lam=lam), marked[holdout].count
+    predictions = [models.prediction_sql(subset) for subset in range(2 * len(sides))]
+    leaks = per_holdout(f"leaks_{holdout}" for holdout in TRAINING_SIDES)
+    scored = models.attach(marked.labelled.where(F.col("split").isin(*TRAINING_SIDES))).selectExpr(
+        "split AS holdout",
+        "rating",
+        f"{per_holdout(predictions[: len(sides)])} AS leaky_pred",
+        f"{per_holdout(predictions[len(sides) :])} AS pred",
+        f"explode(array(IF({leaks}, 'same_pair', 'none'), 'all')) AS overlap",
     )
-    scored = model.predict(marked[holdout], fallback=True).withColumnRenamed("pred", "leaky_pred")
-    scored = purged.predict(scored, fallback=True)
-    groups = F.array(F.when(leaks, "same_pair").otherwise("none"), F.lit("all"))
-    errors = scored.withColumn("overlap", F.explode(groups)).groupBy("overlap")
+    errors = scored.groupBy("holdout", "overlap")
     errors = errors.agg(F.count("*").alias("n"), rmse("leaky_pred"), rmse().alias("rmse_purged"))
-    every = spark.range(1, numPartitions=1).select(F.explode(F.lit(OVERLAPS)).alias("overlap"))
-    listed = every.join(errors, "overlap", "left").fillna({"n": 0})
-    return listed.select("overlap", "n", F.try_divide("n", F.lit(n_held)).alias("share"), "rmse", "rmse_purged")
+    every = sets.labelled.sparkSession.range(1, numPartitions=1)
+    every = every.select(F.explode(F.lit(list(TRAINING_SIDES))).alias("holdout"))
+    every = every.withColumn("overlap", F.explode(F.lit(OVERLAPS)))
+    listed = every.join(errors, every.columns, "left").fillna({"n": 0})
+    share = F.try_divide("n", F.max("n").over(Window.partitionBy("holdout")))
+    return listed.select("holdout", "overlap", "n", share.alias("share"), "rmse", "rmse_purged")

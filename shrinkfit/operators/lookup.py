@@ -7,6 +7,7 @@ one both sides are shuffled, and the hot keys are spread over many tasks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
-from shrinkfit.operators.skew import Salting, shuffle_tasks
+from shrinkfit.operators.skew import Salting, gathered_by, shuffle_tasks
 from shrinkfit.sources.scratch import checkpoint_with_totals
 
 # spark.sql.autoBroadcastJoinThreshold is meant for sizes of compressed files. A measured size in
@@ -25,6 +26,11 @@ MEMORY_PER_FILE_BYTE = 8
 MAX_BROADCAST_BYTES = 512 * 2**20
 # A shuffled table is joined by hash if a task's part of it stays below this, and by sorting otherwise.
 MAX_HASHED_BYTES_PER_TASK = 64 * 2**20
+# Facts to which a table is sent lie in blocks of at most about this many rows. A block's part of the table is
+# joined by hash up to this size.
+BLOCK_ROWS = 10_000_000
+MAX_HASHED_BYTES_PER_BLOCK = 256 * 2**20
+BLOCK = "_block"
 
 
 @dataclass(frozen=True)
@@ -34,6 +40,7 @@ class LookupTable:
     rows: DataFrame
     key: tuple[str, ...]
     totals: Mapping[str, Any]
+    n_sharing: int = 1
 
     @classmethod
     def store(cls, rows: DataFrame, *key: str, **totals: str) -> LookupTable:
@@ -54,7 +61,11 @@ class LookupTable:
     def where(self, condition: str, n_rows: int | None = None) -> LookupTable:
         """Part of the table. Give ``n_rows`` if the part is known to have no more rows than that."""
         bound = self.n_rows if n_rows is None else min(n_rows, self.n_rows)
-        return LookupTable(self.rows.where(condition), self.key, {**self.totals, "n_rows": bound})
+        return replace(self, rows=self.rows.where(condition), totals={**self.totals, "n_rows": bound})
+
+    def shared_by(self, n_joins: int) -> LookupTable:
+        """The table as one of ``n_joins`` like it. Broadcasts pass through the driver, so they share one allowance."""
+        return replace(self, n_sharing=n_joins)
 
     def narrowed_to(self, batch: DataFrame) -> LookupTable:
         """Only the rows that a small batch needs. A large table is then scanned for it, and not shuffled."""
@@ -69,7 +80,7 @@ class LookupTable:
     def renamed(self, **names: str) -> LookupTable:
         """The same table with new names for some fixed-width columns."""
         key = tuple(names.get(column, column) for column in self.key)
-        return LookupTable(self.rows.withColumnsRenamed(names), key, self.totals)
+        return replace(self, rows=self.rows.withColumnsRenamed(names), key=key)
 
     @property
     def values(self) -> list[str]:
@@ -91,7 +102,7 @@ class LookupTable:
     def fits_broadcast(self) -> bool:
         """Whether the table may be broadcast. Never, if the session has turned broadcasts off."""
         threshold = self.rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-        return self.n_bytes <= min(threshold * MEMORY_PER_FILE_BYTE, MAX_BROADCAST_BYTES)
+        return self.n_bytes * self.n_sharing <= min(threshold * MEMORY_PER_FILE_BYTE, MAX_BROADCAST_BYTES)
 
 
 def _varying_bytes(column: StructField) -> str:
@@ -134,6 +145,66 @@ def lookup(facts: DataFrame, *tables: LookupTable, hot_keys: Callable[..., Salti
     return joined
 
 
+def gathered_lookup(facts: DataFrame, per: str, n_rows: int, *tables: LookupTable) -> DataFrame:
+    """A ``lookup`` ahead of a wide aggregation of ``n_rows`` rows ``per`` another key than the first table's.
+
+    The facts are shuffled at most once, while they are still narrow, and the tables come to them. All rows of a
+    ``per`` value get the same ``BLOCK``. Grouping by that too lets Spark finish the aggregation without a shuffle.
+    """
+    if all(table.fits_broadcast for table in tables):
+        return lookup(gathered_by(facts, per, facts, n_rows), *tables).withColumn(BLOCK, F.lit(0))
+    return _Gathered(facts, per, n_rows, tables[0].key).lookup(*tables)
+
+
+class _Gathered:
+    """Facts in blocks ``per`` a key. A value that would fill much of a block is split by the ``other_key``.
+
+    A table's row travels once to each block that has its key, and not once with each fact or through the driver.
+    """
+
+    def __init__(self, facts: DataFrame, per: str, n_rows: int, other_key: Sequence[str]):
+        cores = facts.sparkSession.sparkContext.defaultParallelism
+        self._n_blocks = cores * max(math.ceil(n_rows / (cores * BLOCK_ROWS)), 1)
+        self._salting = Salting.of(facts, per).above(n_rows / self._n_blocks / 4)
+        self._is_split = self._salting.hot_keys is not None
+        key_hash = F.xxhash64(per, "_salt") if self._is_split else self._salting.key_hash
+        self._block = F.pmod(key_hash, self._n_blocks).cast("int")
+        self._placed = self._salting.spread_by(facts, *other_key).select(*facts.columns, self._block.alias(BLOCK))
+        self._routes: dict[tuple[str, ...], LookupTable] = {}
+        self.facts = self._placed.repartitionById(self._n_blocks, BLOCK)
+
+    def lookup(self, *tables: LookupTable) -> DataFrame:
+        joined = self.facts
+        for table in tables:
+            renamed = {column: f"_table_{column}" for column in table.key}
+            copies, n_copies = self._copies(table)
+            fits_hash = table.n_bytes * n_copies <= table.n_rows * self._n_blocks * MAX_HASHED_BYTES_PER_BLOCK
+            copies = copies.withColumnsRenamed(renamed).repartitionById(self._n_blocks, "_to")
+            meets = F.expr(f"{BLOCK} = _to") & _same_key(renamed, table.totals["has_null_key"])
+            joined = joined.drop(*table.values).join(copies.hint(_join_hint(fits_hash)), meets, "left")
+            joined = joined.drop(*renamed.values(), "_to")
+        return joined.withColumn(BLOCK, F.lit(0)) if self._is_split else joined
+
+    def _copies(self, table: LookupTable) -> tuple[DataFrame, int]:
+        """The table's rows once for each block that they must go ``_to``, and how many that makes."""
+        if table.key == self._salting.key and not self._is_split:
+            return table.rows.withColumn("_to", self._block), table.n_rows
+        renamed = {column: f"_route_{column}" for column in table.key}
+        if table.key not in self._routes:
+            words = self._placed.withColumnsRenamed(renamed).withColumn("_word", F.expr(f"{BLOCK} DIV 64"))
+            key, bits = [*renamed.values(), "_word"], F.expr(f"bit_or(shiftleft(1L, {BLOCK} % 64)) AS _bits")
+            n_copies = "coalesce(sum(bit_count(_bits)), 0)"
+            self._routes[table.key] = LookupTable.store(words.groupBy(key).agg(bits), *key, n_copies=n_copies)
+        routes = self._routes[table.key]
+        copies = (
+            table.rows.join(_hinted(routes.rows, routes), _same_key(renamed, table.totals["has_null_key"]))
+            .selectExpr("*", f"explode(sequence(0, {min(self._n_blocks, 64) - 1})) AS _bit")
+            .where("getbit(_bits, _bit) = 1")
+            .selectExpr(*table.rows.columns, "int(64 * _word + _bit) AS _to")
+        )
+        return copies, routes.totals["n_copies"]
+
+
 @contextmanager
 def repeated_lookups(facts: DataFrame) -> Iterator[Callable[[LookupTable], DataFrame]]:
     """Yield a ``lookup`` on ``facts`` for iterative fits, which join them to a new table at every step.
@@ -182,12 +253,23 @@ def _with_match(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFr
 
 def _left_join(facts: DataFrame, table: DataFrame, key: Sequence[str], match_nulls: bool) -> DataFrame:
     renamed = {column: f"_table_{column}" for column in key}
+    joined = facts.join(table.withColumnsRenamed(renamed), _same_key(renamed, match_nulls), "left")
+    return joined.drop(*renamed.values())
+
+
+def _same_key(renamed: Mapping[str, str], match_nulls: bool) -> Column:
     equals = "<=>" if match_nulls else "="
-    condition = " AND ".join(f"{column} {equals} {other}" for column, other in renamed.items())
-    return facts.join(table.withColumnsRenamed(renamed), F.expr(condition), "left").drop(*renamed.values())
+    return F.expr(" AND ".join(f"{column} {equals} {other}" for column, other in renamed.items()))
+
+
+def _join_hint(fits_hash: bool) -> str:
+    return "shuffle_hash" if fits_hash else "merge"
+
+
+def _hinted(rows: DataFrame, table: LookupTable) -> DataFrame:
+    return rows.hint(_join_hint(table.n_bytes <= shuffle_tasks(rows) * MAX_HASHED_BYTES_PER_TASK))
 
 
 def _shuffle_join(spread_facts: DataFrame, table: LookupTable, salting: Salting) -> DataFrame:
-    fits_hash = table.n_bytes <= shuffle_tasks(spread_facts) * MAX_HASHED_BYTES_PER_TASK
-    copies = salting.replicate(table.rows).hint("shuffle_hash" if fits_hash else "merge")
+    copies = _hinted(salting.replicate(table.rows), table)
     return _left_join(spread_facts, copies, salting.salted_key, table.totals["has_null_key"]).drop("_salt")

@@ -66,6 +66,13 @@ class Salting:
         """The columns to shuffle by."""
         return self.key if self.hot_keys is None else (*self.key, "_salt")
 
+    def above(self, n_rows: float) -> Salting:
+        """The salting of only those keys that may have more than ``n_rows``."""
+        if self.hot_keys is None:
+            return self
+        hottest = self.hot_keys.where(F.col("_salts") >= min(n_rows / HOT_KEY_ROWS, 4 * shuffle_tasks(self.hot_keys)))
+        return Salting(self.key, self.key_hash, None if hottest.isEmpty() else hottest)
+
     def hot_rows(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is hot."""
         if self.hot_keys is None:
@@ -76,6 +83,10 @@ class Salting:
         """Salt by input partition. That separates identical rows too, and is the same when a lost task runs again."""
         return self._salted(rows, "spark_partition_id() % coalesce(_salts, 1)")
 
+    def spread_by(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Salt by the values of other columns, which is the same in every job however the rows are partitioned."""
+        return self._salted(rows, f"pmod(xxhash64({', '.join(columns)}), coalesce(_salts, 1))")
+
     def replicate(self, table: DataFrame) -> DataFrame:
         """Copy each row to all salts of its key, so that it meets every ``spread`` row of that key."""
         return self._salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
