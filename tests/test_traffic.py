@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shrinkfit.models.features import past_features
 from shrinkfit.models.leakage import leakage_report
 from shrinkfit.operators import skew
 from shrinkfit.operators.lookup import BLOCK, LookupTable, gathered_lookup
 from shrinkfit.operators.splits import RatingSets
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, plan_of
 
 N_RATINGS = 60_000
 
@@ -75,3 +76,8 @@ def test_a_gathered_lookup_equals_a_plain_one(large, monkeypatch, hot_rows):
     rows = joined.toArrow()
     assert_rows(rows.drop_columns(BLOCK), [(user, item, items.get(item), users.get(user)) for user, item in facts])
     assert rows.group_by(["user_id", BLOCK]).aggregate([]).num_rows == len({user for user, _ in facts})
+
+
+def test_past_features_take_three_shuffles_however_many_genre_lists_there_are(spark):
+    session = with_threshold(spark, 2_000)
+    assert plan_of(past_features(ratings(session, 12_000), movies(session))).count("Exchange hashpartitioning") == 3
