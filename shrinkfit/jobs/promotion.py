@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
-from itertools import takewhile
+from itertools import batched, takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -15,6 +17,7 @@ from shrinkfit.functions.metrics import rmse
 from shrinkfit.functions.times import week_start
 from shrinkfit.models.effects import EffectsModel, fit_with_genres
 from shrinkfit.models.storage import load_model, save_model
+from shrinkfit.models.subsets import fit_subsets
 from shrinkfit.session import in_parallel
 from shrinkfit.settings import COMPARED_PLACES
 from shrinkfit.sources.saved import SnapshotTable, Versions
@@ -24,6 +27,8 @@ DECISION_SCHEMA = (
     "week_start DATE, n_train BIGINT, n BIGINT, live_from DATE, rmse_live DOUBLE, rmse_challenger DOUBLE,"
     " promoted BOOLEAN, live_version BIGINT"
 )
+# The challengers of this many weeks share their passes over the ratings.
+WEEKS_AT_ONCE = 12
 _FITTED_COLUMNS = ("user_id", "item_id", "rating")
 
 
@@ -74,11 +79,11 @@ class Promotions:
         standing = takewhile(lambda pair: pair[0][:3] == pair[1], zip(self._decided(), weeks))
         decided = [decision for decision, _ in standing]
         live = self._live_after(decided)
-        for week, n_train, n in weeks[len(decided) :]:
-            earlier = weekly.where(F.col("week_start") < week).drop("week_start")
-            challenger = fit_with_genres(history.unionByName(earlier), movies)
-            ratings = weekly.where(F.col("week_start") == week)
-            errors = in_parallel(self.spark, *(partial(_error, model, ratings) for model in (live, challenger)))
+        undecided = weeks[len(decided) :]
+        challengers = _challengers(history, movies, weekly, [week for week, _, _ in undecided])
+        for (week, n_train, n), challenger in zip(undecided, challengers):
+            error = partial(_error, weekly.where(F.col("week_start") == week), 2 * len(undecided))
+            errors = in_parallel(self.spark, partial(error, live), partial(error, challenger))
             promoted = None not in errors and round(errors[1], COMPARED_PLACES) < round(errors[0], COMPARED_PLACES)
             live_from = max((decision.week_start for decision in decided if decision.promoted), default=None)
             version = _live_version(decided)
@@ -101,5 +106,17 @@ def _live_version(decided: list[Decision]) -> int:
     return decided[-1].live_version if decided else 0
 
 
-def _error(model: EffectsModel, ratings: DataFrame) -> float | None:
-    return model.narrowed_to(ratings).predict(ratings, fallback=True).agg(rmse()).collect()[0][0]
+def _challengers(
+    history: DataFrame, movies: DataFrame, weekly: DataFrame, weeks: Sequence[date]
+) -> Iterator[EffectsModel]:
+    """For each week, the model of the history and all earlier weeks."""
+    for some in batched(weeks, WEEKS_AT_ONCE):
+        ratings = history.unionByName(weekly.where(F.col("week_start") < some[-1]), allowMissingColumns=True)
+        earlier = [F.isnull("week_start") | (F.col("week_start") < week) for week in some]
+        yield from map(fit_subsets(ratings, earlier, movies=movies).model, range(len(some)))
+
+
+def _error(ratings: DataFrame, n_scorings: int, model: EffectsModel) -> float | None:
+    """A model's error on one week. The tables of all ``n_scorings`` together broadcast no more than one table may."""
+    tables = tuple(table.shared_by(n_scorings * len(model.tables)) for table in model.tables)
+    return replace(model, tables=tables).predict(ratings, fallback=True).agg(rmse()).collect()[0][0]

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shrinkfit.jobs.promotion import Promotions
 from shrinkfit.models.features import past_features
 from shrinkfit.models.leakage import leakage_report
 from shrinkfit.operators import skew
@@ -81,3 +82,11 @@ def test_a_gathered_lookup_equals_a_plain_one(large, monkeypatch, hot_rows):
 def test_past_features_take_three_shuffles_however_many_genre_lists_there_are(spark):
     session = with_threshold(spark, 2_000)
     assert plan_of(past_features(ratings(session, 12_000), movies(session))).count("Exchange hashpartitioning") == 3
+
+
+def test_weekly_retraining_broadcasts_no_user_table_per_week(spark, broadcasts, tmp_path):
+    session = with_threshold(spark, 2_000)
+    history = ratings(session, 900)
+    feed = history.selectExpr("*", "timestamp_seconds(item_id * 7 * 86400) AS received_at")
+    assert Promotions(session, str(tmp_path)).catch_up(history, movies(session), feed).count() == 3
+    assert broadcasts.count(["user_id"]) <= 2
