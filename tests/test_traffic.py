@@ -1,15 +1,18 @@
 """What the rating jobs send through the driver and through shuffles. All ratings are made up for these tests."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
 from shrinkfit.jobs.promotion import Promotions
 from shrinkfit.models.features import past_features
 from shrinkfit.models.leakage import leakage_report
-from shrinkfit.operators import skew
+from shrinkfit.operators import similarity, skew
 from shrinkfit.operators.lookup import BLOCK, LookupTable, gathered_lookup
 from shrinkfit.operators.splits import RatingSets
 from tests.support import assert_rows, frame, plan_of
+from tests.test_similarity import top_lists
 
 N_RATINGS = 60_000
 
@@ -79,6 +82,38 @@ def test_a_gathered_lookup_equals_a_plain_one(large, monkeypatch, hot_rows):
     assert rows.group_by(["user_id", BLOCK]).aggregate([]).num_rows == len({user for user, _ in facts})
 
 
+def sparse_values(spark):
+    """A hundred users with 200 of a thousand films each."""
+    films = "(id DIV 100 * 5 + pmod(hash(id), 5)) AS item_id"
+    return spark.range(0, 20_000, 1, 3).selectExpr("id % 100 AS user_id", films, "sin(id * id) AS value")
+
+
+def test_similar_films_shuffle_bytes_per_rating_and_not_per_pair(spark, event_log, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_ENTRIES", 10_000)
+    with event_log.measured(spark) as cost:
+        assert similarity.most_similar_items(sparse_values(spark), k=3).count() == 3_000
+    assert cost["shuffle.write.bytesWritten"] + cost["output.bytesWritten"] < 100 * 20_000
+
+
+@pytest.mark.parametrize("reads", [0, 10**6], ids=["sent vectors", "stored blocks"])
+def test_oversized_films_and_outsized_users_give_exact_lists(spark, monkeypatch, reads):
+    # Film 0 has more users than a block holds, and user 0 outweighs all others.
+    rated = {user: range(30) if user == 0 else {0, 1 + user % 2} if user < 30 else {0} for user in range(70)}
+    rated |= {user: {0, 1, 2, 3} for user in range(1, 7)}
+    value = {(user, item): math.sin(user * user + item) for user, items in rated.items() for item in items}
+    rows = [(*pair, own) for pair, own in value.items()]
+    for name, limit in {"BLOCK_ENTRIES": 60, "BLOCK_PRODUCTS": 300, "READS_PER_SHIPMENT": reads}.items():
+        monkeypatch.setattr(similarity, name, limit)
+    vectors = similarity.UserVectors(frame(spark, rows, "user_id BIGINT, item_id BIGINT, value DOUBLE"))
+    asks, lists = [(user, item) for user in (0, 1, 9, 69) for item in range(5)], top_lists(rows, 30)
+    expected = []
+    for user, item in asks:
+        near = [(other, cosine) for own, _, other, _, cosine in lists if own == item and other in rated[user]]
+        expected += [(user, item, other, cosine, value[user, other]) for other, cosine in near[:2]]
+    assert len(expected) > 10
+    assert_rows(vectors.neighbours(frame(spark, asks, "user_id BIGINT, item_id BIGINT"), 2), expected)
+
+
 def test_past_features_take_three_shuffles_however_many_genre_lists_there_are(spark):
     session = with_threshold(spark, 2_000)
     assert plan_of(past_features(ratings(session, 12_000), movies(session))).count("Exchange hashpartitioning") == 3
