@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shrinkfit.jobs.promotion import Promotions
+from shrinkfit.models.factors import fit_factors
 from shrinkfit.models.features import past_features
 from shrinkfit.models.leakage import leakage_report
 from shrinkfit.operators import similarity, skew
@@ -125,3 +126,9 @@ def test_weekly_retraining_broadcasts_no_user_table_per_week(spark, broadcasts,
     feed = history.selectExpr("*", "timestamp_seconds(item_id * 7 * 86400) AS received_at")
     assert Promotions(session, str(tmp_path)).catch_up(history, movies(session), feed).count() == 3
     assert broadcasts.count(["user_id"]) <= 2
+
+
+def test_a_sweep_of_the_factors_shuffles_no_ratings(large, event_log):
+    with event_log.measured(large) as cost:
+        assert len(fit_factors(ratings(large), rank=1, tolerance=0.5).losses) >= 3
+    assert cost["shuffle.write.recordsWritten"] < 7 * N_RATINGS
