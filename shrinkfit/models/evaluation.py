@@ -17,8 +17,7 @@ from shrinkfit.functions.metrics import clip_to_scale, comparable, rmse
 from shrinkfit.functions.sql_text import double, inline_rows
 from shrinkfit.functions.times import utc_year
 from shrinkfit.models.effects import ITEM_USER, ITEM_USER_GENRES, Candidate, fit_family
-from shrinkfit.operators.lookup import LookupTable, lookup
-from shrinkfit.operators.skew import gathered_by
+from shrinkfit.operators.lookup import BLOCK, LookupTable, gathered_lookup
 from shrinkfit.settings import ITEM_LAMBDA, SHARED_LAMBDA
 
 # The lower edges of the bands by which errors are told apart, in ratings per item and per user.
@@ -124,10 +123,11 @@ def yearly_backtest(ratings: DataFrame, lam: float = SHARED_LAMBDA) -> DataFrame
 
     fits = inline_rows({"rating_year": year, "slot": slot, "mu": means[year]} for slot, year in enumerate(years))
     per_fit = (
-        gathered_by(lookup(rows, items), "user_id", rows, sum(n for _, n, _ in yearly))
+        gathered_lookup(rows, "user_id", sum(n for _, n, _ in yearly), items)
         .selectExpr("*", fits)
         .where("own_year <= rating_year")
         .selectExpr(
+            BLOCK,
             "user_id",
             "rating_year",
             "own_year = rating_year AS tested",
@@ -138,7 +138,7 @@ def yearly_backtest(ratings: DataFrame, lam: float = SHARED_LAMBDA) -> DataFrame
     )
     # The sums of a user's tested residuals and their squares give the error for any b_u, so the
     # user effects never have to be joined back to the ratings.
-    per_user = per_fit.groupBy("user_id", "rating_year").agg(
+    per_user = per_fit.groupBy(BLOCK, "user_id", "rating_year").agg(
         F.expr("count_if(NOT tested) AS n_train"),
         F.expr("count_if(tested) AS n_test"),
         F.expr("count_if(tested AND new_item) AS n_new_item"),

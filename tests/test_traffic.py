@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shrinkfit.jobs.promotion import Promotions
+from shrinkfit.models.evaluation import yearly_backtest
 from shrinkfit.models.factors import fit_factors
 from shrinkfit.models.features import past_features
 from shrinkfit.models.leakage import leakage_report
@@ -132,3 +133,9 @@ def test_a_sweep_of_the_factors_shuffles_no_ratings(large, event_log):
     with event_log.measured(large) as cost:
         assert len(fit_factors(ratings(large), rank=1, tolerance=0.5).losses) >= 3
     assert cost["shuffle.write.recordsWritten"] < 7 * N_RATINGS
+
+
+def test_the_backtest_shuffles_no_effects_with_the_ratings(large, event_log):
+    with event_log.measured(large) as cost:
+        assert len(yearly_backtest(ratings(large)).collect()) == 19
+    assert cost["shuffle.write.recordsWritten"] < 1.5 * N_RATINGS
