@@ -9,6 +9,7 @@ from shrinkfit.jobs.promotion import Promotions
 from shrinkfit.models.evaluation import yearly_backtest
 from shrinkfit.models.factors import fit_factors
 from shrinkfit.models.features import past_features
+from shrinkfit.models.joint import converged_effects
 from shrinkfit.models.leakage import leakage_report
 from shrinkfit.operators import similarity, skew
 from shrinkfit.operators.lookup import BLOCK, LookupTable, gathered_lookup
@@ -139,3 +140,8 @@ def test_the_backtest_shuffles_no_effects_with_the_ratings(large, event_log):
     with event_log.measured(large) as cost:
         assert len(yearly_backtest(ratings(large)).collect()) == 19
     assert cost["shuffle.write.recordsWritten"] < 1.5 * N_RATINGS
+
+
+def test_the_steps_of_a_joint_fit_do_not_each_broadcast_a_large_table(spark, broadcasts):
+    assert converged_effects(ratings(with_threshold(spark, 2_000), 900), tolerance=0.01).count() == 303
+    assert broadcasts.count(["user_id"]) == 1
