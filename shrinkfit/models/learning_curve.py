@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from shrinkfit.functions.sql_text import double, inline_rows
 from shrinkfit.operators.draws import ticket_sql
-from shrinkfit.operators.lookup import LookupTable, lookup
+from shrinkfit.operators.lookup import BLOCK, LookupTable, gathered_lookup, lookup
 from shrinkfit.operators.ranking import with_running_sums
-from shrinkfit.operators.skew import gathered_by
 from shrinkfit.settings import FEW_ITEM_RATINGS, FEW_USER_RATINGS, SHARED_LAMBDA
 from shrinkfit.sources.scratch import materialize
 
@@ -53,10 +52,10 @@ def learning_curve(
         mu = double(items.totals[f"mu{s}"])
         return f"rating - {mu} - coalesce((stars{s} - n_i{s} * {mu}) / (n_i{s} + {lams[fit]}), 0)"
 
-    by_user = gathered_by(lookup(rows, items), "user_id", rows, sizes[-1]).groupBy("user_id")
+    by_user = gathered_lookup(rows, "user_id", sizes[-1], items).groupBy(BLOCK, "user_id")
     user_sums = [total(s, after_item(s, fit), fit) for s in samples for fit in lams]
     user_sums += [total(s, "1", "n_u") for s in samples]
-    users = LookupTable.store(by_user.agg(*user_sums), "user_id", **sparse_shares("n_u", FEW_USER_RATINGS))
+    users = LookupTable.store(by_user.agg(*user_sums).drop(BLOCK), "user_id", **sparse_shares("n_u", FEW_USER_RATINGS))
 
     def error(s: int, fit: str) -> str:
         return f"sqrt(avg(pow({after_item(s, fit)} - coalesce({fit}{s} / (n_u{s} + {lams[fit]}), 0), 2)))"
@@ -83,15 +82,17 @@ def nested_samples(ratings: DataFrame, percents: Sequence[int], seed: int = SAMP
     ticket, so where a sample ends among them they come as one row for each sample that gains some.
     """
     columns = ("user_id", "item_id", "rating")
-    rows = materialize(ratings.selectExpr(*columns, f"{ticket_sql(seed)} AS ticket"))
-    prefix = F.left("ticket", F.lit(_PREFIX_DIGITS))
+    ticket, prefix = F.expr(ticket_sql(seed)), F.col("prefix")
+    # A whole ticket is several times as large as its rating, and is computed again for the few rows that need it.
+    rows = materialize(ratings.select(*columns, "ts", F.left(ticket, F.lit(_PREFIX_DIGITS)).alias("prefix")))
     counts = sorted(rows.groupBy(prefix).count().collect())
     ends = list(accumulate(n for _, n in counts))
     sizes = [-(-percent * (ends or [0])[-1] // 100) for percent in percents]
 
     # Groups in which no sample ends enter the running count as one row each.
     undecided = prefix.isin([counts[bisect_left(ends, size)][0] for size in sizes if size])
-    groups = rows.groupBy(F.when(undecided, F.col("ticket")).otherwise(prefix).alias("ticket"))
+    rows = rows.withColumn("ticket", F.when(undecided, ticket).otherwise(prefix))
+    groups = rows.groupBy("ticket")
     groups = groups.agg(F.count("*").alias("n"), *(F.any_value(column).alias(column) for column in columns))
     holds_an_end = " OR ".join(f"{size} BETWEEN through - n + 1 AND through" for size in sizes)
     last_rows = with_running_sums(groups, ["ticket"], through="n").where(holds_an_end).collect()

@@ -11,6 +11,7 @@ from shrinkfit.models.factors import fit_factors
 from shrinkfit.models.features import past_features
 from shrinkfit.models.joint import converged_effects
 from shrinkfit.models.leakage import leakage_report
+from shrinkfit.models.learning_curve import nested_samples
 from shrinkfit.operators import similarity, skew
 from shrinkfit.operators.lookup import BLOCK, LookupTable, gathered_lookup
 from shrinkfit.operators.splits import RatingSets
@@ -145,3 +146,9 @@ def test_the_backtest_shuffles_no_effects_with_the_ratings(large, event_log):
 def test_the_steps_of_a_joint_fit_do_not_each_broadcast_a_large_table(spark, broadcasts):
     assert converged_effects(ratings(with_threshold(spark, 2_000), 900), tolerance=0.01).count() == 303
     assert broadcasts.count(["user_id"]) == 1
+
+
+def test_nested_samples_store_no_whole_tickets(spark, event_log):
+    with event_log.measured(spark) as cost:
+        assert nested_samples(ratings(spark), [10, 100])[1] == [N_RATINGS // 10, N_RATINGS]
+    assert cost["output.bytesWritten"] < 20 * N_RATINGS
