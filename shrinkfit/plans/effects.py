@@ -143,7 +143,7 @@ def user_genre_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's own liking for each single genre, beyond the item and user effects."""
     ratings = history(spark, data_dir)
     model = fit(ratings, catalogue=movies(spark, data_dir).select("item_id", single_genres()))
-    return extras.user_genre_effects(model.residuals(ratings))
+    return extras.user_genre_effects(extras.residuals_by_user(model, ratings))
 
 
 USER_GENRE_EFFECTS_SQL = sql.statement(EXTRA_EFFECT_TABLES, "SELECT * FROM by_user_genre")

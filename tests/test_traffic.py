@@ -15,6 +15,7 @@ from shrinkfit.models.learning_curve import nested_samples
 from shrinkfit.operators import similarity, skew
 from shrinkfit.operators.lookup import BLOCK, LookupTable, gathered_lookup
 from shrinkfit.operators.splits import RatingSets
+from shrinkfit.plans.effects import user_genre_effects
 from tests.support import assert_rows, frame, plan_of
 from tests.test_similarity import top_lists
 
@@ -143,6 +144,15 @@ def test_the_backtest_shuffles_no_effects_with_the_ratings(large, event_log):
     assert cost["shuffle.write.recordsWritten"] < 1.5 * N_RATINGS
 
 
+def test_genre_likings_are_summed_where_the_ratings_of_their_user_lie(large, event_log, tmp_path):
+    for name, rows in (("ratings", ratings(large)), ("movies", movies(large))):
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    likings = user_genre_effects(large, str(tmp_path))
+    with event_log.measured(large) as cost:
+        assert len(likings.collect()) == 300 * 12
+    assert cost["shuffle.write.recordsWritten"] < N_RATINGS + 300 * 12
+
+
 def test_the_steps_of_a_joint_fit_do_not_each_broadcast_a_large_table(spark, broadcasts):
     assert converged_effects(ratings(with_threshold(spark, 2_000), 900), tolerance=0.01).count() == 303
     assert broadcasts.count(["user_id"]) == 1
