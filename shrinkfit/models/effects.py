@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 
 from shrinkfit.functions.metrics import rmse
 from shrinkfit.functions.sql_text import double, inline_rows
-from shrinkfit.operators.lookup import LookupTable, lookup
-from shrinkfit.operators.skew import gathered_by
+from shrinkfit.operators.lookup import BLOCK, LookupTable, gathered_lookup, lookup
 from shrinkfit.settings import SHARED_LAMBDA
 
 
@@ -229,12 +228,15 @@ def _fit_next_term(family: ModelFamily, ratings: DataFrame, term: Term, earlier:
     by_film = family.terms == ITEM_USER and term.key in family.table(ITEM).values
     # Sums per film take a shuffle of their own. That pays only for one sum, and if the join it saves would shuffle.
     sums_pay = by_film and len(slots) == 1 and not family.table(ITEM).fits_broadcast
-    from_tables = sums_pay or (by_film and term.key in ratings.columns)
+    from_tables = sums_pay or (by_film and (term.key in ratings.columns or not family.table(USER).fits_broadcast))
+    if from_tables and not sums_pay and term.key not in ratings.columns:
+        ratings = lookup(ratings, family.table(ITEM).select(term.key))
     rows, residuals = (_residual_parts if from_tables else _residual_rows)(family, ratings, term, list(slots))
     sums = [f"sum({residual})" for residual in residuals] or ["0D"]
     packed = f"array({', '.join(sums)})" if len(sums) > 1 else sums[0]
     totals = [F.sum("_n").alias(term.count), F.expr(packed).alias(term.sums)]
-    table = LookupTable.store(rows.groupBy(term.key).agg(*totals), term.key)
+    per_key = rows.groupBy(*(column for column in (BLOCK, term.key) if column in rows.columns))
+    table = LookupTable.store(per_key.agg(*totals).drop(BLOCK), term.key)
     return replace(family, terms=(*family.terms, term), tables=(*family.tables, table), slots={**family.slots, **slots})
 
 
@@ -247,9 +249,11 @@ def _residual_rows(
         table.select(*(column for column in table.values if column in (fitted.count, fitted.sums, term.key)))
         for fitted, table in zip(family.terms, family.tables)
     ]
-    rows = lookup(ratings, *needed)
-    if term in ITEM_USER and len(earlier) > len(rows.columns):
-        rows = gathered_by(rows, term.key, ratings, family.tables[0].totals["n_ratings"])
+    is_wide = len(earlier) > len(ratings.columns) + sum(len(table.values) for table in needed)
+    if term in ITEM_USER and is_wide and all(fitted.key in ratings.columns for fitted in family.terms):
+        rows = gathered_lookup(ratings, term.key, family.tables[0].totals["n_ratings"], *needed)
+    else:
+        rows = lookup(ratings, *needed)
     return rows.selectExpr("*", "1L AS _n"), [f"rating - {family.prediction_sql(candidate)}" for candidate in earlier]
 
 

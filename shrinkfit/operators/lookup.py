@@ -134,8 +134,8 @@ def lookup(facts: DataFrame, *tables: LookupTable, hot_keys: Callable[..., Salti
     No row is lost or repeated. A table may be keyed by a column that an earlier table adds. For facts that are costly
     or impossible to sample, such as a stream, ``hot_keys`` gives the salting of a key instead.
     """
-    joined = facts
-    for table in tables:
+    joined, order = facts, _shuffled_first(tables)
+    for table in (tables[index] for index in order):
         joined = joined.drop(*table.values)
         if table.fits_broadcast:
             joined = _left_join(joined, F.broadcast(table.rows), table.key, table.totals["has_null_key"])
@@ -144,7 +144,28 @@ def lookup(facts: DataFrame, *tables: LookupTable, hot_keys: Callable[..., Salti
             sampled = facts if set(table.key) <= set(facts.columns) else joined
             salting = hot_keys(*table.key) if hot_keys else Salting.of(sampled, *table.key)
             joined = _shuffle_join(salting.spread(joined), table, salting)
-    return joined
+    if order == sorted(order):
+        return joined
+    columns = facts.columns
+    for table in tables:
+        columns = [column for column in columns if column not in table.values] + table.values
+    return joined.select(*columns)
+
+
+def _shuffled_first(tables: Sequence[LookupTable]) -> list[int]:
+    """An order of joins in which no shuffle carries columns that a broadcast can just as well add afterwards."""
+
+    def may_pass(table: LookupTable, earlier: LookupTable) -> bool:
+        shared = set(table.rows.columns) & set(earlier.rows.columns)
+        return earlier.fits_broadcast and not table.fits_broadcast and shared <= set(table.key) & set(earlier.key)
+
+    order = []
+    for index, table in enumerate(tables):
+        place = index
+        while place and may_pass(table, tables[order[place - 1]]):
+            place -= 1
+        order.insert(place, index)
+    return order
 
 
 def gathered_lookup(facts: DataFrame, per: str, n_rows: int, *tables: LookupTable) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shrinkfit.jobs.promotion import Promotions
+from shrinkfit.models.effects import ITEM_USER, fit_family
 from shrinkfit.models.evaluation import yearly_backtest
 from shrinkfit.models.factors import fit_factors
 from shrinkfit.models.features import past_features
@@ -162,3 +163,9 @@ def test_nested_samples_store_no_whole_tickets(spark, event_log):
     with event_log.measured(spark) as cost:
         assert nested_samples(ratings(spark), [10, 100])[1] == [N_RATINGS // 10, N_RATINGS]
     assert cost["output.bytesWritten"] < 20 * N_RATINGS
+
+
+def test_the_user_sums_of_a_grid_take_one_shuffle_of_the_ratings(large, event_log):
+    with event_log.measured(large) as cost:
+        assert fit_family(ratings(large), ITEM_USER, [(lam, lam) for lam in range(10)]).tables[1].n_rows == 300
+    assert cost["shuffle.write.recordsWritten"] < 1.5 * N_RATINGS
