@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from shrinkfit.functions.sql_text import double, inline_rows
 from shrinkfit.models.effects import ITEM_USER, fit_family
 from shrinkfit.models.tuning import SHRUNK_ITEM, SHRUNK_ITEM_USER
-from shrinkfit.operators.lookup import LookupTable, lookup
+from shrinkfit.operators.lookup import BLOCK, LookupTable, gathered_lookup
 from shrinkfit.operators.profiles import rating_totals
 from shrinkfit.operators.ranking import mark_best
-from shrinkfit.operators.skew import gathered_by
 
 # Points at which the error curve is measured before it is interpolated.
 CURVE_NODES = 17
@@ -25,26 +24,33 @@ def cross_validate(ratings: DataFrame, grid: Sequence[float] = SHRUNK_ITEM_USER.
     """Cross-validate every lam: ``grid_point, lam, n_scored, mean_rmse, sd_rmse, is_best``.
 
     A row's fold is its ts modulo ``n_folds``, so identical rows stay together. Each fold is scored
-    on the rows whose user and item the other folds know. All folds and all lams share three
-    passes: one for the items, one for the users and one to score.
+    on the rows whose user and item the other folds know. All folds and all lams share one pass for the
+    items and one for the users. The sums of a user's held-out residuals and of their squares give the error for
+    any user effect, so those effects never have to be joined back to the ratings.
     """
     rows = ratings.withColumn("own_fold", F.expr(f"pmod(ts, {n_folds})"))
     items, per_fold = _fit_items_per_fold(rows, n_folds)
-    with_items = lookup(rows, items)
-    after_item = [f"centred - s_i / (n_i + {double(lam)})" for lam in grid]
-
-    by_user = gathered_by(with_items, "user_id", rows, items.totals["n_ratings"])
-    training = by_user.selectExpr("user_id", "own_fold", per_fold).where("fold != own_fold").groupBy("user_id", "fold")
-    users = LookupTable.store(training.agg(F.count("*").alias("n_u"), _sums(after_item, "s_u")), "user_id", "fold")
-
-    held_out = with_items.selectExpr("user_id", "own_fold", per_fold).where("fold = own_fold AND n_i > 0")
-    scored = lookup(held_out, users).where("n_u IS NOT NULL")
-    squares = [f"pow({after_item[slot]} - s_u[{slot}] / (n_u + {double(lam)}), 2)" for slot, lam in enumerate(grid)]
+    by_user = gathered_lookup(rows, "user_id", n_folds * items.totals["n_ratings"], items)
+    roles = "explode(IF(fold = own_fold, array('tested', 'squared'), array('trained'))) AS role"
+    in_folds = by_user.selectExpr(BLOCK, "user_id", "own_fold", per_fold).where("n_i > 0").selectExpr("*", roles)
+    in_folds = in_folds.selectExpr("*", "role = 'squared' AS is_squared")
+    after_item = [f"(centred - s_i / (n_i + {double(lam)}))" for lam in grid]
+    per_role = in_folds.groupBy(BLOCK, "user_id", "fold", "role").agg(
+        F.count("*").alias("n"), _sums([f"{left} * IF(is_squared, {left}, 1D)" for left in after_item], "sums")
+    )
+    totals = {"n_u": ("trained", "n"), "n": ("tested", "n")}
+    totals |= {role: (role, "sums") for role in ("trained", "tested", "squared")}
+    users = per_role.groupBy(BLOCK, "user_id", "fold").agg(
+        *(F.expr(f"first({total}) FILTER (WHERE role = '{role}') AS {name}") for name, (role, total) in totals.items())
+    )
+    effects = [f"trained[{slot}] / (n_u + {double(lam)})" for slot, lam in enumerate(grid)]
+    squares = [f"squared[{slot}] + {b_u} * (n * {b_u} - 2 * tested[{slot}])" for slot, b_u in enumerate(effects)]
     errors = (
-        scored.groupBy("fold")
-        .agg(F.count("*").alias("n"), _sums(squares, "squares"))
+        users.where("n_u > 0 AND n > 0")
+        .groupBy("fold")
+        .agg(F.sum("n").alias("n"), _sums(squares, "squares"))
         .selectExpr("n", "posexplode(squares) AS (slot, total)")
-        .selectExpr("n", "slot + 1 AS grid_point", "sqrt(total / n) AS rmse")
+        .selectExpr("n", "slot + 1 AS grid_point", "sqrt(greatest(total, 0) / n) AS rmse")
         .groupBy("grid_point")
         .agg(F.expr("sum(n) AS n_scored"), F.expr("avg(rmse) AS mean_rmse"), F.expr("stddev_samp(rmse) AS sd_rmse"))
     )

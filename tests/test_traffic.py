@@ -13,6 +13,7 @@ from shrinkfit.models.features import past_features
 from shrinkfit.models.joint import converged_effects
 from shrinkfit.models.leakage import leakage_report
 from shrinkfit.models.learning_curve import nested_samples
+from shrinkfit.models.search import cross_validate
 from shrinkfit.operators import similarity, skew
 from shrinkfit.operators.lookup import BLOCK, LookupTable, gathered_lookup
 from shrinkfit.operators.splits import RatingSets
@@ -165,6 +166,12 @@ def test_nested_samples_store_no_whole_tickets(spark, event_log):
     assert cost["output.bytesWritten"] < 20 * N_RATINGS
 
 
+def test_cross_validation_shuffles_the_ratings_once(large, event_log):
+    with event_log.measured(large) as cost:
+        assert [row.n_scored for row in cross_validate(ratings(large), grid=[3, 4]).collect()] == [N_RATINGS] * 2
+    assert cost["shuffle.write.recordsWritten"] < 1.5 * N_RATINGS
+
+
 def test_the_user_sums_of_a_grid_take_one_shuffle_of_the_ratings(large, event_log):
     with event_log.measured(large) as cost:
         assert fit_family(ratings(large), ITEM_USER, [(lam, lam) for lam in range(10)]).tables[1].n_rows == 300
