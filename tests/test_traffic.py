@@ -121,6 +121,13 @@ def test_oversized_films_and_outsized_users_give_exact_lists(spark, monkeypatch,
     assert_rows(vectors.neighbours(frame(spark, asks, "user_id BIGINT, item_id BIGINT"), 2), expected)
 
 
+def test_neighbours_are_found_without_a_copy_of_the_user_for_each_request(spark, event_log):
+    values = sparse_values(spark)
+    with event_log.measured(spark) as cost:
+        assert similarity.UserVectors(values).neighbours(values.drop("value"), 1).count() > 19_000
+    assert cost["shuffle.write.bytesWritten"] < 500 * 20_000
+
+
 def test_past_features_take_three_shuffles_however_many_genre_lists_there_are(spark):
     session = with_threshold(spark, 2_000)
     assert plan_of(past_features(ratings(session, 12_000), movies(session))).count("Exchange hashpartitioning") == 3
