@@ -24,6 +24,7 @@ from shrinkfit.models.effects import (
     Term,
     fit_family,
 )
+from shrinkfit.operators.lookup import lookup
 from shrinkfit.operators.ranking import mark_best
 from shrinkfit.operators.splits import RatingSets
 from shrinkfit.settings import ITEM_LAMBDA, SHARED_LAMBDA
@@ -108,13 +109,17 @@ class FittedMethods:
     family: ModelFamily
     lams: Mapping[Method, float | None]
 
-    def errors(self, holdout: DataFrame) -> DataFrame:
-        """Score all methods in one pass: ``step, method, lam, mu, n, rmse``."""
+    def errors(self, holdout: DataFrame, n_scorings: int = 1) -> DataFrame:
+        """Score all methods in one pass: ``step, method, lam, mu, n, rmse``.
+
+        A job with several such ``n_scorings`` broadcasts no more in all of them than it may in one.
+        """
         points, mu = [], double(self.family.mu)
         for method, lam in self.lams.items():
             labels = {"step": method.step, "method": string(method.label), "lam": double(lam), "mu": mu}
             points.append((None if lam is None else method.candidate(lam), labels))
-        return self.family.errors(self.family.attach(holdout), points)
+        attached = lookup(holdout, *(table.shared_by(n_scorings) for table in self.family.tables))
+        return self.family.errors(attached, points)
 
     def model(self, method: Method) -> EffectsModel | None:
         """One method as a model that can be saved and can predict."""
@@ -130,10 +135,14 @@ def fit_methods(
 
 
 def evaluate(
-    train: DataFrame, holdout: DataFrame, lams: Mapping[Method, float | None], movies: DataFrame | None = None
+    train: DataFrame,
+    holdout: DataFrame,
+    lams: Mapping[Method, float | None],
+    movies: DataFrame | None = None,
+    n_scorings: int = 1,
 ) -> DataFrame:
     """Fit each method with its given lam and score it: ``step, method, lam, mu, n, rmse``."""
-    return fit_methods(train, lams, movies).errors(holdout)
+    return fit_methods(train, lams, movies).errors(holdout, n_scorings)
 
 
 def compare(sets: RatingSets, methods: Sequence[Method] = ALL_METHODS, movies: DataFrame | None = None) -> DataFrame:

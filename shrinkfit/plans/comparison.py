@@ -83,9 +83,10 @@ def _usual(spark: SparkSession, data_dir: str, *methods: tuning.Method) -> DataF
     return _at_usual_lams(rating_sets(spark, data_dir, outer_sets), data_dir, methods)
 
 
-def _at_usual_lams(sets: RatingSets, data_dir: str, methods: Sequence[tuning.Method]) -> DataFrame:
+def _at_usual_lams(sets: RatingSets, data_dir: str, methods: Sequence[tuning.Method], n_scorings: int = 1) -> DataFrame:
     lams = {method: method.usual_lam for method in methods}
-    return tuning.evaluate(sets["dev"], sets["validation"], lams, _catalogue(sets, data_dir, methods)).drop("mu")
+    catalogue = _catalogue(sets, data_dir, methods)
+    return tuning.evaluate(sets["dev"], sets["validation"], lams, catalogue, n_scorings).drop("mu")
 
 
 def _catalogue(sets: RatingSets, data_dir: str, methods: Sequence[tuning.Method]) -> DataFrame | None:
@@ -271,8 +272,9 @@ def untuned_results(spark: SparkSession, data_dir: str, output_dir: str | None =
     """A quick leaderboard at the usual shrinkage. The plain methods are saved first, and the shrunk ones added."""
     sets = rating_sets(spark, data_dir, outer_sets, output_dir)
     results = Results(spark, output_folder(spark, output_dir))
-    for methods in (tuning.PLAIN_METHODS, tuning.SHRUNK_METHODS):
-        results.record(_at_usual_lams(sets, data_dir, methods))
+    groups = tuning.PLAIN_METHODS, tuning.SHRUNK_METHODS
+    for methods in groups:
+        results.record(_at_usual_lams(sets, data_dir, methods, len(groups)))
     return results.load()
 
 

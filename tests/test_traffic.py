@@ -14,6 +14,7 @@ from shrinkfit.models.joint import converged_effects
 from shrinkfit.models.leakage import leakage_report
 from shrinkfit.models.learning_curve import nested_samples
 from shrinkfit.models.search import cross_validate
+from shrinkfit.models.tuning import PLAIN_ITEM_USER, evaluate
 from shrinkfit.operators import similarity, skew
 from shrinkfit.operators.lookup import BLOCK, LookupTable, gathered_lookup
 from shrinkfit.operators.splits import RatingSets
@@ -183,3 +184,10 @@ def test_the_user_sums_of_a_grid_take_one_shuffle_of_the_ratings(large, event_lo
     with event_log.measured(large) as cost:
         assert fit_family(ratings(large), ITEM_USER, [(lam, lam) for lam in range(10)]).tables[1].n_rows == 300
     assert cost["shuffle.write.recordsWritten"] < 1.5 * N_RATINGS
+
+
+def test_several_scorings_share_one_allowance_for_broadcasts(spark, broadcasts):
+    rows = ratings(with_threshold(spark, 2_000), 900)
+    alone, shared = (evaluate(rows, rows, {PLAIN_ITEM_USER: 0.0}, n_scorings=n) for n in (1, 2))
+    assert_rows(shared, alone.collect())
+    assert broadcasts.count(["user_id"]) == 1
