@@ -30,8 +30,8 @@ def active_core(ratings: DataFrame, min_items: int = FEW_USER_RATINGS, min_users
     while True:
         links = pairs.selectExpr("stack(2, true, user_id, item_id, false, item_id, user_id) AS (is_user, id, partner)")
         spare = F.expr(f"count(*) - IF(is_user, {min_items}, {min_users}) AS spare")
-        members = LookupTable.store(links.groupBy(*_MEMBER).agg(spare), *_MEMBER)
-        gone, settled = _peel(links, members, 2 * pairs.count())
+        members = LookupTable.store(links.groupBy(*_MEMBER).agg(spare), *_MEMBER, n_users="count_if(is_user)")
+        gone, settled = _peel(pairs, members, 2 * pairs.count())
         staying = members.rows.join(gone, list(_MEMBER), "left_anti")
         left = LookupTable.store(staying, *_MEMBER, n_users="count_if(is_user)")
         if settled:
@@ -39,7 +39,7 @@ def active_core(ratings: DataFrame, min_items: int = FEW_USER_RATINGS, min_users
         pairs = materialize(_within(pairs, left))
 
 
-def _peel(links: DataFrame, members: LookupTable, n_links: int) -> tuple[DataFrame, bool]:
+def _peel(pairs: DataFrame, members: LookupTable, n_links: int) -> tuple[DataFrame, bool]:
     """Run waves until none is left or the links are due to be renewed. Returns who has gone, and which it was.
 
     A member's ``spare`` is the number of partners that it can still lose.
@@ -60,8 +60,10 @@ def _peel(links: DataFrame, members: LookupTable, n_links: int) -> tuple[DataFra
     if not changed.n_rows:
         return changed.rows, True
     # Each link knows what its partner had to spare at the start, so that no wave needs the table of all members.
-    partners = lookup(links.selectExpr("NOT is_user AS is_user", "partner AS id", "id AS owner"), members)
-    owned = partners.selectExpr("NOT is_user AS is_user", "owner AS id", "id AS partner", "spare")
+    links = "stack(2, true, user_id, item_id, _spare_item_id, false, item_id, user_id, _spare_user_id)"
+    owned = _with_spares(pairs, members).selectExpr(f"{links} AS (is_user, id, partner, spare)")
+    # A partner who leaves in the first wave anyway needn't hear of anyone else leaving.
+    owned = owned.where("spare >= 0")
     in_buckets = owned.withColumn("bucket", F.expr(bucket)).hint("rebalance", "bucket")
     stored = materialize(in_buckets.sortWithinPartitions("bucket", "id"), "bucket")
 
@@ -77,12 +79,16 @@ def _peel(links: DataFrame, members: LookupTable, n_links: int) -> tuple[DataFra
     return changed.rows.where("spare < 0"), not changed.totals["n_leaving"]
 
 
-def _within(rows: DataFrame, members: LookupTable) -> DataFrame:
+def _with_spares(rows: DataFrame, members: LookupTable) -> DataFrame:
     n_users = members.totals["n_users"]
     sides = {
         "user_id": members.where("is_user", n_rows=n_users),
         "item_id": members.where("NOT is_user", n_rows=members.n_rows - n_users),
     }
     tables = [side.keyed_by("id").select("spare").renamed(id=key, spare=f"_spare_{key}") for key, side in sides.items()]
-    inside = lookup(rows, *tables).where("_spare_user_id IS NOT NULL AND _spare_item_id IS NOT NULL")
+    return lookup(rows, *tables)
+
+
+def _within(rows: DataFrame, members: LookupTable) -> DataFrame:
+    inside = _with_spares(rows, members).where("_spare_user_id IS NOT NULL AND _spare_item_id IS NOT NULL")
     return inside.select(*rows.columns)

@@ -16,6 +16,7 @@ from shrinkfit.models.learning_curve import nested_samples
 from shrinkfit.models.search import cross_validate
 from shrinkfit.models.tuning import PLAIN_ITEM_USER, evaluate
 from shrinkfit.operators import similarity, skew
+from shrinkfit.operators.core import active_core
 from shrinkfit.operators.lookup import BLOCK, LookupTable, gathered_lookup
 from shrinkfit.operators.splits import RatingSets
 from shrinkfit.plans.effects import user_genre_effects
@@ -180,6 +181,12 @@ def test_cross_validation_shuffles_the_ratings_once(large, event_log):
     assert cost["shuffle.write.recordsWritten"] < 1.5 * N_RATINGS
 
 
+def test_the_core_stores_no_links_to_members_that_leave_at_once(spark, event_log):
+    with event_log.measured(spark) as cost:
+        assert active_core(ratings(spark, 3_000)).isEmpty()
+    assert cost["output.recordsWritten"] == 2 * 3_000
+
+
 def test_the_user_sums_of_a_grid_take_one_shuffle_of_the_ratings(large, event_log):
     with event_log.measured(large) as cost:
         assert fit_family(ratings(large), ITEM_USER, [(lam, lam) for lam in range(10)]).tables[1].n_rows == 300
