@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shrinkfit.jobs.promotion import Promotions
 from shrinkfit.models.effects import ITEM_USER, fit_family
 from shrinkfit.models.evaluation import yearly_backtest
+from shrinkfit.models.extras import fit_extras
 from shrinkfit.models.factors import fit_factors
 from shrinkfit.models.features import past_features
 from shrinkfit.models.joint import converged_effects
@@ -164,6 +165,13 @@ def test_genre_likings_are_summed_where_the_ratings_of_their_user_lie(large, eve
     assert cost["shuffle.write.recordsWritten"] < N_RATINGS + 300 * 12
 
 
+def test_scoring_with_genre_effects_shuffles_no_row_per_single_genre(spark, event_log):
+    fitted = fit_extras(ratings(spark, 3_000), movies(spark), ["single_genres", "user_genres"])
+    with event_log.measured(spark) as cost:
+        fitted.attach(ratings(spark)).agg(F.sum("b_user_genres"), F.sum("b_single_genres")).collect()
+    assert cost["shuffle.write.recordsWritten"] < 100
+
+
 def test_the_steps_of_a_joint_fit_do_not_each_broadcast_a_large_table(spark, broadcasts):
     assert converged_effects(ratings(with_threshold(spark, 2_000), 900), tolerance=0.01).count() == 303
     assert broadcasts.count(["user_id"]) == 1
