@@ -18,7 +18,7 @@ from shrinkfit.models.search import cross_validate
 from shrinkfit.models.tuning import PLAIN_ITEM_USER, evaluate
 from shrinkfit.operators import similarity, skew
 from shrinkfit.operators.core import active_core
-from shrinkfit.operators.lookup import BLOCK, LookupTable, gathered_lookup
+from shrinkfit.operators.lookup import BLOCK, LookupTable, gathered_lookup, lookup
 from shrinkfit.operators.splits import RatingSets
 from shrinkfit.plans.effects import user_genre_effects
 from tests.support import assert_rows, frame, plan_of
@@ -195,6 +195,16 @@ def test_the_core_stores_no_links_to_members_that_leave_at_once(spark, event_log
     assert cost["output.recordsWritten"] == 2 * 3_000
 
 
+def test_a_lookup_shuffles_before_it_adds_broadcast_columns(spark):
+    session = with_threshold(spark, 10_000)
+    films = LookupTable.store(session.range(200).selectExpr("id AS item_id", "sha2(string(id), 512) AS tag"), "item_id")
+    users = LookupTable.store(session.range(3_000).selectExpr("id AS user_id", "id AS found"), "user_id")
+    joined = lookup(ratings(session), films, users)
+    assert joined.columns == ["user_id", "item_id", "rating", "ts", "tag", "found"]
+    assert plan_of(joined).index("BroadcastHashJoin") < plan_of(joined).index("ShuffledHashJoin")
+    assert joined.where("found = user_id AND tag = sha2(string(item_id), 512)").count() == N_RATINGS
+
+
 def test_the_user_sums_of_a_grid_take_one_shuffle_of_the_ratings(large, event_log):
     with event_log.measured(large) as cost:
         assert fit_family(ratings(large), ITEM_USER, [(lam, lam) for lam in range(10)]).tables[1].n_rows == 300
