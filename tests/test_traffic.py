@@ -216,3 +216,26 @@ def test_several_scorings_share_one_allowance_for_broadcasts(spark, broadcasts):
     alone, shared = (evaluate(rows, rows, {PLAIN_ITEM_USER: 0.0}, n_scorings=n) for n in (1, 2))
     assert_rows(shared, alone.collect())
     assert broadcasts.count(["user_id"]) == 1
+
+
+def test_neighbours_are_found_without_storing_the_similarities(spark, event_log):
+    values = sparse_values(spark)
+    asks = spark.range(1_000).selectExpr("id % 100 AS user_id", "id AS item_id")
+    with event_log.measured(spark) as cost:
+        assert similarity.UserVectors(values).neighbours(asks, 2).count() == 2_000
+    assert cost["output.recordsWritten"] < 1.5 * 20_000
+    assert cost["shuffle.write.recordsWritten"] < 2 * 20_000
+
+
+def test_a_film_that_more_ask_for_than_a_block_holds_gets_exact_neighbours(spark, monkeypatch):
+    value = {(user, item): math.cos(user * item) for user in range(8) for item in range(6)}
+    value |= {(user, 1 + user % 5): 1.0 for user in range(8, 70)}
+    rows = [(*pair, own) for pair, own in value.items()]
+    monkeypatch.setattr(similarity, "BLOCK_ENTRIES", 60)
+    asks, expected = [(user, 0) for user in range(70)] + [(1, 2), (3, 4), (3, 99)], []
+    for user, item in asks:
+        near = [(row[2], row[4]) for row in top_lists(rows, 6) if row[0] == item and (user, row[2]) in value]
+        expected += [(user, item, other, cosine, value[user, other]) for other, cosine in near[:2]]
+    assert len(expected) > 30
+    vectors = similarity.UserVectors(frame(spark, rows, "user_id BIGINT, item_id BIGINT, value DOUBLE"))
+    assert_rows(vectors.neighbours(frame(spark, asks, "user_id BIGINT, item_id BIGINT"), 2), expected)
