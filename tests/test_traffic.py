@@ -2,14 +2,16 @@
 
 import math
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shrinkfit.jobs.promotion import Promotions
-from shrinkfit.models.effects import ITEM_USER, fit_family
+from shrinkfit.models import factor_search
+from shrinkfit.models.effects import ITEM, ITEM_USER, fit, fit_family
 from shrinkfit.models.evaluation import yearly_backtest
 from shrinkfit.models.extras import fit_extras
-from shrinkfit.models.factors import fit_factors
+from shrinkfit.models.factors import FactorModel, fit_factors
 from shrinkfit.models.features import past_features
 from shrinkfit.models.joint import converged_effects
 from shrinkfit.models.leakage import leakage_report
@@ -17,6 +19,7 @@ from shrinkfit.models.learning_curve import nested_samples
 from shrinkfit.models.search import cross_validate
 from shrinkfit.models.tuning import PLAIN_ITEM_USER, evaluate
 from shrinkfit.operators import similarity, skew
+from shrinkfit.operators.blocks import Blocks
 from shrinkfit.operators.core import active_core
 from shrinkfit.operators.lookup import BLOCK, LookupTable, gathered_lookup, lookup
 from shrinkfit.operators.splits import RatingSets
@@ -239,3 +242,33 @@ def test_a_film_that_more_ask_for_than_a_block_holds_gets_exact_neighbours(spark
     assert len(expected) > 30
     vectors = similarity.UserVectors(frame(spark, rows, "user_id BIGINT, item_id BIGINT, value DOUBLE"))
     assert_rows(vectors.neighbours(frame(spark, asks, "user_id BIGINT, item_id BIGINT"), 2), expected)
+
+
+@pytest.mark.parametrize("n_blocks", [1, 4])
+def test_the_factor_search_is_exact_and_stores_only_lists(spark, event_log, monkeypatch, n_blocks):
+    for name, limit in {"BLOCK_ITEMS": 4, "SHARD_USERS": 64, "STORED_FILMS": 200 // n_blocks}.items():
+        monkeypatch.setattr(factor_search, name, limit, raising=False)
+
+    def vectors(n, key, name):
+        entries = ", ".join(f"sin(hash(id, '{name}', {index}))" for index in range(5))
+        return LookupTable.store(spark.range(n).selectExpr(f"id AS {key}", f"array({entries}) AS {name}"), key)
+
+    # User 0 has rated all films but one.
+    rated = ratings(spark).where("IF(user_id = 0, item_id > 0, ts % 10 = 0)")
+    model = FactorModel(fit(rated), vectors(300, "user_id", "taste"), vectors(200, "item_id", "traits"), 4, ())
+    with event_log.measured(spark) as cost:
+        lists = factor_search.recommend_from_factors(model, rated, movies(spark), k=2).drop("pred").toArrow()
+    assert cost["output.recordsWritten"] < 4 * 2 * 300
+
+    seen, films, expected = {row[:2] for row in rated.collect()}, model.items.rows.collect(), []
+    effect = {row.item_id: row.b_i for row in model.base.table(ITEM).rows.collect()}
+    for user, taste in model.users.rows.collect():
+        scores = {item: effect[item] + math.sumprod([1, *taste[1:]], traits) for item, traits in films}
+        best = sorted((item for item in scores if (user, item) not in seen), key=scores.get, reverse=True)[:2]
+        expected += [(user, place, item) for place, item in enumerate(best, start=1)]
+    assert_rows(lists, expected)
+
+
+def test_each_block_and_strip_has_a_task_of_its_own(spark):
+    blocks = Blocks.store(spark.range(50), spark.range(0), "id", 2, lambda rows, _: {"id": rows["id"].to_numpy()})
+    assert_rows(blocks.meet(blocks, lambda _, strip: [pa.table({"n": [len(list(strip))]})], "n BIGINT"), [(1,)] * 4)
