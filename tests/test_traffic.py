@@ -272,3 +272,15 @@ def test_the_factor_search_is_exact_and_stores_only_lists(spark, event_log, monk
 def test_each_block_and_strip_has_a_task_of_its_own(spark):
     blocks = Blocks.store(spark.range(50), spark.range(0), "id", 2, lambda rows, _: {"id": rows["id"].to_numpy()})
     assert_rows(blocks.meet(blocks, lambda _, strip: [pa.table({"n": [len(list(strip))]})], "n BIGINT"), [(1,)] * 4)
+
+
+def test_extra_effects_shuffle_the_ratings_once_to_fit_and_once_to_score(spark, event_log, monkeypatch):
+    monkeypatch.setattr(skew, "SCATTERED_FROM_ROWS", 0)
+    # Only the plain item totals may be broadcast.
+    session = with_threshold(spark, 1_200)
+    with event_log.measured(session) as cost:
+        fitted = fit_extras(ratings(session), movies(session))
+    assert cost["shuffle.write.recordsWritten"] < 1.5 * N_RATINGS
+    with event_log.measured(session) as cost:
+        fitted.attach(ratings(session)).agg(F.sum("b_user_genres"), F.sum("b_release_age")).collect()
+    assert cost["shuffle.write.recordsWritten"] < 1.5 * N_RATINGS
