@@ -53,6 +53,17 @@ class EventLog:
                         totals[metric["Name"].removeprefix("internal.metrics.")] += int(metric["Value"])
 
 
+@contextmanager
+def written_plans(log: EventLog, spark) -> Iterator[list[list[str]]]:
+    """Yield a list that holds, after the block, the operators of each of its writes."""
+    (path,) = log._folder.glob(f"{spark.sparkContext.applicationId}*")
+    plans, start = [], _flushed_size(spark, path)
+    yield plans
+    _flushed_size(spark, path)
+    started = (re.findall(r'"nodeName":"(\w+)', line) for line in _lines(path, start) if "SQLExecutionStart" in line)
+    plans.extend(names for names in started if "WriteFiles" in names)
+
+
 def _flushed_size(spark, path: Path) -> int:
     """The end of a job closes a compressed frame, so reading can start at the size that the file then has."""
     spark.sparkContext.parallelize([], 1).collect()

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shrinkfit.jobs.prepare import prepare_sets
 from shrinkfit.jobs.promotion import Promotions
 from shrinkfit.models import factor_search
 from shrinkfit.models.effects import ITEM, ITEM_USER, fit, fit_family
@@ -24,6 +25,7 @@ from shrinkfit.operators.core import active_core
 from shrinkfit.operators.lookup import BLOCK, LookupTable, gathered_lookup, lookup
 from shrinkfit.operators.splits import RatingSets
 from shrinkfit.plans.effects import user_genre_effects
+from tests.event_log import written_plans
 from tests.support import assert_rows, frame, plan_of
 from tests.test_similarity import top_lists
 
@@ -284,3 +286,9 @@ def test_extra_effects_shuffle_the_ratings_once_to_fit_and_once_to_score(spark,
     with event_log.measured(session) as cost:
         fitted.attach(ratings(session)).agg(F.sum("b_user_genres"), F.sum("b_release_age")).collect()
     assert cost["shuffle.write.recordsWritten"] < 1.5 * N_RATINGS
+
+
+def test_the_sets_are_split_and_saved_without_sorting_the_ratings(spark, event_log, tmp_path):
+    with written_plans(event_log, spark) as plans:
+        assert prepare_sets(ratings(spark, 3_000), movies(spark), str(tmp_path)).labelled.count() == 3_000
+    assert len(plans) == 4 and not any("Sort" in plan for plan in plans)
