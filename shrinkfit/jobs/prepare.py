@@ -14,7 +14,7 @@ from shrinkfit.operators.lookup import with_movies
 from shrinkfit.operators.splits import RatingSets, nested_split, per_entity
 from shrinkfit.session import in_parallel
 from shrinkfit.sources.saved import Versions, read_checked
-from shrinkfit.sources.scratch import write_unsorted
+from shrinkfit.sources.scratch import COMPACT_FILES, write_unsorted
 from shrinkfit.sources.tables import JOINED_SCHEMA, RATING_COLUMNS
 
 SETS_SCHEMA = f"{JOINED_SCHEMA}, split STRING"
@@ -40,7 +40,7 @@ def prepare_sets(ratings: DataFrame, movies: DataFrame, output_dir: str) -> Rati
     spark = ratings.sparkSession
     joined = with_movies(nested_split(ratings.select(*RATING_COLUMNS)), movies.select("item_id", "title", "genres"))
     with Versions(spark, sets_path(output_dir)).publish() as folder:
-        write_unsorted(joined, folder, "split")
+        write_unsorted(joined, folder, "split", **COMPACT_FILES)
         sets = RatingSets(spark.read.schema(SETS_SCHEMA).parquet(folder))
         check_sets(sets, ratings.count())
     return sets

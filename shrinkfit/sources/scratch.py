@@ -19,6 +19,10 @@ from shrinkfit.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # A task writes to this many partitions side by side. Only for more does it sort its rows by partition.
 OPEN_FILES = 4
+# Ids and titles repeat, but a large catalogue has more of them than Parquet's usual dictionary of 1 MB holds.
+COMPACT_FILES = {"compression": "zstd", "parquet.dictionary.page.size": str(8 * 2**20)}
+# The second version of the format stores whole numbers as differences, in no more bits than those need.
+_COMPACT_NUMBERS = {"compression": "zstd", "parquet.writer.version": "v2"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,16 +61,17 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return overriding(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
-def write_unsorted(rows: DataFrame, path: str, *partition_by: str) -> None:
+def write_unsorted(rows: DataFrame, path: str, *partition_by: str, **options: str) -> None:
     """Write Parquet with a few partitions, sparing the sort of all rows by which Spark would separate them."""
     with overriding(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES)}):
-        rows.write.partitionBy(*partition_by).parquet(path)
+        rows.write.options(**options).partitionBy(*partition_by).parquet(path)
 
 
 def materialize_ratings(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like ``materialize``, for rows of ids, times and stars in a few partitions."""
     path = f"{new_folder(rows.sparkSession, 'table')}/rows"
-    write_unsorted(rows, path, *partition_by)
+    no_dictionaries = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "bigint"}
+    write_unsorted(rows, path, *partition_by, **_COMPACT_NUMBERS, **no_dictionaries)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -292,3 +292,9 @@ def test_the_sets_are_split_and_saved_without_sorting_the_ratings(spark, event_l
     with written_plans(event_log, spark) as plans:
         assert prepare_sets(ratings(spark, 3_000), movies(spark), str(tmp_path)).labelled.count() == 3_000
     assert len(plans) == 4 and not any("Sort" in plan for plan in plans)
+
+
+def test_the_split_and_the_saved_sets_are_stored_compactly(spark, event_log, tmp_path):
+    with event_log.measured(spark) as cost:
+        assert prepare_sets(ratings(spark), movies(spark), str(tmp_path)).labelled.count() == N_RATINGS
+    assert cost["output.bytesWritten"] < 20 * N_RATINGS
