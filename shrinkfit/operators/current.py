@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 PAIR = ("user_id", "item_id")
 _HALF_STARS = """
     IF(2 * rating = bigint(2 * rating) & 15, bigint(2 * rating), raise_error('not a half-star rating: ' || rating))"""
+_LATEST = f"max(ts * 16 + {_HALF_STARS})"
+# The current rating and its time as aggregates over the ratings of a pair.
+CURRENT_COLUMNS = {"rating": f"({_LATEST} & 15) / 2", "ts": f"{_LATEST} >> 4"}
 
 
 def current_ratings(ratings: DataFrame, *totals: Column) -> DataFrame:
@@ -16,5 +19,5 @@ def current_ratings(ratings: DataFrame, *totals: Column) -> DataFrame:
     Works on streams too. Time and half stars are packed into one number, because the maximum of
     a number is a hash aggregation, while the maximum of a struct would sort the rows.
     """
-    latest = ratings.groupBy(*PAIR).agg(F.expr(f"max(ts * 16 + {_HALF_STARS}) AS _latest"), *totals)
+    latest = ratings.groupBy(*PAIR).agg(F.expr(f"{_LATEST} AS _latest"), *totals)
     return latest.selectExpr(*PAIR, "(_latest & 15) / 2 AS rating", "_latest >> 4 AS ts", *latest.columns[3:])

@@ -33,6 +33,9 @@ MAX_HASHED_BYTES_PER_BLOCK = 256 * 2**20
 BLOCK = "_block"
 # An iterative fit joins about this many tables, which share one allowance for broadcasts.
 REPEATED_JOINS = 32
+# A Bloom filter has a word of 64 bits for this many keys, and a word takes this much memory as a broadcast row.
+KEYS_PER_WORD = 8
+_WORD_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -103,8 +106,12 @@ class LookupTable:
     @property
     def fits_broadcast(self) -> bool:
         """Whether the table may be broadcast. Never, if the session has turned broadcasts off."""
-        threshold = self.rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-        return self.n_bytes * self.n_sharing <= min(threshold * MEMORY_PER_FILE_BYTE, MAX_BROADCAST_BYTES)
+        return self.n_bytes * self.n_sharing <= _broadcast_allowance(self.rows)
+
+
+def _broadcast_allowance(rows: DataFrame) -> int:
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return min(threshold * MEMORY_PER_FILE_BYTE, MAX_BROADCAST_BYTES)
 
 
 def _varying_bytes(column: StructField) -> str:
@@ -286,6 +293,24 @@ def anti_join(rows: DataFrame, other: DataFrame, *key: str) -> DataFrame:
     return _with_match(rows, other, key).where("_matched IS NULL").drop("_matched")
 
 
+def sieve(rows: DataFrame, other: DataFrame, n_other: int, *key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur among the ``n_other`` rows of ``other``, and those whose key surely doesn't.
+
+    Neither part is shuffled, so an exact join need move only the first. The test is a broadcast Bloom filter, which
+    lets more rows through once it has grown to the size that a broadcast may have.
+    """
+    n_words = min(n_other // KEYS_PER_WORD + 1, _broadcast_allowance(rows) // _WORD_BYTES)
+    if n_words < 1:
+        return rows, rows.limit(0)
+    hashed = F.xxhash64(*(F.col(column).try_cast(rows.schema[column].dataType) for column in key)).alias("_hash")
+    word = f"pmod(_hash >> 12, {n_words}) AS _word"
+    mask = "(shiftleft(1L, int(_hash & 63)) | shiftleft(1L, int((_hash >> 6) & 63)))"
+    words = other.select(hashed).groupBy(F.expr(word)).agg(F.expr(f"bit_or({mask}) AS _bits"))
+    tested = rows.select("*", hashed).selectExpr("*", word).join(F.broadcast(words), "_word", "left")
+    passes = F.expr(f"(coalesce(_bits, 0) & {mask}) = {mask}")
+    return tested.where(passes).select(*rows.columns), tested.where(~passes).select(*rows.columns)
+
+
 def _with_match(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     return lookup(rows, LookupTable.store(other.select(*key).distinct().withColumn("_matched", F.lit(True)), *key))
 

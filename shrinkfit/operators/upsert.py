@@ -5,7 +5,8 @@ touches. There it adds a layer on top of the older ones, which takes in those th
 A bucket thus has a logarithmic number of layers, and its base is rewritten only when the changes rival it in size.
 
 Looking keys up reads their buckets whole, which is all of the table once there are more keys than buckets. Streams
-therefore keep the totals of large tables in Spark's state store, and only write here.
+therefore keep the totals of large tables in Spark's state store, and only write here. Of a large table, only the rows
+that pass a Bloom filter of the sought or changed keys are shuffled.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shrinkfit.operators.frames import looks_small
-from shrinkfit.operators.lookup import semi_join
+from shrinkfit.operators.lookup import semi_join, sieve
+from shrinkfit.operators.skew import Salting
 from shrinkfit.sources.saved import VersionedTable
-from shrinkfit.sources.scratch import checkpoint, checkpoint_with_totals
+from shrinkfit.sources.scratch import COMPACT_FILES, checkpoint, checkpoint_with_totals, write_unsorted
 
 BUCKET_ROWS = 4_000_000
 # Each version notes the layers of all buckets. Past this many, the buckets grow instead.
@@ -61,6 +63,9 @@ class KeyedTable(VersionedTable):
         if len(buckets) > 1:
             buckets = [buckets[bucket] for bucket in self._rows_per_bucket(keys, len(buckets))]
         stored = self._current(buckets).drop("_batch")
+        if _n_rows(buckets) > BUCKET_ROWS:
+            # The exact join may look at its rows twice, and the filter should be sent only once.
+            stored = checkpoint(sieve(stored, keys, keys.count(), *self.key)[0])
         return semi_join(stored, keys, *self.key) if any(buckets) else stored
 
     def upsert(self, changes: DataFrame, batch: int | None = None) -> None:
@@ -68,9 +73,25 @@ class KeyedTable(VersionedTable):
         batch = self.versions.next_number() if batch is None else batch
         stamped = changes.selectExpr(*self.schema.names, f"{batch}L AS _batch")
         rows, buckets = self._next_layers(stamped, self._buckets(batch))
-        with self.versions.publish(batch, note=buckets) as folder:
-            for bucket, n in self._write_layers(rows, len(buckets), folder).items():
-                buckets[bucket].append((f"{self._part(folder)}/bucket={bucket}", n))
+        rows = rows.withColumn("bucket", self._bucket(len(buckets)))
+        self._publish(rows.hint("rebalance", "bucket") if len(buckets) > 1 else rows, buckets, batch)
+
+    def fill(self, rows: DataFrame, **columns: str) -> None:
+        """Start the table from rows that may repeat a key. ``columns`` gives each other column as a SQL aggregate.
+
+        The rows go to their buckets first and are aggregated there, which takes one shuffle and not two.
+        """
+        if self.exists():
+            raise ValueError(f"{self.versions.path} already holds a table")
+        totals = [F.expr(sql).alias(name) for name, sql in columns.items()]
+        n_buckets = _buckets_for(rows.count())
+        if n_buckets == 1 or Salting.of(rows, *self.key).hot_keys is not None:
+            return self.upsert(rows.groupBy(self.key).agg(*totals))
+        n_tasks = n_buckets * max(math.ceil(self.spark.sparkContext.defaultParallelism / n_buckets), 2)
+        dealt = rows.withColumn("_task", self._bucket(n_tasks).cast("int")).repartitionById(n_tasks, "_task")
+        merged = dealt.groupBy("_task", *self.key).agg(*totals)
+        stamped = merged.selectExpr(*self.schema.names, "0L AS _batch", f"_task % {n_buckets} AS bucket")
+        self._publish(stamped, [[] for _ in range(n_buckets)], 0)
 
     def accumulate(self, partials: DataFrame, batch: int, **columns: str) -> None:
         """Fold one batch's partial totals into the table.
@@ -91,8 +112,7 @@ class KeyedTable(VersionedTable):
         if not buckets and looks_small(changes):
             return changes, [[]]
         changes, totals = checkpoint_with_totals(changes, n="count(*)")
-        n_rows = totals["n"] + sum(n for layers in buckets for _, n in layers)
-        wanted = min(max(math.ceil(n_rows / BUCKET_ROWS), 1), MAX_BUCKETS)
+        wanted = _buckets_for(totals["n"] + _n_rows(buckets))
         if wanted > MAX_GROWTH * len(buckets):
             absorbed, buckets = buckets, [[] for _ in range(wanted)]
         else:
@@ -106,11 +126,16 @@ class KeyedTable(VersionedTable):
     def _rows_per_bucket(self, rows: DataFrame, n_buckets: int) -> dict[int, int]:
         return dict(rows.groupBy(self._bucket(n_buckets)).count().collect())
 
+    def _publish(self, rows: DataFrame, buckets: list[Layers], batch: int) -> None:
+        """Make a version in which the rows lie on top of the layers of their ``bucket``."""
+        with self.versions.publish(batch, note=buckets) as folder:
+            for bucket, n in self._write_layers(rows, len(buckets), folder).items():
+                buckets[bucket].append((f"{self._part(folder)}/bucket={bucket}", n))
+
     def _write_layers(self, rows: DataFrame, n_buckets: int, folder: str) -> dict[int, int]:
         """Write a folder for each bucket that has rows, and return their numbers."""
-        written, rows = Observation(), rows.withColumn("bucket", self._bucket(n_buckets))
-        rows = rows.hint("rebalance", "bucket") if n_buckets > 1 else rows
-        rows.observe(written, F.count("*").alias("n")).write.partitionBy("bucket").parquet(folder)
+        written = Observation()
+        write_unsorted(rows.observe(written, F.count("*").alias("n")), folder, "bucket", **COMPACT_FILES)
         if n_buckets == 1 and written.get["n"]:
             return {0: written.get["n"]}
         return dict(self.spark.read.schema(rows.schema).parquet(folder).groupBy("bucket").count().collect())
@@ -128,10 +153,22 @@ class KeyedTable(VersionedTable):
         changes = self._rows_of(layers[1:] for layers in buckets)
         same_key = F.expr(" AND ".join(f"{column} <=> _changed_{column}" for column in self.key))
         changed_keys = changes.selectExpr(*(f"{column} AS _changed_{column}" for column in self.key))
-        unchanged = base.join(changed_keys, same_key, "left_anti")
+        doubtful, untouched = base, base.limit(0)
+        # Sieving reads the base twice, which doesn't pay for so few changes that Spark can broadcast them.
+        if (n_changed := _n_rows(layers[1:] for layers in buckets)) > BUCKET_ROWS // 16:
+            doubtful, untouched = sieve(base, changes, n_changed, *self.key)
+        unchanged = untouched.union(doubtful.join(changed_keys, same_key, "left_anti"))
         return unchanged.unionByName(self._newest(changes) if depth > 2 else changes)
 
 
+def _n_rows(buckets: Iterable[Layers]) -> int:
+    return sum(n for layers in buckets for _, n in layers)
+
+
+def _buckets_for(n_rows: int) -> int:
+    return min(max(math.ceil(n_rows / BUCKET_ROWS), 1), MAX_BUCKETS)
+
+
 def _take_small_layers(layers: Layers, n_rows: int) -> Layers:
     """Remove and return the top layers that a new one of ``n_rows`` takes in."""
     taken = []

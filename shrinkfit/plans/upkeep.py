@@ -9,7 +9,7 @@ from shrinkfit.jobs.consolidate import consolidate
 from shrinkfit.jobs.incremental import HISTORY_BATCH, IncrementalItemModel
 from shrinkfit.jobs.promotion import Promotions
 from shrinkfit.operators import parsing
-from shrinkfit.operators.current import current_ratings
+from shrinkfit.operators.current import CURRENT_COLUMNS
 from shrinkfit.plans import sql_parts as sql
 from shrinkfit.plans.folders import growing_table, output_folder
 from shrinkfit.sources.saved import save_table
@@ -20,7 +20,7 @@ def merge_rating_feed(spark: SparkSession, data_dir: str, output_dir: str | None
     """Upsert the feed into the table of current ratings, which starts from the history, and say what changed."""
     table = merge.current_rating_table(spark, output_folder(spark, output_dir))
     if not table.exists():
-        table.upsert(current_ratings(history(spark, data_dir)))
+        table.fill(history(spark, data_dir), **CURRENT_COLUMNS)
     return merge.merge_ratings(table, feed(spark, data_dir)).report()
 
 

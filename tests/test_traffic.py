@@ -19,14 +19,15 @@ from shrinkfit.models.leakage import leakage_report
 from shrinkfit.models.learning_curve import nested_samples
 from shrinkfit.models.search import cross_validate
 from shrinkfit.models.tuning import PLAIN_ITEM_USER, evaluate
-from shrinkfit.operators import similarity, skew
+from shrinkfit.operators import similarity, skew, upsert
 from shrinkfit.operators.blocks import Blocks
 from shrinkfit.operators.core import active_core
 from shrinkfit.operators.lookup import BLOCK, LookupTable, gathered_lookup, lookup
 from shrinkfit.operators.splits import RatingSets
 from shrinkfit.plans.effects import user_genre_effects
+from shrinkfit.plans.upkeep import MERGE_RATING_FEED_SQL, merge_rating_feed
 from tests.event_log import written_plans
-from tests.support import assert_rows, frame, plan_of
+from tests.support import assert_matches_sql, assert_rows, frame, plan_of, write_tables
 from tests.test_similarity import top_lists
 
 N_RATINGS = 60_000
@@ -298,3 +299,15 @@ def test_the_split_and_the_saved_sets_are_stored_compactly(spark, event_log, tmp
     with event_log.measured(spark) as cost:
         assert prepare_sets(ratings(spark), movies(spark), str(tmp_path)).labelled.count() == N_RATINGS
     assert cost["output.bytesWritten"] < 20 * N_RATINGS
+
+
+def test_a_merge_shuffles_the_stored_ratings_only_to_their_buckets(spark, event_log, monkeypatch, tmp_path):
+    monkeypatch.setattr(upsert, "BUCKET_ROWS", N_RATINGS // 3)
+    history = ratings(spark).collect()
+    feed = [(n, user + n % 2 * 300, item, 3.0, 300_000_000, 0) for n, (user, item, *_) in enumerate(history[::31])]
+    repeats = [(*row[:2], 5.0, row.ts) for row in history[:99]]
+    folder = write_tables(tmp_path, ratings=history + repeats, rating_feed=feed)
+    session = with_threshold(spark, 2_000)
+    with event_log.measured(session) as cost:
+        assert_matches_sql(merge_rating_feed(session, folder), folder, MERGE_RATING_FEED_SQL)
+    assert cost["shuffle.write.recordsWritten"] < 1.6 * N_RATINGS
