@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from shrinkfit.functions.sql_text import double
 from shrinkfit.models.effects import EffectsModel, Term
 from shrinkfit.operators.lookup import LookupTable, lookup
+from shrinkfit.operators.skew import Salting
 from shrinkfit.operators.upsert import KeyedTable
 from shrinkfit.session import in_parallel
 from shrinkfit.sources.saved import LogTable, Versions
+from shrinkfit.sources.scratch import checkpoint
 from shrinkfit.sources.tables import complete_ratings
 from shrinkfit.streaming.job import Pool, PooledJob
 from shrinkfit.streaming.state import apart, recalled, together
@@ -54,7 +56,7 @@ def online_model(feed: DataFrame, model: EffectsModel, output_dir: str, period:
     def handle(delivered: DataFrame, batch: int) -> None:
         parts, version, now = apart(delivered), batch + 1, clock.note(before=batch)
         rows = parts["ratings"].select(
-            "*",
+            *(column for column in ratings.columns if column in (*log.schema.names, *(term.key for term in tables))),
             F.greatest(F.floor(F.unix_seconds("received_at") / period), F.lit(now)).alias("period"),
             *(F.expr(f"{double(model.mu)} AS {name}") for name in ("frozen_pred", "pred")),
         )
@@ -63,11 +65,8 @@ def online_model(feed: DataFrame, model: EffectsModel, output_dir: str, period:
         saves = []
         for term, table in tables.items():
             known = parts[term.effect] if term.effect in mirrors else table.rows_for(rows, before=version)
-            sums = _sums_by_period(term, model.lam, known, rows)
-            rows = lookup(rows, sums.select(*model.table(term).values, "effect"))
-            added = {"frozen_pred": term.effect, "pred": "effect"}
-            rows = rows.withColumns({pred: F.col(pred) + F.col(effect) for pred, effect in added.items()})
-            saves.append(partial(table.upsert, sums.rows.where("is_latest"), version))
+            rows, learned = _learn(term, model.lam, known, rows)
+            saves.append(partial(table.upsert, learned, version))
         in_parallel(spark, partial(log.append, rows.withColumn("residual", F.expr("rating - pred")), batch), *saves)
         clock.leave_note(latest, batch)
 
@@ -83,31 +82,59 @@ def _starting_table(fitted: LookupTable, path: str) -> KeyedTable:
     return table
 
 
-def _sums_by_period(term: Term, lam: float, known: DataFrame, rows: DataFrame) -> LookupTable:
-    """Each key's row of the table, and its ``effect`` at the start, for each period in which it is rated."""
+def _learn(term: Term, lam: float, known: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with a term's effects added to both predictions, and the table's new row for each of their keys.
+
+    A rating goes through the running sums itself, so it is shuffled once and needs no join. Those of a hot key stay
+    where they are, and look up what became of their sum per period.
+    """
+    fitted = known.drop(term.key, *_LESSONS).columns
+    carried = [name for name in fitted if name not in (term.count, term.effect)]
+    rows = rows.drop(*fitted)
+    salting = Salting.of(rows, term.key)
+    hot = salting.hot_rows(rows)
+    single = salting.other_rows(rows).selectExpr("*", "1L AS n", "rating - pred AS total", "false AS is_sum")
+    summed = hot.groupBy(term.key, "period").agg(F.expr("count(*) AS n"), F.expr("sum(rating - pred) AS total"))
+    summed = summed.selectExpr("*", "0D AS frozen_pred", "0D AS pred", "true AS is_sum")
+    running = _running_sums(term, lam, known, single.unionByName(summed, allowMissingColumns=True))
+    learned = F.when(F.col("is_latest"), F.struct(*known.columns)).alias("learned")
+    stored = checkpoint(_add_effects(running, term).select(*rows.columns, *carried, "is_sum", learned))
+
+    scored = stored.where("NOT is_sum").drop("is_sum", "learned")
+    if salting.hot_keys is not None:
+        effects = stored.where("is_sum").selectExpr(
+            term.key, "period", *carried, f"frozen_pred AS {term.effect}", "pred AS effect"
+        )
+        looked_up = _add_effects(lookup(hot, LookupTable.store(effects, term.key, "period")), term)
+        scored = scored.union(checkpoint(looked_up.select(*scored.columns)))
+    return scored, stored.where("learned IS NOT NULL").select("learned.*")
+
+
+def _add_effects(rows: DataFrame, term: Term) -> DataFrame:
+    return rows.withColumns({"frozen_pred": F.col("frozen_pred") + F.col(term.effect), "pred": F.expr("pred + effect")})
+
+
+def _running_sums(term: Term, lam: float, known: DataFrame, lessons: DataFrame) -> DataFrame:
+    """Each lesson with its key's ``effect`` at the start of its period, and the key's row of the table at the end."""
     fitted = known.drop(term.key, *_LESSONS).columns
     # What a key learned before its latest period has a null period, and so comes first.
     periods = "stack(2, period, n, total, NULL, earlier_n, earlier_total) AS (period, n, total)"
-    lessons = rows.selectExpr(term.key, "period", "1L AS n", "rating - pred AS total", "true AS is_rated")
     lessons = lessons.unionByName(known.selectExpr(term.key, *fitted, periods), allowMissingColumns=True)
-    in_time = Window.partitionBy(term.key).orderBy("period")
-    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    of_key = Window.partitionBy(term.key)
+    earlier = of_key.orderBy("period").rangeBetween(Window.unboundedPreceding, -1)
+    same_period = of_key.orderBy("period").rangeBetween(Window.currentRow, Window.currentRow)
     running = (
-        lessons.groupBy(term.key, "period")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("n", "total")),
-            *(F.max(name).alias(name) for name in ("is_rated", *fitted)),
-        )
+        lessons.withColumn("is_latest", F.lead(F.lit(False), default=True).over(of_key.orderBy("period", "is_sum")))
         .withColumns(
             {
                 **{f"earlier_{name}": F.sum(name).over(earlier) for name in ("n", "total")},
+                **{name: F.sum(name).over(same_period) for name in ("n", "total")},
                 **{name: F.max(name).over(earlier) for name in fitted},
-                "is_latest": F.lead("period").over(in_time).isNull(),
             }
         )
-        .where("is_rated")
+        .where("is_sum IS NOT NULL")
         .fillna(0, ["earlier_n", "earlier_total", term.count, term.effect])
     )
     weight = f"({term.count} + {double(lam)})"
     effect = f"coalesce(try_divide({term.effect} * {weight} + earlier_total, {weight} + earlier_n), 0)"
-    return LookupTable.store(running.withColumn("effect", F.expr(effect)), term.key, "period")
+    return running.withColumn("effect", F.expr(effect))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shrinkfit.jobs.prepare import prepare_sets
 from shrinkfit.jobs.promotion import Promotions
 from shrinkfit.models import factor_search
-from shrinkfit.models.effects import ITEM, ITEM_USER, fit, fit_family
+from shrinkfit.models.effects import ITEM, ITEM_USER, fit, fit_family, fit_with_genres
 from shrinkfit.models.evaluation import yearly_backtest
 from shrinkfit.models.extras import fit_extras
 from shrinkfit.models.factors import FactorModel, fit_factors
@@ -26,8 +26,10 @@ from shrinkfit.operators.lookup import BLOCK, LookupTable, gathered_lookup, look
 from shrinkfit.operators.splits import RatingSets
 from shrinkfit.plans.effects import user_genre_effects
 from shrinkfit.plans.upkeep import MERGE_RATING_FEED_SQL, merge_rating_feed
+from shrinkfit.streaming.job import read_feed
+from shrinkfit.streaming.online import online_model
 from tests.event_log import written_plans
-from tests.support import assert_matches_sql, assert_rows, frame, plan_of, write_tables
+from tests.support import assert_matches_sql, assert_rows, frame, plan_of, rows_of, write_tables
 from tests.test_similarity import top_lists
 
 N_RATINGS = 60_000
@@ -311,3 +313,26 @@ def test_a_merge_shuffles_the_stored_ratings_only_to_their_buckets(spark, event_
     with event_log.measured(session) as cost:
         assert_matches_sql(merge_rating_feed(session, folder), folder, MERGE_RATING_FEED_SQL)
     assert cost["shuffle.write.recordsWritten"] < 1.6 * N_RATINGS
+
+
+def test_the_online_model_shuffles_a_rating_once_per_effect(large, event_log, monkeypatch, tmp_path):
+    feed = ratings(large, 12_000).selectExpr(
+        "user_id + 300 * item_id AS feed_id",
+        "IF(ts % 7 = 0, 0, user_id) AS user_id",
+        "IF(ts % 5 = 0, 0, item_id) AS item_id",
+        "rating",
+        "ts",
+        "timestamp_seconds(ts % 360000) AS received_at",
+    )
+    feed.write.parquet(str(tmp_path / "feed"))
+    model = fit_with_genres(ratings(large, 900), movies(large))
+
+    def predictions(name):
+        return online_model(read_feed(large, str(tmp_path / "feed")), model, str(tmp_path / name)).catch_up()
+
+    with event_log.measured(large) as cost:
+        plain = rows_of(predictions("plain"))
+    assert len(plain) == 12_000 and cost["shuffle.write.recordsWritten"] < 4 * 12_000
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 1_000)
+    monkeypatch.setattr(skew, "HOT_KEY_SAMPLE", 1.0)
+    assert_rows(predictions("hot"), plain)
