@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from shrinkfit.functions.metrics import rmse
 from shrinkfit.functions.sql_text import double, inline_rows
-from shrinkfit.operators.lookup import BLOCK, LookupTable, gathered_lookup, lookup
+from shrinkfit.operators.lookup import BLOCK, LookupTable, gathered_lookup, gathered_once, lookup
+from shrinkfit.operators.skew import is_scattered
 from shrinkfit.settings import SHARED_LAMBDA
 
 
@@ -45,6 +46,8 @@ ITEM_USER_GENRES = (ITEM, USER, GENRES)
 
 # A candidate model: one lam for each of the leading terms it uses. The empty one predicts the mean.
 Candidate = tuple[float, ...]
+# Up to this many sums are no wider than a rating with its film's totals.
+_NARROW_SUMS = 6
 
 
 @dataclass(frozen=True)
@@ -185,9 +188,14 @@ def fit_family(
         ratings = ratings.drop(*catalogue.drop(ITEM.key).columns)
     own_genres = [GENRES.key] if tuple(terms) == ITEM_USER_GENRES and GENRES.key in ratings.columns else []
     family = _fit_first_term(ratings, terms[0], catalogue, own_genres)
-    for depth, term in enumerate(terms[1:], start=1):
-        earlier = dict.fromkeys(candidate[:depth] for candidate in candidates if len(candidate) > depth)
-        family = _fit_next_term(family, ratings, term, earlier)
+    earlier = [
+        list(dict.fromkeys(candidate[:depth] for candidate in candidates if len(candidate) > depth))
+        for depth in range(1, len(terms))
+    ]
+    if tuple(terms) == ITEM_USER_GENRES and _must_gather(family.table(ITEM), len(earlier[0])):
+        return _fit_in_user_blocks(family, ratings, *earlier)
+    for term, choices in zip(terms[1:], earlier):
+        family = _fit_next_term(family, ratings, term, choices)
     return family
 
 
@@ -223,15 +231,43 @@ def _fit_first_term(ratings: DataFrame, term: Term, catalogue: DataFrame | None,
     return ModelFamily(mu, (term,), (centred,), {(): 0})
 
 
-def _fit_next_term(family: ModelFamily, ratings: DataFrame, term: Term, earlier: Iterable[Candidate]) -> ModelFamily:
-    slots = {candidate: slot for slot, candidate in enumerate(earlier)}
+def _must_gather(items: LookupTable, n_sums: int) -> bool:
+    """Whether ``n_sums`` per user take a shuffle of the ratings."""
+    is_wide = n_sums > _NARROW_SUMS and is_scattered(items.totals["n_ratings"])
+    return is_wide or not items.select(ITEM.count, ITEM.sums).fits_broadcast
+
+
+def _fit_in_user_blocks(
+    family: ModelFamily, ratings: DataFrame, before_users: list[Candidate], before_genres: list[Candidate]
+) -> ModelFamily:
+    """Add the user and the genre term to the item term, with one shuffle of the bare ratings for both."""
+    items, bare = family.table(ITEM), ratings.select(USER.key, ITEM.key, "rating")
+    with gathered_once(bare, USER.key, items.totals["n_ratings"], ITEM.key) as ratings_with:
+        rows = ratings_with(items.select(ITEM.count, ITEM.sums)).selectExpr("*", "1L AS _n")
+        residuals = [f"rating - {family.prediction_sql(candidate)}" for candidate in before_users]
+        family = _with_sums(family, USER, before_users, rows, residuals)
+        taken = ratings_with(_taken_by_users(family, before_genres), items.select(GENRES.key))
+        return _with_sums(family, GENRES, before_genres, *_residual_parts(family, taken, GENRES, before_genres))
+
+
+def _fit_next_term(family: ModelFamily, ratings: DataFrame, term: Term, earlier: list[Candidate]) -> ModelFamily:
     by_film = family.terms == ITEM_USER and term.key in family.table(ITEM).values
     # Sums per film take a shuffle of their own. That pays only for one sum, and if the join it saves would shuffle.
-    sums_pay = by_film and len(slots) == 1 and not family.table(ITEM).fits_broadcast
+    sums_pay = by_film and len(earlier) == 1 and not family.table(ITEM).fits_broadcast
     from_tables = sums_pay or (by_film and (term.key in ratings.columns or not family.table(USER).fits_broadcast))
-    if from_tables and not sums_pay and term.key not in ratings.columns:
+    if not from_tables:
+        return _with_sums(family, term, earlier, *_residual_rows(family, ratings, term, earlier))
+    if not sums_pay and term.key not in ratings.columns:
         ratings = lookup(ratings, family.table(ITEM).select(term.key))
-    rows, residuals = (_residual_parts if from_tables else _residual_rows)(family, ratings, term, list(slots))
+    taken = lookup(ratings, _taken_by_users(family, earlier))
+    return _with_sums(family, term, earlier, *_residual_parts(family, taken, term, earlier))
+
+
+def _with_sums(
+    family: ModelFamily, term: Term, earlier: list[Candidate], rows: DataFrame, residuals: list[str]
+) -> ModelFamily:
+    """The family with one more term, whose table sums the ``residuals`` of the ``earlier`` candidates over ``rows``."""
+    slots = {candidate: slot for slot, candidate in enumerate(earlier)}
     sums = [f"sum({residual})" for residual in residuals] or ["0D"]
     packed = f"array({', '.join(sums)})" if len(sums) > 1 else sums[0]
     totals = [F.sum("_n").alias(term.count), F.expr(packed).alias(term.sums)]
@@ -257,19 +293,22 @@ def _residual_rows(
     return rows.selectExpr("*", "1L AS _n"), [f"rating - {family.prediction_sql(candidate)}" for candidate in earlier]
 
 
+def _taken_by_users(family: ModelFamily, earlier: list[Candidate]) -> LookupTable:
+    """Minus each user's effect under each of these candidates, as ``_0``, ``_1``, ..., without the family's others."""
+    effects = (F.expr(f"-({family.effect_sql(candidate)}) AS _{n}") for n, candidate in enumerate(earlier))
+    return family.table(USER).select(*effects)
+
+
 def _residual_parts(
-    family: ModelFamily, ratings: DataFrame, term: Term, earlier: list[Candidate]
+    family: ModelFamily, taken: DataFrame, term: Term, earlier: list[Candidate]
 ) -> tuple[DataFrame, list[str]]:
     """Like ``_residual_rows`` and with the same sums, for a key that belongs to the film.
 
-    What the item effects leave follows from the item table alone, so the ratings are joined only to the users.
+    What the item effects leave follows from the item table alone, so the ratings need only be ``taken`` by the users.
     """
     films, names = family.table(ITEM).rows.where(f"{ITEM.count} IS NOT NULL"), [f"_{n}" for n in range(len(earlier))]
     left = (f"{ITEM.sums} - {ITEM.count} * ({family.effect_sql(candidate[:1])})" for candidate in earlier)
-    taken = lookup(ratings, family.table(USER)).withColumns(
-        {name: -F.expr(family.effect_sql(candidate)) for name, candidate in zip(names, earlier)}
-    )
-    if term.key not in ratings.columns:
+    if term.key not in taken.columns:
         per_film = taken.groupBy(ITEM.key).agg(*(F.sum(name).alias(name) for name in names))
         taken = per_film.join(films.select(ITEM.key, term.key), ITEM.key)
     return taken.selectExpr(term.key, "0L AS _n", *names).union(films.selectExpr(term.key, ITEM.count, *left)), names

@@ -238,6 +238,27 @@ class _Gathered:
         return copies, routes.totals["n_copies"]
 
 
+@contextmanager
+def gathered_once(facts: DataFrame, per: str, n_rows: int, *other_key: str) -> Iterator[Callable[..., DataFrame]]:
+    """Yield a ``gathered_lookup`` for a few passes over narrow ``facts``, which are shuffled once and cached that way.
+
+    Hot values of ``per`` are split by the ``other_key``. All tables must be keyed by columns of the facts.
+    """
+    blocks = _Gathered(facts, per, n_rows, other_key)
+
+    def is_sent(table: LookupTable) -> bool:
+        return table.key == (per,) or not table.fits_broadcast
+
+    def join(*tables: LookupTable) -> DataFrame:
+        return lookup(blocks.lookup(*filter(is_sent, tables)), *(table for table in tables if not is_sent(table)))
+
+    try:
+        blocks.facts.persist().count()
+        yield join
+    finally:
+        blocks.facts.unpersist()
+
+
 @contextmanager
 def repeated_lookups(facts: DataFrame, n_rows: int = 0) -> Iterator[Callable[..., DataFrame]]:
     """Yield a ``lookup`` on ``facts`` for iterative fits, which join them to a new table at every step.

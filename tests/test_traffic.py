@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shrinkfit.jobs.prepare import prepare_sets
 from shrinkfit.jobs.promotion import Promotions
 from shrinkfit.models import factor_search
-from shrinkfit.models.effects import ITEM, ITEM_USER, fit, fit_family, fit_with_genres
+from shrinkfit.models.effects import GENRES, ITEM, ITEM_USER, ITEM_USER_GENRES, fit, fit_family, fit_with_genres
 from shrinkfit.models.evaluation import yearly_backtest
 from shrinkfit.models.extras import fit_extras
 from shrinkfit.models.factors import FactorModel, fit_factors
@@ -336,3 +336,17 @@ def test_the_online_model_shuffles_a_rating_once_per_effect(large, event_log, mo
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 1_000)
     monkeypatch.setattr(skew, "HOT_KEY_SAMPLE", 1.0)
     assert_rows(predictions("hot"), plain)
+
+
+def test_the_user_and_genre_sums_of_a_grid_share_one_shuffle(spark, event_log, monkeypatch):
+    def genre_effects(session):
+        grid = [(lam,) * (2 + lam % 2) for lam in range(10)]
+        family = fit_family(ratings(session), ITEM_USER_GENRES, grid, movies(session).drop("title"))
+        return rows_of(family.model(3, 3).table(GENRES).rows)
+
+    expected, session = genre_effects(spark), with_threshold(spark, 2_000)
+    monkeypatch.setattr(skew, "SCATTERED_FROM_ROWS", 0)
+    with event_log.measured(session) as cost:
+        found = genre_effects(session)
+    assert_rows(frame(spark, found, "genres STRING, n_g BIGINT, b_g DOUBLE"), expected)
+    assert cost["shuffle.write.recordsWritten"] < 1.5 * N_RATINGS
