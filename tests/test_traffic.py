@@ -18,7 +18,7 @@ from shrinkfit.models.joint import converged_effects
 from shrinkfit.models.leakage import leakage_report
 from shrinkfit.models.learning_curve import nested_samples
 from shrinkfit.models.search import cross_validate
-from shrinkfit.models.tuning import PLAIN_ITEM_USER, evaluate
+from shrinkfit.models.tuning import PLAIN_ITEM_USER, SHRUNK_METHODS, evaluate, fit_methods
 from shrinkfit.operators import similarity, skew, upsert
 from shrinkfit.operators.blocks import Blocks
 from shrinkfit.operators.core import active_core
@@ -350,3 +350,12 @@ def test_the_user_and_genre_sums_of_a_grid_share_one_shuffle(spark, event_log, m
         found = genre_effects(session)
     assert_rows(frame(spark, found, "genres STRING, n_g BIGINT, b_g DOUBLE"), expected)
     assert cost["shuffle.write.recordsWritten"] < 1.5 * N_RATINGS
+
+
+def test_a_refit_of_several_methods_shuffles_no_ratings_while_one_user_effect_can_be_broadcast(spark, event_log):
+    session = with_threshold(spark, 2_000)
+    with event_log.measured(session) as cost:
+        fitted = fit_methods(ratings(session), dict(zip(SHRUNK_METHODS, (1.0, 2.0, 3.0))), movies(session))
+    assert cost["shuffle.write.recordsWritten"] < N_RATINGS / 10
+    alone = fit_with_genres(ratings(spark), movies(spark), 3.0)
+    assert_rows(fitted.model(SHRUNK_METHODS[-1]).table(GENRES).rows, alone.table(GENRES).rows.collect())
