@@ -252,8 +252,8 @@ def _fit_in_user_blocks(
 
 def _fit_next_term(family: ModelFamily, ratings: DataFrame, term: Term, earlier: list[Candidate]) -> ModelFamily:
     by_film = family.terms == ITEM_USER and term.key in family.table(ITEM).values
-    # Sums per film take a shuffle of their own. That pays only for one sum, and if the join it saves would shuffle.
-    sums_pay = by_film and len(earlier) == 1 and not family.table(ITEM).fits_broadcast
+    # Sums per film take a shuffle of their own. That pays only for one sum, and once a table outgrows the broadcast.
+    sums_pay = by_film and len(earlier) == 1 and not all(table.fits_broadcast for table in family.tables)
     from_tables = sums_pay or (by_film and (term.key in ratings.columns or not family.table(USER).fits_broadcast))
     if not from_tables:
         return _with_sums(family, term, earlier, *_residual_rows(family, ratings, term, earlier))

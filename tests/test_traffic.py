@@ -10,7 +10,7 @@ from shrinkfit.jobs.prepare import prepare_sets
 from shrinkfit.jobs.promotion import Promotions
 from shrinkfit.models import factor_search
 from shrinkfit.models.effects import GENRES, ITEM, ITEM_USER, ITEM_USER_GENRES, fit, fit_family, fit_with_genres
-from shrinkfit.models.evaluation import yearly_backtest
+from shrinkfit.models.evaluation import paired_gains, yearly_backtest
 from shrinkfit.models.extras import fit_extras
 from shrinkfit.models.factors import FactorModel, fit_factors
 from shrinkfit.models.features import past_features
@@ -359,3 +359,12 @@ def test_a_refit_of_several_methods_shuffles_no_ratings_while_one_user_effect_ca
     assert cost["shuffle.write.recordsWritten"] < N_RATINGS / 10
     alone = fit_with_genres(ratings(spark), movies(spark), 3.0)
     assert_rows(fitted.model(SHRUNK_METHODS[-1]).table(GENRES).rows, alone.table(GENRES).rows.collect())
+
+
+def test_paired_gains_fit_the_genres_without_sending_them_to_the_ratings(spark, event_log, broadcasts):
+    session = with_threshold(spark, 2_000)
+    with event_log.measured(session) as cost:
+        gains = paired_gains(ratings(session), ratings(session, 900), movies(session)).toArrow()
+    assert cost["shuffle.write.recordsWritten"] < N_RATINGS / 10
+    assert broadcasts.count(["item_id"]) == 2
+    assert_rows(gains, paired_gains(ratings(spark), ratings(spark, 900), movies(spark)).collect())
