@@ -368,3 +368,11 @@ def test_paired_gains_fit_the_genres_without_sending_them_to_the_ratings(spark,
     assert cost["shuffle.write.recordsWritten"] < N_RATINGS / 10
     assert broadcasts.count(["item_id"]) == 2
     assert_rows(gains, paired_gains(ratings(spark), ratings(spark, 900), movies(spark)).collect())
+
+
+def test_a_genre_model_shuffles_the_ratings_once_when_nothing_can_be_broadcast(spark, large, event_log):
+    with event_log.measured(large) as cost:
+        model = fit_with_genres(ratings(large), movies(large))
+    assert cost["shuffle.write.recordsWritten"] < 1.5 * N_RATINGS
+    for table, plain in zip(model.tables, fit_with_genres(ratings(spark), movies(spark)).tables, strict=True):
+        assert_rows(table.rows, plain.rows.collect())
