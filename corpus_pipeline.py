@@ -3,17 +3,21 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input tables. All but
 the last return rows with the columns that they were given. Extra columns pass through whatever their names, texts
 of any length are taken whole, and an empty table stays empty.
+
+All stages share the same executors, so they send their texts to Python in small batches. ``run`` restores that setting
+when it ends. A stage that is called by itself leaves it on the session, because its result is computed later.
 """
 
 from __future__ import annotations
 
 import argparse
 from collections.abc import Callable
-from functools import partial
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shrinkfit.llm.batches import small_batches
 from shrinkfit.llm.importance import resample
 from shrinkfit.llm.language_id import LanguageProfiles
 from shrinkfit.llm.near_duplicates import drop_near_duplicates
@@ -21,7 +25,7 @@ from shrinkfit.llm.packing import pack
 from shrinkfit.llm.queries import RANK_FILE, load_tokenizer, read
 from shrinkfit.llm.repeats import remove_repeats
 from shrinkfit.llm.stages import file_stamp, run_stages
-from shrinkfit.session import build_session
+from shrinkfit.session import build_session, overriding
 from shrinkfit.sources.scratch import new_folder
 from shrinkfit.sources.tables import table_path
 
@@ -31,7 +35,20 @@ SEQUENCE_TOKENS = 2048
 # Enough that a source which has most of the corpus can fill sequences with its short documents.
 PIECES_PER_SOURCE = 16
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    @wraps(stage)
+    def bounded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        for name, value in small_batches(spark).items():
+            spark.conf.set(name, value)
+        return stage(spark, docs, sf_dir)
+
+    return bounded
+
 
+@_in_small_batches
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that resampling toward those labelled good selects.
 
@@ -42,6 +59,7 @@ def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return _filtered(docs, lambda texts: resample(texts, labels).where("selected"))
 
 
+@_in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose text is close to a language that ``lang`` names anywhere, and set ``lang`` to that one.
 
@@ -57,6 +75,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return _filtered(docs, recognised) if profiles.ngrams else docs
 
 
+@_in_small_batches
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of documents that share 80% of their five-word shingles.
 
@@ -65,6 +84,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return drop_near_duplicates(docs)
 
 
+@_in_small_batches
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out what repeats 100 bytes or more from earlier in the corpus, and count ``n_chars`` anew.
 
@@ -74,6 +94,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return remove_repeats(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+@_in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise every document and place it, in pieces if it is too long, in a sequence of ``SEQUENCE_TOKENS`` ids.
 
@@ -102,7 +123,8 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     inputs = [file_stamp(spark, table_path(sf_dir, name)) for name in ("documents", "labels")]
     stamp = repr([*inputs, MIN_LANGUAGE_SCORE, SEQUENCE_TOKENS, PIECES_PER_SOURCE, RANK_FILE])
     stages = {name: partial(stage, spark, sf_dir=sf_dir) for name, stage in STAGES}
-    return run_stages(read(spark, sf_dir, "documents"), stages, work_dir or new_folder(spark, "pipeline"), stamp)
+    with overriding(spark, small_batches(spark)):
+        return run_stages(read(spark, sf_dir, "documents"), stages, work_dir or new_folder(spark, "pipeline"), stamp)
 
 
 def _filtered(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:

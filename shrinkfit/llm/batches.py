@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +18,41 @@ from shrinkfit.llm.texts import PORTION_BYTES, ROW_BYTES, Texts
 
 Columns = Sequence[np.ndarray | pa.Array]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def small_batches(spark: SparkSession) -> dict[str, str]:
+    """The setting under which rows go to Python 2 MB at a time, unless the session has a bound of its own.
+
+    A batch is buffered several times outside the heap on its way, and both the JVM and the workers keep that memory.
+    A longer row still travels whole.
+    """
+    return {_BATCH_BYTES_SETTING: spark.conf.get(_BATCH_BYTES_SETTING, None) or "2m"}
+
+
+def joined_batches(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in order, with consecutive batches joined as far as they fit in ``n_bytes``."""
+    held: list[pa.RecordBatch] = []
+    n_held = 0
+    for batch in batches:
+        if held and n_held + batch.nbytes > n_bytes:
+            joined, held, n_held = pa.concat_batches(held), [], 0
+            yield joined
+        if batch.nbytes > n_bytes:
+            yield batch
+        else:
+            held.append(batch)
+            n_held += batch.nbytes
+    if held:
+        yield pa.concat_batches(held)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Arrow and the C library would keep it for as long as the worker lives."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
 
 def row_bytes() -> Column:
     """What a document counts for when work is divided."""

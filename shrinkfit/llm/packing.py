@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shrinkfit.llm.arrays import mix, offsets_of, per_segment, portions, ranges, run_offsets, scaled
-from shrinkfit.llm.batches import per_group, row_bytes
+from shrinkfit.llm.batches import joined_batches, per_group, row_bytes
 from shrinkfit.llm.bpe import ByteLevelBpe
 from shrinkfit.llm.pieces import TokenCutter, WordCutter
 from shrinkfit.llm.texts import Texts, shingles
@@ -33,6 +33,7 @@ SHARD_DOCUMENTS = 2_048
 SHARD_BYTES = 8 * 2**20
 _CLUSTER_SHINGLE_WORDS = 5
 _CUT_AT_ONCE_BYTES = 8 * 2**20
+_SENT_AT_ONCE_BYTES = 2**20
 
 _PIECE_FIELDS = "doc_id BIGINT, piece INT, n_tokens INT, source STRING, cluster BIGINT"
 
@@ -133,25 +134,38 @@ class BestFit:
 def _cut(
     batches: Iterator[pa.RecordBatch], cutter: Cutter, capacity: int, n_shards: int, labels: list[str]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        hashes = _row_hashes(batch["doc_id"])
+    hashed = (batch.append_column("hash", pa.array(_row_hashes(batch["doc_id"]))) for batch in batches)
+    # A tokenizer does a word only once in all that it gets at a time, so small batches are cut together.
+    for batch in joined_batches(hashed, _CUT_AT_ONCE_BYTES):
         for some in portions(Texts.of(batch["text"]).lengths, _CUT_AT_ONCE_BYTES):
-            docs, texts = batch[some], Texts.of(batch["text"][some])
-            n_pieces, n_tokens, content = zip(*cutter.cut(texts, capacity))
-            row, piece = np.repeat(np.arange(len(docs)), np.concatenate(n_pieces)), ranges(0, np.concatenate(n_pieces))
-            clusters = docs["cluster"] if "cluster" in docs.column_names else _smallest_shingles(texts)
-            yield pa.record_batch(
-                {
-                    "shard": scaled(mix(hashes[some][row] + piece.view(np.uint64)), n_shards).astype(np.int32),
-                    "doc_id": docs["doc_id"].take(row),
-                    "piece": piece.astype(np.int32),
-                    "n_tokens": np.concatenate(n_tokens).astype(np.int32),
-                    "source": docs["source"].take(row),
-                    "cluster": clusters.take(row),
-                    "content": pc.if_else(docs["text"].is_valid().take(row), pa.concat_arrays(content), None),
-                    **{name: docs[name].take(row) for name in labels},
-                }
-            )
+            yield from _pieces(batch[some], cutter, capacity, n_shards, labels)
+    cutter.finish()
+
+
+def _pieces(
+    docs: pa.RecordBatch, cutter: Cutter, capacity: int, n_shards: int, labels: list[str]
+) -> Iterator[pa.RecordBatch]:
+    texts = Texts.of(docs["text"])
+    n_pieces, n_tokens, content = zip(*cutter.cut(texts, capacity))
+    content = pa.concat_arrays(content)
+    row, piece = np.repeat(np.arange(len(docs)), np.concatenate(n_pieces)), ranges(0, np.concatenate(n_pieces))
+    clusters = docs["cluster"] if "cluster" in docs.column_names else _smallest_shingles(texts)
+    if docs["text"].null_count:
+        content = pc.if_else(docs["text"].is_valid().take(row), content, None)
+    pieces = pa.record_batch(
+        {
+            "shard": scaled(mix(docs["hash"].to_numpy()[row] + piece.view(np.uint64)), n_shards).astype(np.int32),
+            "doc_id": docs["doc_id"].take(row),
+            "piece": piece.astype(np.int32),
+            "n_tokens": np.concatenate(n_tokens).astype(np.int32),
+            "source": docs["source"].take(row),
+            "cluster": clusters.take(row),
+            "content": content,
+            **{name: docs[name].take(row) for name in labels},
+        }
+    )
+    for some in portions(Texts.of(content).lengths + 1, _SENT_AT_ONCE_BYTES):
+        yield pieces[some]
 
 
 def _smallest_shingles(all_texts: Texts) -> pa.Array:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from shrinkfit.llm.arrays import offsets_of, ranges
-from shrinkfit.llm.batches import packed, unpacked
+from shrinkfit.llm.batches import packed, release_memory, unpacked
 from shrinkfit.llm.bpe import ID_TYPE, ByteLevelBpe, Encoder, decode_ids, safe_cuts
 from shrinkfit.llm.texts import Texts, word_spans
 
@@ -44,6 +44,9 @@ class WordCutter:
         """The ``fields`` of pieces with this content."""
         return {"text": content.view(pa.string())}
 
+    def finish(self) -> None:
+        """End a task's cutting, which leaves nothing to free."""
+
 
 class TokenCutter:
     """Tokens are a tokenizer's ids. They alone are a piece's content, and its text is decoded from them."""
@@ -58,7 +61,10 @@ class TokenCutter:
         """The pieces of some texts at a time, of ``capacity`` tokens at most."""
         definition, token_bytes = self._shared.value
         token_lengths = Texts.of(token_bytes).lengths
-        self._encoder = self._encoder or Encoder(definition, token_lengths)
+        if self._encoder is None:
+            self._encoder = Encoder(definition, token_lengths)
+            # Reading the definition takes several times the memory of the tokenizer.
+            release_memory()
         for texts, (encoded,) in zip(batch.portions(), self._encoder.encode(batch, False, packed)):
             ids, per_text = unpacked(encoded, ID_TYPE), Texts.of(encoded).offsets // ID_TYPE.itemsize
             n_pieces, cuts = np.ones(len(texts), np.int64), []
@@ -75,6 +81,11 @@ class TokenCutter:
         texts = [decoded.view(pa.string()) for (decoded,) in decode_ids(content, self._shared.value[1])]
         return {"text": pa.chunked_array(texts, pa.string()), "token_ids": content}
 
+    def finish(self) -> None:
+        """End a task's cutting, and free the tokenizer before the worker takes on other work."""
+        self._encoder = None
+        release_memory()
+
 
 def _cuts(text: np.ndarray, token_starts: np.ndarray, capacity: int) -> Iterator[int]:
     """The tokens at which a text's later pieces start.

@@ -1,5 +1,6 @@
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -88,3 +89,34 @@ def test_every_stage_takes_odd_rows_and_keeps_clashing_columns(spark, tmp_path):
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).count() == 0
+
+
+def test_a_stage_sends_long_texts_to_python_in_small_batches(spark):
+    def sizes(batches):
+        return (pa.record_batch({"n_rows": [len(batch)], "n_bytes": [batch.nbytes]}) for batch in batches)
+
+    session = spark.newSession()
+    columns = "id AS doc_id", "repeat('word ', 20000) AS text", "string(NULL) AS lang"
+    kept = corpus_pipeline.keep_known_languages(session, session.range(0, 100, 1, 1).selectExpr(*columns), "")
+    n_rows, n_bytes = zip(*kept.mapInArrow(sizes, "n_rows BIGINT, n_bytes BIGINT").collect())
+    assert sum(n_rows) == 100 and max(n_bytes) < 3 * 2**20
+
+
+@pytest.mark.parametrize("own_bound", [None, "5m"])
+def test_a_run_leaves_the_batch_size_of_the_session_as_it_was(spark, tmp_path, monkeypatch, own_bound):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    if own_bound:
+        session.conf.set(setting, own_bound)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[1:2])
+    corpus_pipeline.run(session, write_corpus(tmp_path, []))
+    assert session.conf.get(setting, None) == own_bound
+
+
+def test_sequences_are_the_same_however_small_the_batches_are(spark):
+    def packed(bound):
+        session = spark.newSession()
+        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", bound)
+        docs = frame(session, documents([*CLEAN.items(), (98, None), (99, prose(99, 5000))]), DOCUMENT_SCHEMA)
+        return rows_of(corpus_pipeline.pack_sequences(session, docs.coalesce(1), ""))
+
+    assert packed("1k") == packed("64m")
