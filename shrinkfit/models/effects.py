@@ -11,7 +11,7 @@ fits any number of candidate models in one pass per effect.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -22,6 +22,7 @@ from shrinkfit.functions.sql_text import double, inline_rows
 from shrinkfit.operators.lookup import BLOCK, LookupTable, gathered_lookup, gathered_once, lookup
 from shrinkfit.operators.skew import is_scattered
 from shrinkfit.settings import SHARED_LAMBDA
+from shrinkfit.sources.scratch import checkpoint
 
 
 @dataclass(frozen=True)
@@ -179,24 +180,31 @@ def fit_family(
     films without ratings are in that table too, with a null count. Ratings may carry their film's ``genres``
     instead, the same on all ratings of a film.
     """
-    candidates = list(candidates)
-    if any(lam < 0 for candidate in candidates for lam in candidate):
-        raise ValueError("lam must not be negative")
-    if not terms:
-        return ModelFamily(ratings.agg(F.avg("rating")).collect()[0][0], (), (), {})
-    if catalogue is not None:
-        ratings = ratings.drop(*catalogue.drop(ITEM.key).columns)
-    own_genres = [GENRES.key] if tuple(terms) == ITEM_USER_GENRES and GENRES.key in ratings.columns else []
-    family = _fit_first_term(ratings, terms[0], catalogue, own_genres)
-    earlier = [
-        list(dict.fromkeys(candidate[:depth] for candidate in candidates if len(candidate) > depth))
-        for depth in range(1, len(terms))
-    ]
-    if tuple(terms) == ITEM_USER_GENRES and _must_gather(family.table(ITEM), len(earlier[0])):
-        return _fit_in_user_blocks(family, ratings, *earlier)
-    for term, choices in zip(terms[1:], earlier):
-        family = _fit_next_term(family, ratings, term, choices)
-    return family
+    family, ratings, earlier = _begin_family(ratings, terms, candidates, catalogue)
+    return _fit_later_terms(family, ratings, terms, earlier)
+
+
+def fit_and_score(
+    ratings: DataFrame,
+    holdout: DataFrame,
+    terms: Sequence[Term],
+    candidates: Iterable[Candidate],
+    catalogue: DataFrame | None,
+    score: Callable[[ModelFamily, DataFrame], DataFrame],
+    n_scorings: int = 1,
+) -> DataFrame:
+    """What ``score`` makes of a ``fit_family`` and the attached ``holdout``, for a family that isn't needed afterwards.
+
+    Many sums per user take more room than the user's ratings. So the held-out rows go to their users' blocks in the
+    same shuffle as the ratings, and the sums are made and used there. A job with several such ``n_scorings`` of
+    narrower families broadcasts no more in all of them than it may in one.
+    """
+    family, ratings, earlier = _begin_family(ratings, terms, candidates, catalogue)
+    has_users = tuple(terms) in (ITEM_USER, ITEM_USER_GENRES)
+    if has_users and (len(earlier[0]) > _NARROW_SUMS or _must_gather(family.table(ITEM), len(earlier[0]))):
+        return _score_in_user_blocks(family, ratings, holdout, score, *earlier)
+    family = _fit_later_terms(family, ratings, terms, earlier)
+    return score(family, lookup(holdout, *(table.shared_by(n_scorings) for table in family.tables)))
 
 
 def fit(
@@ -217,6 +225,35 @@ def fit_with_genres(ratings: DataFrame, movies: DataFrame | None, lam: float = S
     return fit(ratings, ITEM_USER_GENRES, lam, movies and movies.select("item_id", "genres"))
 
 
+def _begin_family(
+    ratings: DataFrame, terms: Sequence[Term], candidates: Iterable[Candidate], catalogue: DataFrame | None
+) -> tuple[ModelFamily, DataFrame, list[list[Candidate]]]:
+    """The family of the first term, the ratings for the later ones, and the choices of shrinkage before each."""
+    candidates = list(candidates)
+    if any(lam < 0 for candidate in candidates for lam in candidate):
+        raise ValueError("lam must not be negative")
+    if not terms:
+        return ModelFamily(ratings.agg(F.avg("rating")).collect()[0][0], (), (), {}), ratings, []
+    if catalogue is not None:
+        ratings = ratings.drop(*catalogue.drop(ITEM.key).columns)
+    own_genres = [GENRES.key] if tuple(terms) == ITEM_USER_GENRES and GENRES.key in ratings.columns else []
+    earlier = [
+        list(dict.fromkeys(candidate[:depth] for candidate in candidates if len(candidate) > depth))
+        for depth in range(1, len(terms))
+    ]
+    return _fit_first_term(ratings, terms[0], catalogue, own_genres), ratings, earlier
+
+
+def _fit_later_terms(
+    family: ModelFamily, ratings: DataFrame, terms: Sequence[Term], earlier: list[list[Candidate]]
+) -> ModelFamily:
+    if tuple(terms) == ITEM_USER_GENRES and _must_gather(family.table(ITEM), len(earlier[0])):
+        return _fit_in_user_blocks(family, ratings, *earlier)
+    for term, choices in zip(terms[1:], earlier):
+        family = _fit_next_term(family, ratings, term, choices)
+    return family
+
+
 def _fit_first_term(ratings: DataFrame, term: Term, catalogue: DataFrame | None, carried: list[str]) -> ModelFamily:
     """Counts and rating sums per key also give ``mu``, so the mean needs no pass of its own."""
     per_key = ratings.groupBy(term.key, *carried)
@@ -242,12 +279,46 @@ def _fit_in_user_blocks(
 ) -> ModelFamily:
     """Add the user and the genre term to the item term, with one shuffle of the bare ratings for both."""
     items, bare = family.table(ITEM), ratings.select(USER.key, ITEM.key, "rating")
-    with gathered_once(bare, USER.key, items.totals["n_ratings"], ITEM.key) as ratings_with:
-        rows = ratings_with(items.select(ITEM.count, ITEM.sums)).selectExpr("*", "1L AS _n")
-        residuals = [f"rating - {family.prediction_sql(candidate)}" for candidate in before_users]
-        family = _with_sums(family, USER, before_users, rows, residuals)
-        taken = ratings_with(_taken_by_users(family, before_genres), items.select(GENRES.key))
-        return _with_sums(family, GENRES, before_genres, *_residual_parts(family, taken, GENRES, before_genres))
+    with gathered_once(bare, USER.key, items.totals["n_ratings"], ITEM.key) as blocks:
+        return _sum_in_blocks(family, blocks.join, before_users, before_genres)
+
+
+def _score_in_user_blocks(
+    family: ModelFamily,
+    ratings: DataFrame,
+    holdout: DataFrame,
+    score: Callable[[ModelFamily, DataFrame], DataFrame],
+    before_users: list[Candidate],
+    before_genres: list[Candidate] | None = None,
+) -> DataFrame:
+    """Add the later terms to the item term and ``score`` the hold-out, with one shuffle of the bare rows for all."""
+    items, bare = family.table(ITEM), (USER.key, ITEM.key, "rating")
+    both = ratings.selectExpr(*bare, "false AS _held_out").union(holdout.selectExpr(*bare, "true"))
+    with gathered_once(both, USER.key, items.totals["n_ratings"] + holdout.count(), ITEM.key) as blocks:
+
+        def ratings_with(*tables: LookupTable) -> DataFrame:
+            return blocks.join(*tables).where("NOT _held_out")
+
+        family = _sum_in_blocks(family, ratings_with, before_users, before_genres, blocks.keep)
+        held_out = blocks.join(items, family.table(USER)).where("_held_out")
+        return checkpoint(score(family, lookup(held_out, *family.tables[len(ITEM_USER) :])))
+
+
+def _sum_in_blocks(
+    family: ModelFamily,
+    ratings_with: Callable[..., DataFrame],
+    before_users: list[Candidate],
+    before_genres: list[Candidate] | None,
+    keep_users: Callable[[DataFrame], LookupTable] | None = None,
+) -> ModelFamily:
+    items = family.table(ITEM)
+    rows = ratings_with(items.select(ITEM.count, ITEM.sums)).selectExpr("*", "1L AS _n")
+    residuals = [f"rating - {family.prediction_sql(candidate)}" for candidate in before_users]
+    family = _with_sums(family, USER, before_users, rows, residuals, keep_users)
+    if before_genres is None:
+        return family
+    taken = ratings_with(_taken_by_users(family, before_genres), items.select(GENRES.key))
+    return _with_sums(family, GENRES, before_genres, *_residual_parts(family, taken, GENRES, before_genres))
 
 
 def _fit_next_term(family: ModelFamily, ratings: DataFrame, term: Term, earlier: list[Candidate]) -> ModelFamily:
@@ -264,15 +335,20 @@ def _fit_next_term(family: ModelFamily, ratings: DataFrame, term: Term, earlier:
 
 
 def _with_sums(
-    family: ModelFamily, term: Term, earlier: list[Candidate], rows: DataFrame, residuals: list[str]
+    family: ModelFamily,
+    term: Term,
+    earlier: list[Candidate],
+    rows: DataFrame,
+    residuals: list[str],
+    keep: Callable[[DataFrame], LookupTable] | None = None,
 ) -> ModelFamily:
     """The family with one more term, whose table sums the ``residuals`` of the ``earlier`` candidates over ``rows``."""
     slots = {candidate: slot for slot, candidate in enumerate(earlier)}
     sums = [f"sum({residual})" for residual in residuals] or ["0D"]
     packed = f"array({', '.join(sums)})" if len(sums) > 1 else sums[0]
     totals = [F.sum("_n").alias(term.count), F.expr(packed).alias(term.sums)]
-    per_key = rows.groupBy(*(column for column in (BLOCK, term.key) if column in rows.columns))
-    table = LookupTable.store(per_key.agg(*totals).drop(BLOCK), term.key)
+    per_key = rows.groupBy(*(column for column in (BLOCK, term.key) if column in rows.columns)).agg(*totals)
+    table = keep(per_key) if keep else LookupTable.store(per_key.drop(BLOCK), term.key)
     return replace(family, terms=(*family.terms, term), tables=(*family.tables, table), slots={**family.slots, **slots})
 
 

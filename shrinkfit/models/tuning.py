@@ -6,7 +6,7 @@ scored on validation, so validation rows never influence a choice.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -22,6 +22,7 @@ from shrinkfit.models.effects import (
     EffectsModel,
     ModelFamily,
     Term,
+    fit_and_score,
     fit_family,
 )
 from shrinkfit.operators.lookup import lookup
@@ -86,9 +87,10 @@ def sweep(
         for method in methods
         for point, lam in enumerate(method.grid or [method.usual_lam], start=1)
     ]
-    family = _fit_family(train, methods, [candidate for candidate, _ in points], movies)
-    curves = family.errors(family.attach(test), points).drop("n")
-    return mark_best(curves, "rmse", ties=["lam"], per=["step"])
+    terms, catalogue = _needs(train, methods, movies)
+    candidates = [candidate for candidate, _ in points]
+    curves = fit_and_score(train, test, terms, candidates, catalogue, lambda family, rows: family.errors(rows, points))
+    return mark_best(curves.drop("n"), "rmse", ties=["lam"], per=["step"])
 
 
 def best_points(curves: DataFrame) -> dict[int, Row]:
@@ -130,8 +132,8 @@ def fit_methods(
     train: DataFrame, lams: Mapping[Method, float | None], movies: DataFrame | None = None
 ) -> FittedMethods:
     """Fit each method with its given lam, all in one pass per effect."""
-    candidates = [method.candidate(lam) for method, lam in lams.items() if lam is not None]
-    return FittedMethods(_fit_family(train, list(lams), candidates, movies), lams)
+    terms, catalogue = _needs(train, list(lams), movies)
+    return FittedMethods(fit_family(train, terms, _candidates(lams), catalogue), lams)
 
 
 def evaluate(
@@ -159,13 +161,18 @@ def compare(sets: RatingSets, methods: Sequence[Method] = ALL_METHODS, movies: D
     )
 
 
-def _fit_family(
-    ratings: DataFrame, methods: Sequence[Method], candidates: Iterable[Candidate], movies: DataFrame | None
-) -> ModelFamily:
+def _candidates(lams: Mapping[Method, float | None]) -> list[Candidate]:
+    return [method.candidate(lam) for method, lam in lams.items() if lam is not None]
+
+
+def _needs(
+    ratings: DataFrame, methods: Sequence[Method], movies: DataFrame | None
+) -> tuple[tuple[Term, ...], DataFrame | None]:
+    """The terms of a family that covers all methods, and the catalogue if the ratings lack something for them."""
     terms = max((method.terms for method in methods), key=len)
     if any(method.terms != terms[: len(method.terms)] for method in methods):
         raise ValueError("methods that are fitted together must add their effects in the same order")
     needs_genres = GENRES in terms and GENRES.key not in ratings.columns
     if needs_genres and movies is None:
         raise ValueError("a genre effect needs movies, or ratings with a genres column")
-    return fit_family(ratings, terms, candidates, movies.select("item_id", "genres") if needs_genres else None)
+    return terms, movies.select("item_id", "genres") if needs_genres else None

@@ -209,10 +209,12 @@ class _Gathered:
     def lookup(self, *tables: LookupTable) -> DataFrame:
         joined = self.facts
         for table in tables:
-            renamed = {column: f"_table_{column}" for column in table.key}
+            renamed = {column: f"_table_{column}" for column in table.key if column != BLOCK}
             copies, n_copies = self._copies(table)
             fits_hash = table.n_bytes * n_copies <= table.n_rows * self._n_blocks * MAX_HASHED_BYTES_PER_BLOCK
-            copies = copies.withColumnsRenamed(renamed).repartitionById(self._n_blocks, "_to")
+            copies = copies.withColumnsRenamed(renamed)
+            if BLOCK not in table.key:
+                copies = copies.repartitionById(self._n_blocks, "_to")
             meets = F.expr(f"{BLOCK} = _to") & _same_key(renamed, table.totals["has_null_key"])
             joined = joined.drop(*table.values).join(copies.hint(_join_hint(fits_hash)), meets, "left")
             joined = joined.drop(*renamed.values(), "_to")
@@ -220,6 +222,8 @@ class _Gathered:
 
     def _copies(self, table: LookupTable) -> tuple[DataFrame, int]:
         """The table's rows once for each block that they must go ``_to``, and how many that makes."""
+        if BLOCK in table.key:
+            return table.rows.withColumnRenamed(BLOCK, "_to"), table.n_rows
         if table.key == self._salting.key and not self._is_split:
             return table.rows.withColumn("_to", self._block), table.n_rows
         renamed = {column: f"_route_{column}" for column in table.key}
@@ -238,25 +242,49 @@ class _Gathered:
         return copies, routes.totals["n_copies"]
 
 
-@contextmanager
-def gathered_once(facts: DataFrame, per: str, n_rows: int, *other_key: str) -> Iterator[Callable[..., DataFrame]]:
-    """Yield a ``gathered_lookup`` for a few passes over narrow ``facts``, which are shuffled once and cached that way.
+class CachedBlocks(_Gathered):
+    """The facts of ``gathered_once``, and the tables that lie beside them."""
 
-    Hot values of ``per`` are split by the ``other_key``. All tables must be keyed by columns of the facts.
-    """
-    blocks = _Gathered(facts, per, n_rows, other_key)
+    def __init__(self, facts: DataFrame, per: str, n_rows: int, other_key: Sequence[str]):
+        super().__init__(facts, per, n_rows, other_key)
+        self._per, self._cached = per, [self.facts.persist()]
+
+    def join(self, *tables: LookupTable) -> DataFrame:
+        """A ``gathered_lookup`` of tables that are keyed by columns of the facts."""
 
-    def is_sent(table: LookupTable) -> bool:
-        return table.key == (per,) or not table.fits_broadcast
+        def is_sent(table: LookupTable) -> bool:
+            return table.key in ((self._per,), (BLOCK, self._per)) or not table.fits_broadcast
 
-    def join(*tables: LookupTable) -> DataFrame:
-        return lookup(blocks.lookup(*filter(is_sent, tables)), *(table for table in tables if not is_sent(table)))
+        return lookup(self.lookup(*filter(is_sent, tables)), *(table for table in tables if not is_sent(table)))
 
+    def keep(self, sums: DataFrame) -> LookupTable:
+        """Compute a table that groups a ``join`` by block and key, and leave each row in its block for later joins.
+
+        It lasts as long as the blocks. If a hot value lies in several of them, the table is stored and sent instead.
+        """
+        if self._is_split:
+            return LookupTable.store(sums.drop(BLOCK), self._per)
+        self._cached.append(sums.persist())
+        return LookupTable.measure(sums, BLOCK, self._per)
+
+    def release(self) -> None:
+        """Free the facts and the tables."""
+        for cached in reversed(self._cached):
+            cached.unpersist()
+
+
+@contextmanager
+def gathered_once(facts: DataFrame, per: str, n_rows: int, *other_key: str) -> Iterator[CachedBlocks]:
+    """Yield narrow ``facts`` for a few passes. They are shuffled once into blocks ``per`` a key, and cached that way.
+
+    Hot values of ``per`` are split by the ``other_key``. A lost part of the cache is rebuilt from ``facts``.
+    """
+    blocks = CachedBlocks(facts, per, n_rows, other_key)
     try:
-        blocks.facts.persist().count()
-        yield join
+        blocks.facts.count()
+        yield blocks
     finally:
-        blocks.facts.unpersist()
+        blocks.release()
 
 
 @contextmanager

@@ -18,7 +18,7 @@ from shrinkfit.models.joint import converged_effects
 from shrinkfit.models.leakage import leakage_report
 from shrinkfit.models.learning_curve import nested_samples
 from shrinkfit.models.search import cross_validate
-from shrinkfit.models.tuning import PLAIN_ITEM_USER, SHRUNK_METHODS, evaluate, fit_methods
+from shrinkfit.models.tuning import PLAIN_ITEM_USER, SHRUNK_METHODS, evaluate, fit_methods, sweep
 from shrinkfit.operators import similarity, skew, upsert
 from shrinkfit.operators.blocks import Blocks
 from shrinkfit.operators.core import active_core
@@ -376,3 +376,30 @@ def test_a_genre_model_shuffles_the_ratings_once_when_nothing_can_be_broadcast(s
     assert cost["shuffle.write.recordsWritten"] < 1.5 * N_RATINGS
     for table, plain in zip(model.tables, fit_with_genres(ratings(spark), movies(spark)).tables, strict=True):
         assert_rows(table.rows, plain.rows.collect())
+
+
+def test_a_sweep_leaves_the_sums_of_its_users_where_their_ratings_lie(spark, event_log):
+    session, n_users = with_threshold(spark, 20_000), N_RATINGS // 6
+    rows = ratings(session).withColumn("user_id", F.expr(f"(300 * item_id + user_id) % {n_users}"))
+    test = rows.where("ts % 10 = 0")
+    with event_log.measured(session) as cost:
+        assert sweep(rows, test, SHRUNK_METHODS, movies(session)).where("is_best").count() == 3
+    # The sums of the users alone take 80 bytes for each rating.
+    assert cost["shuffle.write.bytesWritten"] + cost["output.bytesWritten"] < 25 * N_RATINGS
+    assert cost["shuffle.write.recordsWritten"] < 1.2 * N_RATINGS
+
+
+@pytest.mark.parametrize("hot_rows", [20, 50_000], ids=["a split user", "whole users"])
+def test_a_sweep_in_blocks_equals_one_from_stored_tables(spark, large, monkeypatch, hot_rows):
+    def sets(session):
+        keys = "nullif(IF(ts % 2 = 0, 0, user_id), 7) AS user_id", "nullif(item_id, 2) AS item_id"
+        rows = ratings(session, 1_800).selectExpr(*keys, "rating", "ts")
+        return rows, rows.where("ts % 3 = 0 OR user_id IS NULL")
+
+    method, (train, test) = SHRUNK_METHODS[-1], sets(spark)
+    family = fit_family(train, method.terms, map(method.candidate, method.grid), movies(spark).drop("title"))
+    points = [(method.candidate(lam), {"lam": f"{lam}D"}) for lam in method.grid]
+    expected = family.errors(family.attach(test), points).where("rmse > 0").select("lam", "rmse").collect()
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", hot_rows)
+    monkeypatch.setattr(skew, "HOT_KEY_SAMPLE", 1.0)
+    assert_rows(sweep(*sets(large), [method], movies(large)).select("lam", "rmse"), expected)
