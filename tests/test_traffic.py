@@ -403,3 +403,15 @@ def test_a_sweep_in_blocks_equals_one_from_stored_tables(spark, large, monkeypat
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", hot_rows)
     monkeypatch.setattr(skew, "HOT_KEY_SAMPLE", 1.0)
     assert_rows(sweep(*sets(large), [method], movies(large)).select("lam", "rmse"), expected)
+
+
+def test_a_refit_shuffles_the_held_out_ratings_once_when_the_films_cannot_be_broadcast(spark, event_log):
+    def errors(session):
+        return rows_of(evaluate(ratings(session), ratings(session), {SHRUNK_METHODS[-1]: 3.0}, movies(session)))
+
+    # Only the effects of the genres may be broadcast.
+    session = with_threshold(spark, 500)
+    with event_log.measured(session) as cost:
+        (found,) = errors(session)
+    assert cost["shuffle.write.recordsWritten"] < 2.2 * N_RATINGS
+    assert found == pytest.approx(errors(spark)[0], abs=1e-9)
